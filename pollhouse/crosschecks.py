@@ -1,0 +1,17 @@
+"""Plain SQL statements of what the named queries return, for checking them with DuckDB.
+
+A query's statement lies in ``sql/<function name>.sql`` beside its module and reads the input
+tables by their names. It is written for clarity, not for scale.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def crosscheck_sql(query: Callable) -> str | None:
+    """The statement for a query, or None where SQL cannot state its result."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None

@@ -18,6 +18,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def finite_columns(*names: str) -> list[Column]:
+    """:func:`finite` of several columns, each under its own name."""
+    return [finite(name).alias(name) for name in names]
+
+
 def finite_or_zero(value: ColumnOrName) -> Column:
     """The value, or 0 if it is null, NaN or infinite; for adding measures up."""
     return F.coalesce(finite(value), F.lit(0.0))
@@ -74,6 +79,19 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return as_column(numerator) / F.when(denominator > 0, denominator)
 
 
+def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
+    """Aggregate: the mean of the non-null values that have a finite weight above 0."""
+    value = as_column(value)
+    counted = F.when(value.isNotNull() & is_positive(weight), as_column(weight))
+    return ratio(F.sum(value * counted), F.sum(counted))
+
+
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value, limited to a range; null stays null."""
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def snap_to_zero(value: ColumnOrName, tolerance: float = 1e-6) -> Column:
     """0 for values that differ from it only by floating-point noise."""
     value = as_column(value)

@@ -45,6 +45,13 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return micros_between(start, end) / 1e6
 
 
+def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds from one time to another, rounded down also when negative."""
+    span = as_column(end) - as_column(start)
+    seconds = span.cast("long")
+    return seconds - (span < F.lit(SECOND) * seconds).cast("long")
+
+
 def epoch_micros(time: ColumnOrName) -> Column:
     """A zoneless UTC time as microseconds since 1970."""
     return micros_between(moment(EPOCH), time)
@@ -63,14 +70,9 @@ def plausible_epoch(seconds: ColumnOrName) -> Column:
     return F.when((seconds >= 0) & (seconds < epoch_of(datetime(2100, 1, 1))), seconds)
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """A zoneless UTC time as an instant, the type that watermarks need."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def from_instant(instant: ColumnOrName) -> Column:
-    """An instant as a zoneless UTC time."""
-    return moment(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+def month_of_epoch(seconds: ColumnOrName) -> Column:
+    """The first day of the UTC month of :func:`plausible_epoch` seconds."""
+    return F.trunc(from_epoch(plausible_epoch(seconds)).cast("date"), "month")
 
 
 def add_interval(time: ColumnOrName, span: timedelta) -> Column:

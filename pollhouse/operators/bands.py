@@ -6,7 +6,7 @@ neighbouring one, so no task needs more than one slice of a key, however long it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +18,7 @@ from pollhouse.functions.times import (
     MICROSECOND,
     SECOND,
     add_interval,
-    ceil_time,
     epoch_micros,
-    floor_time,
     time_slice,
 )
 from pollhouse.operators.filters import filled
@@ -29,15 +27,20 @@ from pollhouse.operators.projection import union_by_name
 NO_TIME = timedelta(0)
 
 
-def _copy_into_slices(
+def copy_into_slices(
     rows: DataFrame, time: str, width: timedelta, back: timedelta, ahead: timedelta
 ) -> DataFrame:
-    """Each row once per ``_slice`` that overlaps the span from ``back`` before to ``ahead`` of it."""
+    """Each row once per ``_slice`` within reach: from ``back`` before to ``ahead`` of it."""
     first = time_slice(add_interval(time, -back), width)
     last = time_slice(add_interval(time, ahead), width)
     return filled(rows, time).withColumn("_slice", F.explode(F.sequence(first, last)))
 
 
+def slice_width(before: timedelta, after: timedelta) -> timedelta:
+    """The slices for a band join: wide enough to copy few rows, narrow enough to compare few."""
+    return max(2 * (before + after), SECOND)
+
+
 def time_band_join(
     left: DataFrame,
     right: DataFrame,
@@ -54,11 +57,11 @@ def time_band_join(
     or ``left_anti``.
     """
     left_time, right_time = times
-    width = max(2 * (before + after), SECOND)
+    width = slice_width(before, after)
     matched_on = {name: f"_right_{name}" for name in (*keys, "_slice")}
     probes = left.withColumn("_slice", time_slice(left_time, width))
     partners = (
-        _copy_into_slices(right, right_time, width, back=after, ahead=before)
+        copy_into_slices(right, right_time, width, back=after, ahead=before)
         .withColumnsRenamed(matched_on)
         .withColumn("_from", add_interval(right_time, -after))
         .withColumn("_to", add_interval(right_time, before))
@@ -69,6 +72,20 @@ def time_band_join(
     return joined.drop("_slice", "_from", "_to", *matched_on.values())
 
 
+def slice_extremes(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta) -> DataFrame:
+    """Thin a history out to each key's first and last time per slice of ``width``.
+
+    A band at least that wide holds one of these times exactly if it holds any, so they can stand
+    in for the history in a semi or anti :func:`time_band_join`, however dense the history is.
+    """
+    return (
+        filled(rows, *keys, time)
+        .groupBy(*keys, time_slice(time, width) if width >= SECOND else F.col(time).alias("_at"))
+        .agg(F.array(F.min(time), F.max(time)).alias("_extremes"))
+        .select(*keys, F.explode(F.array_distinct("_extremes")).alias(time))
+    )
+
+
 def _sum_between(value: ColumnOrName, keys: Sequence[str], start: int, end: int) -> Column:
     """The sum over a slice's rows from ``start`` to ``end`` microseconds after ``_micros``.
 
@@ -105,7 +122,7 @@ def nearest_in_band(
         {"_slice": time_slice(left_time, width), "_micros": epoch_micros(left_time)}
     )
     partners = (
-        _copy_into_slices(filled(right, *keys), right_time, width, back=after, ahead=before)
+        copy_into_slices(filled(right, *keys), right_time, width, back=after, ahead=before)
         .withColumn("_micros", epoch_micros(right_time))
         .select(*keys, "_slice", "_micros", F.struct("_micros", *attached).alias("_partner"))
     )
@@ -133,72 +150,24 @@ def nearest_in_band(
     )
 
 
-def trailing_sums(
-    rows: DataFrame, keys: Sequence[str], time: str, sums: dict[str, tuple[str, timedelta]]
+def sums_around(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    sums: Mapping[str, tuple[str, timedelta, timedelta]],
 ) -> DataFrame:
-    """Add, per entry, the sum of a column over the key's rows in ``(time - span, time]``."""
-    reach = max(span for _, span in sums.values())
-    width = max(HOUR, reach)
+    """Add, per ``(column, start, end)``, the key's sum over ``(time + start, time + end]``."""
+    back = max(NO_TIME, *(-start for _, start, _ in sums.values()))
+    ahead = max(NO_TIME, *(end for _, _, end in sums.values()))
+    width = max(HOUR, back + ahead)
     totals = {
-        name: _sum_between(column, keys, 1 - span // MICROSECOND, 0)
-        for name, (column, span) in sums.items()
+        name: _sum_between(column, keys, start // MICROSECOND + 1, end // MICROSECOND)
+        for name, (column, start, end) in sums.items()
     }
     return (
-        _copy_into_slices(rows, time, width, back=NO_TIME, ahead=reach)
+        copy_into_slices(rows, time, width, back=ahead, ahead=back)
         .withColumn("_micros", epoch_micros(time))
         .withColumns(totals)
         .where(F.col("_slice") == time_slice(time, width))
         .drop("_slice", "_micros")
     )
-
-
-def trailing_distinct(
-    probes: DataFrame,
-    events: DataFrame,
-    key: str,
-    times: tuple[str, str],
-    member: str,
-    span: timedelta,
-    column: str,
-) -> DataFrame:
-    """Add to each probe the number of its key's members with an event in ``[time - span, time]``.
-
-    Probe times have to be non-null whole seconds. Probes are never joined with members. In slices
-    as long as ``span``, a member counts until its last event of the slice before has expired, and
-    again from its first event of this slice. Those changes, netted per second, are summed up in
-    time order.
-    """
-    probe_time, event_time = times
-    is_home = F.col("_slice") == time_slice(event_time, span)
-    expiry = add_interval(floor_time(event_time, SECOND), span + SECOND)
-    cover = (
-        _copy_into_slices(events, event_time, span, back=NO_TIME, ahead=span)
-        .groupBy(key, "_slice", member)
-        .agg(
-            F.max(F.when(~is_home, expiry)).alias("_lapses"),
-            F.min(F.when(is_home, ceil_time(event_time, SECOND))).alias("_resumes"),
-        )
-    )
-    lapses, resumes = F.col("_lapses"), F.col("_resumes")
-    interrupted = F.coalesce(lapses < resumes, F.lit(True))
-
-    def change(at: Column, step: int, applies: Column) -> Column:
-        return F.struct(at.alias(probe_time), F.when(applies, step).alias("_step"))
-
-    changes = F.array(
-        change(F.lit(None).cast("timestamp_ntz"), 1, lapses.isNotNull()),
-        change(lapses, -1, lapses.isNotNull() & interrupted),
-        change(resumes, 1, resumes.isNotNull() & interrupted),
-    )
-    steps = (
-        filled(cover.select(key, "_slice", F.inline(changes)), "_step")
-        .groupBy(key, "_slice", probe_time)
-        .agg(F.sum("_step").alias("_step"))
-    )
-    so_far = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_first(probe_time))
-    return (
-        union_by_name(probes.withColumn("_slice", time_slice(probe_time, span)), steps)
-        .withColumn(column, F.coalesce(F.sum("_step").over(so_far), F.lit(0)))
-        .where(F.col("_step").isNull())
-        .select(*probes.columns, column)
-    )

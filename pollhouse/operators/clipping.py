@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.operators.projection import union_by_name
+from pollhouse.operators.joins import lookup_join
+from pollhouse.operators.skew import HeavyKeys
 from pollhouse.sources.scratch import cut_lineage, cut_lineage_and_count
 
-# The most values of one key that a task clips in memory; larger keys are clipped by shuffles.
-IN_TASK_LIMIT = 5_000
-
 
 def sigma_clip(
     points: DataFrame,
@@ -20,7 +18,7 @@ def sigma_clip(
     value: str,
     deviations: float = 3.0,
     margin: float = 0.0,
-    in_task_limit: int = IN_TASK_LIMIT,
+    heavy_keys: HeavyKeys | None = None,
 ) -> DataFrame:
     """Summarise each key's values after repeatedly discarding those far from their mean.
 
@@ -28,18 +26,15 @@ def sigma_clip(
     ``margin`` from the mean of those that remain. Keys and values must not be null.
 
     Returns the key, ``kept``, ``discarded``, ``passes`` (those that discarded something), and the
-    ``mean`` and ``deviation`` of the kept values. Both ways of clipping give the same answer.
+    ``mean`` and ``deviation`` of the kept values. Light keys are clipped inside a task and heavy
+    ones by shuffles, with the same answer. The points are counted unless ``heavy_keys`` is given.
     """
     if deviations < 1:
         raise ValueError("less than one deviation could discard every value")
-    points = cut_lineage(points.select(key, F.col(value).alias("value")))
-    sizes = points.groupBy(key).agg(F.count("*").alias("total"))
-    large, large_keys = cut_lineage_and_count(sizes.where(F.col("total") > in_task_limit))
-    if not large_keys:
-        return _clip_in_tasks(points, key, deviations, margin)
-    return union_by_name(
-        _clip_in_tasks(points.join(large, key, "left_anti"), key, deviations, margin),
-        _clip_by_shuffles(points.join(large, key, "left_semi"), key, deviations, margin),
+    return (heavy_keys or HeavyKeys(points, key)).route(
+        points.select(key, F.col(value).alias("value")),
+        lambda light: _clip_in_tasks(light, key, deviations, margin),
+        lambda heavy: _clip_by_shuffles(heavy, key, deviations, margin),
     )
 
 
@@ -78,7 +73,7 @@ def _clip_by_shuffles(points: DataFrame, key: str, deviations: float, margin: fl
         F.max("value").alias("greatest"),
     )
 
-    def outlying(column: str):
+    def outlying(column: str) -> Column:
         return F.abs(F.col(column) - F.col("mean")) > F.col("deviation") * deviations + margin
 
     unsettled = outlying("least") | outlying("greatest")
@@ -89,7 +84,7 @@ def _clip_by_shuffles(points: DataFrame, key: str, deviations: float, margin: fl
         if not pending:
             discarded = (F.col("total") - F.col("kept")).alias("discarded")
             return state.select(key, "kept", discarded, "passes", "mean", "deviation")
-        remaining = points.join(state.where(unsettled), key).where(
+        remaining = lookup_join(points, state.where(unsettled), [key]).where(
             F.col("value").between(F.col("least"), F.col("greatest")) & ~outlying("value")
         )
         advanced = remaining.groupBy(key, "total", (F.col("passes") + 1).alias("passes"))

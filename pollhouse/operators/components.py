@@ -1,51 +1,69 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-needs a number of passes that is logarithmic in the longest chain and never adds edges.
+never adds edges, and the number of passes grows only with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from pollhouse.operators.running import with_group_totals
-from pollhouse.sources.scratch import cut_lineage_and_count
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def _pairs(*pairs: tuple[str, str]) -> Column:
-    return F.inline(
-        F.array(*(F.struct(F.col(a).alias("vertex"), F.col(b).alias("other")) for a, b in pairs))
-    )
+from pollhouse.operators.joins import lookup_join
+from pollhouse.sources.scratch import cut_lineage
 
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each vertex and its smaller neighbours to the smallest of them."""
-    ranked = with_group_totals(edges, "vertex", "other", {"least": (F.min, "other")})
-    moved = F.when(F.col("other") == F.col("least"), F.col("vertex")).otherwise(F.col("other"))
-    return ranked.select(moved.alias("vertex"), F.col("least").alias("other")).distinct()
+# With Arrow's default batch size, a task contracts a million edges at a time.
+_BATCHES_PER_CONTRACTION = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map vertices to the smallest vertex that they are connected with.
 
-    ``edges`` has two columns of non-null ids. The result has the columns ``vertex`` and ``root``
-    and leaves out the roots themselves.
+    ``edges`` has two columns of non-null 64-bit ids. The result has the columns ``vertex`` and
+    ``root`` and leaves out the roots themselves.
     """
-    edges = edges.toDF("vertex", "other").where(F.col("vertex") != F.col("other"))
-    vertex, other = F.col("vertex"), F.col("other")
-    # In a finished component, only the smallest vertex has more than one neighbour.
-    unfinished = (other < vertex) & (F.col("least") != F.col("greatest"))
-    extremes = {"least": (F.min, "other"), "greatest": (F.max, "other")}
+    vertex, other, least = F.col("vertex"), F.col("other"), F.col("least")
     while True:
-        both_ways = edges.select(_pairs(("vertex", "other"), ("other", "vertex")))
-        neighbours, pending = cut_lineage_and_count(
-            with_group_totals(both_ways, "vertex", "other", extremes), unfinished
-        )
-        # The large star: larger neighbours move to the smallest vertex in sight.
-        edges = neighbours.where(other > vertex).select(
-            other.alias("vertex"), F.least("vertex", "least").alias("other")
-        )
-        if not pending:
+        edges = cut_lineage(_contract_in_tasks(edges))
+        both_ways = edges.union(edges.select(other, vertex))
+        reach = both_ways.groupBy(vertex).agg(F.min(other).alias("least"), F.max(other).alias("top"))
+        # In a finished component, only the smallest vertex has more than one neighbour.
+        if reach.where((least < vertex) & (least != F.col("top"))).isEmpty():
             return edges.distinct().withColumnRenamed("other", "root")
-        edges = _small_star(edges)
+        # The large star: larger neighbours move to the smallest vertex in sight.
+        larger = lookup_join(both_ways.where(other > vertex), reach, ["vertex"])
+        edges = _small_star(larger.select(other, F.least(vertex, least)).toDF("vertex", "other"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach each vertex and its smaller neighbours to the smallest of them."""
+    other, least = F.col("other"), F.col("least")
+    smallest = edges.groupBy("vertex").agg(F.min(other).alias("least"))
+    moved = F.when(other == least, F.col("vertex")).otherwise(other).alias("moved")
+    return lookup_join(edges, smallest, ["vertex"]).select(moved, least).distinct()
+
+
+def _contract_in_tasks(edges: DataFrame) -> DataFrame:
+    """Replace the edges that happen to share a task by stars, like a combiner before a shuffle."""
+    batches_per_step = _BATCHES_PER_CONTRACTION
+
+    def stars(ends: np.ndarray) -> pa.RecordBatch:
+        ids, positions = np.unique(ends.ravel(), return_inverse=True)
+        positions, root = positions.reshape(2, -1), np.arange(len(ids))
+        while (root[positions[0]] != root[positions[1]]).any():
+            np.minimum.at(root, root[positions].max(axis=0), root[positions].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        attached = ids != ids[root]
+        return pa.record_batch({"vertex": ids[attached], "other": ids[root][attached]})
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_per_step)):
+            yield stars(np.stack([ids.to_numpy() for ids in pa.Table.from_batches(chunk).columns]))
+
+    return edges.mapInArrow(contract, "vertex long, other long")

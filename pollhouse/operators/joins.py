@@ -11,21 +11,37 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.operators.filters import tenant_filter
+from pollhouse.operators.filters import filled, tenant_filter
 from pollhouse.operators.projection import default_rows, union_by_name
 
 PLACEHOLDER = "placeholder"
 
 
+def _detached(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, with the key recomputed so that Spark forgets how they are partitioned."""
+    return rows.withColumn(key, F.greatest(key, key))
+
+
+def lookup_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table with one row per key onto many rows, in a way that lets a hot key be split.
+
+    Adaptive execution leaves a skewed join alone if the step before or after it shares its
+    partitioning, as an aggregation on the same key does. Here neither can.
+    """
+    return _detached(rows.join(_detached(per_key, keys[0]), list(keys), how), keys[0])
+
+
 def tenant_join(samples: DataFrame, node_properties: DataFrame, tenant: str) -> DataFrame:
     """The rows of one tenant's nodes."""
     nodes = tenant_filter(node_properties, "customer_name", [tenant]).select("node_id")
-    return samples.join(nodes, "node_id", "left_semi")
+    return lookup_join(samples, nodes, ["node_id"], "left_semi")
 
 
 def with_tenant(rows: DataFrame, node_properties: DataFrame) -> DataFrame:
     """The rows of nodes that belong to some tenant, with its name as ``customer_name``."""
-    return rows.join(node_properties.where(F.col("customer_name").isNotNull()), "node_id")
+    return lookup_join(rows, filled(node_properties, "customer_name"), ["node_id"])
 
 
 def catalog_join(interface_catalog: DataFrame, node_catalog: DataFrame) -> DataFrame:
@@ -35,17 +51,22 @@ def catalog_join(interface_catalog: DataFrame, node_catalog: DataFrame) -> DataF
 
 def missing_entities(catalog: DataFrame, observed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The catalog rows whose keys were not observed."""
-    return catalog.join(observed.select(*keys).distinct(), list(keys), "left_anti")
+    return lookup_join(catalog, observed.select(*keys).distinct(), keys, "left_anti")
 
 
 def gap_fill(
-    observed: DataFrame, catalog: DataFrame, keys: Sequence[str], defaults: Mapping[str, object]
+    observed: DataFrame,
+    catalog: DataFrame,
+    keys: Sequence[str],
+    defaults: Mapping[str, object],
+    observed_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The observed rows, untouched, plus a row of defaults for each silent catalog entry.
 
-    The added column ``placeholder`` tells the two apart.
+    The added column ``placeholder`` tells the two apart. Pass ``observed_keys`` where they are
+    cheaper to come by than the observed rows, which are otherwise computed twice.
     """
-    silent = missing_entities(catalog, observed, keys)
+    silent = missing_entities(catalog, observed if observed_keys is None else observed_keys, keys)
     return union_by_name(
         observed.withColumn(PLACEHOLDER, F.lit(False)),
         default_rows(silent, {**defaults, PLACEHOLDER: True}),
@@ -66,18 +87,6 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) ->
     return lookup_join(rows, known, [key], "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def lookup_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join the result of an aggregation onto many rows, so that a hot key can be split.
-
-    Adaptive execution only splits a skewed join whose two sides come straight from shuffles, and
-    an aggregation hands its partitions to the join without one. Rebalancing that (small) side
-    restores the shuffle.
-    """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
-
-
 def match_flag_join(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, flag: str, text: str = "SI"
 ) -> DataFrame:

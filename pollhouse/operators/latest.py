@@ -30,20 +30,26 @@ def latest_join_back(
 
 
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """All rows at their key's newest time, in one pass. Null keys and times never qualify."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(time))
-    ranked = filled(rows, *keys, time).withColumn("_rank", F.rank().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    """All rows at their key's newest time. Null keys and times never qualify.
+
+    A ranking window would gather all of a key's ties in one task; a join can be split.
+    """
+    return latest_join_back(rows, max_time_by_key(rows, keys, time), keys, time)
 
 
-def latest_single(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def latest_single(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *totals: Column
+) -> DataFrame:
     """Each key's one row that is greatest by ``order``, nulls lowest.
 
     ``order`` has to settle every tie between rows that differ, or the choice is arbitrary.
+    ``totals`` are further aggregates over all of the key's rows, taken in the same pass.
     """
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
-    return winners.select(*keys, "_row.*").select(*rows.columns)
+    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_row")
+    winners = rows.groupBy(*keys).agg(winner, *totals)
+    added = winners.columns[len(keys) + 1 :]
+    return winners.select(*keys, "_row.*", *added).select(*rows.columns, *added)
 
 
 def top_per_group(
@@ -55,5 +61,5 @@ def top_per_group(
 
 
 def preview(rows: DataFrame, limit: int, order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first rows of a table. Each partition keeps only ``limit``, so nothing is fully sorted."""
+    """The first rows of a table. Each partition keeps ``limit``, so nothing is fully sorted."""
     return rows.orderBy(*order).limit(limit)

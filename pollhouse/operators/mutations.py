@@ -14,7 +14,7 @@ from pollhouse.operators.joins import lookup_join
 from pollhouse.operators.latest import latest_single
 
 
-def retention_purge(rows: DataFrame, time: str, cutoff: datetime) -> DataFrame:
+def unexpired(rows: DataFrame, time: str, cutoff: datetime) -> DataFrame:
     """All rows except those strictly before the cutoff; a null time never expires."""
     return rows.where(F.col(time).isNull() | (F.col(time) >= moment(cutoff)))
 
@@ -30,22 +30,24 @@ def update_by_id(
     supplied = [name for name in changes.columns if name != key and name in target.columns]
     patches = changes.select(key, F.struct(*supplied).alias("_patch"))
     matched = F.col("_patch").isNotNull()
-    values = {name: F.when(matched, F.col("_patch")[name]).otherwise(F.col(name)) for name in supplied}
+    values = {
+        name: F.when(matched, F.col("_patch")[name]).otherwise(F.col(name)) for name in supplied
+    }
     if flag:
         values[flag] = matched | F.col(flag)
     return lookup_join(target, patches, [key], "left").withColumns(values).select(*target.columns)
 
 
-def entity_key(rows: DataFrame) -> str:
-    """What identifies an entity in a warehouse table: its interface if it has one, else its node."""
-    return "interface_id" if "interface_id" in rows.columns else "nodo_id"
+def entity_key(columns: Sequence[str]) -> str:
+    """What identifies an entity in a table: its interface if it has one, else its node."""
+    return "interface_id" if "interface_id" in columns else "nodo_id"
 
 
 def update_by_entity(
     target: DataFrame, changes: DataFrame, order: Sequence[ColumnOrName], flag: str | None = None
 ) -> DataFrame:
-    """:func:`update_by_id` on the :func:`entity_key`, with each entity's last change by ``order``."""
-    key = entity_key(changes)
+    """:func:`update_by_id` with each entity's last change by ``order``."""
+    key = entity_key(changes.columns)
     return update_by_id(target, latest_single(changes, [key], order), key, flag)
 
 

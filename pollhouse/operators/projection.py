@@ -6,13 +6,15 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollhouse.functions import ColumnOrName, as_column
 from pollhouse.functions.times import moment
 
+_COPY_BLOCK = 10_000
+
 
 def project_rename(rows: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:
     """Select one output column per entry, named by its key. One input may feed several."""
@@ -55,7 +57,7 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     """As :func:`union_by_name`, with each frame's key in a new first column."""
     return union_by_name(
         *(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
@@ -63,10 +65,27 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """A few constant rows. Unlike ``createDataFrame``, this starts no Python workers."""
+    """A few constant rows, or none. Unlike ``createDataFrame``, this starts no Python workers."""
+    seed = spark.range(1, numPartitions=1).drop("id")
+    if not rows:
+        return seed.select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
-    def record(values: tuple):
+    def record(values: tuple) -> Column:
         cells = (moment(cell) if isinstance(cell, datetime) else F.lit(cell) for cell in values)
         return F.struct(*cells).cast(schema)
 
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(record, rows))))
+    return seed.select(F.inline(F.array(*map(record, rows))))
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Undo a count of identical rows: each row as often as ``copies`` says, without that column.
+
+    Copies are made a block at a time, so that a huge count never becomes a huge array.
+    """
+    starts = F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(_COPY_BLOCK))
+    in_block = F.least(F.col(copies) - F.col("_start"), F.lit(_COPY_BLOCK)).cast("int")
+    return (
+        rows.withColumn("_start", F.explode(starts))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_block)))
+        .drop(copies, "_start", "_copy")
+    )

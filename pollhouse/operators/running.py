@@ -1,4 +1,4 @@
-"""Running totals, ranks and exact quantiles that never put a whole key into one task.
+"""Running totals, ranks and merged intervals that never put a whole key into one task.
 
 A window partitioned by a key alone sorts all of that key's rows in one task. Here a key's rows
 are cut into ordered *slices* instead. Windows run inside a slice, and only one summary row per
@@ -14,16 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from pollhouse.functions import ColumnOrName, as_column
-from pollhouse.operators.joins import lookup_join
 from pollhouse.sources.scratch import cut_lineage
 
 # An aggregate that can be applied to its own results (sum, max or min), and what it aggregates.
 Mergeable = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
-_SLICES_PER_DOUBLING = 1024
-# Lets a share that is exactly reached count as reached despite floating-point sums.
-_SHARE_SLACK = 1e-13
-
 
 def _earlier(partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
@@ -75,67 +70,21 @@ def number_rows(
     """Number each key's rows from 1 in any order, using Spark's range partitions as the slices."""
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds are sampled, so they have to be fixed before the rows are read twice.
-    counted = running_before(cut_lineage(ranged), keys, order, "_range", {column: (F.sum, F.lit(1))})
+    fixed = cut_lineage(ranged)
+    counted = running_before(fixed, keys, order, "_range", {column: (F.sum, F.lit(1))})
     return counted.withColumn(column, F.coalesce(column, F.lit(0)) + 1).drop("_range")
 
 
-def with_group_totals(
-    rows: DataFrame, key: str, salt_by: str, totals: Mapping[str, Mergeable], salts: int = 1024
-) -> DataFrame:
-    """Add aggregates over each row's whole group, which is salted on another column."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
-    group = Window.partitionBy(key)
-    per_salt = (
-        salted.groupBy(key, "_salt")
-        .agg(*(merge(of).alias(name) for name, (merge, of) in totals.items()))
-        .withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
-    )
-    return salted.join(per_salt, [key, "_salt"]).drop("_salt")
-
-
-def weighted_quantile(
-    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, weight: ColumnOrName, share: float
+def merge_intervals(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, slice_by: Column
 ) -> DataFrame:
-    """Each group's exact quantile of finite values with positive weights.
-
-    Returns the keys, ``lower``, the smallest value with at least ``share`` of the weight at or
-    below it, and ``upper``, the smallest with more than that. Null values are ignored.
+    """Merge each key's intervals that overlap or touch, and count them as ``merged``.
 
-    Weights are first totalled per narrow band of values. Only the band that the quantile falls
-    into is then sorted, whereas Spark's ``percentile`` holds a group's values in one buffer.
+    ``slice_by`` is a coarse form of ``start``, such as its day.
     """
-    points = rows.select(
-        F.struct(*keys).alias("_group"),
-        as_column(value).alias("_value"),
-        as_column(weight).cast("double").alias("_weight"),
-    ).where(F.col("_value").isNotNull())
-    magnitude = F.signum("_value") * F.log2(F.abs("_value") + 1)
-    points = points.withColumn("_slice", F.floor(magnitude * _SLICES_PER_DOUBLING))
-
-    def weight_before(partition: Sequence[str], order: str) -> Column:
-        return F.coalesce(F.sum("_weight").over(_earlier(partition, [order])), F.lit(0.0))
-
-    through = F.col("_before") + F.col("_weight")
-    reached = through >= F.col("_target") * (1 - _SHARE_SLACK)
-    passed = through > F.col("_target") * (1 + _SHARE_SLACK)
-    deciding_slices = (
-        points.groupBy("_group", "_slice")
-        .agg(F.sum("_weight").alias("_weight"))
-        .withColumn("_before", weight_before(["_group"], "_slice"))
-        .withColumn("_target", F.sum("_weight").over(Window.partitionBy("_group")) * share)
-        .where(reached & (F.col("_before") <= F.col("_target") * (1 + _SHARE_SLACK)))
-        .drop("_weight")
-    )
-
-    def smallest(where: Column) -> Column:
-        return F.coalesce(F.min(F.when(where, F.col("_value"))), F.max("_value"))
-
-    return (
-        lookup_join(points, deciding_slices, ["_group", "_slice"])
-        .groupBy("_group", "_slice", "_before", "_target", "_value")
-        .agg(F.sum("_weight").alias("_weight"))
-        .withColumn("_before", F.col("_before") + weight_before(["_group", "_slice"], "_value"))
-        .groupBy("_group")
-        .agg(smallest(reached).alias("lower"), smallest(passed).alias("upper"))
-        .select("_group.*", "lower", "upper")
-    )
+    totals = F.max(end).alias(end), F.sum("merged").alias("merged")
+    intervals = rows.withColumn("merged", F.lit(1)).groupBy(*keys, start).agg(*totals)
+    reached = running_before(intervals, keys, [start], slice_by, {"_reach": (F.max, end)})
+    opening = F.when(F.isnull("_reach") | (F.col(start) > F.col("_reach")), F.col(start))
+    opened = running_before(reached, keys, [start], slice_by, {"_opened": (F.max, opening)})
+    return opened.groupBy(*keys, F.coalesce(opening, "_opened").alias(start)).agg(*totals)

@@ -6,10 +6,9 @@ import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.functions import ColumnOrName, as_column
 from pollhouse.functions.times import EPOCH, SECOND, add_interval, ceil_time, moment
 from pollhouse.operators.filters import lookback_filter
 from pollhouse.operators.projection import stamp_run_time
@@ -41,6 +40,10 @@ class Schedule:
         runs = (self.last - self.first) // self.period + 1
         return [self.first + index * self.period for index in range(runs)]
 
+    def next_after(self, time: datetime) -> datetime:
+        """The first run time that is later than ``time``, as if the schedule never ended."""
+        return self.first + max((time - self.first) // self.period + 1, 0) * self.period
+
     def assign(self, samples: DataFrame, time: str, lookback: timedelta) -> DataFrame:
         """Each sample once per run whose lookback holds it, with that run in ``run_time``."""
         visible = lookback_filter(samples, time, self.last, self.last - self.first + lookback)
@@ -74,13 +77,3 @@ def assign_runs(
         .where(F.col(RUN) < add_interval(time, lookback))
         .drop("_next")
     )
-
-
-def run_label(run_time: datetime) -> str:
-    """The label under which a run's rows are stored. Labels sort like their times."""
-    return f"{run_time:%Y%m%dT%H%M%S}"
-
-
-def run_label_of(run_time: ColumnOrName) -> Column:
-    """:func:`run_label` for a column of run times."""
-    return F.translate(as_column(run_time).cast("string"), " -:", "T")

@@ -1,0 +1,41 @@
+"""Telling the few very frequent keys from the many whose rows are safe to handle in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pollhouse.operators.filters import filled
+from pollhouse.sources.scratch import cut_lineage_and_count
+
+Step = Callable[[DataFrame], DataFrame]
+
+# The most rows that a light key has.
+LIGHT_LIMIT = 10_000
+# The most heavy keys that are broadcast, some 16 MB as a hash table; more are joined by shuffle.
+BROADCAST_LIMIT = 500_000
+
+
+class HeavyKeys:
+    """The values of a key that more than ``limit`` rows have, found by an exact count.
+
+    The count reads only the key column. Taken on a raw input, it also bounds the groups of
+    anything that is filtered or deduplicated from it.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, limit: int = LIGHT_LIMIT):
+        self._key = key
+        sizes = filled(rows, key).groupBy(key).count()
+        heavy = sizes.where(F.col("count") > limit).select(key)
+        self._values, self.count = cut_lineage_and_count(heavy)
+
+    def route(self, rows: DataFrame, light: Step, heavy: Step) -> DataFrame:
+        """Process the rows of light and of heavy keys each their own way, and unite the results."""
+        if not self.count:
+            return light(rows)
+        values = F.broadcast(self._values) if self.count <= BROADCAST_LIMIT else self._values
+        return light(rows.join(values, self._key, "left_anti")).unionByName(
+            heavy(rows.join(values, self._key, "left_semi"))
+        )

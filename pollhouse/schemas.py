@@ -8,6 +8,7 @@ All times are zoneless UTC. Warehouse columns keep the Spanish names that its co
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()

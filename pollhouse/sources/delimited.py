@@ -29,7 +29,7 @@ CSV = FileFormat(
 
 OK, SKIPPED, REJECTED, BAD_VALUE = "ok", "skipped", "rejected", "bad_value"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def csv_scan(

@@ -26,6 +26,11 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def is_local(self) -> bool:
+        """Whether this lies on a mounted disk rather than in a cluster's file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._hadoop_path)
@@ -36,11 +41,10 @@ class Location:
             return []
         statuses = self._files.listStatus(self._hadoop_path)
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        # Joined in the JVM, because fetching a year of run folders one by one takes minutes.
-        listing = self._java_class("org.apache.hadoop.util.StringUtils").join(
-            "\n", self._java_class("java.util.Arrays").asList(paths)
-        )
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        # Printed as "{a,b}" in the JVM: fetching a year of run folders one by one takes minutes.
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = self._files.makeQualified(self._hadoop_path).toString()
+        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
     def read_text(self) -> str:
         """The contents of a small UTF-8 file."""

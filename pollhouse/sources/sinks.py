@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from pollhouse.operators.schedule import run_label_of
 from pollhouse.sources.delimited import CSV
+from pollhouse.sources.layout import run_label_of
 from pollhouse.sources.tables import BatchTable, Counts, VersionedTable
 from pollhouse.sources.warehouse import Warehouse
 
@@ -21,32 +20,37 @@ def append_sink(
 
 
 def append_runs(rows: DataFrame, table: BatchTable, run_time: str, labels: Iterable[str]) -> int:
-    """Append, in one Spark job, those of the named runs that are not stored; count their rows."""
-    wanted = sorted(set(labels) - set(table.labels()))
-    if not wanted:
+    """Append, in one Spark job, those of the named runs that are not stored; count their rows.
+
+    ``rows`` must hold no other runs than the named ones.
+    """
+    labels = set(labels)
+    stored = labels & set(table.labels())
+    if stored == labels:
         return 0
     label = run_label_of(run_time)
-    # Without the rebalance, every task would write a small file into every run's folder.
-    new_rows = rows.where(label.isin(wanted)).hint("rebalance", F.col(run_time))
-    return table.append(new_rows, label)["rows"]
+    return table.append(rows.where(~label.isin(*stored)) if stored else rows, label)["rows"]
 
 
-def dual_sink(
-    batch: DataFrame,
-    long: BatchTable,
-    short: VersionedTable,
-    label: str,
-    count: Mapping[str, Column] | None = None,
-) -> Counts:
-    """Append one batch to a long and a short history.
+def mirror_runs(
+    long: BatchTable, short: VersionedTable, run_time: str, labels: Iterable[str]
+) -> None:
+    """Copy those of the named runs that a short history lacks from the long one.
 
-    The short history is copied from the long one. A restart between the two writes therefore
-    stores the very same rows, even if late samples have reached the source since.
+    Copying rather than recomputing means that a restart between the two writes stores the very
+    same rows, even if late samples have reached the source since.
     """
-    counts = append_sink(batch, long, label, count)
-    if not short.holds(label):
-        short.write(long.read([label]), label)
-    return counts
+    absent = [label for label in labels if not short.holds(label)]
+    if absent:
+        short.write(long.read(absent), absent[0] if len(absent) == 1 else run_label_of(run_time))
+
+
+def dual_sink(
+    rows: DataFrame, long: BatchTable, short: VersionedTable, run_time: str, labels: list[str]
+) -> None:
+    """Append the same runs to a long and a short history."""
+    append_runs(rows, long, run_time, labels)
+    mirror_runs(long, short, run_time, labels)
 
 
 def audit_sink(batch: DataFrame, copy: VersionedTable, label: str, rows: int | None = None) -> None:
@@ -54,9 +58,7 @@ def audit_sink(batch: DataFrame, copy: VersionedTable, label: str, rows: int | N
 
     Pass the number of ``rows`` where it is known, to save a look at the batch.
     """
-    if copy.mark is not None and label <= copy.mark:
-        return
-    if batch.isEmpty() if rows is None else rows == 0:
+    if copy.has_reached(label) or (batch.isEmpty() if rows is None else rows == 0):
         return
     copy.replace(batch, mark=label)
     copy.vacuum()

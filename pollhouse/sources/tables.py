@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pollhouse.operators.projection import literal_rows
 from pollhouse.sources.locations import Location, OwnFolder
 
 PART = "part"
@@ -43,14 +44,13 @@ JSON_LINES = FileFormat("json", EXACT_TIMES)
 class _Table:
     def __init__(self, location: Location, schema: StructType, file_format: FileFormat = PARQUET):
         self.location = location
-        self.schema = schema
+        self.schema = schema.toNullable()
         self._format = file_format
 
     def _scan(self, folders: list[str]) -> DataFrame:
         spark = self.location.spark
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return spark.range(0).select(*nulls).limit(0)
+            return literal_rows(spark, [], self.schema)
         reader = spark.read.format(self._format.name).options(**self._format.options)
         return reader.schema(self.schema).load(folders)
 
@@ -63,15 +63,22 @@ class _Table:
     ) -> tuple[list[str], Counts]:
         """Write one subfolder per label; return the labels and the counts taken on the way."""
         observation = Observation()
-        counters = (F.count_if(where).alias(name) for name, where in (count or {}).items())
-        rows = rows.observe(observation, F.count("*").alias("rows"), *counters)
-        typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
+        counters = [F.count_if(where).alias(name) for name, where in (count or {}).items()]
+
+        def writer(labelled: DataFrame, *extra: str):
+            observed = labelled.observe(observation, F.count("*").alias("rows"), *counters)
+            stored = observed.select(*self.schema.names, *extra)
+            if stored.drop(*extra).schema.simpleString() != self.schema.simpleString():
+                raise TypeError(f"{self.location} holds {self.schema.simpleString()}")
+            output = stored.write.format(self._format.name).options(**self._format.options)
+            return output.mode("append")
+
         if isinstance(label, str):
-            writer, path = rows.select(*typed).write, f"{folder}/{_PART_PREFIX}{label}"
-        else:
-            writer = rows.select(*typed, label.alias(PART)).write.partitionBy(PART)
-            path = folder.path
-        writer.format(self._format.name).options(**self._format.options).mode("append").save(path)
+            writer(rows).save(f"{folder}/{_PART_PREFIX}{label}")
+            return [label], dict(observation.get)
+        # Without the rebalance, every task would write a small file into every part.
+        gathered = rows.withColumn(PART, label).hint("rebalance", F.col(PART))
+        writer(gathered, PART).partitionBy(PART).save(folder.path)
         return _labels_in(folder), dict(observation.get)
 
 
@@ -135,6 +142,10 @@ class VersionedTable(_Table):
     Every change adds a small numbered file that lists the folders of the live parts. An instance
     sees the version that it opened and its own changes; if another writer has moved on since,
     its next change fails instead of overwriting that work.
+
+    Attributes:
+        version: The number of changes so far; 0 for a table that was never written.
+        mark: What the last job noted with its change, to recognise work that is already done.
     """
 
     WHOLE = "all"
@@ -142,7 +153,7 @@ class VersionedTable(_Table):
     def __init__(self, location: Location, schema: StructType, file_format: FileFormat = PARQUET):
         super().__init__(location, schema, file_format)
         self._own: dict[str, OwnFolder] = {}
-        self.version, self._parts, self.mark = newest_version(location)
+        self.version, self._parts, self.mark = _newest_version(location)
 
     def labels(self) -> list[str]:
         """The labels of the live parts, sorted."""
@@ -152,6 +163,10 @@ class VersionedTable(_Table):
         """Whether that part is live."""
         return label in self._parts
 
+    def has_reached(self, mark: str) -> bool:
+        """Whether a change with this mark, or with a later one, is stored."""
+        return self.mark is not None and self.mark >= mark
+
     def folders(self, labels: Iterable[str] | None = None) -> list[str]:
         """Where the files of all live parts, or of the named ones, lie."""
         chosen = self.labels() if labels is None else filter(self.holds, labels)
@@ -161,13 +176,6 @@ class VersionedTable(_Table):
         """All rows, or those of the named parts; other parts are not even listed."""
         return self._scan(self.folders(labels))
 
-    def read_labelled(self) -> DataFrame:
-        """All rows, each with the label of its part in the column ``part``."""
-        if not self._parts:
-            return self.read().withColumn(PART, F.lit(None).cast("string"))
-        label = F.regexp_extract("_metadata.file_path", f"/{_PART_PREFIX}([^/]+)/[^/]+$", 1)
-        return self.read().withColumn(PART, label)
-
     def write(
         self,
         rows: DataFrame,
@@ -177,19 +185,14 @@ class VersionedTable(_Table):
         mark: str | None = None,
         count: Mapping[str, Column] | None = None,
     ) -> Counts:
-        """Add or replace the parts that ``label`` names and drop others, all in one step.
-
-        ``mark`` is stored with the change, for a job to recognise work that it has already done.
-        """
+        """Add or replace the parts that ``label`` names and drop others, all in one step."""
         folder = OwnFolder(self.location, "data")
         try:
             labels, counts = self._stage(rows, label, folder, count)
         except Exception:
             folder.discard()
             raise
-        added = {written: f"{folder.name}/{_PART_PREFIX}{written}" for written in labels}
-        self._commit(added, drop, mark)
-        self._own.update(dict.fromkeys(added.values(), folder))
+        self._commit(folder, labels, drop, mark)
         return counts
 
     def replace(
@@ -205,7 +208,7 @@ class VersionedTable(_Table):
 
     def drop(self, labels: Iterable[str]) -> None:
         """Take whole parts out of the table without reading them."""
-        self._commit({}, labels, None)
+        self._commit(OwnFolder(self.location, "data"), [], labels, None)
 
     def vacuum(self) -> None:
         """Remove from storage the parts that this run wrote and that are no longer live.
@@ -214,21 +217,22 @@ class VersionedTable(_Table):
         """
         self._remove_own_except(set(self._parts.values()))
 
-    def _commit(self, added: Mapping[str, str], drop: Iterable[str], mark: str | None) -> None:
+    def _commit(
+        self, folder: OwnFolder, labels: list[str], drop: Iterable[str], mark: str | None
+    ) -> None:
         dropped = set(drop)
-        parts = {label: path for label, path in self._parts.items() if label not in dropped}
-        parts.update(added)
+        added = {label: f"{folder.name}/{_PART_PREFIX}{label}" for label in labels}
+        parts = {label: path for label, path in self._parts.items() if label not in dropped} | added
         mark = mark or self.mark
         name = _version_file(self.version + 1)
-        staging = OwnFolder(self.location, "_staging")
-        try:
-            (staging / name).write_text(json.dumps({"parts": parts, "mark": mark}))
-            staging.publish(name, self.location / name)
-        finally:
-            staging.discard()
+        (folder / name).write_text(json.dumps({"parts": parts, "mark": mark}))
+        folder.publish(name, self.location / name)
         # The version before this one stays readable, for queries that are still running on it.
         self._remove_own_except({*parts.values(), *self._parts.values()})
         self.version, self._parts, self.mark = self.version + 1, parts, mark
+        self._own.update(dict.fromkeys(added.values(), folder))
+        if not added:
+            folder.discard()
 
     def _remove_own_except(self, kept: set[str]) -> None:
         for path in self._own.keys() - kept:
@@ -240,7 +244,7 @@ def _version_file(number: int) -> str:
     return f"version-{number:010d}.json"
 
 
-def newest_version(location: Location) -> tuple[int, dict[str, str], str | None]:
+def _newest_version(location: Location) -> tuple[int, dict[str, str], str | None]:
     """A versioned table's newest number, live parts and mark; number 0 if it has none."""
     versions = [name for name in location.names() if name.startswith("version-")]
     if not versions:
@@ -255,7 +259,7 @@ def retired_entries(location: Location) -> list[str]:
 
     The list is only meaningful while no job is writing to the table.
     """
-    number, parts, _ = newest_version(location)
+    number, parts, _ = _newest_version(location)
     live = set(parts.values())
     live_folders = {path.partition("/")[0] for path in live}
     retired = []

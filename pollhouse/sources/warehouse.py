@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pollhouse.sources import scratch
@@ -38,16 +38,22 @@ class Warehouse:
             self._versioned[name] = VersionedTable(self.root / name, schema, file_format)
         return self._versioned[name]
 
-    def store(self, name: str, rows: DataFrame) -> VersionedTable:
+    def store(
+        self, name: str, rows: DataFrame, label: str | Column = VersionedTable.WHOLE
+    ) -> VersionedTable:
         """Make these rows the contents of a table, and return the table."""
         table = self.table(name, rows.schema)
-        table.replace(rows)
+        table.replace(rows, label)
         return table
 
     def audit_copy(self, name: str, schema: StructType) -> VersionedTable:
         """Open the text copy of the last batch that was sent to the table ``name``."""
         return self.table(f"{name}_last_batch", schema, JSON_LINES)
 
+    def stream_output(self, name: str, schema: StructType) -> DataFrame:
+        """Read the committed rows of a table that a streaming file sink appends to."""
+        return self.spark.read.schema(schema).parquet((self.root / name).path)
+
     def retired(self) -> list[str]:
         """The paths that no table needs any more, for the storage's owner to reclaim."""
         return [path for name in self.root.names() for path in retired_entries(self.root / name)]
