@@ -1,0 +1,131 @@
+"""The live response feed: paired with CPU load, and summed up on a board per tenant."""
+
+from __future__ import annotations
+
+import math
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from pollhouse.functions.numbers import finite, finite_columns
+from pollhouse.functions.times import ceil_time, time_slice
+from pollhouse.jobs.feeds import CPU, RESPONSE
+from pollhouse.jobs.maintenance import KeyedTable
+from pollhouse.operators.bands import copy_into_slices, slice_width
+from pollhouse.operators.joins import with_tenant
+from pollhouse.schemas import DOUBLE, LONG, TEXT, TIME, columns_of_type, declare
+from pollhouse.sources.layout import day_label_of
+from pollhouse.sources.warehouse import Warehouse
+from pollhouse.streaming.context import EVENT_TIME, LATENESS, StreamContext
+from pollhouse.streaming.replay import replay
+from pollhouse.views import is_down
+
+PAIR_TABLE = "response_cpu_pairs"
+PAIRS = declare(
+    (LONG, "node_id"),
+    (TIME, "response_ts cpu_ts"),
+    (DOUBLE, "avg_response_time availability max_load avg_load"),
+)
+
+BOARD = declare(
+    (TEXT, "customer_name"),
+    (TIME, "window_end"),
+    (LONG, "samples reporting_nodes down_nodes"),
+    (DOUBLE, "avg_response_time"),
+)
+
+
+def pair_feeds(context: StreamContext) -> StreamingQuery:
+    """Append each pair of a response and a CPU sample within the band, once both have arrived.
+
+    Joining on a time slice as well keeps the state that a sample is compared with small.
+    """
+    band = context.settings.band
+    width = slice_width(band, band)
+    responses = context.stream(RESPONSE.samples).select(
+        "node_id",
+        F.col("sample_ts").alias("response_ts"),
+        time_slice("sample_ts", width).alias("_slice"),
+        *finite_columns("avg_response_time", "availability"),
+    )
+    cpu = copy_into_slices(context.stream(CPU.samples), "sample_ts", width, band, band).select(
+        F.col("node_id").alias("_cpu_node"),
+        F.col("sample_ts").alias("cpu_ts"),
+        F.col("_slice").alias("_cpu_slice"),
+        *finite_columns("max_load", "avg_load"),
+    )
+    responded, reach = F.col(EVENT_TIME), F.lit(band)
+    pairs = context.watermarked(responses, "response_ts").join(
+        context.watermarked(cpu, "cpu_ts", name="_cpu_time"),
+        [
+            F.col("node_id") == F.col("_cpu_node"),
+            F.col("_slice") == F.col("_cpu_slice"),
+            F.col("_cpu_time").between(responded - reach, responded + reach),
+        ],
+    )
+    return context.append_to_files(pairs.select(*PAIRS.names), PAIR_TABLE)
+
+
+def stream_band_join(
+    spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """Response times beside the CPU load of the time, joined while both feeds stream in."""
+    warehouse = replay(spark, data_dir, [RESPONSE.samples, CPU.samples], pair_feeds, lateness)
+    return warehouse.stream_output(PAIR_TABLE, PAIRS)
+
+
+def tenant_board(warehouse: Warehouse) -> KeyedTable:
+    """Open the table that :func:`feed_tenant_board` keeps."""
+    table = warehouse.table("tenant_board", BOARD)
+    return KeyedTable(table, "window_end", "customer_name", block=day_label_of("window_end"))
+
+
+def feed_tenant_board(
+    context: StreamContext, size: timedelta = timedelta(minutes=5)
+) -> StreamingQuery:
+    """Keep one row per tenant and window up to date; late samples correct it until it closes.
+
+    A stream cannot count distinct values. Each sample is therefore read as up to three facts: this
+    sample exists, its node reported, its node is down. Repeated facts are dropped, which leaves
+    plain counts that are exact.
+    """
+    samples = context.stream(RESPONSE.samples)
+    # The state compares bits, so the two zeros and all NaNs are first made alike.
+    measures = [
+        F.nanvl(F.col(name) + 0.0, F.lit(math.nan)).alias(name)
+        for name in columns_of_type(samples.schema, DOUBLE)
+    ]
+    windows = samples.withColumn("window_end", ceil_time("sample_ts", size))
+    fact = F.col("fact")
+    facts = (
+        context.watermarked(windows, "window_end", lead=size)
+        .withColumn("fact", F.explode(F.lit(["sample", "reported", "down"])))
+        .where((fact != "down") | is_down())
+        .withColumn("sample", F.when(fact == "sample", F.struct("sample_ts", *measures)))
+        .select(EVENT_TIME, "window_end", "node_id", "fact", "sample")
+        .dropDuplicates()
+    )
+    rows = (
+        with_tenant(facts, context.open_inputs()["node_properties"])
+        .groupBy("customer_name", "window_end", EVENT_TIME)
+        .agg(
+            F.count_if(fact == "sample").alias("samples"),
+            F.count_if(fact == "reported").alias("reporting_nodes"),
+            F.count_if(fact == "down").alias("down_nodes"),
+            F.avg(finite("sample.avg_response_time")).alias("avg_response_time"),
+        )
+    )
+    board = tenant_board(context.warehouse)
+    return context.for_each_batch(
+        rows, "tenant_board", lambda changed, _: board.upsert(changed, ["samples"]), "update"
+    )
+
+
+def stream_tenant_availability(
+    spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """The live board: each tenant's reporting nodes, down nodes and delay per five minutes."""
+    warehouse = replay(spark, data_dir, [RESPONSE.samples], feed_tenant_board, lateness)
+    return tenant_board(warehouse).read()
