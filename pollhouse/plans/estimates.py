@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,27 +41,24 @@ def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return response_percentiles(inputs["response_samples"], inputs["node_properties"])
 
 
-def heavy_nodes(samples: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every node with at least ``share`` of the rows, and none with less than half of that.
+def heavy_nodes(feeds: Mapping[str, DataFrame], share: float = 0.002) -> DataFrame:
+    """Per feed, every node with at least ``share`` of the rows, and none with under half of that.
 
     A frequent-items sketch of k counters is off by at most 3.5 / k of the rows. It is sized for
     an error below a quarter of the share, and nodes are reported from three quarters on.
     """
-    sketch = F.call_function(
-        "approx_top_k_accumulate", F.col("node_id"), F.lit(math.ceil(16 / share))
-    )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"))
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    sketch = F.expr(f"approx_top_k_accumulate(node_id, {math.ceil(16 / share)})")
+    top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     # Sketches are merged in two steps, so that no task receives one from every input split.
     lane = F.spark_partition_id() % _MERGE_LANES
     return (
-        filled(samples, "node_id")
-        .select("node_id", lane.alias("lane"))
-        .groupBy("lane")
+        filled(union_labelled("feed", feeds), "node_id")
+        .select("feed", "node_id", lane.alias("lane"))
+        .groupBy("feed", "lane")
         .agg(sketch.alias("sketch"), F.count("*").alias("feed_rows"))
-        .agg(merged.alias("sketch"), F.sum("feed_rows").alias("feed_rows"))
-        .where(F.col("feed_rows") > 0)
-        .select(F.inline(top).alias("node_id", "estimated_rows"), "feed_rows")
+        .groupBy("feed")
+        .agg(F.expr("approx_top_k_combine(sketch) AS sketch"), F.sum("feed_rows").alias("feed_rows"))
+        .select("feed", F.inline(top).alias("node_id", "estimated_rows"), "feed_rows")
         .where(F.col("estimated_rows") >= F.col("feed_rows") * (0.75 * share))
     )
 
@@ -68,5 +66,4 @@ def heavy_nodes(samples: DataFrame, share: float = 0.002) -> DataFrame:
 def approx_heavy_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes that send a large share of all interface samples and so skew the loads."""
     inputs = ParquetInputs(spark, data_dir)
-    feeds = {"traffic": inputs["traffic_samples"], "errors": inputs["error_samples"]}
-    return union_labelled("feed", {feed: heavy_nodes(samples) for feed, samples in feeds.items()})
+    return heavy_nodes({"traffic": inputs["traffic_samples"], "errors": inputs["error_samples"]})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pollhouse import schemas
+from pollhouse.sources.locations import Location
 
 # What jobs take: input tables by name. A plain dictionary of DataFrames will do.
 Inputs = Mapping[str, DataFrame]
@@ -17,21 +19,27 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column."""
 
 
-def require_columns(rows: DataFrame, schema: StructType, name: str) -> None:
+def require_columns(columns: Iterable[str], schema: StructType, name: str) -> None:
     """Fail on a missing column, which Spark would otherwise read as all null."""
-    found = {column.lower() for column in rows.columns}
+    found = {column.lower() for column in columns}
     missing = [column for column in schema.names if column not in found]
     if missing:
         raise SchemaMismatch(f"{name} lacks the columns {', '.join(missing)}")
 
 
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, path: str, stamp: tuple[int, int]) -> tuple[str, ...]:
+    """Reading a footer takes a Spark job, so it is done again only when the ``stamp`` changes."""
+    return tuple(spark.read.parquet(path).columns)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    path = f"{data_dir}/{name}.parquet"
-    schema = schemas.INPUTS[name]
-    stored = spark.read.parquet(path)
-    require_columns(stored, schema, name)
-    return stored if stored.schema == schema else spark.read.schema(schema).parquet(path)
+    location, schema = Location(spark, f"{data_dir}/{name}.parquet"), schemas.INPUTS[name]
+    if not location.exists():
+        raise FileNotFoundError(f"the input {name} is not at {location}")
+    require_columns(_stored_columns(spark, location.path, location.stamp()), schema, name)
+    return spark.read.schema(schema).parquet(location.path)
 
 
 class DeclaredInputs(Mapping[str, DataFrame]):

@@ -35,6 +35,11 @@ class Location:
         """Whether anything is stored here."""
         return self._files.exists(self._hadoop_path)
 
+    def stamp(self) -> tuple[int, int]:
+        """The modification time and the size, which change when this is written anew."""
+        status = self._files.getFileStatus(self._hadoop_path)
+        return status.getModificationTime(), status.getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

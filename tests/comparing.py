@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from pollhouse.crosschecks import crosscheck_sql
+from pollhouse.catalog import crosscheck_sql
 from pollhouse.schemas import INPUTS
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
