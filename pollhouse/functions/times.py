@@ -18,6 +18,7 @@ from pollhouse.settings import LOCAL_OFFSET, LOCAL_ZONE
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -92,7 +93,7 @@ def ceil_time(time: ColumnOrName, step: timedelta, origin: datetime = EPOCH) ->
     return as_column(time) + F.lit(MICROSECOND) * shortfall
 
 
-def time_slice(time: ColumnOrName, width: timedelta = HOUR) -> Column:
+def time_slice(time: ColumnOrName, width: timedelta = MINUTE) -> Column:
     """A number that rises by one per ``width``, for cutting a key's history into pieces."""
     return F.floor((as_column(time) - moment(EPOCH)).cast("long") / width.total_seconds())
 

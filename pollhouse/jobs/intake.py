@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from pollhouse.functions.numbers import finite
 from pollhouse.functions.times import run_date_text
 from pollhouse.jobs.feeds import FEEDS, Feed
-from pollhouse.operators.projection import conform_schema, union_by_name, union_labelled
+from pollhouse.operators.projection import (
+    computed_once,
+    conform_schema,
+    union_by_name,
+    union_labelled,
+)
 from pollhouse.schemas import DOUBLE, INPUTS, LONG, TEXT, TIME, columns_of_type, declare
 from pollhouse.session import side_by_side
 from pollhouse.sources.inputs import Inputs, ParquetInputs
-from pollhouse.sources.layout import day_label_of
+from pollhouse.sources.layout import by_name_and_day
 from pollhouse.sources.tables import VersionedTable
 from pollhouse.sources.warehouse import Warehouse
 
@@ -65,7 +70,7 @@ def validate_feed(feed: Feed, inputs: Inputs, warehouse: Warehouse) -> DataFrame
     Quarantined rows are unchanged and carry their ``verdict``. Returns the node and the verdict
     of every stored row.
     """
-    judged = inputs[feed.samples].withColumn("verdict", verdict(feed))
+    judged = computed_once(inputs[feed.samples], "verdict", verdict(feed))
     passed = F.col("verdict") == VALID
     valid, quarantine = side_by_side(
         warehouse.spark,
@@ -103,7 +108,7 @@ def unify_feeds(
     table = warehouse.table("samples", UNIFIED_SAMPLES)
     table.write(
         conform_schema(dated, UNIFIED_SAMPLES).withColumns(measures),
-        F.concat_ws(".", "feed", day_label_of("sample_ts")),
+        by_name_and_day("feed", "sample_ts"),
     )
     return table
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pollhouse.functions.numbers import zero_if_missing
 from pollhouse.jobs.maintenance import KeyedTable
 from pollhouse.operators.nulls import blank_to_null
+from pollhouse.operators.projection import computed_once
 from pollhouse.schemas import CLEAN_LEADS, INPUTS, LEAD_NUMBER_COLUMNS
 from pollhouse.session import side_by_side
 from pollhouse.sources.inputs import read_input
@@ -26,15 +27,16 @@ def clean_leads(leads: DataFrame) -> tuple[DataFrame, DataFrame]:
     Blank text becomes null and the number columns become integers, 0 where they were blank. A
     value that is no whole number is never guessed at, since a wrong phone is worse than none.
     """
-    typed = blank_to_null(leads.withColumn("raw", F.struct("*"))).withColumns(
-        {name: zero_if_missing(name) for name in LEAD_NUMBER_COLUMNS}
-    )
-    offending = F.array_compact(F.array(*(F.when(F.isnull(c), c) for c in LEAD_NUMBER_COLUMNS)))
-    judged = typed.withColumn("offending_columns", offending)
-    is_clean = F.size("offending_columns") == 0
+    numbers = (zero_if_missing(name).alias(name) for name in LEAD_NUMBER_COLUMNS)
+    unblanked = blank_to_null(leads.withColumn("raw", F.struct("*")))
+    typed = computed_once(unblanked, "numbers", F.struct(*numbers))
+    values = {name: F.col("numbers")[name] for name in LEAD_NUMBER_COLUMNS}
+    offending = [F.when(value.isNull(), name) for name, value in values.items()]
+    is_clean = F.coalesce(*offending).isNull()
+    listed = F.array_compact(F.array(*offending)).alias("offending_columns")
     return (
-        judged.where(is_clean).select(*CLEAN_LEADS.names),
-        judged.where(~is_clean).select("raw.*", "offending_columns"),
+        typed.where(is_clean).withColumns(values).select(*CLEAN_LEADS.names),
+        typed.where(~is_clean).select("raw.*", listed),
     )
 
 

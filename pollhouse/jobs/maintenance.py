@@ -16,7 +16,7 @@ from pollhouse.functions import ColumnOrName
 from pollhouse.operators.latest import latest_single
 from pollhouse.operators.mutations import delete_by_ids, unexpired, update_by_id
 from pollhouse.operators.projection import union_labelled
-from pollhouse.sources.layout import expiring, key_block
+from pollhouse.sources.layout import Layout, by_key_block, expiring
 from pollhouse.sources.tables import Counts, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -47,16 +47,16 @@ class KeyedTable:
     Args:
         key: The column that updates and deletes match on.
         qualifiers: Further columns that, with the key, identify a row in an upsert.
-        block: The label of a row's part, by default the ``key_block`` of its key.
+        layout: Where a row belongs, by default in the block of its key.
     """
 
     def __init__(
-        self, table: VersionedTable, key: str, *qualifiers: str, block: Column | None = None
+        self, table: VersionedTable, key: str, *qualifiers: str, layout: Layout | None = None
     ):
         self.table = table
         self.key = key
         self._identity = [key, *qualifiers]
-        self._block = key_block(key) if block is None else block
+        self._layout = by_key_block(key) if layout is None else layout
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -64,7 +64,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> Counts:
         """Make these rows the whole table."""
-        return self.table.replace(rows, self._block)
+        return self.table.replace(rows, self._layout)
 
     def edit(
         self,
@@ -76,9 +76,10 @@ class KeyedTable:
         """Rewrite the parts that any of the keys belong to, given their stored rows."""
         touched = self.table.labels()
         if len(touched) > 1:
-            touched = [label for (label,) in keys.select(self._block).distinct().collect()]
+            parts = keys.select(self._layout.part).distinct().collect()
+            touched = [self._layout.label(str(part)) for (part,) in parts]
         rows = new_contents(self.table.read(touched))
-        return self.table.write(rows, self._block, drop=touched, mark=mark, count=count)
+        return self.table.write(rows, self._layout, drop=touched, mark=mark, count=count)
 
     def update(self, changes: DataFrame, flag: str | None = None) -> None:
         """Apply one change per key; see :func:`~pollhouse.operators.mutations.update_by_id`."""

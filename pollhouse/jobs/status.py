@@ -20,7 +20,7 @@ from pollhouse.operators.schedule import Schedule
 from pollhouse.schemas import STATUS_LOG
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs, read_input
-from pollhouse.sources.layout import day_label, day_label_of, expiring, run_label
+from pollhouse.sources.layout import Layout, by_day, day_label, expiring, run_label
 from pollhouse.sources.tables import VersionedTable
 from pollhouse.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def import_status_log(inputs: Inputs, warehouse: Warehouse) -> None:
     """Start a warehouse that has no status log yet from the one among the inputs."""
     table = status_table(warehouse)
     if not table.version:
-        table.replace(inputs["status_log"], day_label_of(LOGGED_AT))
+        table.replace(inputs["status_log"], by_day(LOGGED_AT))
 
 
 def newest_statuses(status_log: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def log_status_changes(batch: DataFrame, warehouse: Warehouse, settings: Setting
     label = F.col("label")
     counts = table.write(
         union_labelled("label", parts),
-        label,
+        Layout(label),
         drop=expired + straddling,
         mark=run,
         count={"appended": label == run},

@@ -20,7 +20,7 @@ from pollhouse.operators.projection import union_by_name
 from pollhouse.operators.schedule import RUN, Schedule
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs
-from pollhouse.sources.layout import day_label_of, run_label
+from pollhouse.sources.layout import by_day, run_label
 from pollhouse.sources.warehouse import Warehouse
 
 _ENTRIES = f"array<struct<estatus: bigint, {LOGGED_AT}: timestamp_ntz, reason: string>>"
@@ -107,7 +107,7 @@ def rebuild_status_log(
     replay = warehouse.store("status_replay", replay_statuses(inputs, schedules, settings)).read()
     status_table(warehouse).replace(
         replay.where(~F.col("purged")),
-        day_label_of(LOGGED_AT),
+        by_day(LOGGED_AT),
         mark=run_label(_last_run(schedules)),
     )
     return replay

@@ -46,17 +46,15 @@ def outage_cases(response_samples: DataFrame, cpu_samples: DataFrame) -> DataFra
         .groupBy("node_id", "sample_ts")
         .agg(F.max(F.log1p(non_negative("avg_load"))).alias("load"))
     )
-    timeline = union_by_name(responses, loads).withColumns(
-        {
-            "downs": F.col("down").cast("int"),
-            **{f"{name}_count": F.isnotnull(name).cast("int") for name in ("delay", "loss", "load")},
-        }
-    )
-    hour, lately = (-HOUR, NO_TIME), (-HORIZON, NO_TIME)
+    counts = {f"{name}_count": F.isnotnull(name).cast("int") for name in ("delay", "loss", "load")}
+    counts["downs"] = F.col("down").cast("int")
+    timeline = union_by_name(responses, loads).withColumns(counts)
+    over_the_hour = ("downs", "delay", "delay_count", "load", "load_count")
+    of_late = ("loss", "loss_count", "load", "load_count")
     sums = {
         "downs_ahead": ("downs", NO_TIME, HORIZON),
-        **{f"hour_{n}": (n, *hour) for n in ("downs", "delay", "delay_count", "load", "load_count")},
-        **{f"late_{n}": (n, *lately) for n in ("loss", "loss_count", "load", "load_count")},
+        **{f"hour_{name}": (name, -HOUR, NO_TIME) for name in over_the_hour},
+        **{f"late_{name}": (name, -HORIZON, NO_TIME) for name in of_late},
     }
 
     def mean(total: str) -> Column:

@@ -69,7 +69,7 @@ def term_weights(tickets: DataFrame) -> dict[str, float]:
 
 
 def assign_topics(tickets: DataFrame, topics: int) -> DataFrame:
-    """Each ticket's ``topic_id`` and its ``keywords``; null if it has none of the weighted words."""
+    """Each ticket's ``topic_id`` and ``keywords``; null if it has none of the weighted words."""
     plain = tickets.drop("terms")
     weights = term_weights(tickets)
     if not weights:

@@ -115,7 +115,7 @@ def nearest_in_band(
     out. The two sides are merged and scanned in time order, so no pairs are formed.
     """
     left_time, right_time = times
-    width = max(HOUR, before + after)
+    width = 2 * slice_width(before, after)
     back, ahead = before // MICROSECOND, after // MICROSECOND
     attached = [name for name in right.columns if name not in keys]
     probes = filled(left, *keys, left_time).withColumns(
@@ -126,24 +126,24 @@ def nearest_in_band(
         .withColumn("_micros", epoch_micros(right_time))
         .select(*keys, "_slice", "_micros", F.struct("_micros", *attached).alias("_partner"))
     )
-
-    def last_partner(order: Column) -> Column:
-        so_far = Window.partitionBy(*keys, "_slice").orderBy(order)
-        return F.last("_partner", ignorenulls=True).over(so_far)
-
+    is_partner = F.col("_partner").isNotNull()
+    # A partner at the very same time sorts on one side or the other, and is nearest on both.
+    in_time = Window.partitionBy(*keys, "_slice").orderBy("_micros")
+    neighbours = {
+        "_earlier": F.expr("lag(_partner) IGNORE NULLS").over(in_time),
+        "_later": F.expr("lead(_partner) IGNORE NULLS").over(in_time),
+        "candidates": _sum_between("_one", keys, -back, ahead),
+    }
     since = F.col("_micros") - F.col("_earlier._micros")
     until = F.col("_later._micros") - F.col("_micros")
     later_is_nearer = F.coalesce((until <= ahead) & (until < since), F.lit(False))
     nearest = F.when((since <= back) & ~later_is_nearer, F.col("_earlier")).when(
         until <= ahead, F.col("_later")
     )
-    is_partner = F.col("_partner").isNotNull()
     return (
         union_by_name(probes, partners)
         .withColumn("_one", is_partner.cast("long"))
-        .withColumn("candidates", _sum_between("_one", keys, -back, ahead))
-        .withColumn("_earlier", last_partner(F.asc("_micros")))
-        .withColumn("_later", last_partner(F.desc("_micros")))
+        .withColumns(neighbours)
         .where(~is_partner)
         .withColumn("_nearest", nearest)
         .select(*left.columns, *(f"_nearest.{name}" for name in attached), "candidates")

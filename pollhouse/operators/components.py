@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pollhouse.operators.joins import lookup_join
 from pollhouse.sources.scratch import cut_lineage
 
-# With Arrow's default batch size, a task contracts a million edges at a time.
-_BATCHES_PER_CONTRACTION = 100
+# With Arrow's default batch size, a task condenses a million edges at a time.
+_BATCHES_PER_STEP = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,11 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     vertex, other, least = F.col("vertex"), F.col("other"), F.col("least")
     while True:
-        edges = cut_lineage(_contract_in_tasks(edges))
+        edges = cut_lineage(_condense_in_tasks(edges))
         both_ways = edges.union(edges.select(other, vertex))
-        reach = both_ways.groupBy(vertex).agg(F.min(other).alias("least"), F.max(other).alias("top"))
+        reach = both_ways.groupBy(vertex).agg(
+            F.min(other).alias("least"), F.max(other).alias("greatest")
+        )
         # In a finished component, only the smallest vertex has more than one neighbour.
-        if reach.where((least < vertex) & (least != F.col("top"))).isEmpty():
+        if reach.where((least < vertex) & (least != F.col("greatest"))).isEmpty():
             return edges.distinct().withColumnRenamed("other", "root")
         # The large star: larger neighbours move to the smallest vertex in sight.
         larger = lookup_join(both_ways.where(other > vertex), reach, ["vertex"])
@@ -48,9 +50,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lookup_join(edges, smallest, ["vertex"]).select(moved, least).distinct()
 
 
-def _contract_in_tasks(edges: DataFrame) -> DataFrame:
+def _condense_in_tasks(edges: DataFrame) -> DataFrame:
     """Replace the edges that happen to share a task by stars, like a combiner before a shuffle."""
-    batches_per_step = _BATCHES_PER_CONTRACTION
+    batches_per_step = _BATCHES_PER_STEP
 
     def stars(ends: np.ndarray) -> pa.RecordBatch:
         ids, positions = np.unique(ends.ravel(), return_inverse=True)
@@ -62,8 +64,8 @@ def _contract_in_tasks(edges: DataFrame) -> DataFrame:
         attached = ids != ids[root]
         return pa.record_batch({"vertex": ids[attached], "other": ids[root][attached]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_per_step)):
             yield stars(np.stack([ids.to_numpy() for ids in pa.Table.from_batches(chunk).columns]))
 
-    return edges.mapInArrow(contract, "vertex long, other long")
+    return edges.mapInArrow(condense, "vertex long, other long")

@@ -42,6 +42,15 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later steps filter on.
+
+    Spark pushes a filter down by pasting in the definition of each column that it names, once per
+    mention. It cannot do that with the result of a generator, here one that yields a single value.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def default_rows(catalog: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """One placeholder per catalog row, with the given constants or expressions added."""
     return catalog.withColumns({name: F.lit(value) for name, value in defaults.items()})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from pollhouse.functions import ColumnOrName, as_column
+from pollhouse.operators.skew import HeavyKeys
 from pollhouse.sources.scratch import cut_lineage
 
 # An aggregate that can be applied to its own results (sum, max or min), and what it aggregates.
@@ -31,6 +32,7 @@ def running_before(
     order: Sequence[ColumnOrName],
     slice_by: ColumnOrName,
     totals: Mapping[str, Mergeable],
+    heavy_keys: HeavyKeys | None = None,
 ) -> DataFrame:
     """Add aggregates over all of a key's earlier rows; they are null on its first row.
 
@@ -39,29 +41,36 @@ def running_before(
 
     Args:
         order: Sorts a key's rows, without ties.
-        slice_by: A non-null value that never falls along ``order``, such as the hour.
+        slice_by: A non-null value that never falls along ``order``, such as the minute.
         totals: The columns to add, by name.
+        heavy_keys: If given, only these are sliced and the others take a plain window.
     """
-    sliced = rows.withColumns(
-        {"_slice": as_column(slice_by), **{name: as_column(of) for name, (_, of) in totals.items()}}
-    )
 
     def merged_over(window: WindowSpec) -> dict[str, Column]:
         return {name: merge(name).over(window) for name, (merge, _) in totals.items()}
 
-    # One extra row per slice, sorted first, brings in the totals of all slices before it.
-    brought_forward = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(merge(name).alias(name) for name, (merge, _) in totals.items()))
-        .withColumns(merged_over(_earlier(keys, ["_slice"])))
-    )
-    return (
-        sliced.withColumn("_own", F.lit(True))
-        .unionByName(brought_forward, allowMissingColumns=True)
-        .withColumns(merged_over(_earlier([*keys, "_slice"], [F.asc_nulls_first("_own"), *order])))
-        .where("_own")
-        .drop("_own", "_slice")
-    )
+    def whole(terms: DataFrame) -> DataFrame:
+        return terms.withColumns(merged_over(_earlier(keys, order)))
+
+    def in_slices(terms: DataFrame) -> DataFrame:
+        sliced = terms.withColumn("_slice", as_column(slice_by))
+        # One extra row per slice, sorted first, brings in the totals of all slices before it.
+        brought_forward = (
+            sliced.groupBy(*keys, "_slice")
+            .agg(*(merge(name).alias(name) for name, (merge, _) in totals.items()))
+            .withColumns(merged_over(_earlier(keys, ["_slice"])))
+        )
+        in_slice = _earlier([*keys, "_slice"], [F.asc_nulls_first("_own"), *order])
+        return (
+            sliced.withColumn("_own", F.lit(True))
+            .unionByName(brought_forward, allowMissingColumns=True)
+            .withColumns(merged_over(in_slice))
+            .where("_own")
+            .drop("_own", "_slice")
+        )
+
+    terms = rows.withColumns({name: as_column(of) for name, (_, of) in totals.items()})
+    return heavy_keys.route(terms, whole, in_slices) if heavy_keys else in_slices(terms)
 
 
 def number_rows(

@@ -8,34 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.operators.filters import filled
-from pollhouse.sources.scratch import cut_lineage_and_count
+from pollhouse.operators.joins import lookup_join
+from pollhouse.sources.scratch import cut_lineage
 
 Step = Callable[[DataFrame], DataFrame]
 
-# The most rows that a light key has.
-LIGHT_LIMIT = 10_000
-# The most heavy keys that are broadcast, some 16 MB as a hash table; more are joined by shuffle.
-BROADCAST_LIMIT = 500_000
+# The session setting for the most rows that a light key has, and its default.
+LIGHT_LIMIT_SETTING, LIGHT_LIMIT = "spark.pollhouse.lightKeyRows", 10_000
+# The most heavy keys that are listed in a filter; beyond that they stay a table and are joined.
+LISTED_LIMIT = 1_000
 
 
 class HeavyKeys:
-    """The values of a key that more than ``limit`` rows have, found by an exact count.
+    """The values of a key that have too many rows for one task, found by an exact count.
 
-    The count reads only the key column. Taken on a raw input, it also bounds the groups of
-    anything that is filtered or deduplicated from it.
+    The count runs at once and reads only the key column. Taken on a raw input, it also bounds the
+    groups of anything that is filtered or deduplicated from that input.
     """
 
-    def __init__(self, rows: DataFrame, key: str, limit: int = LIGHT_LIMIT):
+    def __init__(self, rows: DataFrame, key: str, listed_limit: int = LISTED_LIMIT):
+        limit = int(rows.sparkSession.conf.get(LIGHT_LIMIT_SETTING, str(LIGHT_LIMIT)))
+        heavy = filled(rows, key).groupBy(key).count().where(F.col("count") > limit).select(key)
         self._key = key
-        sizes = filled(rows, key).groupBy(key).count()
-        heavy = sizes.where(F.col("count") > limit).select(key)
-        self._values, self.count = cut_lineage_and_count(heavy)
+        self._listed = [value for (value,) in heavy.take(listed_limit + 1)]
+        self._table = cut_lineage(heavy) if len(self._listed) > listed_limit else None
 
     def route(self, rows: DataFrame, light: Step, heavy: Step) -> DataFrame:
-        """Process the rows of light and of heavy keys each their own way, and unite the results."""
-        if not self.count:
+        """Process rows of light and of heavy keys each their own way. Keys must not be null."""
+        if not self._listed:
             return light(rows)
-        values = F.broadcast(self._values) if self.count <= BROADCAST_LIMIT else self._values
-        return light(rows.join(values, self._key, "left_anti")).unionByName(
-            heavy(rows.join(values, self._key, "left_semi"))
-        )
+        if self._table is None:
+            is_heavy = F.col(self._key).isin(self._listed)
+            few, many = rows.where(~is_heavy), rows.where(is_heavy)
+        else:
+            few = lookup_join(rows, self._table, [self._key], "left_anti")
+            many = lookup_join(rows, self._table, [self._key], "left_semi")
+        return light(few).unionByName(heavy(many))

@@ -19,6 +19,7 @@ from pollhouse.functions.times import (
 from pollhouse.operators.bands import NO_TIME, sums_around
 from pollhouse.operators.filters import filled
 from pollhouse.operators.running import running_before
+from pollhouse.operators.skew import HeavyKeys
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import ParquetInputs, read_input
 from pollhouse.views import is_down, node_states
@@ -53,11 +54,11 @@ def node_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_availability(inputs["response_samples"], inputs["node_properties"])
 
 
-def _with_previous(states: DataFrame) -> DataFrame:
+def _with_previous(states: DataFrame, heavy_nodes: HeavyKeys) -> DataFrame:
     """Add the node's ``last_up`` time and whether it ``was_down`` at its previous time."""
     time, down = F.col("sample_ts"), F.col("down")
     latest = {"last_up": (F.max, F.when(~down, time)), "previous": (F.max, time)}
-    rows = running_before(states, ["node_id"], [time], time_slice(time), latest)
+    rows = running_before(states, ["node_id"], [time], time_slice(time), latest, heavy_nodes)
     was_down = F.when(F.isnotnull("previous"), ~F.col("previous").eqNullSafe(F.col("last_up")))
     return rows.withColumn("was_down", was_down).drop("previous")
 
@@ -67,7 +68,7 @@ def find_outages(response_samples: DataFrame) -> DataFrame:
     time, down = F.col("sample_ts"), F.col("down")
     # The down times of an outage, and the time that ends it, all follow the same up time.
     return (
-        _with_previous(node_states(response_samples))
+        _with_previous(node_states(response_samples), HeavyKeys(response_samples, "node_id"))
         .where(down | F.col("was_down"))
         .groupBy("node_id", "last_up")
         .agg(
@@ -91,7 +92,7 @@ def find_flapping(
 ) -> DataFrame:
     """The nodes that switch state ``min_switches`` times within ``span``, with their worst span."""
     switches = (
-        _with_previous(node_states(response_samples))
+        _with_previous(node_states(response_samples), HeavyKeys(response_samples, "node_id"))
         .where(F.col("down") != F.col("was_down"))
         .select("node_id", "sample_ts", F.lit(1).alias("switch"))
     )
@@ -115,9 +116,10 @@ def flapping_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_reliability(status_log: DataFrame, until: datetime) -> DataFrame:
     """Up and down time, failures and repairs per node, from its first log row until a time."""
     time, down, was_down = F.col("sample_ts"), F.col("down"), F.col("was_down")
+    entries = status_log.withColumnsRenamed({"nodo_id": "node_id", "fecha_movimiento": "sample_ts"})
     states = (
-        status_log.where(F.col("fecha_movimiento") <= moment(until))
-        .groupBy(F.col("nodo_id").alias("node_id"), F.col("fecha_movimiento").alias("sample_ts"))
+        entries.where(time <= moment(until))
+        .groupBy("node_id", time)
         .agg((F.max(F.coalesce("estatus", F.lit(0))) <= 0).alias("down"))
     )
     remaining = micros_between(time, moment(until))
@@ -128,7 +130,7 @@ def measure_reliability(status_log: DataFrame, until: datetime) -> DataFrame:
         return F.sum(step * remaining.cast("decimal(20)")).cast("double") / 1e6
 
     return (
-        _with_previous(states)
+        _with_previous(states, HeavyKeys(entries, "node_id"))
         .groupBy(F.col("node_id").alias("nodo_id"))
         .agg(
             seconds_in(~down, ~was_down).alias("up_seconds"),

@@ -48,6 +48,7 @@ def heavy_nodes(feeds: Mapping[str, DataFrame], share: float = 0.002) -> DataFra
     an error below a quarter of the share, and nodes are reported from three quarters on.
     """
     sketch = F.expr(f"approx_top_k_accumulate(node_id, {math.ceil(16 / share)})")
+    merged = F.expr("approx_top_k_combine(sketch)")
     top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     # Sketches are merged in two steps, so that no task receives one from every input split.
     lane = F.spark_partition_id() % _MERGE_LANES
@@ -57,7 +58,7 @@ def heavy_nodes(feeds: Mapping[str, DataFrame], share: float = 0.002) -> DataFra
         .groupBy("feed", "lane")
         .agg(sketch.alias("sketch"), F.count("*").alias("feed_rows"))
         .groupBy("feed")
-        .agg(F.expr("approx_top_k_combine(sketch) AS sketch"), F.sum("feed_rows").alias("feed_rows"))
+        .agg(merged.alias("sketch"), F.sum("feed_rows").alias("feed_rows"))
         .select("feed", F.inline(top).alias("node_id", "estimated_rows"), "feed_rows")
         .where(F.col("estimated_rows") >= F.col("feed_rows") * (0.75 * share))
     )

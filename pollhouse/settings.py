@@ -24,7 +24,7 @@ class Settings:
         band: How far a CPU sample may lie from a response sample and still be paired with it.
         retention: How long the short histories and the status log keep a row.
         require_cpu: Whether a responding node with no CPU sample in the band counts as silent.
-        legacy_mapping: Fill ``max_load`` and the outbound unicast extremes the wrong way round,
+        legacy_mapping: Take ``max_load`` and the outbound unicast extremes from the wrong columns,
             as older loaders did, for consumers that have not been migrated yet.
     """
 

@@ -7,9 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from pollhouse.functions.text import is_missing
+from pollhouse.operators.projection import computed_once
 from pollhouse.sources.tables import EXACT_TIMES, FileFormat
 
 # Standard CSV under which line breaks, backslashes and outer spaces survive being read back.
@@ -85,7 +93,7 @@ def split_lines(lines: DataFrame, names: Sequence[str], delimiter: str = "|") ->
         return F.when(text.isin("", '""'), None).when(text.startswith('"'), inner).otherwise(text)
 
     return (
-        lines.withColumn("outcome", outcome)
+        computed_once(lines, "outcome", outcome)
         .withColumn("_fields", F.when(F.col("outcome") == OK, raw))
         .withColumns({name: unquoted(index) for index, name in enumerate(names)})
         .drop("_fields")
@@ -110,10 +118,12 @@ def _strictly_typed(field: StructField) -> Column:
 
 def scan_typed(lines: DataFrame, schema: StructType, delimiter: str = "|") -> DataFrame:
     """:func:`split_lines` with typed fields. One that does not fit is null and a ``bad_value``."""
-    typed = {field.name: _strictly_typed(field) for field in schema}
-    misfits = F.array(*(F.col(name).isNotNull() & value.isNull() for name, value in typed.items()))
+    typed = F.struct(*(_strictly_typed(field).alias(field.name) for field in schema))
+    rows = computed_once(split_lines(lines, schema.names, delimiter), "_typed", typed)
+    values = {name: F.col("_typed")[name] for name in schema.names}
+    misfits = F.array(*(F.isnotnull(name) & value.isNull() for name, value in values.items()))
     outcome = F.when(F.array_contains(misfits, True), BAD_VALUE).otherwise(F.col("outcome"))
-    return split_lines(lines, schema.names, delimiter).withColumns({"outcome": outcome, **typed})
+    return rows.withColumns({"outcome": outcome, **values}).drop("_typed")
 
 
 def infer_types(lines: DataFrame, names: Sequence[str], delimiter: str = "|") -> DataFrame:
@@ -140,5 +150,6 @@ def infer_types(lines: DataFrame, names: Sequence[str], delimiter: str = "|") ->
     return (
         accepted.agg(fields.alias("fields"))
         .select(F.inline("fields"))
-        .select("column_name", "position", inferred.alias("inferred_type"), filled, whole, fractions)
+        .withColumn("inferred_type", inferred)
+        .select("column_name", "position", "inferred_type", filled, whole, fractions)
     )

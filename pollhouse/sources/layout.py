@@ -6,14 +6,16 @@ labelled by key, so that a change rewrites only the parts that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pollhouse.functions import ColumnOrName, as_column
-from pollhouse.functions.times import moment
+from pollhouse.functions.numbers import clamp
+from pollhouse.functions.times import DAY, EPOCH, SECOND, time_slice
 
 # Sorts after every date, so that rows without a time never expire.
 UNDATED = "undated"
@@ -21,6 +23,24 @@ UNDATED = "undated"
 KEY_BLOCKS = 256
 _BLOCK_DIGITS = 6
 
+_FIRST_DAY, _LAST_DAY = (datetime.min - EPOCH).days, (datetime.max - EPOCH).days
+_NO_DAY = _LAST_DAY + 1
+
+
+class Layout(NamedTuple):
+    """A rule that gives each row its part.
+
+    Attributes:
+        part: A value that is cheap to compute for every row, such as a day number.
+        label: Turns that value, as text, into the part's label. It is called once per part.
+        scattered: Whether every task holds rows of every part. They are then gathered before the
+            write, which would otherwise leave a small file per task and part.
+    """
+
+    part: Column
+    label: Callable[[str], str] = str
+    scattered: bool = False
+
 
 def run_label(run_time: datetime) -> str:
     """The label of a run's rows. Labels sort like their times."""
@@ -32,23 +52,11 @@ def label_time(label: str) -> datetime:
     return datetime.strptime(label.partition("-")[0], "%Y%m%dT%H%M%S")
 
 
-def run_label_of(run_time: ColumnOrName) -> Column:
-    """:func:`run_label` for a column of run times."""
-    return F.translate(as_column(run_time).cast("string"), " -:", "T")
-
-
 def day_label(time: datetime) -> str:
     """The label of a day's rows, with which the labels of that day's runs begin."""
     return run_label(time).partition("T")[0]
 
 
-def day_label_of(time: ColumnOrName) -> Column:
-    """:func:`day_label` for a column. Days beyond four-digit years join the first or last one."""
-    time = as_column(time)
-    day = F.least(F.greatest(time, moment(datetime.min)), moment(datetime.max)).cast("date")
-    return F.when(time.isNull(), UNDATED).otherwise(F.translate(day.cast("string"), "-", ""))
-
-
 def expiring(labels: Iterable[str], cutoff: datetime) -> tuple[list[str], list[str]]:
     """The day and run labels that lie wholly before the cutoff, and the day that holds it."""
     labels, last_day, first_kept = list(labels), day_label(cutoff), run_label(cutoff)
@@ -56,12 +64,40 @@ def expiring(labels: Iterable[str], cutoff: datetime) -> tuple[list[str], list[s
     return expired, [label for label in labels if label == last_day]
 
 
-def key_block(key: ColumnOrName) -> Column:
-    """One of ``KEY_BLOCKS`` labels, the same for a million consecutive ids.
+def by_run(run_time: ColumnOrName) -> Layout:
+    """One part per run."""
+    return Layout(
+        time_slice(run_time, SECOND), lambda second: run_label(EPOCH + int(second) * SECOND), True
+    )
+
+
+def by_day(time: ColumnOrName) -> Layout:
+    """One part per UTC day. Days beyond the four-digit years join the first or the last one."""
+    day = clamp(F.unix_date(as_column(time).cast("date")), _FIRST_DAY, _LAST_DAY)
+
+    def label(number: str) -> str:
+        return UNDATED if int(number) == _NO_DAY else day_label(EPOCH + int(number) * DAY)
+
+    return Layout(F.coalesce(day, F.lit(_NO_DAY)), label)
+
+
+def by_name_and_day(name: ColumnOrName, time: ColumnOrName) -> Layout:
+    """One part per name and day, labelled like ``cpu.20240312``."""
+    days = by_day(time)
+
+    def label(part: str) -> str:
+        name, _, day = part.rpartition(".")
+        return f"{name}.{days.label(day)}"
+
+    return Layout(F.concat_ws(".", name, days.part), label)
+
+
+def by_key_block(key: ColumnOrName) -> Layout:
+    """At most ``KEY_BLOCKS`` parts, with a million consecutive ids always in the same one.
 
     Ids and incident numbers are handed out in sequence and changes mostly concern recent ones, so
     a batch of changes touches few blocks. Plain hash buckets would all be touched every time.
     """
     text = as_column(key).cast("string")
     series = F.left(text, F.length(text) - _BLOCK_DIGITS)
-    return F.pmod(F.xxhash64(series), F.lit(KEY_BLOCKS)).cast("string")
+    return Layout(F.pmod(F.xxhash64(series), F.lit(KEY_BLOCKS)), scattered=True)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from pollhouse.functions.times import moment
 from pollhouse.sources.delimited import CSV
-from pollhouse.sources.layout import run_label_of
+from pollhouse.sources.layout import by_run, label_time
 from pollhouse.sources.tables import BatchTable, Counts, VersionedTable
 from pollhouse.sources.warehouse import Warehouse
 
@@ -28,8 +30,9 @@ def append_runs(rows: DataFrame, table: BatchTable, run_time: str, labels: Itera
     stored = labels & set(table.labels())
     if stored == labels:
         return 0
-    label = run_label_of(run_time)
-    return table.append(rows.where(~label.isin(*stored)) if stored else rows, label)["rows"]
+    if stored:
+        rows = rows.where(~F.col(run_time).isin(*(moment(label_time(run)) for run in stored)))
+    return table.append(rows, by_run(run_time))["rows"]
 
 
 def mirror_runs(
@@ -42,7 +45,7 @@ def mirror_runs(
     """
     absent = [label for label in labels if not short.holds(label)]
     if absent:
-        short.write(long.read(absent), absent[0] if len(absent) == 1 else run_label_of(run_time))
+        short.write(long.read(absent), absent[0] if len(absent) == 1 else by_run(run_time))
 
 
 def dual_sink(

@@ -14,11 +14,12 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollhouse.operators.projection import literal_rows
+from pollhouse.sources.layout import Layout
 from pollhouse.sources.locations import Location, OwnFolder
 
 PART = "part"
@@ -57,29 +58,30 @@ class _Table:
     def _stage(
         self,
         rows: DataFrame,
-        label: str | Column,
+        label: str | Layout,
         folder: OwnFolder,
         count: Mapping[str, Column] | None,
-    ) -> tuple[list[str], Counts]:
-        """Write one subfolder per label; return the labels and the counts taken on the way."""
+    ) -> tuple[dict[str, str], Counts]:
+        """Write one subfolder per part; return them by label, and the counts taken on the way."""
         observation = Observation()
         counters = [F.count_if(where).alias(name) for name, where in (count or {}).items()]
+        if rows.select(*self.schema.names).schema.simpleString() != self.schema.simpleString():
+            raise TypeError(f"{self.location} holds {self.schema.simpleString()}")
 
-        def writer(labelled: DataFrame, *extra: str):
-            observed = labelled.observe(observation, F.count("*").alias("rows"), *counters)
-            stored = observed.select(*self.schema.names, *extra)
-            if stored.drop(*extra).schema.simpleString() != self.schema.simpleString():
-                raise TypeError(f"{self.location} holds {self.schema.simpleString()}")
-            output = stored.write.format(self._format.name).options(**self._format.options)
-            return output.mode("append")
+        def writer(source: DataFrame, *extra: str) -> DataFrameWriter:
+            observed = source.observe(observation, F.count("*").alias("rows"), *counters)
+            output = observed.select(*self.schema.names, *extra).write.mode("append")
+            return output.format(self._format.name).options(**self._format.options)
 
         if isinstance(label, str):
             writer(rows).save(f"{folder}/{_PART_PREFIX}{label}")
-            return [label], dict(observation.get)
-        # Without the rebalance, every task would write a small file into every part.
-        gathered = rows.withColumn(PART, label).hint("rebalance", F.col(PART))
-        writer(gathered, PART).partitionBy(PART).save(folder.path)
-        return _labels_in(folder), dict(observation.get)
+            return {label: f"{_PART_PREFIX}{label}"}, dict(observation.get)
+        divided = rows.withColumn(PART, label.part)
+        if label.scattered:
+            divided = divided.hint("rebalance", F.col(PART))
+        writer(divided, PART).partitionBy(PART).save(folder.path)
+        written = {label.label(part): f"{_PART_PREFIX}{part}" for part in _labels_in(folder)}
+        return written, dict(observation.get)
 
 
 def _labels_in(folder: Location) -> list[str]:
@@ -117,20 +119,20 @@ class BatchTable(_Table):
         return {"rows": self.read([label]).count()}
 
     def append(
-        self, rows: DataFrame, label: str | Column, count: Mapping[str, Column] | None = None
+        self, rows: DataFrame, label: str | Layout, count: Mapping[str, Column] | None = None
     ) -> Counts:
-        """Store new batches: one under a fixed label, or one per value of a label column.
+        """Store new batches: one under a fixed label, or one per part of a layout.
 
         ``count`` names conditions whose rows are counted during the write. They may use columns
         that the table does not store.
         """
         staging = OwnFolder(self.location, "_staging")
         try:
-            labels, counts = self._stage(rows, label, staging, count)
-            for name in (f"{_PART_PREFIX}{written}" for written in labels):
+            written, counts = self._stage(rows, label, staging, count)
+            for batch, subfolder in sorted(written.items()):
                 if isinstance(label, str):
-                    (staging / f"{name}/{self._COUNTS_FILE}").write_text(json.dumps(counts))
-                staging.publish(name, self.location / name)
+                    (staging / f"{subfolder}/{self._COUNTS_FILE}").write_text(json.dumps(counts))
+                staging.publish(subfolder, self.location / f"{_PART_PREFIX}{batch}")
             return counts
         finally:
             staging.discard()
@@ -179,7 +181,7 @@ class VersionedTable(_Table):
     def write(
         self,
         rows: DataFrame,
-        label: str | Column,
+        label: str | Layout,
         *,
         drop: Iterable[str] = (),
         mark: str | None = None,
@@ -188,17 +190,17 @@ class VersionedTable(_Table):
         """Add or replace the parts that ``label`` names and drop others, all in one step."""
         folder = OwnFolder(self.location, "data")
         try:
-            labels, counts = self._stage(rows, label, folder, count)
+            written, counts = self._stage(rows, label, folder, count)
         except Exception:
             folder.discard()
             raise
-        self._commit(folder, labels, drop, mark)
+        self._commit(folder, written, drop, mark)
         return counts
 
     def replace(
         self,
         rows: DataFrame,
-        label: str | Column = WHOLE,
+        label: str | Layout = WHOLE,
         *,
         mark: str | None = None,
         count: Mapping[str, Column] | None = None,
@@ -208,7 +210,7 @@ class VersionedTable(_Table):
 
     def drop(self, labels: Iterable[str]) -> None:
         """Take whole parts out of the table without reading them."""
-        self._commit(OwnFolder(self.location, "data"), [], labels, None)
+        self._commit(OwnFolder(self.location, "data"), {}, labels, None)
 
     def vacuum(self) -> None:
         """Remove from storage the parts that this run wrote and that are no longer live.
@@ -218,10 +220,10 @@ class VersionedTable(_Table):
         self._remove_own_except(set(self._parts.values()))
 
     def _commit(
-        self, folder: OwnFolder, labels: list[str], drop: Iterable[str], mark: str | None
+        self, folder: OwnFolder, written: Mapping[str, str], drop: Iterable[str], mark: str | None
     ) -> None:
         dropped = set(drop)
-        added = {label: f"{folder.name}/{_PART_PREFIX}{label}" for label in labels}
+        added = {label: f"{folder.name}/{subfolder}" for label, subfolder in written.items()}
         parts = {label: path for label, path in self._parts.items() if label not in dropped} | added
         mark = mark or self.mark
         name = _version_file(self.version + 1)

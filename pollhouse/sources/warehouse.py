@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pollhouse.sources import scratch
+from pollhouse.sources.layout import Layout
 from pollhouse.sources.locations import Location
 from pollhouse.sources.tables import (
     JSON_LINES,
@@ -39,7 +40,7 @@ class Warehouse:
         return self._versioned[name]
 
     def store(
-        self, name: str, rows: DataFrame, label: str | Column = VersionedTable.WHOLE
+        self, name: str, rows: DataFrame, label: str | Layout = VersionedTable.WHOLE
     ) -> VersionedTable:
         """Make these rows the contents of a table, and return the table."""
         table = self.table(name, rows.schema)

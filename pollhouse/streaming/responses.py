@@ -16,7 +16,7 @@ from pollhouse.jobs.maintenance import KeyedTable
 from pollhouse.operators.bands import copy_into_slices, slice_width
 from pollhouse.operators.joins import with_tenant
 from pollhouse.schemas import DOUBLE, LONG, TEXT, TIME, columns_of_type, declare
-from pollhouse.sources.layout import day_label_of
+from pollhouse.sources.layout import by_day
 from pollhouse.sources.warehouse import Warehouse
 from pollhouse.streaming.context import EVENT_TIME, LATENESS, StreamContext
 from pollhouse.streaming.replay import replay
@@ -79,7 +79,7 @@ def stream_band_join(
 def tenant_board(warehouse: Warehouse) -> KeyedTable:
     """Open the table that :func:`feed_tenant_board` keeps."""
     table = warehouse.table("tenant_board", BOARD)
-    return KeyedTable(table, "window_end", "customer_name", block=day_label_of("window_end"))
+    return KeyedTable(table, "window_end", "customer_name", layout=by_day("window_end"))
 
 
 def feed_tenant_board(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,10 +14,10 @@ from pollhouse.functions.times import HOUR, add_interval, floor_time, moment, ti
 from pollhouse.jobs.feeds import RESPONSE
 from pollhouse.jobs.status import LOGGED_AT
 from pollhouse.operators.filters import filled
-from pollhouse.operators.joins import lookup_join
 from pollhouse.operators.latest import latest_single
 from pollhouse.operators.projection import union_by_name
 from pollhouse.operators.running import running_before
+from pollhouse.operators.skew import HeavyKeys
 from pollhouse.schemas import LONG, TEXT, TIME, declare
 from pollhouse.sources.layout import label_time, run_label
 from pollhouse.sources.tables import BatchTable
@@ -40,27 +40,24 @@ def new_entries(statuses: DataFrame, logged: DataFrame, memory: timedelta) -> Da
     else as ``changed`` if it differs from the one before. In so short a span nothing logged can
     grow too old again, so only a node's first entry can be new.
     """
-    time = F.col(LOGGED_AT)
-    last_entries = latest_single(logged, ["nodo_id"], [time]).withColumn("_logged", time)
-    rows = running_before(
+    time, heavy_nodes = F.col(LOGGED_AT), HeavyKeys(statuses, "nodo_id")
+
+    def with_latest_before(rows: DataFrame, **values: Column) -> DataFrame:
+        totals = {name: (F.max, value) for name, value in values.items()}
+        return running_before(rows, ["nodo_id"], [time], time_slice(time), totals, heavy_nodes)
+
+    last_entries = latest_single(logged, ["nodo_id"], [time]).withColumn("logged_at", time)
+    rows = with_latest_before(
         union_by_name(last_entries, statuses),
-        ["nodo_id"],
-        [time],
-        time_slice(time),
-        {"_previous": (F.max, F.struct(time, "estatus")), "_last_entry": (F.max, "_logged")},
-    )
-    expiry = add_interval("_last_entry", memory)
-    just_forgotten = (time > expiry) & (F.col("_previous")[LOGGED_AT] <= expiry)
-    candidates = (
-        rows.where(F.isnull("_logged"))
-        .withColumn("_changed", F.col("estatus") != F.col("_previous.estatus"))
-        .withColumn("_unknown", F.isnull("_previous") | just_forgotten)
-        .where(F.col("_changed") | F.col("_unknown"))
+        previous=F.struct(time, "estatus"),
+        last_entry=F.col("logged_at"),
     )
-    firsts = candidates.groupBy("nodo_id").agg(F.min(time).alias("_first"))
-    is_new = F.col("_unknown") & (time == F.col("_first"))
-    reason = F.when(is_new, "new").when(F.col("_changed"), "changed")
-    entries = lookup_join(candidates, firsts, ["nodo_id"]).withColumn("reason", reason)
+    expiry, previous = add_interval("last_entry", memory), F.col("previous")
+    unknown = previous.isNull() | ((time > expiry) & (previous[LOGGED_AT] <= expiry))
+    changed = F.col("estatus") != previous["estatus"]
+    candidates = rows.where(F.isnull("logged_at") & (changed | unknown))
+    reason = F.when(unknown & F.isnull("earlier_candidate"), "new").when(changed, "changed")
+    entries = with_latest_before(candidates, earlier_candidate=time).withColumn("reason", reason)
     return filled(entries, "reason").select(*CHANGE_LOG.names)
 
 

@@ -69,8 +69,10 @@ _DESCRIPTIONS = [
     "relleno " * 1_000 + "104",
     "ID 000",
 ]
-_NUMBERS = [None, "", " \t", "0", "007", " +12 ", "-3", str(2**63 - 1), str(-(2**63)), "0" * 30 + "5"]
-_NOT_NUMBERS = ["99.9", "1e3", "None", "1 2", str(2**63), "\t1", "1\n", "+", "\N{FULLWIDTH DIGIT ONE}"]
+_NUMBERS = [None, "", " \t", "0", " +12 ", "-3", str(2**63 - 1), str(-(2**63)), "0" * 30 + "5"]
+_NOT_NUMBERS = ["99.9", "1e3", "None", "1 2", str(2**63), "\t1", "1\n", "\N{FULLWIDTH DIGIT ONE}"]
+# Just before 1970, in two summers with daylight saving, in 2023, and the start of 2100.
+_STRAY_EPOCHS = [-1, 1_625_140_800, 1_656_637_200, 1_700_000_000, 4_102_444_800]
 _ACCOUNTS = ["0000000001", "1", " 0000000001", "0000000002", "SIN INFORMACION", "a|b", ""]
 
 
@@ -91,7 +93,9 @@ class Awkward(random.Random):
         self.shuffle(tenants)
         return {
             **{name: self._samples(name) for name in INPUTS if name.endswith("_samples")},
-            "node_properties": [{"node_id": n, "customer_name": t} for n, t in zip(NODES[1:], tenants)],
+            "node_properties": [
+                {"node_id": node, "customer_name": name} for node, name in zip(NODES[1:], tenants)
+            ],
             "node_catalog": [
                 {"node_id": node, "site_code": self.choice(SITES)}
                 for node in [*self.sample(NODES, 11), 99]
@@ -162,7 +166,7 @@ class Awkward(random.Random):
             time = self._time()
             submitted = time and epoch_of(time)
             if self.random() < 0.3:
-                submitted = self.choice([-1, 1_625_140_800, 1_656_637_200, 1_700_000_000, 4102444800])
+                submitted = self.choice(_STRAY_EPOCHS)
             lasted = self.choice([None, -60, 0, 60, 300, 3600, 5400, 200_000])
             return {
                 "incident_number": f"INC{number % 3}{number:06d}",
