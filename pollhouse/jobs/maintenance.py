@@ -42,21 +42,12 @@ def purge(table: VersionedTable, time: str, cutoff: datetime) -> int:
 
 
 class KeyedTable:
-    """A stored table in which a row's part follows from its key.
+    """A stored table in which a row's part follows from its key, by default as a block of keys."""
 
-    Args:
-        key: The column that updates and deletes match on.
-        qualifiers: Further columns that, with the key, identify a row in an upsert.
-        layout: Where a row belongs, by default in the block of its key.
-    """
-
-    def __init__(
-        self, table: VersionedTable, key: str, *qualifiers: str, layout: Layout | None = None
-    ):
+    def __init__(self, table: VersionedTable, key: str, layout: Layout | None = None):
         self.table = table
         self.key = key
-        self._identity = [key, *qualifiers]
-        self._layout = by_key_block(key) if layout is None else layout
+        self._layout = layout or by_key_block(key)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -99,7 +90,7 @@ class KeyedTable:
         def merged(stored: DataFrame) -> DataFrame:
             both = union_labelled("_stored", {True: stored, False: batch.select(*stored.columns)})
             known = F.max("_stored").alias("_known")
-            return latest_single(both, self._identity, [*order, "_stored"], known)
+            return latest_single(both, [self.key], [*order, "_stored"], known)
 
         known, kept = F.col("_known"), F.col("_stored")
         counts = self.edit(batch, merged, count={"inserted": ~known, "updated": known & ~kept})

@@ -85,6 +85,13 @@ def extract(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings)
     return _observe(feed, inputs, schedule, settings)[0]
 
 
+def reporting_entities(
+    feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings
+) -> DataFrame:
+    """The runs and entities that :func:`extract` has rows for."""
+    return _observe(feed, inputs, schedule, settings)[1]
+
+
 def expected_entities(feed: Feed, inputs: Inputs) -> DataFrame:
     """The catalogued entities, whatever their tenant, that every run has to account for."""
     if feed.entity == NODE:
@@ -141,3 +148,28 @@ def count_extracts(inputs: Inputs, settings: Settings) -> DataFrame:
 def extract_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Dry run: show that the feeds can be read and hold recent samples, without loading them."""
     return count_extracts(ParquetInputs(spark, data_dir), settings)
+
+
+def _legacy_snapshot(feed: Feed, inputs: Inputs, settings: Settings) -> DataFrame:
+    legacy = replace(settings, legacy_mapping=True)
+    return snapshot(feed, inputs, Schedule.once(settings.run_time), legacy).drop(PLACEHOLDER)
+
+
+def legacy_response_snapshot(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A response run as older loaders stored it, with the least load as ``max_load``.
+
+    During a migration it can be compared with their table row for row.
+    """
+    return _legacy_snapshot(RESPONSE, ParquetInputs(spark, data_dir), settings)
+
+
+def legacy_traffic_snapshot(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A traffic run as older loaders stored it, with the outbound unicast extremes swapped.
+
+    During a migration it can be compared with their table row for row.
+    """
+    return _legacy_snapshot(TRAFFIC, ParquetInputs(spark, data_dir), settings)

@@ -34,20 +34,32 @@ _SHRINKAGE = 0.05
 
 
 def hourly_signals(inputs: Inputs) -> DataFrame:
-    """Per node and hour, ``ln(1 + mean)`` of each signal; null where it has no sample."""
-    sources = {
-        "delay": ("response_samples", F.col("avg_response_time")),
-        "load": ("cpu_samples", F.col("avg_load")),
-        "traffic": ("traffic_samples", F.col("in_avg_bps") + F.col("out_avg_bps")),
-        "errors": ("error_samples", finite_or_zero("in_errors") + finite_or_zero("out_errors")),
-    }
+    """Each signal per node and hour on a logarithmic scale; null where it has no sample."""
     keys = ["node_id", "hour_start"]
-    readings = (
-        filled(hourly(inputs[table], "node_id").select(*keys, non_negative(of).alias(name)), name)
-        for name, (table, of) in sources.items()
+
+    def readings(table: str, name: str, value: Column, *more_keys: str) -> DataFrame:
+        samples = hourly(inputs[table], "node_id", *more_keys)
+        level = F.log1p(non_negative(value)).alias(name)
+        return filled(samples.select(*keys, *more_keys, level), name)
+
+    # A node's interfaces differ by orders of magnitude, so each is compared with itself first.
+    # Otherwise one missed poll of the uplink would look like a collapse of the node's traffic.
+    rate = F.col("in_avg_bps") + F.col("out_avg_bps")
+    usual = F.avg("traffic").over(Window.partitionBy("node_id", "interface_id"))
+    traffic = (
+        readings("traffic_samples", "traffic", rate, "interface_id")
+        .groupBy(*keys, "interface_id")
+        .agg(F.avg("traffic").alias("traffic"))
+        .withColumn("traffic", F.col("traffic") - usual)
+    )
+    errors = finite_or_zero("in_errors") + finite_or_zero("out_errors")
+    signals = union_by_name(
+        readings("response_samples", "delay", F.col("avg_response_time")),
+        readings("cpu_samples", "load", F.col("avg_load")),
+        readings("error_samples", "errors", errors),
+        traffic,
     )
-    means = (F.log1p(non_negative(F.avg(name))).alias(name) for name in SIGNALS)
-    return union_by_name(*readings).groupBy(*keys).agg(*means)
+    return signals.groupBy(*keys).agg(*(F.avg(name).alias(name) for name in SIGNALS))
 
 
 def deviations(signals: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Forecasting each interface's inbound rate for the coming hour.
 
-The forecast starts from the mean of the last hour. One regression, shared by all interfaces,
-corrects it by how other periods compare with that hour, among them the same time yesterday. It is
-fitted on how the previous hours turned out.
+The forecast starts from the median of the last hour, which a stray sample cannot move. One
+regression, shared by all interfaces, corrects it by how other periods compare with that level,
+among them the same time yesterday. It is fitted on how the previous hour turned out.
 """
 
 from __future__ import annotations
@@ -27,25 +27,27 @@ from pollhouse.sources.warehouse import Warehouse
 
 NAME = "traffic_forecast"
 
-# The periods that the last hour is compared with, in hours from the start of the forecast.
-PERIODS = ((-0.25, 0), (-2, -1), (-24, -22.75), (-25.25, -24), (-24, 0))
-# Corrections are factors of at most e, so that a port being shut does not dominate the fit.
-_LARGEST_STEP = 1.0
+# The periods that are compared with the level, in hours from the start of the forecast.
+PERIODS = ((-0.25, 0), (-1, 0), (-2, -1), (-24, -22.75), (-25.25, -24), (-24, 0))
+# Logarithmic differences are cut off here, so that a port being shut does not dominate the fit.
+_LARGEST_STEP = 0.4
+_MEDIAN_ACCURACY = 100
 
 
-def _mean_rate(origin: datetime, start: float, end: float) -> Column:
+def _rate_during(origin: datetime, start: float, end: float) -> Column:
     time = F.col("sample_ts")
     since, until = (moment(origin + timedelta(hours=hours)) for hours in (start, end))
-    return F.avg(F.when((time >= since) & (time < until), F.col("bps")))
+    return F.when((time >= since) & (time < until), F.col("bps"))
 
 
 def _situation(origin: datetime) -> Column:
-    """Aggregate: an interface's logarithmic ``level`` at a time, and the other periods' offsets."""
-    earlier = F.avg(F.when(F.col("sample_ts") < moment(origin), F.col("bps")))
-    level = F.log1p(F.coalesce(_mean_rate(origin, -1, 0), _mean_rate(origin, -3, 0), earlier))
-    offsets = (_step(F.log1p(_mean_rate(origin, *period)) - level) for period in PERIODS)
-    known = (F.coalesce(offset, F.lit(0.0)) for offset in offsets)
-    return F.struct(level.alias("level"), F.array(*known).alias("offsets"))
+    """Aggregate: an interface's logarithmic ``level`` at a time, and the periods' offsets."""
+    median = F.percentile_approx(_rate_during(origin, -1, 0), 0.5, _MEDIAN_ACCURACY)
+    earlier = F.when(F.col("sample_ts") < moment(origin), F.col("bps"))
+    level = F.coalesce(F.log1p(median), F.avg(F.log1p(earlier)))
+    means = (F.avg(F.log1p(_rate_during(origin, *period))) for period in PERIODS)
+    offsets = (F.coalesce(_step(mean - level), F.lit(0.0)) for mean in means)
+    return F.struct(level.alias("level"), F.array(*offsets).alias("offsets"))
 
 
 def _step(difference: Column) -> Column:
@@ -59,7 +61,7 @@ def _fit_correction(interfaces: DataFrame) -> LinearRegressionModel:
         F.lit([0.0] * len(PERIODS)), F.lit(0.0), F.lit(PRIOR_WEIGHT)
     )
     rows = filled(examples, "label").union(no_change).toDF("offsets", "label", "weight")
-    learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.02)
+    learner = LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.01)
     return learner.fit(rows.withColumn("features", array_to_vector(F.col("offsets"))))
 
 
@@ -76,8 +78,8 @@ def forecast_next_hour(traffic: DataFrame, warehouse: Warehouse, origin: datetim
         .groupBy("interface_id")
         .agg(
             F.max(F.when(time < moment(origin), F.struct(time, "bps")))["bps"].alias("last_bps"),
-            _mean_rate(origin, 0, 1).alias("actual_bps"),
-            _mean_rate(origin, -1, 0).alias("last_hour_bps"),
+            F.avg(_rate_during(origin, 0, 1)).alias("actual_bps"),
+            F.avg(_rate_during(origin, -1, 0)).alias("last_hour_bps"),
             _situation(origin).alias("now"),
             _situation(origin - HOUR).alias("an_hour_ago"),
         )

@@ -11,73 +11,80 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.functions.numbers import clamp, non_negative, ratio
-from pollhouse.functions.times import HOUR, moment
+from pollhouse.functions.times import HOUR, MICROSECOND, epoch_micros, moment, time_slice
 from pollhouse.models.registry import PRIOR_WEIGHT, ModelVersion
-from pollhouse.operators.bands import NO_TIME, sums_around
 from pollhouse.operators.filters import filled
 from pollhouse.operators.projection import literal_rows, union_by_name
+from pollhouse.operators.running import running_before
+from pollhouse.operators.skew import HeavyKeys
 from pollhouse.schemas import DOUBLE, FLAG, declare
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs
 from pollhouse.sources.scratch import cut_lineage
 from pollhouse.sources.warehouse import Warehouse
-from pollhouse.views import node_states
+from pollhouse.views import is_down
 
 NAME = "outage_risk"
 HORIZON = timedelta(minutes=10)
-FEATURES = ("delay_rise", "load_rise", "loss_now", "loss_lately", "downs_lately", "polls_lately")
+FEATURES = ("delay_rise", "load_rise", "loss", "loss_before", "lately_down", "lately_polled")
 
 _RISK_STEPS = 10_000
+_LARGEST_RISE = 3.0
+
+
+def _timeline(response_samples: DataFrame, cpu_samples: DataFrame) -> DataFrame:
+    """One row per node and time that either feed has a sample for, with logarithmic measures."""
+    responses = filled(response_samples.withColumn("down", is_down()), "down")
+    sources = {"delay": "avg_response_time", "loss": "percent_loss", "load": "avg_load"}
+    measures = (F.log1p(F.max(non_negative(of))).alias(name) for name, of in sources.items())
+    return (
+        filled(union_by_name(responses, cpu_samples), "node_id", "sample_ts")
+        .groupBy("node_id", "sample_ts")
+        .agg(F.max("down").alias("down"), *measures)
+        .withColumn("micros", epoch_micros("sample_ts"))
+    )
 
 
 def outage_cases(response_samples: DataFrame, cpu_samples: DataFrame) -> DataFrame:
     """One row per time at which a node is up: whether it ``goes_down`` soon, and the features.
 
-    Features only look at the node's own last hour. Rises are relative to that hour, so that a
-    slow satellite link and a fast local one are judged alike.
+    Features only look at the node's own past. Rises are relative to its usual level, so that a
+    slow satellite link and a fast local one are treated alike.
     """
-    responses = node_states(
-        response_samples,
-        F.max(F.log1p(non_negative("avg_response_time"))).alias("delay"),
-        F.max(F.log1p(non_negative("percent_loss"))).alias("loss"),
-    )
-    loads = (
-        filled(cpu_samples, "node_id")
-        .groupBy("node_id", "sample_ts")
-        .agg(F.max(F.log1p(non_negative("avg_load"))).alias("load"))
-    )
-    counts = {f"{name}_count": F.isnotnull(name).cast("int") for name in ("delay", "loss", "load")}
-    counts["downs"] = F.col("down").cast("int")
-    timeline = union_by_name(responses, loads).withColumns(counts)
-    over_the_hour = ("downs", "delay", "delay_count", "load", "load_count")
-    of_late = ("loss", "loss_count", "load", "load_count")
-    sums = {
-        "downs_ahead": ("downs", NO_TIME, HORIZON),
-        **{f"hour_{name}": (name, -HOUR, NO_TIME) for name in over_the_hour},
-        **{f"late_{name}": (name, -HORIZON, NO_TIME) for name in of_late},
+    at, down, horizon = F.col("micros"), F.col("down"), HORIZON // MICROSECOND
+    past = {
+        **{f"{name}_sum": (F.sum, name) for name in ("delay", "load")},
+        **{f"{name}_count": (F.sum, F.isnotnull(name).cast("int")) for name in ("delay", "load")},
+        "last_cpu": (F.max, F.when(F.isnotnull("load"), F.struct(at, "load"))),
+        "last_poll": (F.max, F.when(F.isnotnull(down), F.struct(at, "loss", down))),
+        "last_down": (F.max, F.when(down, at)),
     }
+    future = {"next_down": (F.min, F.when(down, at))}
+    heavy_nodes = HeavyKeys(union_by_name(response_samples, cpu_samples), "node_id")
+    rows, minute = _timeline(response_samples, cpu_samples), time_slice("sample_ts")
+    rows = running_before(rows, ["node_id"], [at.desc()], -minute, future, heavy_nodes)
+    rows = running_before(rows, ["node_id"], [at], minute, past, heavy_nodes)
 
-    def mean(total: str) -> Column:
-        return ratio(total, f"{total}_count")
+    def rise(name: str, now: Column) -> Column:
+        return clamp(now - ratio(f"{name}_sum", f"{name}_count"), -_LARGEST_RISE, _LARGEST_RISE)
+
+    def lately(then: str) -> Column:
+        return F.exp((F.col(then) - at) / horizon)
 
     features = {
-        "delay_rise": clamp(F.col("delay") - mean("hour_delay"), -3.0, 3.0),
-        "load_rise": clamp(mean("late_load") - mean("hour_load"), -3.0, 3.0),
-        "loss_now": F.col("loss"),
-        "loss_lately": mean("late_loss"),
-        "downs_lately": F.log1p("hour_downs"),
+        "delay_rise": rise("delay", F.col("delay")),
+        "load_rise": rise("load", F.coalesce("load", "last_cpu.load")),
+        "loss": F.col("loss"),
+        "loss_before": F.when(~F.col("last_poll.down"), F.col("last_poll.loss")),
+        "lately_down": lately("last_down"),
         # An outage can only be seen coming, or seen at all, where a node is polled often.
-        "polls_lately": F.log1p("late_loss_count"),
+        "lately_polled": (at - F.col("last_poll.micros") <= 2 * horizon).cast("double"),
     }
-    return (
-        sums_around(timeline, ["node_id"], "sample_ts", sums)
-        .where(~F.col("down"))
-        .select(
-            "node_id",
-            "sample_ts",
-            (F.col("downs_ahead") > 0).alias("goes_down"),
-            *(F.coalesce(features[name], F.lit(0.0)).alias(name) for name in FEATURES),
-        )
+    return rows.where(~down).select(
+        "node_id",
+        "sample_ts",
+        F.coalesce(F.col("next_down") - at <= horizon, F.lit(False)).alias("goes_down"),
+        *(F.coalesce(features[name], F.lit(0.0)).alias(name) for name in FEATURES),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.ml import Model
@@ -28,7 +28,7 @@ class ModelVersion:
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.name = name
-        fitted_at = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+        fitted_at = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         self._folder = OwnFolder(warehouse.root / f"models/{name}", fitted_at)
 
     def save(self, model: Fitted) -> Fitted:

@@ -6,21 +6,13 @@ neighbouring one, so no task needs more than one slice of a key, however long it
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollhouse.functions import ColumnOrName
-from pollhouse.functions.times import (
-    HOUR,
-    MICROSECOND,
-    SECOND,
-    add_interval,
-    epoch_micros,
-    time_slice,
-)
+from pollhouse.functions.times import MICROSECOND, SECOND, add_interval, epoch_micros, time_slice
 from pollhouse.operators.filters import filled
 from pollhouse.operators.projection import union_by_name
 
@@ -86,20 +78,6 @@ def slice_extremes(rows: DataFrame, keys: Sequence[str], time: str, width: timed
     )
 
 
-def _sum_between(value: ColumnOrName, keys: Sequence[str], start: int, end: int) -> Column:
-    """The sum over a slice's rows from ``start`` to ``end`` microseconds after ``_micros``.
-
-    Spark recomputes a sliding frame for every row. Two growing frames take one pass.
-    """
-    in_time = Window.partitionBy(*keys, "_slice").orderBy("_micros")
-
-    def through(offset: int) -> Column:
-        frame = in_time.rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum(value).over(frame), F.lit(0))
-
-    return through(end) - through(start - 1)
-
-
 def nearest_in_band(
     left: DataFrame,
     right: DataFrame,
@@ -126,13 +104,17 @@ def nearest_in_band(
         .withColumn("_micros", epoch_micros(right_time))
         .select(*keys, "_slice", "_micros", F.struct("_micros", *attached).alias("_partner"))
     )
-    is_partner = F.col("_partner").isNotNull()
     # A partner at the very same time sorts on one side or the other, and is nearest on both.
     in_time = Window.partitionBy(*keys, "_slice").orderBy("_micros")
+
+    def partners_through(offset: int) -> Column:
+        return F.count("_partner").over(in_time.rangeBetween(Window.unboundedPreceding, offset))
+
     neighbours = {
         "_earlier": F.expr("lag(_partner) IGNORE NULLS").over(in_time),
         "_later": F.expr("lead(_partner) IGNORE NULLS").over(in_time),
-        "candidates": _sum_between("_one", keys, -back, ahead),
+        # Spark recomputes a sliding frame for every row; two growing frames take one pass.
+        "candidates": partners_through(ahead) - partners_through(-back - 1),
     }
     since = F.col("_micros") - F.col("_earlier._micros")
     until = F.col("_later._micros") - F.col("_micros")
@@ -142,32 +124,8 @@ def nearest_in_band(
     )
     return (
         union_by_name(probes, partners)
-        .withColumn("_one", is_partner.cast("long"))
         .withColumns(neighbours)
-        .where(~is_partner)
+        .where(F.isnull("_partner"))
         .withColumn("_nearest", nearest)
         .select(*left.columns, *(f"_nearest.{name}" for name in attached), "candidates")
     )
-
-
-def sums_around(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    sums: Mapping[str, tuple[str, timedelta, timedelta]],
-) -> DataFrame:
-    """Add, per ``(column, start, end)``, the key's sum over ``(time + start, time + end]``."""
-    back = max(NO_TIME, *(-start for _, start, _ in sums.values()))
-    ahead = max(NO_TIME, *(end for _, _, end in sums.values()))
-    width = max(HOUR, back + ahead)
-    totals = {
-        name: _sum_between(column, keys, start // MICROSECOND + 1, end // MICROSECOND)
-        for name, (column, start, end) in sums.items()
-    }
-    return (
-        copy_into_slices(rows, time, width, back=ahead, ahead=back)
-        .withColumn("_micros", epoch_micros(time))
-        .withColumns(totals)
-        .where(F.col("_slice") == time_slice(time, width))
-        .drop("_slice", "_micros")
-    )

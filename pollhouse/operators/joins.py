@@ -46,7 +46,7 @@ def with_tenant(rows: DataFrame, node_properties: DataFrame) -> DataFrame:
 
 def catalog_join(interface_catalog: DataFrame, node_catalog: DataFrame) -> DataFrame:
     """The interfaces that are expected to report: those whose node is catalogued too."""
-    return interface_catalog.join(node_catalog.select("node_id"), "node_id", "left_semi")
+    return lookup_join(interface_catalog, node_catalog, ["node_id"], "left_semi")
 
 
 def missing_entities(catalog: DataFrame, observed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +78,7 @@ def previous_state_join(
 ) -> DataFrame:
     """Attach each key's earlier value of ``column`` as ``previous_<column>``; null if new."""
     earlier = previous.select(key, F.col(column).alias(f"previous_{column}"))
-    return current.join(earlier, key, "left")
+    return lookup_join(current, earlier, [key], "left")
 
 
 def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:

@@ -8,12 +8,14 @@ slice takes part in the window that spans the key.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from pollhouse.functions import ColumnOrName, as_column
+from pollhouse.functions.times import add_interval, time_slice
 from pollhouse.operators.skew import HeavyKeys
 from pollhouse.sources.scratch import cut_lineage
 
@@ -73,6 +75,30 @@ def running_before(
     return heavy_keys.route(terms, whole, in_slices) if heavy_keys else in_slices(terms)
 
 
+def trailing_count(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    span: timedelta,
+    heavy_keys: HeavyKeys | None = None,
+) -> DataFrame:
+    """Each key and time with its number of ``recent`` events, those in ``(time - span, time]``.
+
+    Every event adds one at its time and takes it back a span later, so a running total will do.
+    A key's events must have different times.
+    """
+    steps = F.array(
+        F.struct(F.col(time), F.lit(1).alias("_step")),
+        F.struct(add_interval(time, span).alias(time), F.lit(-1).alias("_step")),
+    )
+    changes, total = events.select(*keys, F.inline(steps)), {"recent": (F.sum, "_step")}
+    return (
+        running_before(changes, keys, [time, "_step"], time_slice(time), total, heavy_keys)
+        .where(F.col("_step") == 1)
+        .select(*keys, time, (F.coalesce("recent", F.lit(0)) + 1).alias("recent"))
+    )
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], column: str
 ) -> DataFrame:

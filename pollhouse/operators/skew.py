@@ -24,21 +24,25 @@ class HeavyKeys:
 
     The count runs at once and reads only the key column. Taken on a raw input, it also bounds the
     groups of anything that is filtered or deduplicated from that input.
+
+    Attributes:
+        listed: The heavy keys, or None if there are more than ``listed_limit`` of them.
     """
 
     def __init__(self, rows: DataFrame, key: str, listed_limit: int = LISTED_LIMIT):
         limit = int(rows.sparkSession.conf.get(LIGHT_LIMIT_SETTING, str(LIGHT_LIMIT)))
         heavy = filled(rows, key).groupBy(key).count().where(F.col("count") > limit).select(key)
+        found = [value for (value,) in heavy.take(listed_limit + 1)]
+        self.listed = found if len(found) <= listed_limit else None
         self._key = key
-        self._listed = [value for (value,) in heavy.take(listed_limit + 1)]
-        self._table = cut_lineage(heavy) if len(self._listed) > listed_limit else None
+        self._table = cut_lineage(heavy) if self.listed is None else None
 
     def route(self, rows: DataFrame, light: Step, heavy: Step) -> DataFrame:
         """Process rows of light and of heavy keys each their own way. Keys must not be null."""
-        if not self._listed:
+        if self.listed == []:
             return light(rows)
-        if self._table is None:
-            is_heavy = F.col(self._key).isin(self._listed)
+        if self.listed:
+            is_heavy = F.col(self._key).isin(self.listed)
             few, many = rows.where(~is_heavy), rows.where(is_heavy)
         else:
             few = lookup_join(rows, self._table, [self._key], "left_anti")

@@ -16,9 +16,8 @@ from pollhouse.functions.times import (
     time_slice,
     whole_seconds_between,
 )
-from pollhouse.operators.bands import NO_TIME, sums_around
 from pollhouse.operators.filters import filled
-from pollhouse.operators.running import running_before
+from pollhouse.operators.running import running_before, trailing_count
 from pollhouse.operators.skew import HeavyKeys
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import ParquetInputs, read_input
@@ -91,13 +90,11 @@ def find_flapping(
     response_samples: DataFrame, span: timedelta = HOUR, min_switches: int = 4
 ) -> DataFrame:
     """The nodes that switch state ``min_switches`` times within ``span``, with their worst span."""
-    switches = (
-        _with_previous(node_states(response_samples), HeavyKeys(response_samples, "node_id"))
-        .where(F.col("down") != F.col("was_down"))
-        .select("node_id", "sample_ts", F.lit(1).alias("switch"))
-    )
+    heavy_nodes = HeavyKeys(response_samples, "node_id")
+    states = _with_previous(node_states(response_samples), heavy_nodes)
+    switches = states.where(F.col("down") != F.col("was_down"))
     return (
-        sums_around(switches, ["node_id"], "sample_ts", {"recent": ("switch", -span, NO_TIME)})
+        trailing_count(switches, ["node_id"], "sample_ts", span, heavy_nodes)
         .groupBy("node_id")
         .agg(
             F.count("*").alias("total_switches"),

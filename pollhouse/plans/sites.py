@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,27 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions.text import is_missing
 from pollhouse.functions.ticket_codes import extract_site_id, site_digits, site_number, site_rule
-from pollhouse.functions.times import DAY, HOUR, duration_hours, from_epoch
-from pollhouse.operators.filters import filled, tenant_filter
+from pollhouse.functions.times import (
+    DAY,
+    HOUR,
+    duration_hours,
+    from_epoch,
+    seconds_between,
+    time_slice,
+)
+from pollhouse.operators.bands import NO_TIME, nearest_in_band
+from pollhouse.operators.filters import filled, missing_value_filter, tenant_filter
 from pollhouse.operators.joins import lookup_join, with_membership
 from pollhouse.operators.presence import recent_members
 from pollhouse.operators.running import merge_intervals
+from pollhouse.plans.availability import find_outages
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs, read_input
+from pollhouse.sources.scratch import cut_lineage
 from pollhouse.views import current_incidents, is_down
 
 NO_SITE = 0
+_SITE_LIKE = "(?<![0-9])(?:[0-9]{3}|[0-9]{6})(?![0-9])"
 
 
 def audit_sites(help_desk: DataFrame, node_catalog: DataFrame) -> DataFrame:
@@ -40,6 +52,29 @@ def ticket_site_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sites(inputs["help_desk"], inputs["node_catalog"])
 
 
+def list_siteless(help_desk: DataFrame, organizations: Sequence[str]) -> DataFrame:
+    """The incidents whose site rule finds no digits, with every site-like number in their text."""
+    incidents = current_incidents(
+        help_desk,
+        "organization",
+        "submitter",
+        site_digits("detailed_description").alias("site_digits"),
+        F.regexp_extract_all("detailed_description", F.lit(_SITE_LIKE), 0).alias("numbers"),
+    )
+    own = tenant_filter(incidents, "organization", organizations)
+    candidates = F.array_join(F.array_sort(F.array_distinct("numbers")), " ").alias("candidates")
+    return missing_value_filter(own, "site_digits").select(
+        "incident_number", "organization", "submitter", candidates
+    )
+
+
+def tickets_without_site(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The tenant's tickets that load with site 0, as a work list for whoever submitted them."""
+    return list_siteless(read_input(spark, data_dir, "help_desk"), settings.organizations)
+
+
 def incident_spells(help_desk: DataFrame) -> DataFrame:
     """Per site, the stretches during which at least one of its closed incidents was open."""
     site = extract_site_id("detailed_description").alias("sitio_id")
@@ -61,18 +96,23 @@ def site_incident_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_spells(read_input(spark, data_dir, "help_desk"))
 
 
-def match_outages(inputs: Inputs, settings: Settings, span: timedelta = HOUR) -> DataFrame:
-    """Per tenant incident, its site's nodes that were sampled and down in the span before it."""
+def _sited_tickets(help_desk: DataFrame, organizations: Sequence[str]) -> DataFrame:
     site = extract_site_id("detailed_description").alias("sitio_id")
     submitted = from_epoch("submit_date").alias("submitted")
-    incidents = current_incidents(inputs["help_desk"], "organization", site, submitted)
-    tickets = tenant_filter(incidents, "organization", settings.organizations).drop("organization")
-    nodes = (
-        inputs["node_catalog"]
-        .where(F.col("site_code") != NO_SITE)
-        .select("node_id", F.col("site_code").cast("long").alias("sitio_id"))
-    )
-    samples = filled(inputs["response_samples"], "sample_ts").join(nodes, "node_id")
+    incidents = current_incidents(help_desk, "organization", site, submitted)
+    return tenant_filter(incidents, "organization", organizations).drop("organization")
+
+
+def _sited_nodes(node_catalog: DataFrame) -> DataFrame:
+    sited = node_catalog.where(F.col("site_code") != NO_SITE)
+    return sited.select("node_id", F.col("site_code").cast("long").alias("sitio_id"))
+
+
+def match_outages(inputs: Inputs, settings: Settings, span: timedelta = HOUR) -> DataFrame:
+    """Per tenant incident, its site's nodes that were sampled and down in the span before it."""
+    tickets = _sited_tickets(inputs["help_desk"], settings.organizations)
+    nodes = _sited_nodes(inputs["node_catalog"])
+    samples = lookup_join(filled(inputs["response_samples"], "sample_ts"), nodes, ["node_id"])
     matched = recent_members(
         tickets, samples, "sitio_id", ("submitted", "sample_ts"), "node_id", span, is_down()
     )
@@ -92,3 +132,36 @@ def ticket_outage_match(
 ) -> DataFrame:
     """Whether monitoring bears each ticket out: was a node at its site down in the hour before?"""
     return match_outages(ParquetInputs(spark, data_dir), settings)
+
+
+def match_tickets(inputs: Inputs, settings: Settings, span: timedelta = HOUR) -> DataFrame:
+    """Each stretch in which a site has a node down, with its first ticket within ``span``.
+
+    An outage that is not over yet ends, for now, at its last down sample.
+    """
+    ended = F.coalesce("recovered", "last_down")
+    outages = find_outages(inputs["response_samples"]).withColumn("ended", ended)
+    # The merge reads the outages several times, and they are few beside the samples.
+    sited = cut_lineage(lookup_join(outages, _sited_nodes(inputs["node_catalog"]), ["node_id"]))
+    stretches = merge_intervals(sited, ["sitio_id"], "started", "ended", time_slice("started"))
+    tickets = (
+        _sited_tickets(inputs["help_desk"], settings.organizations)
+        .groupBy("sitio_id", "submitted")
+        .agg(F.min("incident_number").alias("first_ticket"))
+    )
+    times = ("started", "submitted")
+    return nearest_in_band(stretches, tickets, ["sitio_id"], times, NO_TIME, span).select(
+        "sitio_id",
+        "started",
+        "ended",
+        F.col("merged").alias("node_outages"),
+        "first_ticket",
+        seconds_between(*times).alias("seconds_to_ticket"),
+    )
+
+
+def site_outage_tickets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How soon each site outage was reported, and which outages nobody opened a ticket for."""
+    return match_tickets(ParquetInputs(spark, data_dir), settings)

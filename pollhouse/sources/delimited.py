@@ -41,12 +41,26 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def csv_scan(
-    spark: SparkSession, path: str, delimiter: str = ",", schema: StructType | None = None
+    spark: SparkSession,
+    path: str,
+    delimiter: str = ",",
+    schema: StructType | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Read trusted files that each start with a header. Without a schema, types are inferred."""
-    options = {**CSV.options, "sep": delimiter, "lineSep": None, "timestampNTZFormat": None}
-    reader = spark.read.options(**{k: v for k, v in options.items() if v is not None})
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    """Read trusted files that each start with a header. Without a schema, types are inferred.
+
+    Without a ``line_end`` it is detected, and line ends inside quoted text become line feeds.
+    """
+    return spark.read.csv(
+        path,
+        schema=schema,
+        inferSchema=schema is None,
+        sep=delimiter,
+        lineSep=line_end,
+        header=True,
+        escape='"',
+        multiLine=True,
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

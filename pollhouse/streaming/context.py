@@ -6,14 +6,15 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pollhouse.functions.times import EPOCH, SECOND, micros_between, moment
 from pollhouse.operators.filters import filled
 from pollhouse.operators.projection import literal_rows
-from pollhouse.schemas import INPUTS
+from pollhouse.operators.skew import Step
+from pollhouse.schemas import INPUTS, TIME, declare
 from pollhouse.settings import Settings
 from pollhouse.sources.inputs import Inputs
 from pollhouse.sources.warehouse import Warehouse
@@ -27,6 +28,11 @@ LATENESS = timedelta(hours=3)
 BatchSink = Callable[[DataFrame, str], object]
 
 
+def send_heartbeat(spark: SparkSession, inbox: str, time: datetime) -> None:
+    """Tell the jobs that read a sample inbox that this time has come."""
+    literal_rows(spark, [(time,)], declare((TIME, "sample_ts"))).write.mode("append").parquet(inbox)
+
+
 @dataclass(frozen=True)
 class StreamContext:
     """The surroundings of a streaming job.
@@ -56,6 +62,11 @@ class StreamContext:
         reader = self.warehouse.spark.readStream.schema(INPUTS[name])
         return reader.parquet(self.inboxes[name], recursiveFileLookup=True)
 
+    def arrived(self, name: str) -> DataFrame:
+        """What has arrived of a streamed input so far, as an ordinary table."""
+        reader = self.warehouse.spark.read.schema(INPUTS[name])
+        return reader.parquet(self.inboxes[name], recursiveFileLookup=True)
+
     def watermarked(
         self,
         rows: DataFrame,
@@ -83,18 +94,26 @@ class StreamContext:
         return self._writer(rows, table).format("parquet").start(path.path)
 
     def for_each_batch(
-        self, rows: DataFrame, job: str, sink: BatchSink, output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        job: str,
+        sink: BatchSink,
+        *,
+        summarise: Step | None = None,
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Start handing each non-empty micro-batch to a sink, which may read it several times.
 
-        After a stop, the sink may get the last batch again, under the same label.
+        ``summarise`` shrinks a batch before it is cached for that. After a stop, the sink may get
+        the last batch again, under the same label.
         """
         spark = self.warehouse.spark
 
         def handle(batch: DataFrame, number: int) -> None:
             # The union moves the batch out of the stream's session, which cannot split hot keys
             # because adaptive execution is turned off there.
-            batch = literal_rows(spark, [], batch.schema.toNullable()).union(batch).persist()
+            batch = literal_rows(spark, [], batch.schema.toNullable()).union(batch)
+            batch = (summarise(batch) if summarise else batch).persist()
             try:
                 if batch.count():
                     sink(batch, f"{number:012d}")

@@ -109,13 +109,14 @@ def track_interfaces(context: StreamContext) -> StreamingQuery:
                 F.sum("samples_seen").alias("samples_seen"),
             )
             .select("*", "newest.*")
+            .drop("newest")
         )
 
     def store(batch: DataFrame, label: str) -> None:
         if not state.table.has_reached(label):
             state.edit(batch, lambda stored: merged(stored.unionByName(batch)), mark=label)
 
-    return context.for_each_batch(samples, "interface_state", store)
+    return context.for_each_batch(samples, "interface_state", store, summarise=merged)
 
 
 def stream_interface_state(spark: SparkSession, data_dir: str) -> DataFrame:
