@@ -79,7 +79,8 @@ def replay_statuses(inputs: Inputs, schedules: Sequence[Schedule], settings: Set
     ``reason`` is ``changed``, or ``new`` for a node that the log does not hold (any more), and
     ``purged`` marks the rows that have expired by the last run. Whether a run logs a node depends
     on when it was last logged, so each node's runs are folded in order. That list has one element
-    per run, whatever the number of samples.
+    per run, whatever the number of samples: where the live job logs every status of tied samples,
+    a replay logs only the lowest.
     """
     if any(later.first <= earlier.last for earlier, later in zip(schedules, schedules[1:])):
         raise ValueError("the schedules have to follow one another")

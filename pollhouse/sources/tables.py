@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
@@ -155,7 +155,18 @@ class VersionedTable(_Table):
     def __init__(self, location: Location, schema: StructType, file_format: FileFormat = PARQUET):
         super().__init__(location, schema, file_format)
         self._own: dict[str, OwnFolder] = {}
-        self.version, self._parts, self.mark = _newest_version(location)
+        self.version, described = _newest_version(location)
+        self._parts: dict[str, str] = described.get("parts", {})
+        self.mark: str | None = described.get("mark")
+
+    @classmethod
+    def as_stored(cls, location: Location) -> VersionedTable | None:
+        """Open a table with the schema and format that it was written in; None if there is none."""
+        version, described = _newest_version(location)
+        if not version:
+            return None
+        schema = StructType.fromJson(described["schema"])
+        return cls(location, schema, FileFormat(**described["format"]))
 
     def labels(self) -> list[str]:
         """The labels of the live parts, sorted."""
@@ -227,7 +238,8 @@ class VersionedTable(_Table):
         parts = {label: path for label, path in self._parts.items() if label not in dropped} | added
         mark = mark or self.mark
         name = _version_file(self.version + 1)
-        (folder / name).write_text(json.dumps({"parts": parts, "mark": mark}))
+        form = {"schema": self.schema.jsonValue(), "format": asdict(self._format)}
+        (folder / name).write_text(json.dumps({"parts": parts, "mark": mark, **form}))
         folder.publish(name, self.location / name)
         # The version before this one stays readable, for queries that are still running on it.
         self._remove_own_except({*parts.values(), *self._parts.values()})
@@ -246,14 +258,13 @@ def _version_file(number: int) -> str:
     return f"version-{number:010d}.json"
 
 
-def _newest_version(location: Location) -> tuple[int, dict[str, str], str | None]:
-    """A versioned table's newest number, live parts and mark; number 0 if it has none."""
+def _newest_version(location: Location) -> tuple[int, dict]:
+    """The number and the contents of a table's newest version file; number 0 if it has none."""
     versions = [name for name in location.names() if name.startswith("version-")]
     if not versions:
-        return 0, {}, None
-    content = json.loads((location / versions[-1]).read_text())
+        return 0, {}
     number = int(versions[-1].removeprefix("version-").removesuffix(".json"))
-    return number, content["parts"], content["mark"]
+    return number, json.loads((location / versions[-1]).read_text())
 
 
 def retired_entries(location: Location) -> list[str]:
@@ -261,8 +272,8 @@ def retired_entries(location: Location) -> list[str]:
 
     The list is only meaningful while no job is writing to the table.
     """
-    number, parts, _ = _newest_version(location)
-    live = set(parts.values())
+    number, described = _newest_version(location)
+    live = set(described.get("parts", {}).values())
     live_folders = {path.partition("/")[0] for path in live}
     retired = []
     for name in location.names() if number else ():

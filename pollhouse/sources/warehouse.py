@@ -11,6 +11,7 @@ from pollhouse.sources.locations import Location
 from pollhouse.sources.tables import (
     JSON_LINES,
     PARQUET,
+    PART,
     BatchTable,
     FileFormat,
     VersionedTable,
@@ -51,6 +52,12 @@ class Warehouse:
         """Open the text copy of the last batch that was sent to the table ``name``."""
         return self.table(f"{name}_last_batch", schema, JSON_LINES)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table, for a reader who knows only its name."""
+        if versioned := VersionedTable.as_stored(self.root / name):
+            return versioned.read()
+        return self.spark.read.parquet((self.root / name).path).drop(PART)
+
     def stream_output(self, name: str, schema: StructType) -> DataFrame:
         """Read the committed rows of a table that a streaming file sink appends to."""
         return self.spark.read.schema(schema).parquet((self.root / name).path)

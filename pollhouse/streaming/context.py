@@ -82,7 +82,9 @@ class StreamContext:
             lead: How far that time can lie after the sample's own, as the end of a window does.
             keep: The rows to pass on. The others still move time on.
         """
-        instant = F.timestamp_micros(micros_between(moment(self.origin), time))
+        # Never null, so that the schema of the state is the same for empty and other batches.
+        micros = F.coalesce(micros_between(moment(self.origin), time), F.lit(0))
+        instant = F.timestamp_micros(micros)
         delay = f"{(self.lateness + lead) // SECOND + 1} seconds"
         timed = filled(rows, time).withColumn(name, instant).withWatermark(name, delay)
         # Spark moves a filter in front of the watermark unless it names the event time.
