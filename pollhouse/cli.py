@@ -21,7 +21,7 @@ from pollhouse.jobs.extracts import reconcile_lines
 from pollhouse.jobs.feeds import FEEDS
 from pollhouse.jobs.snapshots import count_extracts
 from pollhouse.operators.schedule import Schedule
-from pollhouse.session import build_session
+from pollhouse.session import ROCKSDB_STATE, build_session
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.delimited import read_lines
 from pollhouse.sources.inputs import Inputs, ParquetInputs
@@ -47,7 +47,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _spark(options: Namespace) -> SparkSession:
-    return build_session(options.master, dict(options.conf))
+    return build_session(options.master, ROCKSDB_STATE | dict(options.conf))
 
 
 def _warehouse(options: Namespace) -> Warehouse:

@@ -79,6 +79,11 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return as_column(numerator) / F.when(denominator > 0, denominator)
 
 
+def safe_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean, scaled on the way so that a sum of finite values cannot overflow."""
+    return F.avg(as_column(value) / _LONG_LIMIT) * _LONG_LIMIT
+
+
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate: the mean of the non-null values that have a finite weight above 0."""
     value = as_column(value)

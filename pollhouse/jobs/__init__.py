@@ -1,5 +1,6 @@
 """Batch jobs that load and maintain the warehouse's tables.
 
 Each module holds the job itself, which takes DataFrames and a warehouse, and below it the named
-queries that run the job on a folder of inputs and return what it stored.
+queries that run the job on a folder of inputs and return what it stored. Their ``root`` is the
+warehouse's folder; without one they start an empty warehouse in shared working storage.
 """

@@ -16,7 +16,7 @@ from pollhouse.functions.numbers import finite, truncate_to_int
 from pollhouse.functions.times import shift_fixed_offset
 from pollhouse.jobs.feeds import CPU, NODE, RESPONSE, TRAFFIC, Feed
 from pollhouse.operators.bands import slice_extremes, time_band_join
-from pollhouse.operators.filters import lookback_filter
+from pollhouse.operators.filters import filled, lookback_filter
 from pollhouse.operators.joins import PLACEHOLDER, catalog_join, gap_fill, tenant_join
 from pollhouse.operators.latest import latest_join_back, max_time_by_key
 from pollhouse.operators.profiling import distinct_rows
@@ -24,7 +24,7 @@ from pollhouse.operators.projection import project_rename, union_labelled
 from pollhouse.operators.schedule import RUN, Schedule
 from pollhouse.schemas import DOUBLE, LOAD_TIME, LONG, columns_of_type
 from pollhouse.settings import DEFAULTS, Settings
-from pollhouse.sources.inputs import Inputs, ParquetInputs
+from pollhouse.sources.inputs import Inputs, ParquetInputs, settled
 
 # The history columns that are not named like the column that they are taken from.
 SOURCE_COLUMNS = {
@@ -64,13 +64,15 @@ def _observe(
     """The extracted rows, and a much narrower frame that names their runs and entities."""
     keys = [RUN, *feed.entity]
     visible = schedule.assign(inputs[feed.samples], "sample_ts", settings.poll_lookback)
-    newest = max_time_by_key(visible, keys, "sample_ts")
+    visible = settled(inputs, visible)
+    # The filter makes both uses need the time, so that Spark shares one aggregation between them.
+    newest = filled(max_time_by_key(visible, keys, "sample_ts"), "sample_ts")
     newest = tenant_join(newest, inputs["node_properties"], settings.tenant)
     rows = latest_join_back(visible, newest, keys, "sample_ts")
     if not feed.with_cpu:
         return rows, newest
 
-    cpu = cpu_in_reach(inputs[CPU.samples], schedule, settings)
+    cpu = settled(inputs, cpu_in_reach(inputs[CPU.samples], schedule, settings))
     partners = cpu.drop("weight").withColumnRenamed("sample_ts", "cpu_ts")
     how, band = "inner" if settings.require_cpu else "left", settings.band
     pairs = time_band_join(rows, partners, NODE, ("sample_ts", "cpu_ts"), band, band, how)

@@ -1,6 +1,6 @@
 """Forecasting each interface's inbound rate for the coming hour.
 
-The forecast starts from the median of the last hour, which a stray sample cannot move. One
+The forecast starts from a trimmed mean of the last hour, which a stray sample cannot move. One
 regression, shared by all interfaces, corrects it by how other periods compare with that level,
 among them the same time yesterday. It is fitted on how the previous hour turned out.
 """
@@ -16,10 +16,11 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.functions.numbers import clamp, non_negative
+from pollhouse.functions.numbers import clamp, non_negative, ratio
 from pollhouse.functions.times import HOUR, moment
 from pollhouse.models.registry import PRIOR_WEIGHT, ModelVersion
 from pollhouse.operators.filters import filled
+from pollhouse.operators.latest import latest_single
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import read_input
 from pollhouse.sources.scratch import cut_lineage
@@ -28,24 +29,24 @@ from pollhouse.sources.warehouse import Warehouse
 NAME = "traffic_forecast"
 
 # The periods that are compared with the level, in hours from the start of the forecast.
-PERIODS = ((-0.25, 0), (-1, 0), (-2, -1), (-24, -22.75), (-25.25, -24), (-24, 0))
+PERIODS = ((-0.25, 0), (-2, -1), (-24, -22.75), (-25.25, -24), (-24, 0))
 # Logarithmic differences are cut off here, so that a port being shut does not dominate the fit.
 _LARGEST_STEP = 0.4
-_MEDIAN_ACCURACY = 100
 
 
-def _rate_during(origin: datetime, start: float, end: float) -> Column:
+def _during(column: str, origin: datetime, start: float, end: float) -> Column:
     time = F.col("sample_ts")
     since, until = (moment(origin + timedelta(hours=hours)) for hours in (start, end))
-    return F.when((time >= since) & (time < until), F.col("bps"))
+    return F.when((time >= since) & (time < until), F.col(column))
 
 
 def _situation(origin: datetime) -> Column:
     """Aggregate: an interface's logarithmic ``level`` at a time, and the periods' offsets."""
-    median = F.percentile_approx(_rate_during(origin, -1, 0), 0.5, _MEDIAN_ACCURACY)
-    earlier = F.when(F.col("sample_ts") < moment(origin), F.col("bps"))
-    level = F.coalesce(F.log1p(median), F.avg(F.log1p(earlier)))
-    means = (F.avg(F.log1p(_rate_during(origin, *period))) for period in PERIODS)
+    last_hour = _during("log_bps", origin, -1, 0)
+    trimmed = ratio(F.sum(last_hour) - F.min(last_hour) - F.max(last_hour), F.count(last_hour) - 2)
+    earlier = F.when(F.col("sample_ts") < moment(origin), F.col("log_bps"))
+    level = F.coalesce(trimmed, F.avg(last_hour), F.avg(earlier))
+    means = (F.avg(_during("log_bps", origin, *period)) for period in PERIODS)
     offsets = (F.coalesce(_step(mean - level), F.lit(0.0)) for mean in means)
     return F.struct(level.alias("level"), F.array(*offsets).alias("offsets"))
 
@@ -73,18 +74,20 @@ def forecast_next_hour(traffic: DataFrame, warehouse: Warehouse, origin: datetim
     """
     time = F.col("sample_ts")
     rates = traffic.select("interface_id", time, non_negative("in_avg_bps").alias("bps"))
-    interfaces = (
-        filled(rates, *rates.columns)
+    rates = filled(rates, *rates.columns)
+    last = latest_single(rates.where(time < moment(origin)), ["interface_id"], [time, "bps"])
+    summaries = (
+        rates.withColumn("log_bps", F.log1p("bps"))
         .groupBy("interface_id")
         .agg(
-            F.max(F.when(time < moment(origin), F.struct(time, "bps")))["bps"].alias("last_bps"),
-            F.avg(_rate_during(origin, 0, 1)).alias("actual_bps"),
-            F.avg(_rate_during(origin, -1, 0)).alias("last_hour_bps"),
+            F.avg(_during("bps", origin, 0, 1)).alias("actual_bps"),
+            F.avg(_during("bps", origin, -1, 0)).alias("last_hour_bps"),
             _situation(origin).alias("now"),
             _situation(origin - HOUR).alias("an_hour_ago"),
         )
     )
-    interfaces = cut_lineage(filled(interfaces, "last_bps"))
+    last = last.select("interface_id", F.col("bps").alias("last_bps"))
+    interfaces = cut_lineage(last.join(summaries, "interface_id"))
 
     version = ModelVersion(warehouse, NAME)
     model = version.save(_fit_correction(interfaces))

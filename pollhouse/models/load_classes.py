@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.functions.numbers import non_negative
+from pollhouse.functions.numbers import non_negative, safe_mean
 from pollhouse.models.registry import SEED
 from pollhouse.operators.filters import filled
 from pollhouse.session import side_by_side
@@ -32,7 +32,7 @@ def load_levels(traffic: DataFrame) -> DataFrame:
     return (
         filled(rates, *rates.columns)
         .groupBy("interface_id")
-        .agg(F.log1p(F.avg("inbound")), F.log1p(F.avg("outbound")))
+        .agg(F.log1p(safe_mean("inbound")), F.log1p(safe_mean("outbound")))
         .toDF("interface_id", *_LEVELS)
     )
 

@@ -110,16 +110,15 @@ def number_rows(
     return counted.withColumn(column, F.coalesce(column, F.lit(0)) + 1).drop("_range")
 
 
-def merge_intervals(
-    rows: DataFrame, keys: Sequence[str], start: str, end: str, slice_by: Column
-) -> DataFrame:
+def merge_intervals(rows: DataFrame, key: str, start: str, end: str, slice_by: Column) -> DataFrame:
     """Merge each key's intervals that overlap or touch, and count them as ``merged``.
 
     ``slice_by`` is a coarse form of ``start``, such as its day.
     """
     totals = F.max(end).alias(end), F.sum("merged").alias("merged")
-    intervals = rows.withColumn("merged", F.lit(1)).groupBy(*keys, start).agg(*totals)
-    reached = running_before(intervals, keys, [start], slice_by, {"_reach": (F.max, end)})
+    intervals = cut_lineage(rows.withColumn("merged", F.lit(1)).groupBy(key, start).agg(*totals))
+    heavy = HeavyKeys(intervals, key)
+    reached = running_before(intervals, [key], [start], slice_by, {"_reach": (F.max, end)}, heavy)
     opening = F.when(F.isnull("_reach") | (F.col(start) > F.col("_reach")), F.col(start))
-    opened = running_before(reached, keys, [start], slice_by, {"_opened": (F.max, opening)})
-    return opened.groupBy(*keys, F.coalesce(opening, "_opened").alias(start)).agg(*totals)
+    opened = running_before(reached, [key], [start], slice_by, {"_opened": (F.max, opening)}, heavy)
+    return opened.groupBy(key, F.coalesce(opening, "_opened").alias(start)).agg(*totals)

@@ -26,7 +26,6 @@ from pollhouse.operators.running import merge_intervals
 from pollhouse.plans.availability import find_outages
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs, read_input
-from pollhouse.sources.scratch import cut_lineage
 from pollhouse.views import current_incidents, is_down
 
 NO_SITE = 0
@@ -82,7 +81,7 @@ def incident_spells(help_desk: DataFrame) -> DataFrame:
         (F.col("sitio_id") != NO_SITE) & (F.col("closed_date") > F.col("submit_date"))
     )
     day = F.floor(F.col("submit_date") / DAY.total_seconds())
-    return merge_intervals(incidents, ["sitio_id"], "submit_date", "closed_date", day).select(
+    return merge_intervals(incidents, "sitio_id", "submit_date", "closed_date", day).select(
         "sitio_id",
         F.col("submit_date").alias("spell_start"),
         F.col("closed_date").alias("spell_end"),
@@ -141,9 +140,8 @@ def match_tickets(inputs: Inputs, settings: Settings, span: timedelta = HOUR) ->
     """
     ended = F.coalesce("recovered", "last_down")
     outages = find_outages(inputs["response_samples"]).withColumn("ended", ended)
-    # The merge reads the outages several times, and they are few beside the samples.
-    sited = cut_lineage(lookup_join(outages, _sited_nodes(inputs["node_catalog"]), ["node_id"]))
-    stretches = merge_intervals(sited, ["sitio_id"], "started", "ended", time_slice("started"))
+    sited = lookup_join(outages, _sited_nodes(inputs["node_catalog"]), ["node_id"])
+    stretches = merge_intervals(sited, "sitio_id", "started", "ended", time_slice("started"))
     tickets = (
         _sited_tickets(inputs["help_desk"], settings.organizations)
         .groupBy("sitio_id", "submitted")

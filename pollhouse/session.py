@@ -1,7 +1,8 @@
-"""The Spark session that the command line uses, and running independent jobs side by side."""
+"""Building and adjusting Spark sessions, and running independent jobs side by side."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +25,14 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Keeps the state of streams on the executors' disks rather than on their heaps.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -35,6 +44,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 @contextmanager
 def session_config(spark: SparkSession, config: Mapping[str, object]) -> Iterator[None]:
     """Change settings of a session for the duration of a block."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from pollhouse import schemas
 from pollhouse.sources.locations import Location
+from pollhouse.sources.scratch import cut_lineage
 
 # What jobs take: input tables by name. A plain dictionary of DataFrames will do.
 Inputs = Mapping[str, DataFrame]
@@ -45,6 +46,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class DeclaredInputs(Mapping[str, DataFrame]):
     """Opens each input on first use, so that a broken table only fails the jobs that need it."""
 
+    # Whether two scans of an opened input can differ. Spark lists files only once, so not theirs.
+    is_live = False
+
     def __init__(self) -> None:
         self._opened: dict[str, DataFrame] = {}
 
@@ -73,3 +77,8 @@ class ParquetInputs(DeclaredInputs):
 
     def _open(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
+
+
+def settled(inputs: Inputs, rows: DataFrame) -> DataFrame:
+    """Rows of the inputs that are the same on every scan; those of a database are fetched once."""
+    return cut_lineage(rows) if isinstance(inputs, DeclaredInputs) and inputs.is_live else rows

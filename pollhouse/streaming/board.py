@@ -41,28 +41,30 @@ def tenant_board(warehouse: Warehouse) -> DataFrame:
     return _totals(warehouse).read().withColumn("avg_response_time", ratio(*parts)).drop(*parts)
 
 
-def _new_facts(context: StreamContext, size: timedelta) -> DataFrame:
-    """What a micro-batch says for the first time: a ``sample``, a node ``reported`` or ``down``.
+def _news(context: StreamContext, size: timedelta) -> DataFrame:
+    """A micro-batch's distinct samples and, without a time, its nodes; each marked if it is new.
 
-    ``dropDuplicates`` would send all repeats of a fact to one task. An aggregation folds them
-    before the shuffle, and a fact is new if no earlier batch has touched it.
+    ``dropDuplicates`` would send all repeats to one task. An aggregation folds them before the
+    shuffle, and something is new to its window if no earlier batch has touched it.
     """
     samples = context.stream(RESPONSE.samples)
     # The state compares bits, so the two zeros and all NaNs are first made alike.
-    measures = [
-        F.nanvl(F.col(name) + 0.0, F.lit(math.nan)).alias(name)
+    details = {"sample_ts": F.col("sample_ts")} | {
+        name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan))
         for name in columns_of_type(samples.schema, DOUBLE)
-    ]
-    windows, fact = samples.withColumn("window_end", ceil_time("sample_ts", size)), F.col("fact")
+    }
+    windows = samples.withColumn("window_end", ceil_time("sample_ts", size))
+    batch_time = F.col("batch_time")
     return (
         context.watermarked(windows, "window_end", lead=size)
-        .withColumn("fact", F.explode(F.lit(["sample", "reported", "down"])))
-        .where((fact != "down") | is_down())
-        .withColumn("sample", F.when(fact == "sample", F.struct("sample_ts", *measures)))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(EVENT_TIME, "window_end", "node_id", "fact", "sample")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
+        .withColumns({"down": is_down(), "batch_time": F.current_timestamp()})
+        .withColumn("is_sample", F.explode(F.lit([True, False])))
+        .withColumns({name: F.when(F.col("is_sample"), value) for name, value in details.items()})
+        .groupBy(EVENT_TIME, "window_end", "node_id", *details)
+        .agg(
+            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
+            (F.min(F.when(F.col("down"), batch_time)) == F.max(batch_time)).alias("newly_down"),
+        )
     )
 
 
@@ -79,25 +81,26 @@ def feed_tenant_board(
     A stream cannot count distinct values. Counting only what is new in each batch gives plain
     counts instead, which are exact and can be added to the stored ones.
     """
-    board, fact = _totals(context.warehouse), F.col("fact")
-
-    def per_tenant(facts: DataFrame) -> DataFrame:
-        response_time = finite("sample.avg_response_time")
-        per_node = facts.groupBy("node_id", "window_end").agg(
-            F.count_if(fact == "sample").alias("samples"),
-            F.count_if(fact == "reported").alias("reporting_nodes"),
-            F.count_if(fact == "down").alias("down_nodes"),
+    board = _totals(context.warehouse)
+
+    def per_tenant(news: DataFrame) -> DataFrame:
+        is_node, is_new = F.isnull("sample_ts"), F.col("is_new")
+        response_time = F.when(is_new, finite("avg_response_time"))
+        per_node = news.groupBy("node_id", "window_end").agg(
+            F.count_if(is_new & ~is_node).alias("samples"),
+            F.count_if(is_new & is_node).alias("reporting_nodes"),
+            F.count_if(F.col("newly_down") & is_node).alias("down_nodes"),
             F.sum(response_time).alias("total_response_time"),
             F.count(response_time).alias("timed_samples"),
         )
         return _added_up(with_tenant(per_node, context.open_inputs()["node_properties"]))
 
-    def store(news: DataFrame, label: str) -> None:
+    def store(more: DataFrame, label: str) -> None:
         if not board.table.has_reached(label):
-            board.edit(news, lambda stored: _added_up(stored.unionByName(news)), mark=label)
+            board.edit(more, lambda stored: _added_up(stored.unionByName(more)), mark=label)
 
     return context.for_each_batch(
-        _new_facts(context, size), "tenant_board", store, summarise=per_tenant, output_mode="update"
+        _news(context, size), "tenant_board", store, summarise=per_tenant, output_mode="update"
     )
 
 

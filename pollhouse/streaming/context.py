@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pollhouse.functions.times import EPOCH, SECOND, micros_between, moment
+from pollhouse.functions.times import SECOND, epoch_micros
 from pollhouse.operators.filters import filled
 from pollhouse.operators.projection import literal_rows
 from pollhouse.operators.skew import Step
@@ -46,7 +46,7 @@ class StreamContext:
         open_inputs: Opens the inputs that are not streamed, as they are at the moment of the call.
         lateness: How far a sample may lag behind the newest one and still be sure to count.
         every: How often to look for new files. None takes what has arrived and then stops.
-        origin: A time before all samples. Spark regards event times up to its zero as late.
+        origin: An epoch second before all samples; to Spark, times up to its zero are late.
     """
 
     warehouse: Warehouse
@@ -55,7 +55,7 @@ class StreamContext:
     settings: Settings
     lateness: timedelta = LATENESS
     every: timedelta | None = None
-    origin: datetime = EPOCH
+    origin: int = 0
 
     def stream(self, name: str) -> DataFrame:
         """An input as a stream with its declared schema."""
@@ -83,12 +83,13 @@ class StreamContext:
             keep: The rows to pass on. The others still move time on.
         """
         # Never null, so that the schema of the state is the same for empty and other batches.
-        micros = F.coalesce(micros_between(moment(self.origin), time), F.lit(0))
+        micros = F.coalesce(epoch_micros(time) - self.origin * 1_000_000, F.lit(0))
         instant = F.timestamp_micros(micros)
         delay = f"{(self.lateness + lead) // SECOND + 1} seconds"
         timed = filled(rows, time).withColumn(name, instant).withWatermark(name, delay)
-        # Spark moves a filter in front of the watermark unless it names the event time.
-        return timed if keep is None else timed.where(keep | F.isnull(name))
+        # Spark moves a filter in front of the watermark unless it depends on the event time. The
+        # rows that this lets through as well are late in any case.
+        return timed if keep is None else timed.where(keep | (F.unix_micros(name) < 0))
 
     def append_to_files(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Start appending final results to a Parquet table, exactly once."""
@@ -115,7 +116,9 @@ class StreamContext:
             # The union moves the batch out of the stream's session, which cannot split hot keys
             # because adaptive execution is turned off there.
             batch = literal_rows(spark, [], batch.schema.toNullable()).union(batch)
-            batch = (summarise(batch) if summarise else batch).persist()
+            if summarise:
+                batch = summarise(batch).coalesce(max(batch.rdd.getNumPartitions(), 1))
+            batch.persist()
             try:
                 if batch.count():
                     sink(batch, f"{number:012d}")

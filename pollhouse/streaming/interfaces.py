@@ -22,7 +22,7 @@ from pollhouse.sources.sinks import append_sink
 from pollhouse.sources.tables import BatchTable
 from pollhouse.sources.warehouse import Warehouse
 from pollhouse.streaming.context import EVENT_TIME, LATENESS, StreamContext
-from pollhouse.streaming.replay import replay
+from pollhouse.streaming.replay import StreamJob, replay
 
 _RATES = ("in_avg_bps", "out_avg_bps")
 
@@ -54,6 +54,13 @@ def _rates(context: StreamContext) -> DataFrame:
     return context.stream(TRAFFIC.samples).select(*INTERFACE, "sample_ts", *finite_columns(*_RATES))
 
 
+def _replay_rates(
+    spark: SparkSession, data_dir: str, job: StreamJob, lateness: timedelta = LATENESS
+) -> Warehouse:
+    columns = (*INTERFACE, "sample_ts", *_RATES)
+    return replay(spark, data_dir, [TRAFFIC.samples], job, lateness, columns=columns)
+
+
 def window_traffic(warehouse: Warehouse) -> BatchTable:
     """Open the table that :func:`keep_latest_per_window` fills."""
     return warehouse.batches("window_traffic", WINDOW_TRAFFIC)
@@ -80,7 +87,7 @@ def stream_latest_per_window(
     spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """What a traffic run would see every five minutes, for all tenants and with late samples."""
-    warehouse = replay(spark, data_dir, [TRAFFIC.samples], keep_latest_per_window, lateness)
+    warehouse = _replay_rates(spark, data_dir, keep_latest_per_window, lateness)
     return window_traffic(warehouse).read()
 
 
@@ -121,7 +128,7 @@ def track_interfaces(context: StreamContext) -> StreamingQuery:
 
 def stream_interface_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interface's current traffic, kept up to date without ever going back in time."""
-    return interface_state(replay(spark, data_dir, [TRAFFIC.samples], track_interfaces)).read()
+    return interface_state(_replay_rates(spark, data_dir, track_interfaces)).read()
 
 
 def group_error_bursts(

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pollhouse.functions.times import DAY, EPOCH, SECOND, epoch_of, from_epoch, time_slice
-from pollhouse.operators.projection import union_by_name
-from pollhouse.session import session_config, side_by_side
+from pollhouse.functions.times import DAY, EPOCH, SECOND, epoch_of, moment, time_slice
+from pollhouse.operators.projection import literal_rows, union_by_name
+from pollhouse.schemas import LONG, declare
+from pollhouse.session import ROCKSDB_STATE, is_single_process, session_config, side_by_side
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources import scratch
 from pollhouse.sources.inputs import ParquetInputs
-from pollhouse.sources.locations import OwnFolder
+from pollhouse.sources.locations import Location, OwnFolder
 from pollhouse.sources.warehouse import Warehouse
 from pollhouse.streaming.context import LATENESS, StreamContext
 
@@ -26,6 +28,8 @@ StreamJob = Callable[[StreamContext], StreamingQuery]
 MIN_DELIVERIES, MAX_DELIVERIES = 3, 360
 ROWS_PER_DELIVERY = 2_000_000_000
 _ROWS_PER_STATE_STORE = 1_000_000
+# The heap to allow for each row that may be in a job's state, with room for the tasks beside it.
+_HEAP_BYTES_PER_ROW = 1_000
 
 _STREAMING = "spark.sql.streaming"
 # On a mounted disk, the default way of writing a checkpoint starts several processes per file.
@@ -38,6 +42,15 @@ _LOCAL_CHECKPOINTS = {
 }
 
 
+class _Extent(NamedTuple):
+    """A history's size, its first and last epoch second, and the seconds that end deliveries."""
+
+    rows: int
+    earliest: int
+    latest: int
+    cuts: list[int]
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -45,42 +58,39 @@ def replay(
     job: StreamJob,
     lateness: timedelta = LATENESS,
     settings: Settings = DEFAULTS,
+    columns: Sequence[str] = ("*",),
 ) -> Warehouse:
     """Run a job over all rows of the ``streamed`` inputs, into a new warehouse that is returned.
 
     The rows are cut by time into deliveries of about equal size, so none comes too late and the
-    job's state stays as small as it is in live use. The job is started for each delivery and
-    resumes from its checkpoint. Heartbeats after the last one close the remaining windows.
+    job can let go of old state. It is started for each delivery and resumes from its checkpoint.
+    Heartbeats in the last one close the remaining windows. Naming the ``columns`` that the job
+    reads saves copying the others.
     """
     inputs = ParquetInputs(spark, data_dir)
-    tables = {name: inputs[name] for name in streamed}
-    rows, earliest, latest, cuts = _measure_times(tables)
-    end = max(latest + 1, epoch_of(settings.run_time))
-    heartbeats = [end, end + (lateness + DAY) // SECOND]
+    tables = {name: inputs[name].select(*columns) for name in streamed}
+    extent = _measure(tables.values())
+    end = max(extent.latest + 1, epoch_of(settings.run_time))
+    split = partial(_write_deliveries, extent.cuts, [end, end + (lateness + DAY) // SECOND])
 
     folder = scratch.new_folder(spark, "replay")
     inboxes = {name: OwnFolder(folder, name) for name in streamed}
-    context = StreamContext(
-        Warehouse(spark),
-        {name: inbox.path for name, inbox in inboxes.items()},
-        lambda: inputs,
-        settings,
-        lateness,
-        origin=EPOCH + max(min(earliest - 1, 0), epoch_of(datetime.min)) * SECOND,
-    )
+    paths = {name: inbox.path for name, inbox in inboxes.items()}
+    origin, warehouse = min(extent.earliest - 1, 0), Warehouse(spark)
+    context = StreamContext(warehouse, paths, lambda: inputs, settings, lateness, origin=origin)
     try:
-        split = partial(_write_deliveries, cuts=cuts, heartbeats=heartbeats)
-        side_by_side(spark, [partial(split, tables[name], f"{folder}/{name}") for name in streamed])
-        for number in range(len(cuts) + 1):
+        side_by_side(spark, [partial(split, tables[name], folder / name) for name in streamed])
+        for number in range(len(extent.cuts) + 1):
             for name, inbox in inboxes.items():
                 if (folder / f"{name}/delivery={number}").exists():
                     folder.publish(f"{name}/delivery={number}", inbox / str(number))
-            with session_config(spark, _stream_config(folder, rows, is_last=number == len(cuts))):
+            config = _stream_config(folder, extent.rows, is_last=number == len(extent.cuts))
+            with session_config(spark, config):
                 query = job(context)
             query.awaitTermination()
     finally:
         folder.discard()
-    return context.warehouse
+    return warehouse
 
 
 def _second(table: DataFrame) -> Column:
@@ -90,39 +100,45 @@ def _second(table: DataFrame) -> Column:
     return F.col("last_modified_date")
 
 
-def _measure_times(tables: Mapping[str, DataFrame]) -> tuple[int, int, int, list[int]]:
-    """The number of rows, their first and last second, and the seconds that end deliveries."""
-    seconds = union_by_name(*(rows.select(_second(rows).alias("at")) for rows in tables.values()))
+def _measure(tables: Iterable[DataFrame]) -> _Extent:
+    seconds = union_by_name(*(rows.select(_second(rows).alias("at")) for rows in tables))
     shares = F.expr(f"array({', '.join(str(n / MAX_DELIVERIES) for n in range(MAX_DELIVERIES))})")
     rows, earliest, latest, grid = seconds.agg(
         F.count("*"), F.min("at"), F.max("at"), F.percentile_approx("at", shares, MAX_DELIVERIES)
     ).first()
     if grid is None:
-        return rows, 0, 0, []
+        return _Extent(rows, 0, 0, [])
     deliveries = min(max(math.ceil(rows / ROWS_PER_DELIVERY), MIN_DELIVERIES), MAX_DELIVERIES)
     cuts = [grid[number * MAX_DELIVERIES // deliveries] for number in range(1, deliveries)]
-    return rows, earliest, latest, cuts
+    return _Extent(rows, earliest, latest, cuts)
 
 
-def _write_deliveries(table: DataFrame, path: str, cuts: list[int], heartbeats: list[int]) -> None:
+def _write_deliveries(
+    cuts: list[int], heartbeats: list[int], table: DataFrame, target: Location
+) -> None:
+    at = F.col("at")
     if "sample_ts" in table.columns:
-        times = F.array(*(from_epoch(F.lit(second)) for second in heartbeats))
-        seed = table.sparkSession.range(1, numPartitions=1)
-        table = union_by_name(table, seed.select(F.explode(times).alias("sample_ts")))
-    at = F.col("_at")
-    number = sum((F.when(at > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    numbered = table.withColumn("_at", _second(table)).withColumn("delivery", number).drop("_at")
-    numbered.write.partitionBy("delivery").parquet(path)
+        beats = literal_rows(target.spark, list(zip(heartbeats)), declare((LONG, "at")))
+        time = moment(EPOCH) + F.lit(SECOND) * at
+        table = union_by_name(table, beats.select(time.alias("sample_ts")))
+    fitting = (F.when(at <= cut, number) for number, cut in enumerate(cuts))
+    number = F.coalesce(*fitting, F.lit(len(cuts)))
+    numbered = table.withColumn("at", _second(table)).withColumn("delivery", number).drop("at")
+    numbered.write.partitionBy("delivery").parquet(target.path)
 
 
-def _stream_config(folder: OwnFolder, rows: int, is_last: bool) -> dict[str, object]:
+def _stream_config(folder: Location, rows: int, is_last: bool) -> dict[str, object]:
     spark = folder.spark
     # Every state store writes files for every batch, so a small replay should have few of them.
     useful = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_STORE)
     partitions = "spark.sql.shuffle.partitions"
+    # State on the heap is twice as fast, so it is used where the heap is known to be large enough.
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    fits_heap = is_single_process(spark) and rows * _HEAP_BYTES_PER_ROW < heap
     return {
         partitions: min(useful, int(spark.conf.get(partitions))),
         # What a delivery closes is emitted with the next one; only the last needs an extra batch.
         f"{_STREAMING}.noDataMicroBatches.enabled": is_last,
+        **({} if fits_heap else ROCKSDB_STATE),
         **(_LOCAL_CHECKPOINTS if folder.is_local else {}),
     }

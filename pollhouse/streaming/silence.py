@@ -66,7 +66,7 @@ def watch_for_silence(
     def store(closed: DataFrame, label: str) -> None:
         if watch.has_reached(label):
             return
-        now = moment(min(closed.agg(F.max("step_end")).first()[0], end))
+        now = moment(closed.agg(F.least(F.max("step_end"), moment(end))).first()[0])
         nodes = context.open_inputs()["node_catalog"].select("node_id")
         carried = nodes.join(watch.read(), "node_id", "left").select(
             "node_id", F.coalesce("silent_since", moment(start)).alias("silent_since")

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollhouse.functions.numbers import coerce_to_int
-from pollhouse.functions.times import HOUR, add_interval, floor_time, moment, time_slice
+from pollhouse.functions.times import (
+    HOUR,
+    MICROSECOND,
+    add_interval,
+    floor_time,
+    moment,
+    time_slice,
+)
 from pollhouse.jobs.feeds import RESPONSE
 from pollhouse.jobs.status import LOGGED_AT
 from pollhouse.operators.filters import filled
@@ -64,11 +71,11 @@ def new_entries(statuses: DataFrame, logged: DataFrame, memory: timedelta) -> Da
 def _spans(
     starts: Iterable[datetime], step: timedelta, longest: timedelta
 ) -> Iterator[tuple[datetime, datetime]]:
-    """Cover steps of time, given by their starts, with few half-open spans of limited length."""
+    """Cover steps of time, given by their starts, with few closed spans of limited length."""
     pending = sorted(starts)
     while pending:
         inside = [start for start in pending if start - pending[0] + step <= longest]
-        yield inside[0], inside[-1] + step
+        yield inside[0], inside[-1] + (step - MICROSECOND)
         pending = pending[len(inside) :]
 
 
@@ -96,7 +103,7 @@ def log_changes(context: StreamContext) -> StreamingQuery:
             label = f"{run_label(end)}-{batch_label}"
             if not table.holds(label):
                 recent = [part for part in table.labels() if start - label_time(part) <= memory]
-                span = complete.where((time >= moment(start)) & (time < moment(end)))
+                span = complete.where(time.between(moment(start), moment(end)))
                 table.append(new_entries(span, table.read(recent), memory), label)
 
     return context.for_each_batch(statuses, "status_changes", store)

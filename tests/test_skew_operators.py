@@ -129,7 +129,7 @@ def test_intervals_merge_across_slices(draw):
         else:
             expected.append((key, start, end, 1))
     source = frame("key int, start int, end int", rows)
-    assert_rows(merge_intervals(source, ["key"], "start", "end", F.expr("start div 20")), expected)
+    assert_rows(merge_intervals(source, "key", "start", "end", F.expr("start div 20")), expected)
 
 
 def test_recent_members(draw):
