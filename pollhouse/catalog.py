@@ -23,8 +23,7 @@ QUERY_PACKAGES = ("jobs", "plans", "streaming", "models")
 def _is_named_query(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [each.name for each in parameters if each.default is each.empty]
-    takes_folder = len(required) == 2 and required[0] == "spark" and required[1].endswith("_dir")
-    return takes_folder and not function.__name__.startswith("_")
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
 def queries_in(package: str) -> dict[str, NamedQuery]:

@@ -15,22 +15,30 @@ from pyspark.sql import SparkSession
 
 from pollhouse.catalog import named_queries
 from pollhouse.jobs.backfills import backfill
+from pollhouse.jobs.current import CURRENT_CPU, CURRENT_TRAFFIC, merge_incidents
 from pollhouse.jobs.cycle import FAILED, JOBS, run_cycle
 from pollhouse.jobs.database import deliver_run
 from pollhouse.jobs.extracts import reconcile_lines
 from pollhouse.jobs.feeds import FEEDS
+from pollhouse.jobs.maintenance import purge
 from pollhouse.jobs.snapshots import count_extracts
+from pollhouse.jobs.status import import_status_log
+from pollhouse.jobs.summaries import refresh_cpu_hourly
 from pollhouse.operators.schedule import Schedule
+from pollhouse.schemas import LOAD_TIME
 from pollhouse.session import ROCKSDB_STATE, build_session
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.delimited import read_lines
 from pollhouse.sources.inputs import Inputs, ParquetInputs
 from pollhouse.sources.jdbc import Database, DatabaseInput, DatabaseInputs
+from pollhouse.sources.tables import VersionedTable
 from pollhouse.sources.warehouse import Warehouse
 from pollhouse.streaming import board, interfaces, pairs, silence, snapshots, status, tickets
 from pollhouse.streaming.context import LATENESS, StreamContext, send_heartbeat
 from pollhouse.streaming.replay import StreamJob
 
+_CURRENT_TABLES = {table.name: table for table in (CURRENT_CPU, CURRENT_TRAFFIC)}
+
 
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
@@ -100,6 +108,8 @@ def _stream_jobs(start: datetime) -> dict[str, StreamJob]:
 def _load(options: Namespace) -> int:
     """Run load jobs for one run time. Repeating the command retries those that failed."""
     warehouse, settings, deliver = _warehouse(options), _settings(options), None
+    if options.import_status_log:
+        import_status_log(_inputs(options), warehouse)
     if options.deliver_to:
         database = Database.from_environment(options.deliver_to)
         deliver = partial(deliver_run, warehouse=warehouse, database=database, settings=settings)
@@ -120,6 +130,26 @@ def _backfill(options: Namespace) -> None:
     backfill(feed, _inputs(options), _warehouse(options), schedule, _settings(options))
 
 
+def _refresh(options: Namespace) -> int:
+    """Bring a table of current rows, or the hourly CPU summary, up to date from the inputs."""
+    inputs, warehouse = _inputs(options), _warehouse(options)
+    if options.table == "cpu_hourly":
+        return 0 if refresh_cpu_hourly(inputs["cpu_samples"], warehouse) else 1
+    if options.table == "current_incidents":
+        merge_incidents(inputs["help_desk"], warehouse)
+    else:
+        _CURRENT_TABLES[options.table].refresh(inputs, warehouse, _settings(options))
+    return 0
+
+
+def _purge(options: Namespace) -> None:
+    """Delete the rows before a time from a table that is stored by run or by day."""
+    table = VersionedTable.as_stored(_warehouse(options).root / options.table)
+    if table is None:
+        raise SystemExit(f"{options.table} does not exist, or keeps its rows for good")
+    purge(table, options.column, options.before)
+
+
 def _reconcile(options: Namespace) -> None:
     """Check pipe-delimited export files against the account master; print where the CSV is."""
     lines, accounts = read_lines(_spark(options), options.files), _inputs(options)["account_master"]
@@ -204,6 +234,7 @@ def build_parser() -> ArgumentParser:
 
     add = command("load", _load, session, timed, reading, storing)
     add("--job", action="append", choices=JOBS, help="may be repeated; default: all")
+    add("--import-status-log", action="store_true", help="continue the inputs' status log")
     add("--deliver-to", metavar="DATABASE", help="also copy each run to this database")
 
     command("dry-run", _dry_run, session, timed, reading)
@@ -213,6 +244,14 @@ def build_parser() -> ArgumentParser:
     add("--first", type=_utc_time, required=True)
     add("--period", type=_seconds, metavar="SECONDS", help="default: the feed's own")
 
+    add = command("refresh", _refresh, session, timed, reading, storing)
+    add("table", choices=[*_CURRENT_TABLES, "current_incidents", "cpu_hourly"])
+
+    add = command("purge", _purge, session, storing)
+    add("table")
+    add("--column", default=LOAD_TIME, help="the time that the table is stored by")
+    add("--before", type=_utc_time, required=True)
+
     add = command("reconcile", _reconcile, session, timed, reading, storing)
     add("files", help="a file or a folder")
 

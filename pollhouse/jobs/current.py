@@ -15,6 +15,8 @@ from pollhouse.operators.filters import filled
 from pollhouse.operators.latest import latest_with_ties
 from pollhouse.operators.mutations import entity_key, update_by_entity
 from pollhouse.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, columns_of_type, declare
+from pollhouse.settings import Settings
+from pollhouse.sources.inputs import Inputs, samples_between
 from pollhouse.sources.tables import Counts
 from pollhouse.sources.warehouse import Warehouse
 from pollhouse.views import current_incidents
@@ -51,6 +53,13 @@ class CurrentSamples:
         changes = self._as_rows(samples).select(table.key, *self.overwritten)
         table.edit(changes, lambda rows: update_by_entity(rows, changes, self.overwritten, UPDATED))
 
+    def refresh(self, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
+        """Update the table from the samples of one lookback; the first call initialises it."""
+        now = settings.run_time
+        samples = samples_between(inputs, self.feed.samples, now - settings.poll_lookback, now)
+        step = self.update if self.open(warehouse).table.version else self.initialise
+        step(samples, warehouse)
+
     def _as_rows(self, samples: DataFrame) -> DataFrame:
         return (
             filled(samples, *self.feed.entity, "sample_ts")

@@ -16,7 +16,7 @@ from pollhouse.functions.numbers import finite, truncate_to_int
 from pollhouse.functions.times import shift_fixed_offset
 from pollhouse.jobs.feeds import CPU, NODE, RESPONSE, TRAFFIC, Feed
 from pollhouse.operators.bands import slice_extremes, time_band_join
-from pollhouse.operators.filters import filled, lookback_filter
+from pollhouse.operators.filters import filled
 from pollhouse.operators.joins import PLACEHOLDER, catalog_join, gap_fill, tenant_join
 from pollhouse.operators.latest import latest_join_back, max_time_by_key
 from pollhouse.operators.profiling import distinct_rows
@@ -24,7 +24,7 @@ from pollhouse.operators.projection import project_rename, union_labelled
 from pollhouse.operators.schedule import RUN, Schedule
 from pollhouse.schemas import DOUBLE, LOAD_TIME, LONG, columns_of_type
 from pollhouse.settings import DEFAULTS, Settings
-from pollhouse.sources.inputs import Inputs, ParquetInputs, settled
+from pollhouse.sources.inputs import Inputs, ParquetInputs, samples_between
 
 # The history columns that are not named like the column that they are taken from.
 SOURCE_COLUMNS = {
@@ -39,13 +39,19 @@ SOURCE_COLUMNS = {
 }
 
 
-def cpu_in_reach(cpu_samples: DataFrame, schedule: Schedule, settings: Settings) -> DataFrame:
+def visible_samples(feed: Feed, inputs: Inputs, runs: Schedule, settings: Settings) -> DataFrame:
+    """A feed's samples, each once per run whose lookback holds it."""
+    samples = samples_between(inputs, feed.samples, runs.first - settings.poll_lookback, runs.last)
+    return runs.assign(samples, "sample_ts", settings.poll_lookback)
+
+
+def cpu_in_reach(inputs: Inputs, schedule: Schedule, settings: Settings) -> DataFrame:
     """The CPU samples that can lie near a sample of these runs.
 
     Spark does not carry time bounds across a range join, so they are stated here for the scan.
     """
-    reach = schedule.last - schedule.first + settings.poll_lookback + 2 * settings.band
-    return lookback_filter(cpu_samples, "sample_ts", schedule.last + settings.band, reach)
+    after = schedule.first - settings.poll_lookback - settings.band
+    return samples_between(inputs, CPU.samples, after, schedule.last + settings.band)
 
 
 def near_cpu_sample(
@@ -63,8 +69,7 @@ def _observe(
 ) -> tuple[DataFrame, DataFrame]:
     """The extracted rows, and a much narrower frame that names their runs and entities."""
     keys = [RUN, *feed.entity]
-    visible = schedule.assign(inputs[feed.samples], "sample_ts", settings.poll_lookback)
-    visible = settled(inputs, visible)
+    visible = visible_samples(feed, inputs, schedule, settings)
     # The filter makes both uses need the time, so that Spark shares one aggregation between them.
     newest = filled(max_time_by_key(visible, keys, "sample_ts"), "sample_ts")
     newest = tenant_join(newest, inputs["node_properties"], settings.tenant)
@@ -72,7 +77,7 @@ def _observe(
     if not feed.with_cpu:
         return rows, newest
 
-    cpu = settled(inputs, cpu_in_reach(inputs[CPU.samples], schedule, settings))
+    cpu = cpu_in_reach(inputs, schedule, settings)
     partners = cpu.drop("weight").withColumnRenamed("sample_ts", "cpu_ts")
     how, band = "inner" if settings.require_cpu else "left", settings.band
     pairs = time_band_join(rows, partners, NODE, ("sample_ts", "cpu_ts"), band, band, how)
@@ -129,8 +134,7 @@ def availability_snapshot(inputs: Inputs, schedule: Schedule, settings: Settings
     """The runs, nodes and availabilities of the response snapshot, without forming its pairs."""
     responses = extract(replace(RESPONSE, with_cpu=False), inputs, schedule, settings)
     if settings.require_cpu:
-        cpu = cpu_in_reach(inputs[CPU.samples], schedule, settings)
-        responses = near_cpu_sample(responses, cpu, settings)
+        responses = near_cpu_sample(responses, cpu_in_reach(inputs, schedule, settings), settings)
     reported = distinct_rows(responses, [RUN, *NODE, "availability"])
     expected = schedule.repeat(expected_entities(RESPONSE, inputs))
     rows = gap_fill(reported, expected, [RUN, *NODE], {"availability": 0.0})

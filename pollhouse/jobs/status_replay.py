@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from pollhouse.functions.numbers import coerce_to_int
 from pollhouse.functions.times import HOUR, add_interval, moment
 from pollhouse.jobs.backfills import catch_up_schedule
-from pollhouse.jobs.feeds import CPU, RESPONSE
-from pollhouse.jobs.snapshots import cpu_in_reach, expected_entities, near_cpu_sample
+from pollhouse.jobs.feeds import RESPONSE
+from pollhouse.jobs.snapshots import (
+    cpu_in_reach,
+    expected_entities,
+    near_cpu_sample,
+    visible_samples,
+)
 from pollhouse.jobs.status import LOGGED_AT, status_table
 from pollhouse.operators.joins import tenant_join
 from pollhouse.operators.latest import latest_single
@@ -28,17 +33,15 @@ _ENTRIES = f"array<struct<estatus: bigint, {LOGGED_AT}: timestamp_ntz, reason: s
 
 def _run_statuses(inputs: Inputs, schedules: Sequence[Schedule], settings: Settings) -> DataFrame:
     """One status per run and node that the run accounts for, partitioned by node."""
-    samples = inputs[RESPONSE.samples].select(
-        "node_id", "sample_ts", coerce_to_int("availability").alias("estatus")
-    )
-    visible = (runs.assign(samples, "sample_ts", settings.poll_lookback) for runs in schedules)
+    visible = (visible_samples(RESPONSE, inputs, runs, settings) for runs in schedules)
+    status = coerce_to_int("availability").alias("estatus")
+    samples = union_by_name(*visible).select("node_id", RUN, "sample_ts", status)
     worst_of_newest = ["sample_ts", F.bitwise_not("estatus")]
-    reports = latest_single(union_by_name(*visible), ["node_id", RUN], worst_of_newest)
+    reports = latest_single(samples, ["node_id", RUN], worst_of_newest)
     reports = tenant_join(reports, inputs["node_properties"], settings.tenant)
     if settings.require_cpu:
         whole = Schedule(schedules[0].first, schedules[-1].last, HOUR)
-        cpu = cpu_in_reach(inputs[CPU.samples], whole, settings)
-        reports = near_cpu_sample(reports, cpu, settings)
+        reports = near_cpu_sample(reports, cpu_in_reach(inputs, whole, settings), settings)
     expected = (runs.repeat(expected_entities(RESPONSE, inputs)) for runs in schedules)
     # A node has at most two rows per run here, however many samples it sent.
     return (

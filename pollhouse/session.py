@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_CONFIG_LOCK = RLock()
+
 # None of these changes a result: the library works in any session and any time zone.
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
@@ -51,18 +54,19 @@ def is_single_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_config(spark: SparkSession, config: Mapping[str, object]) -> Iterator[None]:
-    """Change settings of a session for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in config}
-    try:
-        for name, value in config.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Change settings of a session for the duration of a block, one thread at a time."""
+    with _CONFIG_LOCK:
+        before = {name: spark.conf.get(name, None) for name in config}
+        try:
+            for name, value in config.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

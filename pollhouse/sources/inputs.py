@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import datetime
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pollhouse import schemas
+from pollhouse.operators.filters import lookback_filter
+from pollhouse.operators.projection import literal_rows
 from pollhouse.sources.locations import Location
-from pollhouse.sources.scratch import cut_lineage
 
 # What jobs take: input tables by name. A plain dictionary of DataFrames will do.
 Inputs = Mapping[str, DataFrame]
 
+# How the subfolders of a sample table that is partitioned by UTC day begin.
+_DAY_FOLDER = "sample_date="
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column."""
@@ -34,27 +39,33 @@ def _stored_columns(spark: SparkSession, path: str, stamp: tuple[int, int]) -> t
     return tuple(spark.read.parquet(path).columns)
 
 
+def _read_declared(name: str, places: Sequence[Location]) -> DataFrame:
+    newest, schema = places[-1], schemas.INPUTS[name]
+    if not newest.exists():
+        raise FileNotFoundError(f"the input {name} is not at {newest}")
+    require_columns(_stored_columns(newest.spark, newest.path, newest.stamp()), schema, name)
+    rows = newest.spark.read.schema(schema).parquet(*(place.path for place in places))
+    return rows.drop(*(column for column in rows.columns if column not in schema.names))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    location, schema = Location(spark, f"{data_dir}/{name}.parquet"), schemas.INPUTS[name]
-    if not location.exists():
-        raise FileNotFoundError(f"the input {name} is not at {location}")
-    require_columns(_stored_columns(spark, location.path, location.stamp()), schema, name)
-    return spark.read.schema(schema).parquet(location.path)
+    return _read_declared(name, [Location(spark, f"{data_dir}/{name}.parquet")])
 
 
 class DeclaredInputs(Mapping[str, DataFrame]):
     """Opens each input on first use, so that a broken table only fails the jobs that need it."""
 
-    # Whether two scans of an opened input can differ. Spark lists files only once, so not theirs.
-    is_live = False
-
     def __init__(self) -> None:
         self._opened: dict[str, DataFrame] = {}
 
     def _open(self, name: str) -> DataFrame:
         raise NotImplementedError
 
+    def between(self, name: str, after: datetime, through: datetime) -> DataFrame:
+        """See :func:`samples_between`."""
+        return lookback_filter(self[name], "sample_ts", through, through - after)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open(name)
@@ -68,7 +79,11 @@ class DeclaredInputs(Mapping[str, DataFrame]):
 
 
 class ParquetInputs(DeclaredInputs):
-    """The inputs as Parquet tables in one folder."""
+    """The inputs as Parquet tables in one folder.
+
+    A sample table may be partitioned into ``sample_date=yyyy-MM-dd`` folders. A run then does not
+    even list the files of other days, so its cost stays the same however long the history grows.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__()
@@ -78,7 +93,21 @@ class ParquetInputs(DeclaredInputs):
     def _open(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
-
-def settled(inputs: Inputs, rows: DataFrame) -> DataFrame:
-    """Rows of the inputs that are the same on every scan; those of a database are fetched once."""
-    return cut_lineage(rows) if isinstance(inputs, DeclaredInputs) and inputs.is_live else rows
+    def between(self, name: str, after: datetime, through: datetime) -> DataFrame:
+        """See :func:`samples_between`."""
+        table = Location(self._spark, f"{self._data_dir}/{name}.parquet")
+        days = [folder for folder in table.names() if folder.startswith(_DAY_FOLDER)]
+        if not days:
+            return super().between(name, after, through)
+        first, last = (f"{_DAY_FOLDER}{time.date()}" for time in (after, through))
+        wanted = [table / day for day in days if first <= day <= last]
+        if not wanted:
+            return literal_rows(self._spark, [], schemas.INPUTS[name])
+        return lookback_filter(_read_declared(name, wanted), "sample_ts", through, through - after)
+
+
+def samples_between(inputs: Inputs, name: str, after: datetime, through: datetime) -> DataFrame:
+    """A table's samples in ``(after, through]``. They are the same on every scan."""
+    if isinstance(inputs, DeclaredInputs):
+        return inputs.between(name, after, through)
+    return lookback_filter(inputs[name], "sample_ts", through, through - after)

@@ -6,6 +6,7 @@ labelled by key, so that a change rewrites only the parts that it touches.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from datetime import datetime
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from pollhouse.functions.times import DAY, EPOCH, SECOND, time_slice
 
 # Sorts after every date, so that rows without a time never expire.
 UNDATED = "undated"
+_TIME_LABEL = re.compile(rf"\d{{8}}(T\d{{6}})?|{UNDATED}")
 
 KEY_BLOCKS = 256
 _BLOCK_DIGITS = 6
@@ -60,6 +62,8 @@ def day_label(time: datetime) -> str:
 def expiring(labels: Iterable[str], cutoff: datetime) -> tuple[list[str], list[str]]:
     """The day and run labels that lie wholly before the cutoff, and the day that holds it."""
     labels, last_day, first_kept = list(labels), day_label(cutoff), run_label(cutoff)
+    if others := [label for label in labels if not _TIME_LABEL.fullmatch(label)]:
+        raise ValueError(f"the part {others[0]!r} is not labelled by time")
     expired = [label for label in labels if label < first_kept and label != last_day]
     return expired, [label for label in labels if label == last_day]
 

@@ -13,7 +13,8 @@ from pollhouse.functions.numbers import finite, ratio
 from pollhouse.functions.times import ceil_time
 from pollhouse.jobs.feeds import RESPONSE
 from pollhouse.jobs.maintenance import KeyedTable
-from pollhouse.operators.joins import with_tenant
+from pollhouse.operators.filters import filled
+from pollhouse.operators.joins import lookup_join
 from pollhouse.schemas import DOUBLE, LONG, TEXT, TIME, columns_of_type, declare
 from pollhouse.sources.layout import by_day
 from pollhouse.sources.warehouse import Warehouse
@@ -93,9 +94,11 @@ def feed_tenant_board(
             F.sum(response_time).alias("total_response_time"),
             F.count(response_time).alias("timed_samples"),
         )
-        return _added_up(with_tenant(per_node, context.open_inputs()["node_properties"]))
+        tenants = context.open_inputs()["node_properties"]
+        return _added_up(lookup_join(per_node, tenants, ["node_id"], "left"))
 
-    def store(more: DataFrame, label: str) -> None:
+    def store(counts: DataFrame, label: str) -> None:
+        more = filled(counts, "customer_name")
         if not board.table.has_reached(label):
             board.edit(more, lambda stored: _added_up(stored.unionByName(more)), mark=label)
 

@@ -74,9 +74,8 @@ class StreamContext:
         *,
         lead: timedelta = timedelta(0),
         keep: Column | None = None,
-        name: str = EVENT_TIME,
     ) -> DataFrame:
-        """Add a zoneless time as the instant ``name``, with a watermark on it.
+        """Add a zoneless time as the instant ``event_time``, with a watermark on it.
 
         Args:
             lead: How far that time can lie after the sample's own, as the end of a window does.
@@ -86,10 +85,10 @@ class StreamContext:
         micros = F.coalesce(epoch_micros(time) - self.origin * 1_000_000, F.lit(0))
         instant = F.timestamp_micros(micros)
         delay = f"{(self.lateness + lead) // SECOND + 1} seconds"
-        timed = filled(rows, time).withColumn(name, instant).withWatermark(name, delay)
+        timed = filled(rows, time).withColumn(EVENT_TIME, instant).withWatermark(EVENT_TIME, delay)
         # Spark moves a filter in front of the watermark unless it depends on the event time. The
         # rows that this lets through as well are late in any case.
-        return timed if keep is None else timed.where(keep | (F.unix_micros(name) < 0))
+        return timed if keep is None else timed.where(keep | (F.unix_micros(EVENT_TIME) < 0))
 
     def append_to_files(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Start appending final results to a Parquet table, exactly once."""
@@ -107,8 +106,9 @@ class StreamContext:
     ) -> StreamingQuery:
         """Start handing each non-empty micro-batch to a sink, which may read it several times.
 
-        ``summarise`` shrinks a batch before it is cached for that. After a stop, the sink may get
-        the last batch again, under the same label.
+        ``summarise`` shrinks a batch before it is cached for that. It must read the whole batch in
+        any case, or the stream's state is not saved; an inner join with an empty table would not.
+        After a stop, the sink may get the last batch again, under the same label.
         """
         spark = self.warehouse.spark
 

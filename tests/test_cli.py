@@ -61,6 +61,25 @@ def test_backfill_takes_its_own_period(command, warehouse):
     assert CPU.long(warehouse).labels() == ["20240312T004000", "20240312T005000", "20240312T010000"]
 
 
+@pytest.mark.parametrize("name", ["current_traffic", "current_incidents", "cpu_hourly"])
+def test_refreshing_twice_adds_no_rows(command, warehouse, name):
+    assert command("refresh", name) == 0
+    rows = warehouse.read(name).count()
+    assert command("refresh", name) == 0
+    assert warehouse.read(name).count() == rows > 0
+
+
+def test_purge_retires_the_runs_before_a_time(command, warehouse, capsys):
+    command("load", "--job", "cpu")
+    place = ["--warehouse", warehouse.root.path]
+    assert cli.main(["purge", CPU.short_history, "--before", "2024-03-13", *place]) == 0
+    assert warehouse.read(CPU.short_history).isEmpty()
+    assert cli.main(["retired", *place]) == 0
+    assert f"{CPU.short_history}/data-" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="keeps its rows"):
+        cli.main(["purge", CPU.history, "--before", "2024-03-13", *place])
+
+
 def test_reconcile_prints_the_folder_of_its_csv(command, tmp_path, capsys):
     (tmp_path / "export.txt").write_text("01|Ana\n")
     assert command("reconcile", tmp_path / "export.txt") == 0

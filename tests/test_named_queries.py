@@ -1,6 +1,7 @@
 """Every named query that has a SQL statement returns what that statement does."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,26 +12,42 @@ from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
-SPLITTING_HEAVY_KEYS = [
-    "outage_intervals",
-    "flapping_nodes",
-    "node_reliability",
-    "interface_p95",
-    "response_baseline_clipping",
-    "stream_status_changes",
-]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
-def test_query_matches_its_sql(spark, request, name, tables):
-    assert_matches_sql(QUERIES[name], spark, request.getfixturevalue(tables))
-
-
-@pytest.mark.parametrize("name", SPLITTING_HEAVY_KEYS)
+# Per query, a number of rows that some of its keys in the awkward tables exceed.
+LOW_LIMITS = {
+    "outage_intervals": 60,
+    "flapping_nodes": 60,
+    "node_reliability": 5,
+    "interface_p95": 60,
+    "response_baseline_clipping": 60,
+    "site_incident_spells": 5,
+    "stream_status_changes": 5,
+}
+
+
+@pytest.fixture(scope="class")
+def comparisons(spark, request):
+    """Starts all selected comparisons, a few at a time; each alone would leave most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        started = {}
+        for test in request.session.items:
+            if test.cls is request.cls:
+                name, tables = (test.callspec.params[key] for key in ("name", "tables"))
+                arguments = QUERIES[name], spark, request.getfixturevalue(tables)
+                started[name, tables] = pool.submit(assert_matches_sql, *arguments)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+class TestAgainstSql:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
+    def test_query(self, comparisons, name, tables):
+        comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", LOW_LIMITS)
 def test_query_gives_the_same_when_keys_count_as_heavy(spark, awkward_tables, name):
-    limit = 5 if name in ("node_reliability", "stream_status_changes") else 60
-    with session_config(spark, {LIGHT_LIMIT_SETTING: limit}):
+    with session_config(spark, {LIGHT_LIMIT_SETTING: LOW_LIMITS[name]}):
         assert_matches_sql(QUERIES[name], spark, awkward_tables)
 
 

@@ -138,6 +138,23 @@ def test_overlapping_backfills_equal_single_runs(spark, warehouse, awkward_table
     assert_rows(CPU.long(warehouse).read(), CPU.long(singly).read())
 
 
+def test_a_run_opens_only_its_days_of_a_partitioned_table(spark, tmp_path):
+    # The lookback of this run reaches back across midnight.
+    settings = run_at(-HOUR + 60)
+    plain = cpu_network((1, at(-2 * DAY), 1.0), (1, at(-HOUR - 5), 2.0), (2, at(-HOUR + 5), 3.0))
+    for name in ("node_properties", "node_catalog"):
+        plain[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    dated = plain[CPU.samples].selectExpr("*", "date(sample_ts) AS sample_date")
+    dated.write.parquet(f"{tmp_path}/{CPU.samples}.parquet", partitionBy="sample_date")
+
+    partitioned, run = ParquetInputs(spark, str(tmp_path)), Schedule.once(settings.run_time)
+    rows = snapshot(CPU, partitioned, run, settings)
+    assert not [file for file in rows.inputFiles() if "2024-03-10" in file]
+    assert_rows(rows, snapshot(CPU, plain, run, settings))
+    assert_rows(partitioned[CPU.samples], plain[CPU.samples])
+    assert snapshot(CPU, partitioned, Schedule.once(at(9 * DAY)), settings).count() == 2
+
+
 def test_only_new_and_changed_statuses_are_logged():
     log = [(1, 100), (2, 100), (4, 99), (5, None)]
     batch = [(1, 100.0), (2, 0.0), (3, 100.0), (4, 99.9), (5, 0.0), (6, 99.2), (6, 99.7), (6, 99.7)]

@@ -115,6 +115,13 @@ def test_a_purge_that_stops_loses_nothing_and_can_be_repeated(warehouse, monkeyp
     assert purge(table, "time", at(-DAY)) == 2
 
 
+def test_a_table_that_is_not_stored_by_time_cannot_be_purged(warehouse):
+    keyed = KeyedTable(warehouse.table("pairs", PAIRS), "id")
+    keyed.replace(pairs((1, 1)))
+    with pytest.raises(ValueError, match="not labelled by time"):
+        purge(keyed.table, "value", at(0))
+
+
 def test_keyed_changes_rewrite_only_the_blocks_that_they_touch(warehouse):
     keyed = KeyedTable(warehouse.table("pairs", PAIRS), "id")
     keyed.replace(pairs((1, 1), (2, 2), (5_000_001, 3), (9_000_001, 4)))
