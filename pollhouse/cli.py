@@ -189,8 +189,8 @@ def _query(options: Namespace) -> None:
 
 def _list(_: Namespace) -> None:
     """List the named queries."""
-    for name, query in sorted(named_queries().items()):
-        print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in named_queries().items()}
+    print("\n".join(f"{name:28} {purpose}" for name, purpose in sorted(purposes.items())))
 
 
 def _retired(options: Namespace) -> None:

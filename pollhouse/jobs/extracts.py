@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
-from pollhouse.operators.joins import match_flag_join
+from pollhouse.operators.fanout import match_flag_join
 from pollhouse.operators.nulls import fill_sentinel
 from pollhouse.schemas import INT, TEXT, declare
 from pollhouse.session import side_by_side

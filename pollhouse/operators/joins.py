@@ -85,11 +85,3 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) ->
     """Add a boolean that tells whether the row's key occurs in ``members``, however often."""
     known = members.select(key).distinct().withColumn(flag, F.lit(True))
     return lookup_join(rows, known, [key], "left").withColumn(flag, F.col(flag).isNotNull())
-
-
-def match_flag_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, flag: str, text: str = "SI"
-) -> DataFrame:
-    """Each left row once per match, with the right key and a flag; both null without a match."""
-    marked = right.select(F.lit(text).alias(flag), right_key)
-    return left.join(marked, F.col(left_key) == F.col(right_key), "left")

@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 from pollhouse.functions import ColumnOrName, as_column
 from pollhouse.functions.times import moment
 
-_COPY_BLOCK = 10_000
-
 
 def project_rename(rows: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:
     """Select one output column per entry, named by its key. One input may feed several."""
@@ -84,17 +82,3 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
         return F.struct(*cells).cast(schema)
 
     return seed.select(F.inline(F.array(*map(record, rows))))
-
-
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Undo a count of identical rows: each row as often as ``copies`` says, without that column.
-
-    Copies are made a block at a time, so that a huge count never becomes a huge array.
-    """
-    starts = F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(_COPY_BLOCK))
-    in_block = F.least(F.col(copies) - F.col("_start"), F.lit(_COPY_BLOCK)).cast("int")
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_block)))
-        .drop(copies, "_start", "_copy")
-    )

@@ -17,6 +17,25 @@ Step = Callable[[DataFrame], DataFrame]
 LIGHT_LIMIT_SETTING, LIGHT_LIMIT = "spark.pollhouse.lightKeyRows", 10_000
 # The most heavy keys that are listed in a filter; beyond that they stay a table and are joined.
 LISTED_LIMIT = 1_000
+_OUTSTANDING = 4
+
+
+def _sizes(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``count`` of every key, and of the heavy ones."""
+    limit = int(rows.sparkSession.conf.get(LIGHT_LIMIT_SETTING, str(LIGHT_LIMIT)))
+    sizes = filled(rows, key).groupBy(key).count()
+    return sizes, sizes.where(F.col("count") > limit)
+
+
+def outstanding_keys(rows: DataFrame, key: str) -> list:
+    """The largest heavy keys that also have several times the rows of an average key.
+
+    These are worth spreading at some cost. Leaving one out never changes a result.
+    """
+    sizes, heavy = _sizes(rows, key)
+    largest = heavy.orderBy(F.desc("count")).take(LISTED_LIMIT)
+    mean = sizes.agg(F.avg("count")).first()[0] if largest else 0
+    return [value for value, count in largest if count >= _OUTSTANDING * mean]
 
 
 class HeavyKeys:
@@ -30,8 +49,7 @@ class HeavyKeys:
     """
 
     def __init__(self, rows: DataFrame, key: str, listed_limit: int = LISTED_LIMIT):
-        limit = int(rows.sparkSession.conf.get(LIGHT_LIMIT_SETTING, str(LIGHT_LIMIT)))
-        heavy = filled(rows, key).groupBy(key).count().where(F.col("count") > limit).select(key)
+        heavy = _sizes(rows, key)[1].select(key)
         found = [value for (value,) in heavy.take(listed_limit + 1)]
         self.listed = found if len(found) <= listed_limit else None
         self._key = key

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions.numbers import finite, finite_columns
 from pollhouse.operators.bands import nearest_in_band, time_band_join
+from pollhouse.operators.fanout import LANE, in_lanes
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import ParquetInputs
 
@@ -22,7 +23,8 @@ def pair_with_cpu(responses: DataFrame, cpu_samples: DataFrame, band: timedelta)
     time = F.col("sample_ts")
     left = responses.select("node_id", time.alias(_TIMES[0]), *finite_columns(*response_measures))
     right = cpu_samples.select("node_id", time.alias(_TIMES[1]), *finite_columns(*cpu_measures))
-    pairs = time_band_join(left, right, ["node_id"], _TIMES, band, band, "left")
+    left, right = in_lanes(left, right, "node_id")
+    pairs = time_band_join(left, right, ["node_id", LANE], _TIMES, band, band, "left")
     return pairs.select("node_id", *_TIMES, *response_measures, *cpu_measures)
 
 

@@ -12,9 +12,9 @@ from pollhouse.functions.numbers import finite_columns, finite_or_zero
 from pollhouse.functions.times import SECOND
 from pollhouse.jobs.feeds import ERRORS, INTERFACE, TRAFFIC
 from pollhouse.jobs.maintenance import KeyedTable
+from pollhouse.operators.fanout import repeat_rows
 from pollhouse.operators.filters import filled
 from pollhouse.operators.latest import latest_with_ties
-from pollhouse.operators.projection import repeat_rows
 from pollhouse.operators.schedule import RUN, assign_runs
 from pollhouse.schemas import DOUBLE, LONG, TIME, declare
 from pollhouse.session import session_config
@@ -78,7 +78,7 @@ def keep_latest_per_window(context: StreamContext) -> StreamingQuery:
 
     def store(closed: DataFrame, label: str) -> None:
         newest = latest_with_ties(closed, ["window_end", *INTERFACE], "sample_ts")
-        append_sink(repeat_rows(newest, "count"), table, label)
+        append_sink(repeat_rows(newest, "count", closed), table, label)
 
     return context.for_each_batch(timed.groupBy(*timed.columns).count(), "window_traffic", store)
 

@@ -41,12 +41,6 @@ def test_union_aligns_by_name():
     assert_rows(united, [(1, 2), (None, 3)])
 
 
-def test_counted_rows_are_repeated_across_blocks():
-    counts = [("a", 1), ("b", 10_000), ("c", 25_001)]
-    repeated = projection.repeat_rows(frame("name string, copies long", counts), "copies")
-    assert_rows(repeated.groupBy("name").count(), counts)
-
-
 @pytest.mark.parametrize(
     ("options", "kept"),
     [
@@ -83,15 +77,6 @@ def test_gap_fill_adds_the_silent_and_alters_no_observed_row():
     assert_rows(rows, [(*row, False) for row in observed.collect()] + [(2, 0.0, True)])
 
 
-def test_repeated_master_keys_multiply_matches_and_nulls_match_nothing():
-    left = frame("bp string", [("a",), ("b",), (None,)])
-    right = frame("account string", [("a",), ("a",), (None,)])
-    assert_rows(
-        joins.match_flag_join(left, right, "bp", "account", "flag"),
-        [("a", "SI", "a"), ("a", "SI", "a"), ("b", None, None), (None, None, None)],
-    )
-
-
 def test_newest_rows_with_and_without_ties():
     rows = frame(
         "id long, time int, value int",

@@ -12,6 +12,7 @@ from pollhouse.functions.times import time_slice
 from pollhouse.operators.bands import nearest_in_band, slice_extremes, time_band_join
 from pollhouse.operators.clipping import sigma_clip
 from pollhouse.operators.components import connected_components
+from pollhouse.operators.fanout import LANE, in_lanes, match_flag_join, repeat_rows
 from pollhouse.operators.presence import recent_members
 from pollhouse.operators.quantiles import weighted_quantile
 from pollhouse.operators.running import merge_intervals, number_rows, running_before, trailing_count
@@ -205,3 +206,33 @@ def test_components_of_a_long_shuffled_chain_and_a_star(draw):
     roots = connected_components(frame("a long, b long", edges).repartition(4))
     expected = [(vertex, min(chain)) for vertex in chain if vertex != min(chain)]
     assert_rows(roots, expected + [(vertex, 6000) for vertex in [*range(6001, 6200), 9000]])
+
+
+def busiest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_many_copies_of_one_row_are_made_by_several_tasks():
+    counts = [("a", 1), ("b", 1_000), ("c", 25_001)]
+    repeated = repeat_rows(frame("name string, copies long", counts), "copies")
+    assert_rows(repeated.groupBy("name").count(), counts)
+    assert busiest_task(repeated) < 10_000
+
+
+def test_repeated_master_keys_multiply_matches_and_nulls_match_nothing():
+    left = frame("bp string", [("a",), ("b",), (None,)])
+    right = frame("account string", [("a",), ("a",), (None,)])
+    assert_rows(
+        match_flag_join(left, right, "bp", "account", "flag"),
+        [("a", "SI", "a"), ("a", "SI", "a"), ("b", None, None), (None, None, None)],
+    )
+
+
+def test_lanes_split_even_identical_rows_and_lose_no_pair():
+    quiet = [(key, 0) for key in (None, *range(2, 12))]
+    left = frame("key int, a int", [(1, 7)] * 40 + quiet + [(99, 0)])
+    right = frame("key int, b int", [(1, number) for number in range(60)] + quiet)
+    spread_left, spread_right = in_lanes(left, right, "key")
+    assert spread_left.where("key = 1").select(LANE).distinct().count() > 1
+    joined = spread_left.join(spread_right, ["key", LANE], "left").drop(LANE)
+    assert_rows(joined, left.join(right, "key", "left"))

@@ -1,5 +1,6 @@
 """Streaming jobs under disorder, stops and lateness."""
 
+import json
 import random
 from datetime import timedelta
 from functools import partial
@@ -118,20 +119,18 @@ def forget_last_commit(warehouse):
 def test_arrival_order_and_repeated_batches_do_not_matter(spark, warehouse, small_tables, query):
     job, streamed, read = JOBS[query]
     harness = Harness(warehouse, job, streamed, ParquetInputs(spark, small_tables), 2 * DAY)
-    # A limit this low makes the band join spread some of the nodes over lanes.
-    with session_config(spark, {LIGHT_LIMIT_SETTING: 80}):
-        for half in range(2):
-            for name, inbox in harness.inboxes.items():
-                rows = pq.read_table(f"{small_tables}/{name}.parquet")
-                order = random.Random(3).sample(range(len(rows)), len(rows))
-                pq.write_table(rows.take(order[half::2]), f"{inbox}/{half}.parquet")
-            harness.run()
+    for half in range(2):
+        for name, inbox in harness.inboxes.items():
+            rows = pq.read_table(f"{small_tables}/{name}.parquet")
+            order = random.Random(3).sample(range(len(rows)), len(rows))
+            pq.write_table(rows.take(order[half::2]), f"{inbox}/{half}.parquet")
+        harness.run()
+    forget_last_commit(warehouse)
+    harness.run()
+    if streamed != ["help_desk"]:
+        harness.pass_time(HOUR, 3 * DAY)
         forget_last_commit(warehouse)
         harness.run()
-        if streamed != ["help_desk"]:
-            harness.pass_time(HOUR, 3 * DAY)
-            forget_last_commit(warehouse)
-            harness.run()
     assert_rows(read(reopened(warehouse)), run_sql(crosscheck_sql(query), small_tables)[1])
 
 
@@ -216,3 +215,15 @@ def test_the_join_restarts_whichever_feed_has_news(warehouse, turns):
             rows.write.mode("append").parquet(harness.inboxes[name])
         harness.run()
     assert warehouse.stream_output(pairs.PAIR_TABLE, pairs.PAIRS).count() == 4
+
+
+def test_a_busy_node_is_spread_without_losing_or_repeating_pairs(spark, warehouse):
+    streamed = ["response_samples", "cpu_samples"]
+    harness = Harness(warehouse, pairs.pair_feeds, streamed, {}, lateness=600)
+    busy, quiet = [(1, at(second)) for second in range(30)], [(node, NOW) for node in range(2, 12)]
+    with session_config(spark, {LIGHT_LIMIT_SETTING: 20}):
+        harness.deliver("node_id sample_ts", *busy, *quiet)
+    harness.deliver("node_id sample_ts", *busy)
+    (chosen,) = Path(warehouse.root.path).glob("checkpoints/*busy-nodes.json")
+    assert json.loads(chosen.read_text()) == {"response": [1], "cpu": [1]}
+    assert warehouse.stream_output(pairs.PAIR_TABLE, pairs.PAIRS).count() == 60 * 60 + len(quiet)
