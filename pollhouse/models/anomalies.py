@@ -93,7 +93,7 @@ def _whitening(rows: DataFrame) -> np.ndarray:
 def score_anomalies(inputs: Inputs) -> DataFrame:
     """Per node and hour: the ``score``, its ``main_signal`` and each signal's deviation.
 
-    Ordinary hours score about 2. A signal without samples counts as ordinary.
+    Ordinary hours score below 3. A signal without samples counts as ordinary.
     """
     rows = cut_lineage(deviations(hourly_signals(inputs)))
     known = [finite_or_zero(name) for name in SIGNALS]

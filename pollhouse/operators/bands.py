@@ -60,7 +60,8 @@ def time_band_join(
     )
     condition = [F.col(name) == F.col(twin) for name, twin in matched_on.items()]
     condition.append(F.col(left_time).between(F.col("_from"), F.col("_to")))
-    joined = probes.join(partners, condition, how)
+    # Spark would size the partners by their compressed files and broadcast millions of samples.
+    joined = probes.join(partners.hint("merge"), condition, how)
     return joined.drop("_slice", "_from", "_to", *matched_on.values())
 
 
