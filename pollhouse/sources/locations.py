@@ -92,3 +92,7 @@ class OwnFolder(Location):
         if name is not None and ("/" in name or name in ("", ".", "..")):
             raise ValueError(f"{name!r} is not an entry of {self}")
         self._files.delete((self if name is None else self / name)._hadoop_path, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the whole folder removed when the application ends."""
+        self._files.deleteOnExit(self._hadoop_path)

@@ -12,6 +12,9 @@ from pollhouse.sources.locations import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writers and readers hold a row group in memory, and a file can be split only between two.
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -47,3 +50,23 @@ def cut_lineage_and_count(rows: DataFrame, where: Column | None = None) -> tuple
     counter = F.count("*") if where is None else F.count_if(where)
     kept = cut_lineage(rows.observe(observation, counter.alias("rows")))
     return kept, observation.get["rows"]
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them as a Parquet table in shared working storage.
+
+    Unlike a checkpoint, the table is compressed, can be read by column, and has a size that the
+    planner can go by. Row numbers and other values that differ between attempts are final in it.
+    It is removed when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, "stage")
+    folder.discard_at_exit()
+    path = (folder / "rows").path
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """As :func:`stored`, with the number of (matching) rows."""
+    kept = stored(rows)
+    return kept, (kept if where is None else kept.where(where)).count()
