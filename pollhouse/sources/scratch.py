@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Writers and readers hold a row group in memory, and a file can be split only between two.
 _ROW_GROUP_BYTES = 16 << 20
+# Once a table is written, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,6 +59,18 @@ def cut_lineage_and_count(rows: DataFrame, where: Column | None = None) -> tuple
     return kept, observation.get["rows"]
 
 
+def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    spark, path = rows.sparkSession, (folder / uuid.uuid4().hex).path
+    # The setting changes no result, so threads that overlap here need not wait for each other.
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them as a Parquet table in shared working storage.
 
@@ -61,9 +80,17 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "stage")
     folder.discard_at_exit()
-    path = (folder / "rows").path
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, folder)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like :func:`stored` whose tables last only until the end of the block."""
+    folder = new_folder(spark, "stage")
+    try:
+        yield lambda rows: _write_and_read(rows, folder)
+    finally:
+        folder.discard()
 
 
 def stored_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
