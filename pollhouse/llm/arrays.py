@@ -62,6 +62,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+class RangeHasher:
+    """Hashes any stretch of a sequence of integers in constant time, as a polynomial."""
+
+    _BASE = 0xD1342543DE82EF95
+
+    def __init__(self, values: np.ndarray):
+        def powers(base: int) -> np.ndarray:
+            return np.cumprod(np.full(len(values) + 1, base, np.uint64))
+
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers(self._BASE)[1:], out=self._sums[1:])
+        self._inverses = powers(pow(self._BASE, -1, 1 << 64))
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of ``values[start:end]`` for each start and end."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs that exceed ``limit`` by no more than their last row."""
     starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1))
@@ -106,6 +124,23 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return coded.dictionary, words.where(bytes_of(coded.dictionary).sizes[words.values] > 0)
 
 
+def runs_of(inside: np.ndarray, bounds: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """Where the runs of true values start, by list, and where they end. None spans two lists."""
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1]
+    closes[:-1] &= ~inside[1:]
+    inner = bounds[(bounds > 0) & (bounds < len(inside))]
+    opens[inner], closes[inner - 1] = inside[inner], inside[inner - 1]
+    starts = np.flatnonzero(opens)
+    return Ragged(starts, np.searchsorted(starts, bounds)), np.flatnonzero(closes) + 1
+
+
+def word_edges(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The byte offsets at which the words of :func:`split_words` start, by text, and end."""
+    data = texts.values
+    return runs_of((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))), texts.bounds)
+
+
 def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """At most one pair of ids per row and per column that connect what a link matrix connects."""
     rows, columns = np.nonzero(linked)

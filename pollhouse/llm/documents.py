@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pollhouse.llm.arrays import bytes_of, slices
+from pollhouse.llm.arrays import SLICE_BYTES, bytes_of, slices
 
 # Takes texts without nulls and returns columns with one value per text.
 TextKernel = Callable[[pa.Array], Sequence]
@@ -34,27 +34,38 @@ def doc_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("variant")).alias("doc_key")
 
 
+def seniority(key: str = "doc_key") -> Column:
+    """Sorts document keys by id, with null ids last."""
+    return F.struct(F.isnull(f"{key}.doc_id").alias("unnamed"), F.col(key).alias("doc_key"))
+
+
 def in_fold(fold: int, folds: int = 5) -> Column:
     """Whether the checksum of the id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with a bounded amount of ``text``, never inside a text."""
     for batch in batches:
-        for rows in slices(bytes_of(batch["text"]).sizes + _ROW_BYTES):
+        for rows in slices(bytes_of(batch["text"]).sizes + _ROW_BYTES, slice_bytes):
             yield batch[rows]
 
 
 def map_texts(
-    docs: DataFrame, carried: Sequence[Column | str], kernel: TextKernel, added: str
+    docs: DataFrame,
+    carried: Sequence[Column | str],
+    kernel: TextKernel,
+    added: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``carried`` columns and those that ``kernel`` computes, whose schema is ``added``."""
     added_schema = StructType.fromDDL(added)
     added_fields = to_arrow_schema(added_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes):
             result = batch.drop_columns("text")
             for field, values in zip(added_fields, kernel(batch["text"]), strict=True):
                 column = values if isinstance(values, pa.Array) else pa.array(values)

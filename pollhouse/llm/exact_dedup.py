@@ -111,7 +111,8 @@ def _name_by_sorting(pieces: DataFrame) -> tuple[DataFrame, int]:
     unnamed = {"name": F.lit(None).cast("long"), "value": F.lit(None).cast("binary")}
     runs = ordered.mapInArrow(_name_runs, pieces.drop("value").withColumns(unnamed).schema)
     runs, unfinished = stored_and_count(runs, F.col("last") > 0)
-    shared = runs.where(F.isnotnull("value")).groupBy("value").agg(F.collect_list("name").alias("of"))
+    edges = runs.where(F.isnotnull("value"))
+    shared = edges.groupBy("value").agg(F.collect_list("name").alias("of"))
     renames = shared.where(F.size("of") > 1).select(
         F.explode("of").alias("name"), F.array_min("of").alias("agreed")
     )

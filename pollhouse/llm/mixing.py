@@ -47,9 +47,9 @@ class Recipe:
     seed: int = 0
 
 
-def _origin() -> Column:
+def _origin(source: str = "source") -> Column:
     """The source as a join key under which null is a source like any other, and sorts last."""
-    name = F.col("source").cast("string")
+    name = F.col(source).cast("string")
     return F.struct(name.isNull().alias("unnamed"), name.alias("source")).alias("origin")
 
 
@@ -115,13 +115,14 @@ def apportion(parties: DataFrame, houses: list[int]) -> DataFrame:
     quotients = contested.withColumn("quotient", F.col("votes") / (2 * F.col("held") + 1))
     ranked = number_rows(quotients, ["house"], [F.desc("quotient"), "party"], "rank")
     won = ranked.where(F.col("rank") <= vacant[F.col("house")]).select("house", "party", F.lit(1))
-    seats = claims.select("house", "party", "sure").union(won).groupBy("party", "house")
+    seats = claims.select("house", "party", "sure").union(won)
+    seats = seats.groupBy("party", "house").agg(F.sum("sure").alias("seats"))
     by_house = F.sort_array(F.collect_list(F.struct("house", "seats")))
-    return seats.agg(F.sum("sure").alias("seats")).groupBy("party").agg(by_house.seats.alias("seats"))
+    return seats.groupBy("party").agg(by_house.seats.alias("seats"))
 
 
 def _streams(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each row with its ``start`` in its source's stream and how much of that stream is ``used``."""
+    """Each row with its ``start`` in its source's stream, and how much of that is ``used``."""
     rows = stored(map_texts(docs, [doc_key(), _origin()], _word_counts, "size long"))
     sources = rows.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources, total = _with_targets(stored(_weighted(sources, recipe.weights)), recipe)
@@ -180,10 +181,10 @@ def _pieces(recipe: Recipe) -> Column:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Each row's ``size`` in words, its source's ``source_size`` and ``target``, and its ``pieces``.
+    """Each row's ``size`` in words, its source's ``source_size`` and ``target``, and ``pieces``.
 
-    A piece names a ``shard``, a ``block`` of the source, and the row's ``words`` from ``first_word``
-    on that lie in it. Null is a source of its own. A text without words has no pieces, and repeated
+    A piece names a ``shard``, a ``block`` of the source, and the row's ``words`` in it, from
+    ``first_word`` on. Null is a source of its own. A text without words has no pieces, and repeated
     rows count as separate documents. The plan depends only on the rows and the recipe.
     """
     return _streams(docs, recipe).select(
@@ -204,7 +205,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """
     whole = F.filter(_uses(recipe), lambda use: 2 * (use.end - use.begin) >= F.col("size"))
     uses = _streams(docs, recipe).select("doc_key", "origin", F.explode(whole))
-    originals = packed(docs).withColumn("source", F.col("doc.source")).withColumn("origin", _origin())
+    originals = packed(docs).select("*", _origin("doc.source"))
     key = ["doc_key", "origin"]
     return originals.dropDuplicates(key).join(uses, key).select("doc.*")
 
