@@ -25,6 +25,10 @@ from pollhouse.llm.shingles import shingles
 _PREFIX_BYTES, _SUFFIX_BYTES = (3, 4, 5, 6, 7, 9), (3, 5)
 # A cue is this many times as common in toxic documents, with this log-likelihood ratio at least.
 _CUE_RATIO, _CUE_EVIDENCE = 10, 8
+# The scales below which a marginal, an expected count and a density start to be disregarded.
+_FAINT, _NOTABLE_COUNT, _NOTABLE_DENSITY, _PRIOR_TOKENS = 0.05, 0.1, 3e-4, 100
+# A large constant term all but frees the intercept from the penalty on weights.
+_INTERCEPT = 5.0
 
 
 @dataclass(frozen=True)
@@ -83,10 +87,14 @@ def tokenise(texts: pa.Array) -> Tokens:
 
 
 def _evidence(marginals: Ragged) -> np.ndarray:
-    """What a document's score rests on: its expected number of toxic tokens, and its length."""
-    expected = marginals.total(marginals.values)
-    terms = np.ones(len(expected)), np.log(expected + 0.01), np.log1p(marginals.sizes / 100)
-    return np.stack(terms, axis=1)
+    """What a document's score rests on: its expected number of toxic tokens, and their density.
+
+    Faint marginals are damped, or a long enough text would add them up to any number.
+    """
+    expected = marginals.total(marginals.values**2 / (marginals.values + _FAINT))
+    density = expected / (marginals.sizes + _PRIOR_TOKENS)
+    terms = np.log1p(expected / _NOTABLE_COUNT), np.log1p(density / _NOTABLE_DENSITY)
+    return np.stack([np.full(len(expected), _INTERCEPT), *terms], axis=1)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
