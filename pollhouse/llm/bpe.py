@@ -40,6 +40,8 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _ID = np.dtype("<u4")
 # A task forgets the words that it has merged once they take about this much memory.
 _MEMO_BYTES, _MEMO_ENTRY_BYTES = 80 << 20, 140
+# Encoded both in chunks and whole, to refuse a splitter for which that makes a difference.
+_PROBE = "It is one.\nTwo,  3 4 ... five!\n\n six\n"
 
 
 def _byte_letters() -> list[str]:
@@ -128,6 +130,8 @@ class Encoder:
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
+        if self.encode(pa.array([_PROBE])).values.tobytes() != self._encode_plain([_PROBE])[0]:
+            raise ValueError("the vocabulary's words run on into the white space after them")
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""

@@ -114,7 +114,7 @@ def _call_messages(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
             "malformed_arguments": parsed.isNull(),
         }
     )
-    by_tool = (F.when(name == tool, schema_faults(parsed, schema)) for tool, schema in tools.items())
+    by_tool = (F.when(name == tool, schema_faults(parsed, tools[tool])) for tool in tools)
     checked = calls.withColumn("parsed", F.try_parse_json("arguments")).withColumn(
         "errors", F.concat(faults, F.coalesce(*by_tool, F.array()))
     )
