@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.functions.numbers import clamp, non_negative, ratio
-from pollhouse.functions.times import HOUR, MICROSECOND, epoch_micros, moment, time_slice
+from pollhouse.functions.times import HOUR, MICROSECOND, epoch_micros, moment
 from pollhouse.models.registry import PRIOR_WEIGHT, ModelVersion
 from pollhouse.operators.filters import filled
 from pollhouse.operators.projection import literal_rows, union_by_name
-from pollhouse.operators.running import running_before
-from pollhouse.operators.skew import HeavyKeys
+from pollhouse.operators.running import history_slice, running_before
 from pollhouse.schemas import DOUBLE, FLAG, declare
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs
@@ -60,10 +59,9 @@ def outage_cases(response_samples: DataFrame, cpu_samples: DataFrame) -> DataFra
         "last_down": (F.max, F.when(down, at)),
     }
     future = {"next_down": (F.min, F.when(down, at))}
-    heavy_nodes = HeavyKeys(union_by_name(response_samples, cpu_samples), "node_id")
-    rows, minute = _timeline(response_samples, cpu_samples), time_slice("sample_ts")
-    rows = running_before(rows, ["node_id"], [at.desc()], -minute, future, heavy_nodes)
-    rows = running_before(rows, ["node_id"], [at], minute, past, heavy_nodes)
+    rows, period = _timeline(response_samples, cpu_samples), history_slice("sample_ts")
+    rows = running_before(rows, ["node_id"], [at.desc()], -period, future)
+    rows = running_before(rows, ["node_id"], [at], period, past)
 
     def rise(name: str, now: Column) -> Column:
         return clamp(now - ratio(f"{name}_sum", f"{name}_count"), -_LARGEST_RISE, _LARGEST_RISE)

@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.operators.joins import lookup_join
-from pollhouse.operators.skew import HeavyKeys
 from pollhouse.sources.scratch import cut_lineage, cut_lineage_and_count
 
 
 def sigma_clip(
-    points: DataFrame,
-    key: str,
-    value: str,
-    deviations: float = 3.0,
-    margin: float = 0.0,
-    heavy_keys: HeavyKeys | None = None,
+    points: DataFrame, key: str, value: str, deviations: float = 3.0, margin: float = 0.0
 ) -> DataFrame:
     """Summarise each key's values after repeatedly discarding those far from their mean.
 
@@ -26,45 +18,12 @@ def sigma_clip(
     ``margin`` from the mean of those that remain. Keys and values must not be null.
 
     Returns the key, ``kept``, ``discarded``, ``passes`` (those that discarded something), and the
-    ``mean`` and ``deviation`` of the kept values. Light keys are clipped inside a task and heavy
-    ones by shuffles, with the same answer. The points are counted unless ``heavy_keys`` is given.
+    ``mean`` and ``deviation`` of the kept values. A pass is one partial aggregation, so a key may
+    be of any size. Its kept values always form one range, and only that is carried between passes.
     """
     if deviations < 1:
         raise ValueError("less than one deviation could discard every value")
-    return (heavy_keys or HeavyKeys(points, key)).route(
-        points.select(key, F.col(value).alias("value")),
-        lambda light: _clip_in_tasks(light, key, deviations, margin),
-        lambda heavy: _clip_by_shuffles(heavy, key, deviations, margin),
-    )
-
-
-def _clip_in_tasks(points: DataFrame, key: str, deviations: float, margin: float) -> DataFrame:
-    """One shuffle in all, for keys that are known to be small."""
-
-    def summarise(values: np.ndarray) -> tuple:
-        total, passes = len(values), 0
-        while True:
-            mean, deviation = values.mean(), values.std()
-            outliers = np.abs(values - mean) > deviations * deviation + margin
-            if not outliers.any():
-                return len(values), total - len(values), passes, mean, deviation
-            values, passes = values[~outliers], passes + 1
-
-    @F.pandas_udf("kept long, discarded long, passes int, mean double, deviation double")
-    def clip(groups: pd.Series) -> pd.DataFrame:
-        columns = ["kept", "discarded", "passes", "mean", "deviation"]
-        return pd.DataFrame([summarise(np.sort(values)) for values in groups], columns=columns)
-
-    grouped = points.groupBy(key).agg(F.collect_list("value").alias("values"))
-    return grouped.select(key, clip("values").alias("summary")).select(key, "summary.*")
-
-
-def _clip_by_shuffles(points: DataFrame, key: str, deviations: float, margin: float) -> DataFrame:
-    """One partial aggregation per pass, for keys of any size.
-
-    The kept values of a key always form one range, so only that range is carried between passes.
-    """
-    points = cut_lineage(points)
+    points = cut_lineage(points.select(key, F.col(value).alias("value")))
     measures = (
         F.count("*").alias("kept"),
         F.avg("value").alias("mean"),

@@ -9,20 +9,14 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions import ColumnOrName, as_column
 from pollhouse.operators.joins import lookup_join
-from pollhouse.operators.skew import HeavyKeys
 
-_BANDS_PER_DOUBLING = 1024
+_BANDS_PER_DOUBLING = 128
 # Lets a share that is exactly reached count as reached despite floating-point sums.
 _SLACK = 1e-13
 
 
 def weighted_quantile(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: ColumnOrName,
-    weight: ColumnOrName,
-    share: float,
-    heavy_keys: HeavyKeys | None = None,
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, weight: ColumnOrName, share: float
 ) -> DataFrame:
     """Each group's quantile of finite values with positive weights. Keys must not be null.
 
@@ -31,7 +25,7 @@ def weighted_quantile(
     with a null value only count towards ``rows``.
 
     Weights are first totalled per narrow band of values, and only the band that the quantile falls
-    into is sorted. Groups that ``heavy_keys`` proves to be small skip the bands.
+    into is sorted.
     """
     value = as_column(value)
     weight = F.when(value.isNotNull(), as_column(weight).cast("double")).otherwise(0.0)
@@ -44,41 +38,30 @@ def weighted_quantile(
         window = Window.partitionBy(*keys, *within).orderBy(order)
         return F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    def accumulate(parts: DataFrame, order: str, size: Column) -> DataFrame:
-        return parts.withColumns(
-            {
-                "_through": weight_through(order),
-                "_target": F.sum("_weight").over(whole_group) * share,
-                "rows": F.sum(size).over(whole_group),
-            }
-        )
-
-    def pick(accumulated: DataFrame) -> DataFrame:
-        def smallest(where: Column) -> Column:
-            return F.coalesce(F.min(F.when(where, F.col("_value"))), F.max("_value"))
-
-        groups = accumulated.groupBy(*keys, "rows")
-        return groups.agg(smallest(reached).alias("lower"), smallest(passed).alias("upper"))
-
-    def by_sorting(points: DataFrame) -> DataFrame:
-        return pick(accumulate(points, "_value", F.lit(1)))
-
-    def by_bands(points: DataFrame) -> DataFrame:
-        magnitude = F.coalesce(F.signum("_value") * F.log2(F.abs("_value") + 1), F.lit(0.0))
-        banded = points.withColumn("_band", F.floor(magnitude * _BANDS_PER_DOUBLING))
-        total = F.sum("_weight").alias("_weight")
-        bands = banded.groupBy(*keys, "_band").agg(total, F.count("*").alias("_size"))
-        deciding = (
-            accumulate(bands, "_band", F.col("_size"))
-            .withColumn("_before", through - F.col("_weight"))
-            .where(reached & (F.col("_before") <= target * (1 + _SLACK)))
-            .select(*keys, "_band", "_before", "_target", "rows")
-        )
-        return pick(
-            lookup_join(banded, deciding, [*keys, "_band"])
-            .groupBy(*deciding.columns, "_value")
-            .agg(total)
-            .withColumn("_through", F.col("_before") + weight_through("_value", "_band"))
-        )
-
-    return heavy_keys.route(points, by_sorting, by_bands) if heavy_keys else by_bands(points)
+    def smallest(where: Column) -> Column:
+        return F.coalesce(F.min(F.when(where, F.col("_value"))), F.max("_value"))
+
+    magnitude = F.coalesce(F.signum("_value") * F.log2(F.abs("_value") + 1), F.lit(0.0))
+    banded = points.withColumn("_band", F.floor(magnitude * _BANDS_PER_DOUBLING))
+    total = F.sum("_weight").alias("_weight")
+    accumulated = {
+        "_through": weight_through("_band"),
+        "_target": F.sum("_weight").over(whole_group) * share,
+        "rows": F.sum("_size").over(whole_group),
+    }
+    deciding = (
+        banded.groupBy(*keys, "_band")
+        .agg(total, F.count("*").alias("_size"))
+        .withColumns(accumulated)
+        .withColumn("_before", through - F.col("_weight"))
+        .where(reached & (F.col("_before") <= target * (1 + _SLACK)))
+        .select(*keys, "_band", "_before", "_target", "rows")
+    )
+    return (
+        lookup_join(banded, deciding, [*keys, "_band"])
+        .groupBy(*deciding.columns, "_value")
+        .agg(total)
+        .withColumn("_through", F.col("_before") + weight_through("_value", "_band"))
+        .groupBy(*keys, "rows")
+        .agg(smallest(reached).alias("lower"), smallest(passed).alias("upper"))
+    )

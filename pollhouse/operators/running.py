@@ -16,7 +16,6 @@ from pyspark.sql.window import WindowSpec
 
 from pollhouse.functions import ColumnOrName, as_column
 from pollhouse.functions.times import add_interval, time_slice
-from pollhouse.operators.skew import HeavyKeys
 from pollhouse.sources.scratch import cut_lineage
 
 # An aggregate that can be applied to its own results (sum, max or min), and what it aggregates.
@@ -28,13 +27,17 @@ def _earlier(partition: Sequence[str], order: Sequence[ColumnOrName]) -> WindowS
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def history_slice(time: ColumnOrName) -> Column:
+    """The slice of a time: long enough for dozens of polls, short enough to split a busy day."""
+    return time_slice(time, timedelta(hours=2))
+
+
 def running_before(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     slice_by: ColumnOrName,
     totals: Mapping[str, Mergeable],
-    heavy_keys: HeavyKeys | None = None,
 ) -> DataFrame:
     """Add aggregates over all of a key's earlier rows; they are null on its first row.
 
@@ -42,46 +45,33 @@ def running_before(
     holds the previous ``x``, so this also stands in for ``lag``.
 
     Args:
-        order: Sorts a key's rows, without ties.
-        slice_by: A non-null value that never falls along ``order``, such as the minute.
+        order: Sorts a key's rows, without ties between rows that differ.
+        slice_by: A non-null value that never falls along ``order`` and that many rows share.
         totals: The columns to add, by name.
-        heavy_keys: If given, only these are sliced and the others take a plain window.
     """
 
     def merged_over(window: WindowSpec) -> dict[str, Column]:
         return {name: merge(name).over(window) for name, (merge, _) in totals.items()}
 
-    def whole(terms: DataFrame) -> DataFrame:
-        return terms.withColumns(merged_over(_earlier(keys, order)))
-
-    def in_slices(terms: DataFrame) -> DataFrame:
-        sliced = terms.withColumn("_slice", as_column(slice_by))
-        # One extra row per slice, sorted first, brings in the totals of all slices before it.
-        brought_forward = (
-            sliced.groupBy(*keys, "_slice")
-            .agg(*(merge(name).alias(name) for name, (merge, _) in totals.items()))
-            .withColumns(merged_over(_earlier(keys, ["_slice"])))
-        )
-        in_slice = _earlier([*keys, "_slice"], [F.asc_nulls_first("_own"), *order])
-        return (
-            sliced.withColumn("_own", F.lit(True))
-            .unionByName(brought_forward, allowMissingColumns=True)
-            .withColumns(merged_over(in_slice))
-            .where("_own")
-            .drop("_own", "_slice")
-        )
-
-    terms = rows.withColumns({name: as_column(of) for name, (_, of) in totals.items()})
-    return heavy_keys.route(terms, whole, in_slices) if heavy_keys else in_slices(terms)
-
-
-def trailing_count(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    span: timedelta,
-    heavy_keys: HeavyKeys | None = None,
-) -> DataFrame:
+    terms = {name: as_column(of) for name, (_, of) in totals.items()}
+    sliced = rows.withColumns({**terms, "_slice": as_column(slice_by)})
+    # One extra row per slice, sorted first, brings in the totals of all slices before it.
+    brought_forward = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(merge(name).alias(name) for name, (merge, _) in totals.items()))
+        .withColumns(merged_over(_earlier(keys, ["_slice"])))
+    )
+    in_slice = _earlier([*keys, "_slice"], [F.asc_nulls_first("_own"), *order])
+    return (
+        sliced.withColumn("_own", F.lit(True))
+        .unionByName(brought_forward, allowMissingColumns=True)
+        .withColumns(merged_over(in_slice))
+        .where("_own")
+        .drop("_own", "_slice")
+    )
+
+
+def trailing_count(events: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:
     """Each key and time with its number of ``recent`` events, those in ``(time - span, time]``.
 
     Every event adds one at its time and takes it back a span later, so a running total will do.
@@ -93,7 +83,7 @@ def trailing_count(
     )
     changes, total = events.select(*keys, F.inline(steps)), {"recent": (F.sum, "_step")}
     return (
-        running_before(changes, keys, [time, "_step"], time_slice(time), total, heavy_keys)
+        running_before(changes, keys, [time, "_step"], history_slice(time), total)
         .where(F.col("_step") == 1)
         .select(*keys, time, (F.coalesce("recent", F.lit(0)) + 1).alias("recent"))
     )
@@ -117,8 +107,7 @@ def merge_intervals(rows: DataFrame, key: str, start: str, end: str, slice_by: C
     """
     totals = F.max(end).alias(end), F.sum("merged").alias("merged")
     intervals = cut_lineage(rows.withColumn("merged", F.lit(1)).groupBy(key, start).agg(*totals))
-    heavy = HeavyKeys(intervals, key)
-    reached = running_before(intervals, [key], [start], slice_by, {"_reach": (F.max, end)}, heavy)
+    reached = running_before(intervals, [key], [start], slice_by, {"_reach": (F.max, end)})
     opening = F.when(F.isnull("_reach") | (F.col(start) > F.col("_reach")), F.col(start))
-    opened = running_before(reached, [key], [start], slice_by, {"_opened": (F.max, opening)}, heavy)
+    opened = running_before(reached, [key], [start], slice_by, {"_opened": (F.max, opening)})
     return opened.groupBy(key, F.coalesce(opening, "_opened").alias(start)).agg(*totals)

@@ -1,68 +1,26 @@
-"""Telling the few very frequent keys from the many whose rows are safe to handle in one task."""
+"""Finding the few keys that are frequent enough to be worth spreading over several tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.operators.filters import filled
-from pollhouse.operators.joins import lookup_join
-from pollhouse.sources.scratch import cut_lineage
-
-Step = Callable[[DataFrame], DataFrame]
 
-# The session setting for the most rows that a light key has, and its default.
+# The session setting for the most rows that a key can have and never be worth spreading.
 LIGHT_LIMIT_SETTING, LIGHT_LIMIT = "spark.pollhouse.lightKeyRows", 10_000
-# The most heavy keys that are listed in a filter; beyond that they stay a table and are joined.
-LISTED_LIMIT = 1_000
-_OUTSTANDING = 4
-
-
-def _sizes(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The ``count`` of every key, and of the heavy ones."""
-    limit = int(rows.sparkSession.conf.get(LIGHT_LIMIT_SETTING, str(LIGHT_LIMIT)))
-    sizes = filled(rows, key).groupBy(key).count()
-    return sizes, sizes.where(F.col("count") > limit)
+_LEAST_SHARE, _TIMES_THE_MEAN = 0.001, 4
 
 
 def outstanding_keys(rows: DataFrame, key: str) -> list:
-    """The largest heavy keys that also have several times the rows of an average key.
+    """The keys with a thousandth of the rows, and half of them or several times the mean share.
 
-    These are worth spreading at some cost. Leaving one out never changes a result.
+    There cannot be more than a thousand. Spreading them moves rows between tasks and nothing else.
     """
-    sizes, heavy = _sizes(rows, key)
-    largest = heavy.orderBy(F.desc("count")).take(LISTED_LIMIT)
-    mean = sizes.agg(F.avg("count")).first()[0] if largest else 0
-    return [value for value, count in largest if count >= _OUTSTANDING * mean]
-
-
-class HeavyKeys:
-    """The values of a key that have too many rows for one task, found by an exact count.
-
-    The count runs at once and reads only the key column. Taken on a raw input, it also bounds the
-    groups of anything that is filtered or deduplicated from that input.
-
-    Attributes:
-        listed: The heavy keys, or None if there are more than ``listed_limit`` of them.
-    """
-
-    def __init__(self, rows: DataFrame, key: str, listed_limit: int = LISTED_LIMIT):
-        heavy = _sizes(rows, key)[1].select(key)
-        found = [value for (value,) in heavy.take(listed_limit + 1)]
-        self.listed = found if len(found) <= listed_limit else None
-        self._key = key
-        self._table = cut_lineage(heavy) if self.listed is None else None
-
-    def route(self, rows: DataFrame, light: Step, heavy: Step) -> DataFrame:
-        """Process rows of light and of heavy keys each their own way. Keys must not be null."""
-        if self.listed == []:
-            return light(rows)
-        if self.listed:
-            is_heavy = F.col(self._key).isin(self.listed)
-            few, many = rows.where(~is_heavy), rows.where(is_heavy)
-        else:
-            few = lookup_join(rows, self._table, [self._key], "left_anti")
-            many = lookup_join(rows, self._table, [self._key], "left_semi")
-        return light(few).unionByName(heavy(many))
+    limit = int(rows.sparkSession.conf.get(LIGHT_LIMIT_SETTING, str(LIGHT_LIMIT)))
+    sizes = filled(rows, key).groupBy(key).count()
+    largest, total, mean = sizes.agg(F.max("count"), F.sum("count"), F.avg("count")).first()
+    if (largest or 0) <= limit:
+        return []
+    least = max(limit + 1, total * _LEAST_SHARE, min(_TIMES_THE_MEAN * mean, total / 2))
+    return sorted(value for value, _ in sizes.where(F.col("count") >= least).collect())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollhouse.functions.numbers import finite, is_positive, ratio, weighted_mean
@@ -13,15 +13,14 @@ from pollhouse.functions.times import (
     local_date,
     micros_between,
     moment,
-    time_slice,
     whole_seconds_between,
 )
 from pollhouse.operators.filters import filled
-from pollhouse.operators.running import running_before, trailing_count
-from pollhouse.operators.skew import HeavyKeys
+from pollhouse.operators.running import history_slice, running_before, trailing_count
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import ParquetInputs, read_input
-from pollhouse.views import is_down, node_states
+from pollhouse.sources.scratch import cut_lineage
+from pollhouse.views import is_down
 
 
 def daily_availability(response_samples: DataFrame, node_properties: DataFrame) -> DataFrame:
@@ -53,21 +52,36 @@ def node_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_availability(inputs["response_samples"], inputs["node_properties"])
 
 
-def _with_previous(states: DataFrame, heavy_nodes: HeavyKeys) -> DataFrame:
+def _with_previous(states: DataFrame) -> DataFrame:
     """Add the node's ``last_up`` time and whether it ``was_down`` at its previous time."""
     time, down = F.col("sample_ts"), F.col("down")
     latest = {"last_up": (F.max, F.when(~down, time)), "previous": (F.max, time)}
-    rows = running_before(states, ["node_id"], [time], time_slice(time), latest, heavy_nodes)
+    rows = running_before(states, ["node_id"], [time], history_slice(time), latest)
     was_down = F.when(F.isnotnull("previous"), ~F.col("previous").eqNullSafe(F.col("last_up")))
     return rows.withColumn("was_down", was_down).drop("previous")
 
 
+def _eventful_states(response_samples: DataFrame) -> DataFrame:
+    """One row per node and sample time, ``down`` if any of the samples there says so.
+
+    Up times that follow an up time of the same slice are left out. They are nearly all of a history
+    and neither begin nor end anything, so little remains for the steps that span a node's slices.
+    """
+    time, down = F.col("sample_ts"), F.col("down")
+    usable = filled(response_samples.withColumn("down", is_down()), "node_id", "sample_ts", "down")
+    states = usable.groupBy("node_id", time).agg(F.max(down).alias("down"))
+    in_slice = Window.partitionBy("node_id", history_slice(time)).orderBy(time)
+    was_down = F.lag(down, default=True).over(in_slice)
+    eventful = states.withColumn("was_down", was_down).where(down | F.col("was_down"))
+    return cut_lineage(eventful.select("node_id", time, down))
+
+
 def find_outages(response_samples: DataFrame) -> DataFrame:
     """One row per run of consecutive down times. Silence does not end a run; an up sample does."""
     time, down = F.col("sample_ts"), F.col("down")
     # The down times of an outage, and the time that ends it, all follow the same up time.
     return (
-        _with_previous(node_states(response_samples), HeavyKeys(response_samples, "node_id"))
+        _with_previous(_eventful_states(response_samples))
         .where(down | F.col("was_down"))
         .groupBy("node_id", "last_up")
         .agg(
@@ -90,11 +104,10 @@ def find_flapping(
     response_samples: DataFrame, span: timedelta = HOUR, min_switches: int = 4
 ) -> DataFrame:
     """The nodes that switch state ``min_switches`` times within ``span``, with their worst span."""
-    heavy_nodes = HeavyKeys(response_samples, "node_id")
-    states = _with_previous(node_states(response_samples), heavy_nodes)
+    states = _with_previous(_eventful_states(response_samples))
     switches = states.where(F.col("down") != F.col("was_down"))
     return (
-        trailing_count(switches, ["node_id"], "sample_ts", span, heavy_nodes)
+        trailing_count(switches, ["node_id"], "sample_ts", span)
         .groupBy("node_id")
         .agg(
             F.count("*").alias("total_switches"),
@@ -127,7 +140,7 @@ def measure_reliability(status_log: DataFrame, until: datetime) -> DataFrame:
         return F.sum(step * remaining.cast("decimal(20)")).cast("double") / 1e6
 
     return (
-        _with_previous(states, HeavyKeys(entries, "node_id"))
+        _with_previous(states)
         .groupBy(F.col("node_id").alias("nodo_id"))
         .agg(
             seconds_in(~down, ~was_down).alias("up_seconds"),

@@ -13,7 +13,6 @@ from pollhouse.operators.clipping import sigma_clip
 from pollhouse.operators.filters import filled
 from pollhouse.operators.joins import with_membership
 from pollhouse.operators.projection import union_by_name
-from pollhouse.operators.skew import HeavyKeys
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs, read_input
 from pollhouse.views import hourly, peak_bps
@@ -94,8 +93,7 @@ def response_baselines(response_samples: DataFrame) -> DataFrame:
         "node_id", "sample_ts", non_negative("avg_response_time").alias("ms")
     )
     points = filled(times, *times.columns).distinct()
-    heavy = HeavyKeys(response_samples, "node_id")
-    return sigma_clip(points, "node_id", "ms", deviations=3, margin=0.001, heavy_keys=heavy).select(
+    return sigma_clip(points, "node_id", "ms", deviations=3, margin=0.001).select(
         "node_id",
         "kept",
         "discarded",

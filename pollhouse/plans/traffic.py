@@ -12,10 +12,9 @@ from pollhouse.functions.numbers import finite, finite_columns, finite_or_zero,
 from pollhouse.functions.times import local_date
 from pollhouse.operators.filters import filled
 from pollhouse.operators.joins import lookup_join, with_tenant
-from pollhouse.operators.latest import latest_with_ties, top_per_group
+from pollhouse.operators.latest import top_per_group
 from pollhouse.operators.projection import union_by_name
 from pollhouse.operators.quantiles import weighted_quantile
-from pollhouse.operators.skew import HeavyKeys
 from pollhouse.sources.inputs import ParquetInputs, read_input
 from pollhouse.views import hourly, peak_bps
 
@@ -26,9 +25,12 @@ def last_known_traffic(traffic: DataFrame) -> DataFrame:
     """All samples at each interface's newest time, and how many they are as ``tied_rows``."""
     measures = finite_columns("in_avg_bps", "out_avg_bps", "in_total_bytes", "out_total_bytes")
     samples = traffic.select(*_INTERFACE, "sample_ts", *measures)
-    newest = latest_with_ties(samples, _INTERFACE, "sample_ts")
-    ties = newest.groupBy(*_INTERFACE).agg(F.count("*").alias("tied_rows"))
-    return lookup_join(newest, ties, _INTERFACE)
+    keys = [*_INTERFACE, "sample_ts"]
+    times = filled(samples, *keys).groupBy(*keys).agg(F.count("*").alias("tied_rows"))
+    newest = times.groupBy(*_INTERFACE).agg(
+        F.max("sample_ts").alias("sample_ts"), F.max_by("tied_rows", "sample_ts").alias("tied_rows")
+    )
+    return lookup_join(samples, newest, keys)
 
 
 def latest_traffic_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +81,7 @@ def billing_percentiles(traffic: DataFrame) -> DataFrame:
     samples = filled(traffic, "interface_id", "sample_ts").where(is_positive("weight")).distinct()
     rates = F.array(finite("in_avg_bps"), finite("out_avg_bps"))
     points = samples.select("interface_id", "weight", F.posexplode(rates).alias("side", "bps"))
-    heavy = HeavyKeys(traffic, "interface_id")
-    percentiles = weighted_quantile(points, ["interface_id", "side"], "bps", "weight", 0.95, heavy)
+    percentiles = weighted_quantile(points, ["interface_id", "side"], "bps", "weight", 0.95)
 
     def of_side(side: int) -> Column:
         return F.max(F.when(F.col("side") == side, F.col("lower")))

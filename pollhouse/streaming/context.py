@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pollhouse.functions.times import SECOND, epoch_micros
 from pollhouse.operators.filters import filled
 from pollhouse.operators.projection import literal_rows
-from pollhouse.operators.skew import Step
 from pollhouse.schemas import INPUTS, TIME, declare
 from pollhouse.settings import Settings
 from pollhouse.sources.inputs import Inputs
@@ -101,7 +100,7 @@ class StreamContext:
         job: str,
         sink: BatchSink,
         *,
-        summarise: Step | None = None,
+        summarise: Callable[[DataFrame], DataFrame] | None = None,
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start handing each non-empty micro-batch to a sink, which may read it several times.

@@ -10,21 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollhouse.functions.numbers import coerce_to_int
-from pollhouse.functions.times import (
-    HOUR,
-    MICROSECOND,
-    add_interval,
-    floor_time,
-    moment,
-    time_slice,
-)
+from pollhouse.functions.times import HOUR, MICROSECOND, add_interval, floor_time, moment
 from pollhouse.jobs.feeds import RESPONSE
 from pollhouse.jobs.status import LOGGED_AT
 from pollhouse.operators.filters import filled
 from pollhouse.operators.latest import latest_single
 from pollhouse.operators.projection import union_by_name
-from pollhouse.operators.running import running_before
-from pollhouse.operators.skew import HeavyKeys
+from pollhouse.operators.running import history_slice, running_before
 from pollhouse.schemas import LONG, TEXT, TIME, declare
 from pollhouse.sources.layout import label_time, run_label
 from pollhouse.sources.tables import BatchTable
@@ -47,11 +39,11 @@ def new_entries(statuses: DataFrame, logged: DataFrame, memory: timedelta) -> Da
     else as ``changed`` if it differs from the one before. In so short a span nothing logged can
     grow too old again, so only a node's first entry can be new.
     """
-    time, heavy_nodes = F.col(LOGGED_AT), HeavyKeys(statuses, "nodo_id")
+    time = F.col(LOGGED_AT)
 
     def with_latest_before(rows: DataFrame, **values: Column) -> DataFrame:
         totals = {name: (F.max, value) for name, value in values.items()}
-        return running_before(rows, ["nodo_id"], [time], time_slice(time), totals, heavy_nodes)
+        return running_before(rows, ["nodo_id"], [time], history_slice(time), totals)
 
     last_entries = latest_single(logged, ["nodo_id"], [time]).withColumn("logged_at", time)
     rows = with_latest_before(

@@ -31,12 +31,6 @@ def is_down() -> Column:
     return finite("availability") < UP_FROM
 
 
-def node_states(response_samples: DataFrame) -> DataFrame:
-    """One row per node and sample time, ``down`` if any of the samples there says so."""
-    usable = filled(response_samples.withColumn("down", is_down()), "node_id", "sample_ts", "down")
-    return usable.groupBy("node_id", "sample_ts").agg(F.max("down").alias("down"))
-
-
 def hourly(samples: DataFrame, *keys: str) -> DataFrame:
     """The samples that have these keys and a time, with that time's hour as ``hour_start``."""
     placed = filled(samples, *keys, "sample_ts")

@@ -6,22 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from pollhouse.catalog import crosscheck_sql, named_queries
-from pollhouse.operators.skew import LIGHT_LIMIT_SETTING
-from pollhouse.session import session_config
+from pollhouse.operators import fanout
+from tests.awkward import NODES
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
-# Per query, a number of rows that some of its keys in the awkward tables exceed.
-LOW_LIMITS = {
-    "outage_intervals": 60,
-    "flapping_nodes": 60,
-    "node_reliability": 5,
-    "interface_p95": 60,
-    "response_baseline_clipping": 60,
-    "site_incident_spells": 5,
-    "stream_status_changes": 5,
-}
+# The queries that spread the pairs of a busy node.
+WITH_LANES = ["response_cpu_band_join", "response_poll_load", "response_history_backfill"]
 
 
 @pytest.fixture(scope="class")
@@ -45,10 +37,10 @@ class TestAgainstSql:
         comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", LOW_LIMITS)
-def test_query_gives_the_same_when_keys_count_as_heavy(spark, awkward_tables, name):
-    with session_config(spark, {LIGHT_LIMIT_SETTING: LOW_LIMITS[name]}):
-        assert_matches_sql(QUERIES[name], spark, awkward_tables)
+@pytest.mark.parametrize("name", WITH_LANES)
+def test_query_gives_the_same_when_nodes_count_as_busy(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(fanout, "outstanding_keys", lambda *_: NODES[::2])
+    assert_matches_sql(QUERIES[name], spark, awkward_tables)
 
 
 def test_only_estimates_and_models_lack_sql():

@@ -15,8 +15,14 @@ from pollhouse.operators.components import connected_components
 from pollhouse.operators.fanout import LANE, in_lanes, match_flag_join, repeat_rows
 from pollhouse.operators.presence import recent_members
 from pollhouse.operators.quantiles import weighted_quantile
-from pollhouse.operators.running import merge_intervals, number_rows, running_before, trailing_count
-from pollhouse.operators.skew import LIGHT_LIMIT_SETTING, HeavyKeys
+from pollhouse.operators.running import (
+    history_slice,
+    merge_intervals,
+    number_rows,
+    running_before,
+    trailing_count,
+)
+from pollhouse.operators.skew import LIGHT_LIMIT_SETTING
 from pollhouse.session import session_config
 from tests.building import at, frame
 from tests.comparing import assert_rows
@@ -86,11 +92,11 @@ def test_nearest_in_band_prefers_the_earlier_of_two(sides):
     assert_rows(result, map(nearest, left))
 
 
-@pytest.mark.parametrize("listed_limit", [None, 10, 0], ids=["all sliced", "listed", "joined"])
-def test_running_totals(draw, listed_limit):
+@pytest.mark.parametrize("minutes", [1, 20, 100_000], ids=["tiny slices", "some", "one slice"])
+def test_running_totals(draw, minutes):
     rows = [(*row, draw.choice([None, 1, -4, 9])) for row in key_times(draw, 200)]
     source = frame("key int, time timestamp_ntz, value long", rows)
-    heavy = None if listed_limit is None else HeavyKeys(source, "key", listed_limit)
+    slices = time_slice("time", timedelta(minutes=minutes))
     totals = {"sum": (F.sum, "value"), "previous": (F.max, "time")}
 
     def expected(key, time, value):
@@ -99,7 +105,7 @@ def test_running_totals(draw, listed_limit):
         previous = earlier[-1][1] if earlier else None
         return key, time, value, sum(values) if values else None, previous
 
-    result = running_before(source, ["key"], ["time"], time_slice("time"), totals, heavy)
+    result = running_before(source, ["key"], ["time"], slices, totals)
     assert_rows(result, [expected(*row) for row in rows])
 
 
@@ -157,8 +163,7 @@ def test_recent_members(draw):
 
 
 @pytest.mark.parametrize("share", ["0.5", "0.95"])
-@pytest.mark.parametrize("count_first", [False, True])
-def test_weighted_quantile(draw, share, count_first):
+def test_weighted_quantile(draw, share):
     values = [None, 0.0, -7.5, 1e9, 1e9 + 1, 1e9 + 2, *(draw.uniform(-5, 5) for _ in range(20))]
     rows = [(draw.choice(KEYS), draw.choice(values), draw.choice([1, 120])) for _ in range(200)]
     # Groups that reach a share exactly, and one without values.
@@ -174,12 +179,11 @@ def test_weighted_quantile(draw, share, count_first):
         return key, len(group), lower, upper
 
     source = frame("key int, value double, weight int", rows)
-    heavy = HeavyKeys(source, "key") if count_first else None
-    result = weighted_quantile(source, ["key"], "value", "weight", float(share), heavy)
+    result = weighted_quantile(source, ["key"], "value", "weight", float(share))
     assert_rows(result, map(expected, range(1, 7)))
 
 
-def test_clipping_of_light_and_heavy_keys(draw):
+def test_clipping_of_small_and_large_keys(draw):
     groups = {
         1: [draw.gauss(20, 2) for _ in range(90)] + [60.0, 400.0, 9000.0],
         2: [draw.gauss(5, 1) for _ in range(30)] + [50.0, 900.0],
@@ -196,7 +200,6 @@ def test_clipping_of_light_and_heavy_keys(draw):
             values, passes = kept, passes + 1
 
     points = frame("key int, ms double", [(key, ms) for key in groups for ms in groups[key]])
-    assert HeavyKeys(points, "key").listed == [1]
     assert_rows(sigma_clip(points, "key", "ms"), map(expected, groups))
 
 
@@ -212,6 +215,13 @@ def busiest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def test_a_busy_day_of_one_key_is_summed_by_several_tasks():
+    source = frame("key int, time timestamp_ntz", [(1, at(10 * step)) for step in range(9000)])
+    totals = {"earlier": (F.sum, F.lit(1))}
+    summed = running_before(source, ["key"], ["time"], history_slice("time"), totals)
+    assert busiest_task(summed.where("earlier > 0")) <= 4500
+
+
 def test_many_copies_of_one_row_are_made_by_several_tasks():
     counts = [("a", 1), ("b", 1_000), ("c", 25_001)]
     repeated = repeat_rows(frame("name string, copies long", counts), "copies")
