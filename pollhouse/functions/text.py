@@ -46,6 +46,11 @@ def phone_key(text: ColumnOrName) -> Column:
 
 
 def words(text: ColumnOrName) -> Column:
-    """All lower-cased words of three or more letters; an empty array for null text."""
+    """All lower-cased words of two or more letters, and codes like E1 or 4G; none for null text.
+
+    Longer numbers name sites and circuits rather than faults, and are left out.
+    """
     lowered = F.lower(F.coalesce(as_column(text), F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(r"\p{L}[\p{L}\p{M}]{2,}+"), 0)
+    letters, digits = r"\p{L}[\p{L}\p{M}]", r"(?<![0-9])[0-9]{1,2}+(?![0-9])"
+    pattern = f"{letters}*+{digits}|{digits}{letters}*+|{letters}++"
+    return F.regexp_extract_all(lowered, F.lit(pattern), 0)

@@ -7,30 +7,25 @@ therefore weighted by its rarity and by how much it tells about the fault type.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pollhouse.functions.text import words
 from pollhouse.functions.ticket_codes import OTHER_FAULT_TYPE, fault_type_code
 from pollhouse.models.registry import SEED
-from pollhouse.operators.projection import union_by_name
+from pollhouse.operators.joins import lookup_join
+from pollhouse.operators.latest import top_per_group
 from pollhouse.sources.inputs import read_input
-from pollhouse.sources.scratch import cut_lineage
+from pollhouse.sources.scratch import cut_lineage, cut_lineage_and_count
 from pollhouse.sources.warehouse import Warehouse
 from pollhouse.views import current_incidents
 
 TOPIC_TABLE = "ticket_topics"
-VOCABULARY_SIZE = 5_000
+FEATURE_WIDTH = 1 << 14
 KEYWORDS = 6
 
 # How much more a ticket of the catch-all fault type shapes the themes than any other.
@@ -47,8 +42,8 @@ def ticket_terms(help_desk: DataFrame) -> DataFrame:
     return current_incidents(help_desk, fault_type, F.array_distinct(words(text)).alias("terms"))
 
 
-def term_weights(tickets: DataFrame) -> dict[str, float]:
-    """The weights of the words that matter most, among those that several tickets share."""
+def term_weights(tickets: DataFrame) -> DataFrame:
+    """The ``weight`` of every ``term`` that several tickets share, but for Spanish stop words."""
     sizes = dict(tickets.groupBy("tipofalla_id").count().collect())
     total, occurrences = sum(sizes.values()), F.count("*")
     information = F.lit(_LEAST_INFORMATION)
@@ -58,45 +53,51 @@ def term_weights(tickets: DataFrame) -> dict[str, float]:
         information += share * F.log(share * (total / size))
     weight = F.sqrt(information) * F.log1p(total / occurrences)
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("spanish"))), " ")
-    terms = (
+    return (
         tickets.select("tipofalla_id", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(occurrences.alias("tickets"), weight.alias("weight"))
         .where((F.col("tickets") > 1) & ~F.array_contains(stop_words, F.col("term")))
-        .orderBy(F.desc(F.col("tickets") * F.col("weight")), "term")
+        .drop("tickets")
     )
-    return {row.term: row.weight for row in terms.take(VOCABULARY_SIZE)}
 
 
-def assign_topics(tickets: DataFrame, topics: int) -> DataFrame:
-    """Each ticket's ``topic_id`` and ``keywords``; null if it has none of the weighted words."""
+def _vectors(uses: DataFrame, width: int) -> DataFrame:
+    """Each ticket's weighted words, hashed into sparse ``features`` of a fixed width."""
+    ticket, slot = ["incident_number", "tipofalla_id"], F.pmod(F.hash("term"), width).alias("slot")
+    cells = F.sort_array(F.collect_list(F.struct("slot", "weight")))
+    slots = uses.groupBy(*ticket, slot).agg(F.sum("weight").alias("weight"))
+    parts = {"type": F.lit(0), "size": F.lit(width), "indices": cells.slot, "values": cells.weight}
+    sparse = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    # Parsing a vector's stored form is the only built-in way to make a sparse one from columns.
+    parsed = F.from_json(F.to_json(F.struct(sparse)), StructType().add("vector", VectorUDT()))
+    return slots.groupBy(*ticket).agg(parsed.vector.alias("features"))
+
+
+def assign_topics(tickets: DataFrame, topics: int, width: int = FEATURE_WIDTH) -> DataFrame:
+    """Each ticket's ``topic_id`` and ``keywords``; null if it shares no word with another.
+
+    All words take part, however many there are; ``width`` only decides how often two are confused.
+    """
     plain = tickets.drop("terms")
-    weights = term_weights(tickets)
-    if not weights:
+    uses = tickets.select(*plain.columns, F.explode("terms").alias("term"))
+    uses, count = cut_lineage_and_count(lookup_join(uses, term_weights(tickets), ["term"]))
+    if not count:
         nothing = {"topic_id": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
         return plain.withColumns(nothing)
-    vocabulary, scale = list(weights), Vectors.dense(list(weights.values()))
-    vectorise = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present"),
-            ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
     emphasis = F.when(F.col("tipofalla_id") == OTHER_FAULT_TYPE, _CATCH_ALL_WEIGHT).otherwise(1.0)
-    vectors = vectorise.transform(tickets).withColumn("emphasis", emphasis)
-    has_words = F.size(F.unwrap_udt("present")["values"]) > 0
+    vectors = cut_lineage(_vectors(uses, width).withColumn("emphasis", emphasis))
     learner = KMeans(k=topics, seed=SEED, distanceMeasure="cosine", weightCol="emphasis")
-    model = learner.setPredictionCol("topic_id").fit(vectors.where(has_words))
-    names = [
-        ", ".join(vocabulary[term] for term in np.argsort(-centre)[:KEYWORDS] if centre[term])
-        for centre in model.clusterCenters()
-    ]
-    keywords = F.get(F.lit(names), "topic_id").alias("keywords")
-    return union_by_name(
-        model.transform(vectors.where(has_words)).select(*plain.columns, "topic_id", keywords),
-        vectors.where(~has_words).select(*plain.columns),
-    )
+    model = learner.setPredictionCol("topic_id").fit(vectors)
+    assigned = model.transform(vectors).select("incident_number", "topic_id")
+
+    totals = uses.join(assigned, "incident_number").groupBy("topic_id", "term")
+    totals = totals.agg(F.round(F.sum("weight"), 6).alias("weight"))
+    leading = top_per_group(totals, ["topic_id"], [F.desc("weight"), "term"], KEYWORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term"))).term
+    keywords = leading.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("keywords"))
+    named = lookup_join(assigned, keywords, ["topic_id"])
+    return plain.join(named, "incident_number", "left")
 
 
 def find_topics(help_desk: DataFrame, warehouse: Warehouse, topics: int = 24) -> DataFrame:

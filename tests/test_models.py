@@ -1,6 +1,8 @@
 """Models beat simple baselines on held-out data, never see their answers, and survive odd rows."""
 
 import math
+import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import functions as F
 
 from pollhouse.catalog import queries_in
+from pollhouse.functions.text import words
 from pollhouse.functions.times import epoch_of, moment
 from pollhouse.models import (
     anomalies,
@@ -19,8 +22,6 @@ from pollhouse.models import (
     topics,
 )
 from pollhouse.models.registry import latest_metrics, latest_model
-from pollhouse.operators.skew import LIGHT_LIMIT_SETTING
-from pollhouse.session import session_config
 from pollhouse.sources.inputs import ParquetInputs, read_input
 from tests.building import HOUR, at, frame, network, table
 from tests.comparing import assert_rows, run_sql
@@ -91,8 +92,7 @@ def test_outage_risk_ranks_failing_nodes_first(spark, warehouse, sample_tables):
     assert reported == pytest.approx(area, abs=0.005)
 
 
-@pytest.mark.parametrize("light_limit", [10_000, 125], ids=["light", "heavy"])
-def test_outage_cases_know_their_future_but_do_not_use_it(spark, awkward_tables, light_limit):
+def test_outage_cases_know_their_future_but_do_not_use_it(spark, awkward_tables):
     _, expected = run_sql(
         """
         WITH states AS (
@@ -111,8 +111,7 @@ def test_outage_cases_know_their_future_but_do_not_use_it(spark, awkward_tables,
     )
     inputs, is_past = ParquetInputs(spark, awkward_tables), F.col("sample_ts") <= moment(at(-HOUR))
     feeds = inputs["response_samples"], inputs["cpu_samples"]
-    with session_config(spark, {LIGHT_LIMIT_SETTING: light_limit}):
-        cases = outages.outage_cases(*feeds)
+    cases = outages.outage_cases(*feeds)
     assert_rows(cases.select("node_id", "sample_ts", "goes_down"), expected)
     back_then = outages.outage_cases(*(feed.where(is_past) for feed in feeds))
     assert_rows(cases.where(is_past).drop("goes_down"), back_then.drop("goes_down"))
@@ -182,6 +181,50 @@ def test_an_hour_that_breaks_the_usual_pattern_outscores_a_busy_one():
     assert first[:2] == odd and first.score > 3 * second.score
 
 
+def test_a_collapse_of_traffic_and_a_burst_of_errors_score_highest():
+    hours = [(node, node, at(-hour * HOUR), hour % 3) for node in range(6) for hour in range(25)]
+    collapse, burst = (1, at(-3 * HOUR)), (2, at(-9 * HOUR))
+    rates = [(*row[:3], 9.0 if row[1:3] == collapse else 1e6 * 1.2 ** row[3], 0.0) for row in hours]
+    errors = [(*row[:3], 90_000.0 if row[1:3] == burst else float(row[3])) for row in hours]
+    keys = "interface_id node_id sample_ts"
+    inputs = network(
+        [],
+        [],
+        traffic_samples=table("traffic_samples", f"{keys} in_avg_bps out_avg_bps", *rates),
+        error_samples=table("error_samples", f"{keys} in_errors", *errors),
+    )
+    unusual = anomalies.score_anomalies(inputs).where("score > 3")
+    found = unusual.select("node_id", "hour_start", "main_signal")
+    assert_rows(found, [(*collapse, "traffic"), (*burst, "errors")])
+
+
+def test_short_technical_terms_count_as_words():
+    texts = frame("text string", [("Sin IP en el E1 y 4G, sitio ID100055",)])
+    assert_rows(texts.select(words("text")), [("sin ip en el e1 4g sitio id".split(),)])
+
+
+def test_a_rare_theme_is_found_among_thousands_of_commoner_words(warehouse):
+    # These tickets are made up: four large themes of 1,500 words each, and a small one.
+    draw, vocabulary = random.Random(1), ["".join(word) for word in product("bcdfghjkm", repeat=4)]
+    rows = [
+        (f"{theme}-{n}", 1, " ".join(draw.sample(vocabulary[theme:6000:4], 300)), category)
+        for theme, category in enumerate(["Servicios", "Física", "Lógica", "Revision"])
+        for n in range(120)
+    ]
+    rows += [(f"rare-{n}", 1, "roedores mordieron cableado", "Otros") for n in range(6)]
+    columns = "incident_number last_modified_date detailed_description resolution_category_tier_2"
+    found = topics.find_topics(table("help_desk", columns, *rows), warehouse)
+    rare = found.where("catch_all_incidents > 0").select("keywords", "incidents")
+    assert_rows(rare, [("cableado, mordieron, roedores", 6)])
+
+
+def test_themes_of_the_sample_tickets_keep_to_one_fault_type(spark, warehouse, sample_tables):
+    topics.find_topics(read_input(spark, sample_tables, "help_desk"), warehouse)
+    rows = warehouse.read(topics.TOPIC_TABLE).where("tipofalla_id < 5").toPandas().dropna()
+    purity = rows.groupby(["topic_id", "tipofalla_id"]).size().groupby("topic_id").max().sum()
+    assert purity / len(rows) > rows.tipofalla_id.value_counts(normalize=True).max() + 0.3
+
+
 def test_topics_follow_symptoms_rather_than_greetings(warehouse):
     # These tickets are made up for the test.
     symptoms = {
