@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollhouse.functions.numbers import finite
+from pollhouse.functions.times import moment
 from pollhouse.jobs.feeds import CPU, TRAFFIC, Feed
 from pollhouse.jobs.maintenance import KeyedTable
 from pollhouse.operators.filters import filled
 from pollhouse.operators.latest import latest_with_ties
-from pollhouse.operators.mutations import entity_key, update_by_entity
+from pollhouse.operators.mutations import delete_by_ids, entity_key, update_by_entity
 from pollhouse.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, columns_of_type, declare
 from pollhouse.settings import Settings
 from pollhouse.sources.inputs import Inputs, samples_between
+from pollhouse.sources.layout import label_time, run_label
 from pollhouse.sources.tables import Counts
 from pollhouse.sources.warehouse import Warehouse
 from pollhouse.views import current_incidents
@@ -44,21 +46,43 @@ class CurrentSamples:
 
     def initialise(self, samples: DataFrame, warehouse: Warehouse) -> None:
         """Fill the table with all samples at each entity's newest time."""
-        newest = latest_with_ties(samples, self.feed.entity, "sample_ts")
-        self.open(warehouse).replace(self._as_rows(newest).withColumn(UPDATED, F.lit(False)))
+        self.open(warehouse).replace(self._newest_rows(samples))
 
     def update(self, samples: DataFrame, warehouse: Warehouse) -> None:
         """Overwrite every stored row of an entity with its last sample; add no entities."""
-        table = self.open(warehouse)
-        changes = self._as_rows(samples).select(table.key, *self.overwritten)
-        table.edit(changes, lambda rows: update_by_entity(rows, changes, self.overwritten, UPDATED))
+        changes = self._changes(samples)
+        self.open(warehouse).edit(changes, lambda stored: self._overwritten(stored, changes))
 
     def refresh(self, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
-        """Update the table from the samples of one lookback; the first call initialises it."""
-        now = settings.run_time
-        samples = samples_between(inputs, self.feed.samples, now - settings.poll_lookback, now)
-        step = self.update if self.open(warehouse).table.version else self.initialise
-        step(samples, warehouse)
+        """Take in all samples since the last refresh, and add the entities that are new.
+
+        The first call reads every sample up to the run time. Later ones reach back a lookback
+        before the last run time, for samples that were still on their way then.
+        """
+        table, now, name = self.open(warehouse), settings.run_time, self.feed.samples
+        if table.table.has_reached(run_label(now)):
+            return
+        if mark := table.table.mark:
+            samples = samples_between(inputs, name, label_time(mark) - settings.poll_lookback, now)
+        else:
+            samples = inputs[name].where(F.col("sample_ts") <= moment(now))
+        changes = self._changes(samples)
+
+        def refreshed(stored: DataFrame) -> DataFrame:
+            added = delete_by_ids(self._newest_rows(samples), stored, table.key)
+            return self._overwritten(stored, changes).unionByName(added)
+
+        table.edit(changes, refreshed, mark=run_label(now))
+
+    def _newest_rows(self, samples: DataFrame) -> DataFrame:
+        newest = self._as_rows(latest_with_ties(samples, self.feed.entity, "sample_ts"))
+        return newest.withColumn(UPDATED, F.lit(False)).select(*self.schema.names)
+
+    def _changes(self, samples: DataFrame) -> DataFrame:
+        return self._as_rows(samples).select(entity_key(self.schema.names), *self.overwritten)
+
+    def _overwritten(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return update_by_entity(stored, changes, self.overwritten, UPDATED)
 
     def _as_rows(self, samples: DataFrame) -> DataFrame:
         return (

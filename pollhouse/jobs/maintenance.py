@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pollhouse.functions import ColumnOrName
 from pollhouse.operators.latest import latest_single
 from pollhouse.operators.mutations import delete_by_ids, unexpired, update_by_id
-from pollhouse.operators.projection import union_labelled
+from pollhouse.operators.projection import union_by_name, union_labelled
 from pollhouse.sources.layout import Layout, by_key_block, expiring
-from pollhouse.sources.tables import Counts, VersionedTable
+from pollhouse.sources.tables import PART, Counts, VersionedTable
 
 log = logging.getLogger(__name__)
 
+_BROADCAST_KEYS = 500_000
+
 
 def purge(table: VersionedTable, time: str, cutoff: datetime) -> int:
     """Delete the rows before the cutoff from a table labelled by run or day; count them.
@@ -64,13 +66,25 @@ class KeyedTable:
         mark: str | None = None,
         count: Mapping[str, Column] | None = None,
     ) -> Counts:
-        """Rewrite the parts that any of the keys belong to, given their stored rows."""
-        touched = self.table.labels()
-        if len(touched) > 1:
-            parts = keys.select(self._layout.part).distinct().collect()
-            touched = [self._layout.label(str(part)) for (part,) in parts]
-        rows = new_contents(self.table.read(touched))
-        return self.table.write(rows, self._layout, drop=touched, mark=mark, count=count)
+        """Replace the rows of the listed keys by what ``new_contents`` makes of them.
+
+        Only the parts of those keys are rewritten. Where the keys are counted to be few, they are
+        sent to the files, and all other rows are copied through without a shuffle.
+        """
+        layout, listed, touched = self._layout, keys.select(self.key).distinct(), {}
+        if self.table.labels():
+            sizes = listed.groupBy(layout.part).count().collect()
+            touched = {layout.label(str(part)): size for part, size in sizes}
+        if sum(touched.values()) <= _BROADCAST_KEYS:
+            listed = F.broadcast(listed)
+        stored = self.table.read(touched)
+        changed = new_contents(stored.join(listed, self.key, "left_semi"))
+        if layout.scattered:
+            changed = changed.withColumn(PART, layout.part).hint("rebalance", F.col(PART))
+        rows = union_by_name(changed, stored.join(listed, self.key, "left_anti"))
+        shuffled = layout.scattered and sum(touched.values()) > _BROADCAST_KEYS
+        layout = layout._replace(scattered=shuffled)
+        return self.table.write(rows, layout, drop=touched, mark=mark, count=count)
 
     def update(self, changes: DataFrame, flag: str | None = None) -> None:
         """Apply one change per key; see :func:`~pollhouse.operators.mutations.update_by_id`."""

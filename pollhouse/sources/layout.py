@@ -22,8 +22,8 @@ from pollhouse.functions.times import DAY, EPOCH, SECOND, time_slice
 UNDATED = "undated"
 _TIME_LABEL = re.compile(rf"\d{{8}}(T\d{{6}})?|{UNDATED}")
 
-KEY_BLOCKS = 256
-_BLOCK_DIGITS = 6
+KEY_BLOCKS = 16_384
+_BLOCK_DIGITS = 5
 
 _FIRST_DAY, _LAST_DAY = (datetime.min - EPOCH).days, (datetime.max - EPOCH).days
 _NO_DAY = _LAST_DAY + 1
@@ -97,10 +97,11 @@ def by_name_and_day(name: ColumnOrName, time: ColumnOrName) -> Layout:
 
 
 def by_key_block(key: ColumnOrName) -> Layout:
-    """At most ``KEY_BLOCKS`` parts, with a million consecutive ids always in the same one.
+    """At most ``KEY_BLOCKS`` parts, with 100,000 consecutive ids always in the same one.
 
     Ids and incident numbers are handed out in sequence and changes mostly concern recent ones, so
-    a batch of changes touches few blocks. Plain hash buckets would all be touched every time.
+    a batch of changes touches few blocks. Plain hash buckets would all be touched every time. The
+    limit keeps keys that are not in sequence from getting a part each.
     """
     text = as_column(key).cast("string")
     series = F.left(text, F.length(text) - _BLOCK_DIGITS)

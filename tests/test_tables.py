@@ -146,6 +146,20 @@ def test_upsert_counts_its_effect_and_ignores_old_and_repeated_rows(warehouse):
     assert_rows(keyed.read(), [(1, 5), (2, 6), (7_000_000, 1)])
 
 
+def test_a_small_upsert_shuffles_no_untouched_rows(spark, warehouse):
+    keyed, context = KeyedTable(warehouse.table("pairs", PAIRS), "id"), spark.sparkContext
+    keyed.replace(pairs(*((number, 1) for number in range(5000))))
+    context.setJobGroup("upsert", "")
+    keyed.upsert(pairs((7, 2)), ["value"])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("upsert"))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    assert 0 < sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < 20
+    assert_rows(keyed.read().groupBy("value").count(), [(1, 4999), (2, 1)])
+
+
 def test_the_audit_copy_is_the_newest_batch_that_had_rows(warehouse):
     copy = warehouse.audit_copy("pairs", PAIRS)
     for label, batch in [("1", pairs((1, 1))), ("3", pairs((3, None))), ("4", pairs())]:

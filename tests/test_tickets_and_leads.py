@@ -104,6 +104,15 @@ def test_applying_the_same_samples_again_alters_nothing(warehouse):
         assert_rows(warehouse.read("current_cpu"), expected)
 
 
+def test_a_refresh_misses_no_rarely_polled_or_new_node(warehouse):
+    samples = [(1, at(-500), 1.0), (1, at(100), 2.0), (2, at(200), 3.0), (1, at(700), 9.0)]
+    inputs = {"cpu_samples": table("cpu_samples", "node_id sample_ts avg_load", *samples)}
+    later = [(1, 2.0, True), (2, 3.0, False)]
+    for seconds, expected in [(0, [(1, 1.0, False)]), (650, later), (0, later)]:
+        current.CURRENT_CPU.refresh(inputs, reopened(warehouse), run_at(seconds))
+        assert_rows(warehouse.read("current_cpu")["nodo_id", "avg_load", "updated"], expected)
+
+
 def test_invalid_leads_are_quarantined_unchanged(warehouse):
     rows = [(1, " ", " 007 ", None), (2, " ", "99.9", "N/D")]
     counts = leads.load_leads(table("leads", "lead_id nombre status cp", *rows), warehouse)
