@@ -14,7 +14,6 @@ from pollhouse.jobs.feeds import FEEDS
 from pollhouse.jobs.polls import load_poll
 from pollhouse.jobs.reporting import LoadReport
 from pollhouse.jobs.tickets import TICKET_JOB, load_tickets
-from pollhouse.operators.latest import latest_single
 from pollhouse.operators.projection import literal_rows
 from pollhouse.schemas import INT, LONG, TEXT, TIME, declare
 from pollhouse.session import side_by_side
@@ -52,30 +51,36 @@ def run_cycle(
     A job that raises is recorded as ``failed`` and does not stop the others, so calling this
     again retries just that job. ``after_load`` is called with the name of each loaded job and
     counts as part of it. Returns each job's newest record from the table ``load_runs``.
+
+    Each job writes its own record when it ends, so cycles of different jobs may overlap.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs: {', '.join(sorted(unknown))}")
     records, run = warehouse.batches("load_runs", RUN_RECORD), run_label(settings.run_time)
-    attempt = next(number for number in count(1) if not records.holds(f"{run}-{number}"))
-    labels = [f"{run}-{number}" for number in range(1, attempt + 1)]
-    finished = records.read(labels).where(F.col("state") == FINISHED).select("job")
-    pending = sorted(set(jobs) - {row.job for row in finished.collect()})
 
-    def record(job: str) -> tuple:
+    def outcome(job: str) -> tuple:
         try:
             report = run_job(job, inputs, warehouse, settings)
             if after_load:
                 after_load(job)
         except Exception:
             log.exception("%s: failed", job)
-            return settings.run_time, attempt, job, FAILED, None, None, None
-        counts = report.extracted, report.missing, report.loaded
-        return settings.run_time, attempt, job, FINISHED, *counts
-
-    if pending:
-        outcomes = side_by_side(warehouse.spark, [partial(record, job) for job in pending])
-        records.append(literal_rows(warehouse.spark, outcomes, RUN_RECORD), labels[-1])
-    return latest_single(records.read(labels).where(F.col("job").isin(*jobs)), ["job"], ["attempt"])
+            return FAILED, None, None, None
+        return FINISHED, report.extracted, report.missing, report.loaded
+
+    def settle(job: str) -> str:
+        """The label of the job's finished attempt, or else of the one that is made now."""
+        for attempt in count(1):
+            label = f"{run}-{job}-{attempt}"
+            if not records.holds(label):
+                record = (settings.run_time, attempt, job, *outcome(job))
+                rows = literal_rows(warehouse.spark, [record], RUN_RECORD)
+                records.append(rows, label, {FINISHED: F.col("state") == FINISHED})
+                return label
+            if records.counts(label)[FINISHED]:
+                return label
+
+    return records.read(side_by_side(warehouse.spark, [partial(settle, job) for job in set(jobs)]))
 
 
 def load_cycle_report(

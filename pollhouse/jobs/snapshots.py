@@ -6,6 +6,7 @@ plan. Samples find their runs from their own times; the runs are never looped ov
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pollhouse.functions.numbers import finite, truncate_to_int
 from pollhouse.functions.times import shift_fixed_offset
 from pollhouse.jobs.feeds import CPU, NODE, RESPONSE, TRAFFIC, Feed
 from pollhouse.operators.bands import slice_extremes, time_band_join
+from pollhouse.operators.fanout import LANE, in_lanes
 from pollhouse.operators.filters import filled
 from pollhouse.operators.joins import PLACEHOLDER, catalog_join, gap_fill, tenant_join
 from pollhouse.operators.latest import latest_join_back, max_time_by_key
@@ -64,39 +66,60 @@ def near_cpu_sample(
     return time_band_join(rows, times, NODE, ("sample_ts", "cpu_ts"), band, band, how)
 
 
-def _observe(
+def _newest(
     feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
-    """The extracted rows, and a much narrower frame that names their runs and entities."""
+    """Per run and entity of the tenant: the samples at its newest time, and that time alone."""
     keys = [RUN, *feed.entity]
     visible = visible_samples(feed, inputs, schedule, settings)
     # The filter makes both uses need the time, so that Spark shares one aggregation between them.
     newest = filled(max_time_by_key(visible, keys, "sample_ts"), "sample_ts")
-    newest = tenant_join(newest, inputs["node_properties"], settings.tenant)
-    rows = latest_join_back(visible, newest, keys, "sample_ts")
-    if not feed.with_cpu:
-        return rows, newest
+    newest = tenant_join(newest, inputs["node_properties"], settings.tenant, feed.entity != NODE)
+    return latest_join_back(visible, newest, keys, "sample_ts"), newest
+
 
-    cpu = cpu_in_reach(inputs, schedule, settings)
-    partners = cpu.drop("weight").withColumnRenamed("sample_ts", "cpu_ts")
+def _with_cpu(
+    responses: DataFrame, cpu: DataFrame, keys: Sequence[str], settings: Settings
+) -> DataFrame:
     how, band = "inner" if settings.require_cpu else "left", settings.band
-    pairs = time_band_join(rows, partners, NODE, ("sample_ts", "cpu_ts"), band, band, how)
-    return pairs, near_cpu_sample(newest, cpu, settings) if settings.require_cpu else newest
+    partners = cpu.withColumnRenamed("sample_ts", "cpu_ts")
+    return time_band_join(responses, partners, keys, ("sample_ts", "cpu_ts"), band, band, how)
 
 
 def extract(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings) -> DataFrame:
     """Per run, all samples at the newest time within the lookback of each of a tenant's entities.
 
-    Ties and repeated rows all stay, since nothing says which of them is right.
+    Ties and repeated rows all stay, since nothing says which of them is right. The pairs of a node
+    with very many CPU samples are made by several tasks.
     """
-    return _observe(feed, inputs, schedule, settings)[0]
+    rows, _ = _newest(feed, inputs, schedule, settings)
+    if not feed.with_cpu:
+        return rows
+    lanes = in_lanes(rows, cpu_in_reach(inputs, schedule, settings).drop("weight"), "node_id")
+    return _with_cpu(*lanes, [*NODE, LANE], settings).drop(LANE)
+
+
+def count_extract(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings) -> DataFrame:
+    """The ``row_count`` of :func:`extract`. Pairs are counted by multiplying, not formed."""
+    rows, _ = _newest(feed, inputs, schedule, settings)
+    if not feed.with_cpu:
+        return rows.agg(F.count("*").alias("row_count"))
+    responses, cpu = (
+        samples.groupBy(*NODE, "sample_ts").agg(F.count("*").alias(name))
+        for name, samples in (("own", rows), ("near", cpu_in_reach(inputs, schedule, settings)))
+    )
+    pairs = F.coalesce(F.sum(F.col("own") * F.coalesce("near", F.lit(1))), F.lit(0))
+    return _with_cpu(responses, cpu, NODE, settings).agg(pairs.alias("row_count"))
 
 
 def reporting_entities(
     feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings
 ) -> DataFrame:
-    """The runs and entities that :func:`extract` has rows for."""
-    return _observe(feed, inputs, schedule, settings)[1]
+    """The runs and entities that :func:`extract` has rows for, once each."""
+    _, newest = _newest(feed, inputs, schedule, settings)
+    if feed.with_cpu and settings.require_cpu:
+        return near_cpu_sample(newest, cpu_in_reach(inputs, schedule, settings), settings)
+    return newest
 
 
 def expected_entities(feed: Feed, inputs: Inputs) -> DataFrame:
@@ -112,7 +135,8 @@ def snapshot(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings)
     Dashboards read a missing row as "no change", so a catalogued entity that did not report gets
     a placeholder with the run's time and neutral measures.
     """
-    observed, reporting = _observe(feed, inputs, schedule, settings)
+    observed = extract(feed, inputs, schedule, settings)
+    reporting = reporting_entities(feed, inputs, schedule, settings)
     measures = columns_of_type(observed.schema, DOUBLE)
     times = ["sample_ts", "cpu_ts"] if feed.with_cpu else ["sample_ts"]
     defaults = dict.fromkeys(times, F.col(RUN)) | dict.fromkeys(measures, 0.0) | feed.silent_values
@@ -145,7 +169,7 @@ def count_extracts(inputs: Inputs, settings: Settings) -> DataFrame:
     """How many rows the traffic, response and CPU jobs would extract at the run time."""
     schedule = Schedule.once(settings.run_time)
     counts = {
-        feed.name: extract(feed, inputs, schedule, settings).agg(F.count("*").alias("row_count"))
+        feed.name: count_extract(feed, inputs, schedule, settings)
         for feed in (TRAFFIC, RESPONSE, CPU)
     }
     return union_labelled("feed", counts)

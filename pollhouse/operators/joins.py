@@ -33,10 +33,12 @@ def lookup_join(
     return _detached(rows.join(_detached(per_key, keys[0]), list(keys), how), keys[0])
 
 
-def tenant_join(samples: DataFrame, node_properties: DataFrame, tenant: str) -> DataFrame:
-    """The rows of one tenant's nodes."""
+def tenant_join(
+    samples: DataFrame, node_properties: DataFrame, tenant: str, skewed: bool = True
+) -> DataFrame:
+    """The rows of one tenant's nodes. Rows that cannot be ``skewed`` keep their partitioning."""
     nodes = tenant_filter(node_properties, "customer_name", [tenant]).select("node_id")
-    return lookup_join(samples, nodes, ["node_id"], "left_semi")
+    return (lookup_join if skewed else DataFrame.join)(samples, nodes, ["node_id"], "left_semi")
 
 
 def with_tenant(rows: DataFrame, node_properties: DataFrame) -> DataFrame:
@@ -50,8 +52,8 @@ def catalog_join(interface_catalog: DataFrame, node_catalog: DataFrame) -> DataF
 
 
 def missing_entities(catalog: DataFrame, observed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The catalog rows whose keys were not observed."""
-    return lookup_join(catalog, observed.select(*keys).distinct(), keys, "left_anti")
+    """The entries whose keys were not observed. A catalog lists a key once, so none is hot."""
+    return catalog.join(observed.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def gap_fill(

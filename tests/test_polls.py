@@ -1,18 +1,23 @@
 """The poll jobs, their backfills, the status log and the load cycle."""
 
 from datetime import timedelta
+from functools import partial
+from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
 from pollhouse.jobs import cycle
 from pollhouse.jobs.backfills import backfill
 from pollhouse.jobs.feeds import CPU, RESPONSE, TRAFFIC
 from pollhouse.jobs.polls import load_poll
-from pollhouse.jobs.snapshots import snapshot
+from pollhouse.jobs.snapshots import count_extracts, snapshot
 from pollhouse.jobs.status import import_status_log, status_changes, status_table
 from pollhouse.jobs.status_replay import rebuild_status_log
 from pollhouse.operators.latest import latest_single
 from pollhouse.operators.schedule import Schedule
+from pollhouse.operators.skew import LIGHT_LIMIT_SETTING
+from pollhouse.session import session_config, side_by_side
 from pollhouse.settings import DEFAULTS
 from pollhouse.sources.inputs import ParquetInputs
 from pollhouse.sources.layout import run_label
@@ -80,6 +85,27 @@ def test_a_response_needs_a_cpu_sample_in_its_band(responding_nodes, changes, pa
     assert_rows(loaded(RESPONSE, responding_nodes, columns, **changes), [paired, paired, unpaired])
 
 
+def copied(inputs, times):
+    copies = F.explode(F.sequence(F.lit(1), F.lit(times)))
+    feeds = (RESPONSE.samples, CPU.samples)
+    return inputs | {name: inputs[name].withColumn("copy", copies).drop("copy") for name in feeds}
+
+
+@pytest.mark.parametrize("require_cpu", [True, False])
+def test_billions_of_pairs_are_counted_without_forming_them(responding_nodes, require_cpu):
+    counts = count_extracts(copied(responding_nodes, 200_000), run_at(0, require_cpu=require_cpu))
+    pairs = 2 * 200_000**2 + (0 if require_cpu else 200_000)
+    assert_rows(counts, [("traffic", 0), ("response", pairs), ("cpu", 400_000)])
+
+
+def test_the_pairs_of_a_busy_node_are_made_by_several_tasks(spark, responding_nodes):
+    config = {LIGHT_LIMIT_SETTING: 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_config(spark, config):
+        pairs = loaded(RESPONSE, copied(responding_nodes, 100), "nodo_id").where("nodo_id = 1")
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 10_000
+
+
 def test_traffic_is_local_time_and_only_catalogued_nodes_get_placeholders():
     columns = "interface_id node_id sample_ts out_min_unicast_pkts out_max_unicast_pkts"
     inputs = network(
@@ -199,3 +225,14 @@ def test_a_cycle_outlives_a_failed_job_and_retries_only_that(warehouse):
     records = cycle.run_cycle(inputs, reopened(warehouse), DEFAULTS, jobs, after_load=ran.append)
     assert ran == ["tickets"]
     assert_rows(records.select(columns), [first_time, ("tickets", 2, "finished", 0)])
+
+
+def test_cycles_of_different_jobs_may_overlap(spark, warehouse):
+    inputs, both_loaded = cpu_network((1, at(-5), 5.0)), Barrier(2, timeout=300)
+
+    def run(job):
+        cycle.run_cycle(inputs, reopened(warehouse), DEFAULTS, [job], lambda _: both_loaded.wait())
+
+    side_by_side(spark, [partial(run, "cpu"), partial(run, "response")])
+    records = warehouse.read("load_runs").select("job", "state", "loaded")
+    assert_rows(records, [("cpu", "finished", 2), ("response", "finished", 2)])
