@@ -19,6 +19,7 @@ OTHER_TICKET_TYPE = 2
 CRITICALITIES = {2000: 2, 3000: 3}
 OTHER_CRITICALITY = 1
 REQUEST_TYPE = 1
+NO_SITE = 0
 
 
 class SiteRule(NamedTuple):

@@ -7,14 +7,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.functions.numbers import finite, non_negative
-from pollhouse.functions.text import is_missing
 from pollhouse.functions.ticket_codes import (
     FAULT_TYPES,
+    NO_SITE,
+    OTHER_CRITICALITY,
+    OTHER_FAULT_TYPE,
+    OTHER_TICKET_TYPE,
     TICKET_TYPES,
-    fault_type_code,
-    site_digits,
 )
+from pollhouse.jobs.tickets import ticket_facts
+from pollhouse.operators.filters import tenant_filter
 from pollhouse.operators.profiling import run_counts
 from pollhouse.operators.projection import union_labelled
 from pollhouse.settings import DEFAULTS, Settings
@@ -57,22 +59,28 @@ def spelling_variants(
     return find_variants(ParquetInputs(spark, data_dir), settings)
 
 
-def count_ticket_defects(help_desk: DataFrame) -> DataFrame:
-    """One row: the number of incidents, and of those with each defect in their latest version."""
-    minutes, closed = F.col("tiempo_afectacion_minutos"), F.col("closed_date")
-    fault_type = fault_type_code("resolution_category_tier_2", other=None)
+def count_ticket_defects(help_desk: DataFrame, organizations: Collection[str]) -> DataFrame:
+    """One row: the incidents that a rebuild loads, those ``with_defect``, and those with each one.
+
+    The defects are read from the ticket job's own columns.
+    """
     defects = {
-        "without_site": is_missing(site_digits("detailed_description")),
-        "without_submit_date": F.isnull("submit_date"),
-        "closed_before_submitted": closed < F.col("submit_date"),
-        "closed_without_fault_type": closed.isNotNull() & fault_type.isNull(),
-        "unusable_minutes": minutes.isNotNull() & non_negative(minutes).isNull(),
-        "agreed_above_total": finite("tiempo_afectacion_concil") > finite(minutes),
+        "without_site": F.col("sitio_id") == NO_SITE,
+        "catch_all_fault_type": F.col("tipofalla_id") == OTHER_FAULT_TYPE,
+        "catch_all_ticket_type": F.col("tickettipo_id") == OTHER_TICKET_TYPE,
+        "catch_all_criticality": F.col("criticidadticket_id") == OTHER_CRITICALITY,
+        "without_duration": F.col("duracion") == 0,
     }
-    incidents = current_incidents(help_desk, *(test.alias(name) for name, test in defects.items()))
-    return run_counts(incidents, {"incidents": F.lit(True), **{n: F.col(n) for n in defects}})
+    versions = ticket_facts(help_desk, "incident_number", "last_modified_date", "organization")
+    flags = (test.alias(name) for name, test in defects.items())
+    incidents = current_incidents(versions, "organization", *flags)
+    totals = {"incidents": F.lit(True), "with_defect": F.greatest(*defects)}
+    loaded = tenant_filter(incidents, "organization", organizations)
+    return run_counts(loaded, totals | {name: F.col(name) for name in defects})
 
 
-def ticket_defect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many incidents the ticket job can only load with a zero or a catch-all in some column."""
-    return count_ticket_defects(read_input(spark, data_dir, "help_desk"))
+def ticket_defect_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many of the tenant's tickets load with site 0, duration 0 or a catch-all code."""
+    return count_ticket_defects(read_input(spark, data_dir, "help_desk"), settings.organizations)

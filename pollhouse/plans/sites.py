@@ -9,26 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.functions.text import is_missing
-from pollhouse.functions.ticket_codes import extract_site_id, site_digits, site_number, site_rule
-from pollhouse.functions.times import (
-    DAY,
-    HOUR,
-    duration_hours,
-    from_epoch,
-    seconds_between,
-    time_slice,
+from pollhouse.functions.ticket_codes import (
+    NO_SITE,
+    extract_site_id,
+    site_digits,
+    site_number,
+    site_rule,
 )
+from pollhouse.functions.times import DAY, HOUR, duration_hours, from_epoch, seconds_between
 from pollhouse.operators.bands import NO_TIME, nearest_in_band
 from pollhouse.operators.filters import filled, missing_value_filter, tenant_filter
 from pollhouse.operators.joins import lookup_join, with_membership
 from pollhouse.operators.presence import recent_members
-from pollhouse.operators.running import merge_intervals
+from pollhouse.operators.projection import union_labelled
+from pollhouse.operators.running import history_slice, merge_intervals
 from pollhouse.plans.availability import find_outages
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs, read_input
 from pollhouse.views import current_incidents, is_down
 
-NO_SITE = 0
 _SITE_LIKE = "(?<![0-9])(?:[0-9]{3}|[0-9]{6})(?![0-9])"
 
 
@@ -52,7 +51,10 @@ def ticket_site_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_siteless(help_desk: DataFrame, organizations: Sequence[str]) -> DataFrame:
-    """The incidents whose site rule finds no digits, with every site-like number in their text."""
+    """The incidents that load with site 0, with every site-like number in their text.
+
+    The ``reason`` is that the site rule finds ``no_digits``, or ``only_zeros``.
+    """
     incidents = current_incidents(
         help_desk,
         "organization",
@@ -62,8 +64,12 @@ def list_siteless(help_desk: DataFrame, organizations: Sequence[str]) -> DataFra
     )
     own = tenant_filter(incidents, "organization", organizations)
     candidates = F.array_join(F.array_sort(F.array_distinct("numbers")), " ").alias("candidates")
-    return missing_value_filter(own, "site_digits").select(
-        "incident_number", "organization", "submitter", candidates
+    siteless = {
+        "no_digits": missing_value_filter(own, "site_digits"),
+        "only_zeros": own.where(F.col("site_digits").rlike("^0+$")),
+    }
+    return union_labelled("reason", siteless).select(
+        "incident_number", "organization", "submitter", "reason", candidates
     )
 
 
@@ -141,7 +147,7 @@ def match_tickets(inputs: Inputs, settings: Settings, span: timedelta = HOUR) ->
     ended = F.coalesce("recovered", "last_down")
     outages = find_outages(inputs["response_samples"]).withColumn("ended", ended)
     sited = lookup_join(outages, _sited_nodes(inputs["node_catalog"]), ["node_id"])
-    stretches = merge_intervals(sited, "sitio_id", "started", "ended", time_slice("started"))
+    stretches = merge_intervals(sited, "sitio_id", "started", "ended", history_slice("started"))
     tickets = (
         _sited_tickets(inputs["help_desk"], settings.organizations)
         .groupBy("sitio_id", "submitted")

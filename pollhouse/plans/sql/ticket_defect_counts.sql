@@ -16,15 +16,24 @@ sited AS (
         END AS digits,
         coalesce(TRY_CAST(array_to_string(digits, '') AS BIGINT), 0) AS sitio_id
     FROM incidents
+    WHERE organization IN ('AZUL', 'AZUL-NORTE', 'AZUL-FONDO')
+),
+defects AS (
+    SELECT
+        sitio_id = 0 AS site,
+        (resolution_category_tier_2 IN ('Servicios', 'Física', 'Lógica', 'Revision')) IS NOT TRUE
+            AS fault,
+        resolution_category IS DISTINCT FROM 'Causa de falla' AS kind,
+        (impact IN (2000, 3000)) IS NOT TRUE AS criticality,
+        (closed_date > submit_date) IS NOT TRUE AS duration
+    FROM sited
 )
 SELECT
     count(*) AS incidents,
-    count(*) FILTER (coalesce(len(digits), 0) = 0) AS without_site,
-    count(*) FILTER (submit_date IS NULL) AS without_submit_date,
-    count(*) FILTER (closed_date < submit_date) AS closed_before_submitted,
-    count(closed_date) FILTER (
-        (resolution_category_tier_2 IN ('Servicios', 'Física', 'Lógica', 'Revision')) IS NOT TRUE
-    ) AS closed_without_fault_type,
-    count(*) FILTER (NOT isfinite(total) OR total < 0) AS unusable_minutes,
-    count(*) FILTER (isfinite(agreed) AND isfinite(total) AND agreed > total) AS agreed_above_total
-FROM (SELECT *, tiempo_afectacion_minutos AS total, tiempo_afectacion_concil AS agreed FROM sited)
+    count(*) FILTER (site OR fault OR kind OR criticality OR duration) AS with_defect,
+    count(*) FILTER (site) AS without_site,
+    count(*) FILTER (fault) AS catch_all_fault_type,
+    count(*) FILTER (kind) AS catch_all_ticket_type,
+    count(*) FILTER (criticality) AS catch_all_criticality,
+    count(*) FILTER (duration) AS without_duration
+FROM defects

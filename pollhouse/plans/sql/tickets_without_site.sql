@@ -21,9 +21,10 @@ SELECT
     incident_number,
     organization,
     submitter,
+    if(len(digits) > 0, 'only_zeros', 'no_digits') AS reason,
     if(len(numbers) = 0, '', array_to_string(list_sort(list_distinct(numbers)), ' ')) AS candidates
 FROM (
     SELECT *, [n FOR n IN regexp_extract_all(body, '[0-9]+') IF len(n) IN (3, 6)] AS numbers
     FROM sited
 )
-WHERE organization IN ('AZUL', 'AZUL-NORTE', 'AZUL-FONDO') AND coalesce(len(digits), 0) = 0
+WHERE organization IN ('AZUL', 'AZUL-NORTE', 'AZUL-FONDO') AND sitio_id = 0
