@@ -26,11 +26,6 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
-    @property
-    def is_local(self) -> bool:
-        """Whether this lies on a mounted disk rather than in a cluster's file system."""
-        return self._files.getUri().getScheme() == "file"
-
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._hadoop_path)
@@ -40,6 +35,10 @@ class Location:
         status = self._files.getFileStatus(self._hadoop_path)
         return status.getModificationTime(), status.getLen()
 
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -80,8 +79,13 @@ class OwnFolder(Location):
         super().__init__(parent.spark, f"{parent}/{self.name}")
         self._files.mkdirs(self._hadoop_path)
 
-    def publish(self, name: str, target: Location) -> None:
-        """Rename an entry of this folder to ``target``, which must not exist yet."""
+    def publish(self, name: str, target: Location, arrival: int | None = None) -> None:
+        """Rename an entry of this folder to ``target``, which must not exist yet.
+
+        ``arrival`` becomes its modification time, by which a stream orders files.
+        """
+        if arrival is not None:
+            self._files.setTimes((self / name)._hadoop_path, 1000 * (arrival + 1), -1)
         if target.exists():
             raise FileExistsError(f"{target} was written by another run")
         if not self._files.rename((self / name)._hadoop_path, target._hadoop_path):

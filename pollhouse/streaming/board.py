@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,101 +9,94 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollhouse.functions.numbers import finite, ratio
-from pollhouse.functions.times import ceil_time
+from pollhouse.functions.times import HOUR, ceil_time, time_slice
 from pollhouse.jobs.feeds import RESPONSE
 from pollhouse.jobs.maintenance import KeyedTable
 from pollhouse.operators.filters import filled
-from pollhouse.operators.joins import lookup_join
-from pollhouse.schemas import DOUBLE, LONG, TEXT, TIME, columns_of_type, declare
-from pollhouse.sources.layout import by_day
+from pollhouse.operators.joins import with_tenant
+from pollhouse.schemas import DOUBLE, INPUTS, LONG, TEXT, TIME, declare
+from pollhouse.sources.layout import Layout, by_day
 from pollhouse.sources.warehouse import Warehouse
-from pollhouse.streaming.context import EVENT_TIME, LATENESS, StreamContext
+from pollhouse.streaming.context import LATENESS, StreamContext, report_late
 from pollhouse.streaming.replay import replay
 from pollhouse.views import is_down
 
+BOARD_TABLE = "tenant_board"
 BOARD = declare(
     (TEXT, "customer_name"),
     (TIME, "window_end"),
     (LONG, "samples reporting_nodes down_nodes"),
-    (DOUBLE, "total_response_time"),
-    (LONG, "timed_samples"),
+    (DOUBLE, "avg_response_time"),
 )
-_BOARD_KEYS = ("customer_name", "window_end")
 
 
-def _totals(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.table("tenant_board", BOARD), "window_end", by_day("window_end"))
+def _board(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.table(BOARD_TABLE, BOARD), "window_end", by_day("window_end"))
 
 
 def tenant_board(warehouse: Warehouse) -> DataFrame:
     """The board that :func:`feed_tenant_board` keeps, as it stands."""
-    parts = ("total_response_time", "timed_samples")
-    return _totals(warehouse).read().withColumn("avg_response_time", ratio(*parts)).drop(*parts)
+    return _board(warehouse).read()
 
 
-def _news(context: StreamContext, size: timedelta) -> DataFrame:
-    """A micro-batch's distinct samples and, without a time, its nodes; each marked if it is new.
-
-    ``dropDuplicates`` would send all repeats to one task. An aggregation folds them before the
-    shuffle, and something is new to its window if no earlier batch has touched it.
-    """
-    samples = context.stream(RESPONSE.samples)
-    # The state compares bits, so the two zeros and all NaNs are first made alike.
-    details = {"sample_ts": F.col("sample_ts")} | {
-        name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan))
-        for name in columns_of_type(samples.schema, DOUBLE)
-    }
-    windows = samples.withColumn("window_end", ceil_time("sample_ts", size))
-    batch_time = F.col("batch_time")
+def _summarised(samples: DataFrame, node_properties: DataFrame) -> DataFrame:
+    response_time = finite("avg_response_time")
+    per_node = (
+        samples.distinct()
+        .groupBy("node_id", "window_end")
+        .agg(
+            F.count("*").alias("samples"),
+            F.max(is_down()).alias("down"),
+            F.sum(response_time).alias("total_time"),
+            F.count(response_time).alias("timed"),
+        )
+    )
     return (
-        context.watermarked(windows, "window_end", lead=size)
-        .withColumns({"down": is_down(), "batch_time": F.current_timestamp()})
-        .withColumn("is_sample", F.explode(F.lit([True, False])))
-        .withColumns({name: F.when(F.col("is_sample"), value) for name, value in details.items()})
-        .groupBy(EVENT_TIME, "window_end", "node_id", *details)
+        with_tenant(per_node, node_properties)
+        .groupBy("customer_name", "window_end")
         .agg(
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-            (F.min(F.when(F.col("down"), batch_time)) == F.max(batch_time)).alias("newly_down"),
+            F.sum("samples").alias("samples"),
+            F.count("*").alias("reporting_nodes"),
+            F.count_if("down").alias("down_nodes"),
+            ratio(F.sum("total_time"), F.sum("timed")).alias("avg_response_time"),
         )
     )
 
 
-def _added_up(rows: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in BOARD.names if name not in _BOARD_KEYS)
-    return rows.groupBy(*_BOARD_KEYS).agg(*totals)
-
-
 def feed_tenant_board(
     context: StreamContext, size: timedelta = timedelta(minutes=5)
 ) -> StreamingQuery:
     """Keep one row per tenant and window up to date; late samples correct it until it closes.
 
-    A stream cannot count distinct values. Counting only what is new in each batch gives plain
-    counts instead, which are exact and can be added to the stored ones.
+    A stream cannot count distinct values. The samples of the hours that are still open are kept in
+    a table instead, and the windows that a batch touches are computed anew from there. The board is
+    written first, so a batch that comes again finds the same samples and writes the same rows.
     """
-    board = _totals(context.warehouse)
-
-    def per_tenant(news: DataFrame) -> DataFrame:
-        is_node, is_new = F.isnull("sample_ts"), F.col("is_new")
-        response_time = F.when(is_new, finite("avg_response_time"))
-        per_node = news.groupBy("node_id", "window_end").agg(
-            F.count_if(is_new & ~is_node).alias("samples"),
-            F.count_if(is_new & is_node).alias("reporting_nodes"),
-            F.count_if(F.col("newly_down") & is_node).alias("down_nodes"),
-            F.sum(response_time).alias("total_response_time"),
-            F.count(response_time).alias("timed_samples"),
-        )
-        tenants = context.open_inputs()["node_properties"]
-        return _added_up(lookup_join(per_node, tenants, ["node_id"], "left"))
-
-    def store(counts: DataFrame, label: str) -> None:
-        more = filled(counts, "customer_name")
-        if not board.table.has_reached(label):
-            board.edit(more, lambda stored: _added_up(stored.unionByName(more)), mark=label)
-
-    return context.for_each_batch(
-        _news(context, size), "tenant_board", store, summarise=per_tenant, output_mode="update"
-    )
+    board, name = _board(context.warehouse), RESPONSE.samples
+    recent = context.warehouse.table(f"{BOARD_TABLE}_samples", INPUTS[name])
+    window_end = ceil_time("sample_ts", size).alias("window_end")
+    hour, open_hours = time_slice(window_end, HOUR), context.lateness // HOUR + 1
+
+    def store(batch: DataFrame, label: str) -> None:
+        if recent.has_reached(label):
+            return
+        held, sizes = [int(part) for part in recent.labels()], batch.groupBy(hour).count().collect()
+        first_open = max(held) - open_hours if held else min(sizes)[0]
+        report_late(BOARD_TABLE, sum(count for number, count in sizes if number < first_open))
+        touched = [number for number, _ in sizes if number >= first_open]
+        in_time = batch.where(hour >= first_open)
+        samples = recent.read(map(str, touched)).unionByName(in_time).select("*", window_end)
+        windows = in_time.select(window_end).distinct()
+        changed = samples.join(windows, "window_end", "left_semi")
+        rows = _summarised(changed, context.open_inputs()["node_properties"])
+        board.edit(windows, lambda _: rows)
+
+        still_open = max(held + touched) - open_hours
+        closed = [str(number) for number in held if number < still_open]
+        layout = Layout(hour, scattered=True)
+        recent.write(samples.where(hour >= still_open), layout, drop=closed, mark=label)
+
+    return context.for_each_batch(filled(context.stream(name), "sample_ts"), BOARD_TABLE, store)
 
 
 def stream_tenant_availability(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -10,18 +11,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pollhouse.functions.times import SECOND, epoch_micros
+from pollhouse.functions.times import MICROSECOND, MINUTE, SECOND, epoch_micros
 from pollhouse.operators.filters import filled
 from pollhouse.operators.projection import literal_rows
 from pollhouse.schemas import INPUTS, TIME, declare
+from pollhouse.session import session_config
 from pollhouse.settings import Settings
 from pollhouse.sources.inputs import Inputs
 from pollhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 EVENT_TIME = "event_time"
 
-# Pollers deliver up to two hours late, and some nodes' clocks run ahead.
-LATENESS = timedelta(hours=3)
+# Pollers deliver up to two hours late, and some nodes' clocks run a quarter of an hour ahead.
+LATENESS, AHEAD = timedelta(hours=3), timedelta(minutes=30)
+BATCH_BYTES_PER_CORE = 64 << 20
+
+# Every job keeps its state on the executors' disks, and saves only the changes of a batch.
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_CONFIG = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": True,
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": False,
+}
 
 # Takes a micro-batch and its label. Labels sort in the order of their batches.
 BatchSink = Callable[[DataFrame, str], object]
@@ -45,6 +60,10 @@ class StreamContext:
         open_inputs: Opens the inputs that are not streamed, as they are at the moment of the call.
         lateness: How far a sample may lag behind the newest one and still be sure to count.
         every: How often to look for new files. None takes what has arrived and then stops.
+        ahead: How far a sample may be dated after its file arrived. One beyond that would make all
+            current samples late, so it is set aside. None lets all through, as for a replay.
+        batch_bytes: The most input of a micro-batch; a backlog takes several, oldest files first.
+            By default it is :data:`BATCH_BYTES_PER_CORE` for each of the cluster's cores.
         origin: An epoch second before all samples; to Spark, times up to its zero are late.
     """
 
@@ -54,18 +73,38 @@ class StreamContext:
     settings: Settings
     lateness: timedelta = LATENESS
     every: timedelta | None = None
+    ahead: timedelta | None = AHEAD
+    batch_bytes: int | None = None
     origin: int = 0
 
     def stream(self, name: str) -> DataFrame:
-        """An input as a stream with its declared schema."""
+        """An input as a stream with its declared schema, without the rows that are set aside."""
+        limit = self.batch_bytes or BATCH_BYTES_PER_CORE * self._cores()
         reader = self.warehouse.spark.readStream.schema(INPUTS[name])
-        return reader.parquet(self.inboxes[name], recursiveFileLookup=True)
+        reader = reader.option("maxBytesPerTrigger", limit)
+        rows = self._flagged(reader.parquet(self.inboxes[name], recursiveFileLookup=True))
+        counted = rows.observe(name, F.count_if("_premature").alias("set_aside"))
+        return counted.where(~F.col("_premature")).drop("_premature")
 
     def arrived(self, name: str) -> DataFrame:
         """What has arrived of a streamed input so far, as an ordinary table."""
         reader = self.warehouse.spark.read.schema(INPUTS[name])
         return reader.parquet(self.inboxes[name], recursiveFileLookup=True)
 
+    def set_aside(self, name: str) -> DataFrame:
+        """The samples in an inbox that no job takes, because they are dated too far ahead."""
+        return self._flagged(self.arrived(name)).where("_premature").drop("_premature")
+
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        premature = F.lit(False)
+        if self.ahead is not None and "sample_ts" in rows.columns:
+            lead = epoch_micros("sample_ts") - F.unix_micros("_metadata.file_modification_time")
+            premature = F.coalesce(lead > self.ahead // MICROSECOND, premature)
+        return rows.withColumn("_premature", premature)
+
+    def _cores(self) -> int:
+        return self.warehouse.spark.sparkContext.defaultParallelism
+
     def watermarked(
         self,
         rows: DataFrame,
@@ -92,7 +131,7 @@ class StreamContext:
     def append_to_files(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Start appending final results to a Parquet table, exactly once."""
         path = self.warehouse.root / table
-        return self._writer(rows, table).format("parquet").start(path.path)
+        return self._start(rows.writeStream.format("parquet").option("path", path.path), table)
 
     def for_each_batch(
         self,
@@ -101,7 +140,6 @@ class StreamContext:
         sink: BatchSink,
         *,
         summarise: Callable[[DataFrame], DataFrame] | None = None,
-        output_mode: str = "append",
     ) -> StreamingQuery:
         """Start handing each non-empty micro-batch to a sink, which may read it several times.
 
@@ -124,11 +162,34 @@ class StreamContext:
             finally:
                 batch.unpersist()
 
-        return self._writer(rows, job).outputMode(output_mode).foreachBatch(handle).start()
+        return self._start(rows.writeStream.foreachBatch(handle), job)
 
-    def _writer(self, rows: DataFrame, job: str) -> DataStreamWriter:
-        checkpoint = self.warehouse.root / f"checkpoints/{job}"
-        writer = rows.writeStream.option("checkpointLocation", checkpoint.path)
+    def _start(self, writer: DataStreamWriter, job: str) -> StreamingQuery:
+        writer.option("checkpointLocation", (self.warehouse.root / f"checkpoints/{job}").path)
         if self.every is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{self.every // SECOND} seconds")
+            writer.trigger(availableNow=True)
+        else:
+            writer.trigger(processingTime=f"{self.every // SECOND} seconds")
+        # Every state store writes files for every batch, so there is one per core and no more.
+        config = _STATE_CONFIG | {"spark.sql.shuffle.partitions": self._cores()}
+        with session_config(self.warehouse.spark, config):
+            return writer.start()
+
+
+def report_late(job: str, rows: int) -> None:
+    """Warn of rows that came after their results were final."""
+    if rows:
+        log.warning("%s: %d rows came too late to count", job, rows)
+
+
+def follow(query: StreamingQuery, job: str, every: timedelta = MINUTE) -> None:
+    """Wait for a job to end, and warn of the rows that its batches set aside or found late."""
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(every // SECOND)
+        for batch in query.recentProgress:
+            if batch.batchId > reported and batch.numInputRows:
+                reported = batch.batchId
+                report_late(job, sum(s.numRowsDroppedByWatermark for s in batch.stateOperators))
+                if rows := sum(counts["set_aside"] for counts in batch.observedMetrics.values()):
+                    log.warning("%s: %d samples are dated too far ahead and set aside", job, rows)

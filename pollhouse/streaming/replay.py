@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pollhouse.functions.times import DAY, EPOCH, SECOND, epoch_of, moment, time_slice
 from pollhouse.operators.projection import literal_rows, union_by_name
 from pollhouse.schemas import LONG, declare
-from pollhouse.session import ROCKSDB_STATE, is_single_process, session_config, side_by_side
+from pollhouse.session import session_config, side_by_side
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources import scratch
 from pollhouse.sources.inputs import ParquetInputs
@@ -25,30 +23,9 @@ from pollhouse.streaming.context import LATENESS, StreamContext
 
 StreamJob = Callable[[StreamContext], StreamingQuery]
 
-MIN_DELIVERIES, MAX_DELIVERIES = 3, 360
-ROWS_PER_DELIVERY = 2_000_000_000
-_ROWS_PER_STATE_STORE = 1_000_000
-# The heap to allow for each row that may be in a job's state, with room for the tasks beside it.
-_HEAP_BYTES_PER_ROW = 1_000
-
-_STREAMING = "spark.sql.streaming"
-# On a mounted disk, the default way of writing a checkpoint starts several processes per file.
-_LOCAL_CHECKPOINTS = {
-    f"{_STREAMING}.checkpoint.fileChecksum.enabled": False,
-    f"{_STREAMING}.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
-
-
-class _Extent(NamedTuple):
-    """A history's size, its first and last epoch second, and the seconds that end deliveries."""
-
-    rows: int
-    earliest: int
-    latest: int
-    cuts: list[int]
+DELIVERIES = 3
+_ROWS_PER_FILE = 2_000_000
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def replay(
@@ -59,33 +36,36 @@ def replay(
     lateness: timedelta = LATENESS,
     settings: Settings = DEFAULTS,
     columns: Sequence[str] = ("*",),
+    warehouse: Warehouse | None = None,
 ) -> Warehouse:
-    """Run a job over all rows of the ``streamed`` inputs, into a new warehouse that is returned.
+    """Run a job over all rows of the ``streamed`` inputs; return its warehouse, by default new.
 
-    The rows are cut by time into deliveries of about equal size, so none comes too late and the
-    job can let go of old state. It is started for each delivery and resumes from its checkpoint.
+    The rows arrive as files in time order, so none comes too late however the job batches them.
+    They do so in a few deliveries, for each of which the job resumes from its checkpoint.
     Heartbeats in the last one close the remaining windows. Naming the ``columns`` that the job
     reads saves copying the others.
     """
-    inputs = ParquetInputs(spark, data_dir)
+    inputs, warehouse = ParquetInputs(spark, data_dir), warehouse or Warehouse(spark)
     tables = {name: inputs[name].select(*columns) for name in streamed}
-    extent = _measure(tables.values())
-    end = max(extent.latest + 1, epoch_of(settings.run_time))
-    split = partial(_write_deliveries, extent.cuts, [end, end + (lateness + DAY) // SECOND])
+    earliest, latest = _span(tables.values())
+    end = max(latest + 1, epoch_of(settings.run_time))
+    in_order = partial(_write_in_order, [end, end + (lateness + DAY) // SECOND])
 
     folder = scratch.new_folder(spark, "replay")
     inboxes = {name: OwnFolder(folder, name) for name in streamed}
     paths = {name: inbox.path for name, inbox in inboxes.items()}
-    origin, warehouse = min(extent.earliest - 1, 0), Warehouse(spark)
-    context = StreamContext(warehouse, paths, lambda: inputs, settings, lateness, origin=origin)
+    origin = min(earliest - 1, 0)
+    context = StreamContext(
+        warehouse, paths, lambda: inputs, settings, lateness, ahead=None, origin=origin
+    )
     try:
-        side_by_side(spark, [partial(split, tables[name], folder / name) for name in streamed])
-        for number in range(len(extent.cuts) + 1):
-            for name, inbox in inboxes.items():
-                if (folder / f"{name}/delivery={number}").exists():
-                    folder.publish(f"{name}/delivery={number}", inbox / str(number))
-            config = _stream_config(folder, extent.rows, is_last=number == len(extent.cuts))
-            with session_config(spark, config):
+        files = side_by_side(spark, [partial(in_order, tables[n], folder / n) for n in inboxes])
+        for delivery in range(DELIVERIES):
+            for (name, inbox), names in zip(inboxes.items(), files):
+                for number, file in enumerate(names):
+                    if ((number + 1) * DELIVERIES - 1) // len(names) == delivery:
+                        folder.publish(f"{name}/{file}", inbox / file, arrival=number)
+            with session_config(spark, {_EMPTY_BATCHES: delivery == DELIVERIES - 1}):
                 query = job(context)
             query.awaitTermination()
     finally:
@@ -100,45 +80,21 @@ def _second(table: DataFrame) -> Column:
     return F.col("last_modified_date")
 
 
-def _measure(tables: Iterable[DataFrame]) -> _Extent:
+def _span(tables: Iterable[DataFrame]) -> tuple[int, int]:
+    """The first and the last epoch second of any row."""
     seconds = union_by_name(*(rows.select(_second(rows).alias("at")) for rows in tables))
-    shares = F.expr(f"array({', '.join(str(n / MAX_DELIVERIES) for n in range(MAX_DELIVERIES))})")
-    rows, earliest, latest, grid = seconds.agg(
-        F.count("*"), F.min("at"), F.max("at"), F.percentile_approx("at", shares, MAX_DELIVERIES)
-    ).first()
-    if grid is None:
-        return _Extent(rows, 0, 0, [])
-    deliveries = min(max(math.ceil(rows / ROWS_PER_DELIVERY), MIN_DELIVERIES), MAX_DELIVERIES)
-    cuts = [grid[number * MAX_DELIVERIES // deliveries] for number in range(1, deliveries)]
-    return _Extent(rows, earliest, latest, cuts)
-
-
-def _write_deliveries(
-    cuts: list[int], heartbeats: list[int], table: DataFrame, target: Location
-) -> None:
-    at = F.col("at")
+    return tuple(second or 0 for second in seconds.agg(F.min("at"), F.max("at")).first())
+
+
+def _write_in_order(heartbeats: list[int], table: DataFrame, target: Location) -> list[str]:
+    """Write files whose names sort by time, and return those names."""
+    spark = target.spark
     if "sample_ts" in table.columns:
-        beats = literal_rows(target.spark, list(zip(heartbeats)), declare((LONG, "at")))
-        time = moment(EPOCH) + F.lit(SECOND) * at
+        beats = literal_rows(spark, list(zip(heartbeats)), declare((LONG, "at")))
+        time = moment(EPOCH) + F.lit(SECOND) * F.col("at")
         table = union_by_name(table, beats.select(time.alias("sample_ts")))
-    fitting = (F.when(at <= cut, number) for number, cut in enumerate(cuts))
-    number = F.coalesce(*fitting, F.lit(len(cuts)))
-    numbered = table.withColumn("at", _second(table)).withColumn("delivery", number).drop("at")
-    numbered.write.partitionBy("delivery").parquet(target.path)
-
-
-def _stream_config(folder: Location, rows: int, is_last: bool) -> dict[str, object]:
-    spark = folder.spark
-    # Every state store writes files for every batch, so a small replay should have few of them.
-    useful = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_STORE)
-    partitions = "spark.sql.shuffle.partitions"
-    # State on the heap is twice as fast, so it is used where the heap is known to be large enough.
-    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    fits_heap = is_single_process(spark) and rows * _HEAP_BYTES_PER_ROW < heap
-    return {
-        partitions: min(useful, int(spark.conf.get(partitions))),
-        # What a delivery closes is emitted with the next one; only the last needs an extra batch.
-        f"{_STREAMING}.noDataMicroBatches.enabled": is_last,
-        **({} if fits_heap else ROCKSDB_STATE),
-        **(_LOCAL_CHECKPOINTS if folder.is_local else {}),
-    }
+    ranges, second = DELIVERIES * spark.sparkContext.defaultParallelism, _second(table)
+    writer = table.repartitionByRange(ranges, second).sortWithinPartitions(second).write
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(target.path)
+    names = (name for name in target.names() if name.endswith(".parquet"))
+    return sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name))

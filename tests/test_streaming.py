@@ -1,6 +1,7 @@
 """Streaming jobs under disorder, stops and lateness."""
 
 import json
+import os
 import random
 from datetime import timedelta
 from functools import partial
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pollhouse.catalog import crosscheck_sql
+from pollhouse.functions.times import epoch_of
 from pollhouse.jobs.backfills import catch_up_schedule
 from pollhouse.jobs.feeds import CPU
 from pollhouse.operators.schedule import Schedule
@@ -20,17 +22,26 @@ from pollhouse.settings import DEFAULTS
 from pollhouse.sources.inputs import ParquetInputs
 from pollhouse.sources.layout import run_label
 from pollhouse.sources.locations import OwnFolder
-from pollhouse.streaming import board, interfaces, pairs, silence, snapshots, status, tickets
-from pollhouse.streaming.context import StreamContext, send_heartbeat
+from pollhouse.streaming import (
+    board,
+    context,
+    interfaces,
+    pairs,
+    silence,
+    snapshots,
+    status,
+    tickets,
+)
+from pollhouse.streaming.context import StreamContext, follow, send_heartbeat
 from tests.building import DAY, HOUR, NOW, at, fail, network, reopened, table
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
 
 class Harness:
     """Inboxes to drop rows into, and a job that starts from stored state alone each time."""
 
-    def __init__(self, warehouse, job, streamed, inputs, lateness):
-        self.warehouse, self.job, self.inputs = warehouse, job, inputs
+    def __init__(self, warehouse, job, streamed, inputs, lateness, **options):
+        self.warehouse, self.job, self.inputs, self.options = warehouse, job, inputs, options
         self.lateness = timedelta(seconds=lateness)
         self.inboxes = {name: f"{warehouse.root}-inbox/{name}" for name in streamed}
         for inbox in self.inboxes.values():
@@ -38,13 +49,23 @@ class Harness:
 
     def run(self):
         self.warehouse = reopened(self.warehouse)
-        context = StreamContext(
-            self.warehouse, self.inboxes, lambda: self.inputs, DEFAULTS, self.lateness
+        self.context = StreamContext(
+            self.warehouse,
+            self.inboxes,
+            lambda: self.inputs,
+            DEFAULTS,
+            self.lateness,
+            **self.options,
         )
-        query = self.job(context)
-        query.awaitTermination()
+        query = self.job(self.context)
+        follow(query, "job")
         return query
 
+    def arrive(self, second, columns, *rows):
+        for name, inbox in self.inboxes.items():
+            pq.write_table(table(name, columns, *rows).toArrow(), f"{inbox}/{second}.parquet")
+            os.utime(f"{inbox}/{second}.parquet", (epoch_of(at(second)),) * 2)
+
     def deliver(self, columns, *rows):
         for name, inbox in self.inboxes.items():
             table(name, columns, *rows).write.mode("append").parquet(inbox)
@@ -227,3 +248,47 @@ def test_a_busy_node_is_spread_without_losing_or_repeating_pairs(spark, warehous
     (chosen,) = Path(warehouse.root.path).glob("checkpoints/*busy-nodes.json")
     assert json.loads(chosen.read_text()) == {"response": [1], "cpu": [1]}
     assert warehouse.stream_output(pairs.PAIR_TABLE, pairs.PAIRS).count() == 60 * 60 + len(quiet)
+
+
+def test_a_sample_from_the_future_is_set_aside_and_changes_no_load(warehouse, caplog):
+    job = partial(snapshots.load_snapshots, feed=CPU, ticks=Schedule(NOW, at(600), CPU.period))
+    harness = Harness(warehouse, job, ["cpu_samples"], network([1], [1]), lateness=60)
+    columns = "node_id sample_ts avg_load"
+    harness.arrive(0, columns, (1, at(-1), 5.0), (99, at(DAY), 1.0))
+    harness.run()
+    harness.arrive(700, columns, (1, at(299), 6.0), (1, at(599), 7.0), (1, at(699), 8.0))
+    harness.run()
+    harness.arrive(800, columns, (1, at(298), 9.0))
+    harness.run()
+    assert_rows(CPU.long(warehouse).read().select("avg_load_cpu"), [(5,), (6,), (7,)])
+    assert_rows(harness.context.set_aside("cpu_samples").select("node_id"), [(99,)])
+    assert "1 samples are dated too far ahead" in caplog.text
+    assert "1 rows came too late" in caplog.text
+
+
+def test_a_backlog_runs_as_bounded_batches_that_a_future_sample_cannot_derail(warehouse):
+    job, columns = interfaces.group_error_bursts, "interface_id sample_ts in_errors"
+    harness = Harness(warehouse, job, ["error_samples"], {}, lateness=60, batch_bytes=1)
+    for second in (0, 300, 600):
+        harness.arrive(second, columns, (1, at(second), 2.0), (2, at(DAY), 1.0))
+    harness.arrive(HOUR, columns, (1, at(HOUR), 0.0))
+    sizes = [batch.numInputRows for batch in harness.run().recentProgress if batch.numInputRows]
+    assert sizes == [2, 2, 2, 1]
+    bursts = warehouse.stream_output(interfaces.BURST_TABLE, interfaces.BURSTS)
+    assert_rows(bursts, [(1, NOW, at(600), 3, 6.0, 2.0)])
+
+
+def test_a_replay_in_small_batches_loses_no_row(spark, small_tables, monkeypatch):
+    per_core = 15_000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(context, "BATCH_BYTES_PER_CORE", per_core)
+    assert_matches_sql(interfaces.stream_error_bursts, spark, small_tables)
+
+
+def test_the_board_counts_a_node_once_and_leaves_closed_hours_alone(warehouse, caplog):
+    job, columns = board.feed_tenant_board, "node_id sample_ts availability"
+    harness = Harness(warehouse, job, ["response_samples"], network([1, 2], []), lateness=60)
+    harness.deliver(columns, (1, at(-9), 0.0))
+    harness.deliver(columns, (1, at(-9), 0.0), (1, at(-5), 0.0), (3, at(3 * HOUR), 0.0))
+    harness.deliver(columns, (2, at(-9), 0.0))
+    assert_rows(board.tenant_board(harness.warehouse), [("AZUL", NOW, 2, 1, 1, None)])
+    assert "1 rows came too late" in caplog.text
