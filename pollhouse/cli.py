@@ -12,29 +12,49 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pollhouse.catalog import named_queries
-from pollhouse.jobs.backfills import backfill
+from pollhouse.jobs.backfills import catch_up
+from pollhouse.jobs.compaction import TARGET_FILE_BYTES, compact
 from pollhouse.jobs.current import CURRENT_CPU, CURRENT_TRAFFIC, merge_incidents
 from pollhouse.jobs.cycle import FAILED, JOBS, run_cycle
-from pollhouse.jobs.database import deliver_run
+from pollhouse.jobs.database import (
+    Targets,
+    apply_changes,
+    deliver_history,
+    deliver_run,
+    sync_tickets,
+)
 from pollhouse.jobs.extracts import reconcile_lines
 from pollhouse.jobs.feeds import FEEDS
 from pollhouse.jobs.maintenance import purge
 from pollhouse.jobs.snapshots import count_extracts
 from pollhouse.jobs.status import import_status_log
 from pollhouse.jobs.summaries import refresh_cpu_hourly
+from pollhouse.jobs.ticket_states import add_versions
+from pollhouse.jobs.tickets import LOADED_AT, TICKET_JOB, rebuild_tickets, ticket_table
+from pollhouse.operators.mutations import delete_by_ids
+from pollhouse.operators.projection import union_by_name
 from pollhouse.operators.schedule import Schedule
 from pollhouse.schemas import LOAD_TIME
-from pollhouse.session import ROCKSDB_STATE, build_session
+from pollhouse.session import build_session
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.delimited import read_lines
 from pollhouse.sources.inputs import Inputs, ParquetInputs
-from pollhouse.sources.jdbc import Database, DatabaseInput, DatabaseInputs
+from pollhouse.sources.jdbc import (
+    CHANGE,
+    UPDATED,
+    Database,
+    DatabaseInput,
+    DatabaseInputs,
+    deletions,
+)
+from pollhouse.sources.layout import run_label
 from pollhouse.sources.tables import VersionedTable
 from pollhouse.sources.warehouse import Warehouse
 from pollhouse.streaming import board, interfaces, pairs, silence, snapshots, status, tickets
-from pollhouse.streaming.context import LATENESS, StreamContext, send_heartbeat
+from pollhouse.streaming.context import AHEAD, LATENESS, StreamContext, follow, send_heartbeat
 from pollhouse.streaming.replay import StreamJob
 
 _CURRENT_TABLES = {table.name: table for table in (CURRENT_CPU, CURRENT_TRAFFIC)}
@@ -55,7 +75,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _spark(options: Namespace) -> SparkSession:
-    return build_session(options.master, ROCKSDB_STATE | dict(options.conf))
+    return build_session(options.master, dict(options.conf))
 
 
 def _warehouse(options: Namespace) -> Warehouse:
@@ -86,11 +106,27 @@ def _inputs(options: Namespace) -> Inputs:
     return DatabaseInputs(_spark(options), sources)
 
 
-def _stream_jobs(start: datetime) -> dict[str, StreamJob]:
+def _destination(options: Namespace) -> dict:
+    """The arguments that tell a delivery where to go."""
+    return {
+        "database": Database.from_environment(options.deliver_to),
+        "targets": Targets(options.schema, options.short_schema, tuple(options.rename)),
+    }
+
+
+def _history_delivery(options: Namespace, feed: str, warehouse: Warehouse) -> Callable | None:
+    if not options.deliver_to:
+        return None
+    if feed not in FEEDS:
+        raise SystemExit(f"only {', '.join(FEEDS)} can be delivered")
+    place = {"feed": FEEDS[feed], "warehouse": warehouse, **_destination(options)}
+    return partial(deliver_history, retention=options.retention, **place)
+
+
+def _stream_jobs(start: datetime, deliver: Callable | None = None) -> dict[str, StreamJob]:
+    load = partial(snapshots.load_snapshots, after_load=deliver)
     loads = {
-        name: partial(
-            snapshots.load_snapshots, feed=feed, ticks=Schedule(start, datetime.max, feed.period)
-        )
+        name: partial(load, feed=feed, ticks=Schedule(start, datetime.max, feed.period))
         for name, feed in FEEDS.items()
     }
     return loads | {
@@ -111,8 +147,8 @@ def _load(options: Namespace) -> int:
     if options.import_status_log:
         import_status_log(_inputs(options), warehouse)
     if options.deliver_to:
-        database = Database.from_environment(options.deliver_to)
-        deliver = partial(deliver_run, warehouse=warehouse, database=database, settings=settings)
+        place = _destination(options)
+        deliver = partial(deliver_run, warehouse=warehouse, settings=settings, **place)
     records = run_cycle(_inputs(options), warehouse, settings, options.job or JOBS, deliver)
     records.orderBy("job").show()
     return 0 if records.where(records.state == FAILED).isEmpty() else 1
@@ -124,19 +160,54 @@ def _dry_run(options: Namespace) -> None:
 
 
 def _backfill(options: Namespace) -> None:
-    """Add a feed's missed runs, from --first through the run time, to its long history."""
-    feed = FEEDS[options.feed]
+    """Add a feed's missed runs, from --first through the run time, to both its histories."""
+    feed, warehouse = FEEDS[options.feed], _warehouse(options)
     schedule = Schedule(options.first, options.run_time, options.period or feed.period)
-    backfill(feed, _inputs(options), _warehouse(options), schedule, _settings(options))
+    catch_up({feed.name: [schedule]}, _inputs(options), warehouse, _settings(options))
+    if deliver := _history_delivery(options, feed.name, warehouse):
+        deliver(map(run_label, schedule.times()))
+
+
+def _rebuild_tickets(options: Namespace) -> None:
+    """Replace the ticket table with the current version of every incident."""
+    warehouse = _warehouse(options)
+    rebuild_tickets(_inputs(options)["help_desk"], warehouse, _settings(options))
+    if options.deliver_to:
+        sync_tickets(ticket_table(warehouse).read(), warehouse, **_destination(options))
+
+
+def _edit(options: Namespace) -> None:
+    """Update and delete rows of a database table by key, in one transaction."""
+    read, key, changes = _spark(options).read.parquet, options.key, []
+    if options.delete:
+        changes.append(deletions(read(options.delete), key))
+    if options.update:
+        updates = read(options.update).withColumn(CHANGE, F.lit(UPDATED))
+        changes.append(delete_by_ids(updates, changes[0], key) if changes else updates)
+    if not changes:
+        raise SystemExit("give --update, --delete or both")
+    database = Database.from_environment(options.database)
+    apply_changes(union_by_name(*changes), options.table, key, _warehouse(options), database)
+
+
+def _compact(options: Namespace) -> None:
+    """Merge the runs of each finished day of a long history, or of the tickets, into few files."""
+    warehouse, size = _warehouse(options), options.file_bytes
+    if options.job == TICKET_JOB:
+        compact(ticket_table(warehouse), options.run_time, size, LOADED_AT)
+    else:
+        compact(FEEDS[options.job].long(warehouse), options.run_time, size)
 
 
 def _refresh(options: Namespace) -> int:
-    """Bring a table of current rows, or the hourly CPU summary, up to date from the inputs."""
+    """Bring a table of current rows, the ticket states or the hourly CPU summary up to date."""
     inputs, warehouse = _inputs(options), _warehouse(options)
     if options.table == "cpu_hourly":
         return 0 if refresh_cpu_hourly(inputs["cpu_samples"], warehouse) else 1
     if options.table == "current_incidents":
         merge_incidents(inputs["help_desk"], warehouse)
+    elif options.table == "ticket_states":
+        add_versions(inputs["help_desk"], warehouse)
     else:
         _CURRENT_TABLES[options.table].refresh(inputs, warehouse, _settings(options))
     return 0
@@ -166,8 +237,11 @@ def _stream(options: Namespace) -> None:
         _settings(options),
         options.lateness,
         options.every,
+        options.ahead,
+        options.batch_bytes,
     )
-    _stream_jobs(options.run_time)[options.name](context).awaitTermination()
+    deliver = _history_delivery(options, options.name, context.warehouse)
+    follow(_stream_jobs(options.run_time, deliver)[options.name](context), options.name)
 
 
 def _heartbeat(options: Namespace) -> None:
@@ -200,7 +274,7 @@ def _retired(options: Namespace) -> None:
 
 
 def _shared_options() -> tuple[ArgumentParser, ...]:
-    session, timed, reading, storing = (ArgumentParser(add_help=False) for _ in range(4))
+    session, timed, reading, storing, sending = (ArgumentParser(add_help=False) for _ in range(5))
     session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     session.add_argument("--conf", type=_assignment, action="append", default=[], metavar="K=V")
 
@@ -218,34 +292,52 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     add("--legacy-mapping", action="store_true", help="repeat the old loaders' column mistakes")
 
     storing.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    return session, timed, reading, storing
+
+    add = sending.add_argument
+    add("--deliver-to", metavar="DATABASE", help="also copy the result to this database")
+    add("--schema", help="where its tables lie; default: the login's own")
+    add("--short-schema", help="where its short histories lie; default: with the others")
+    add("--rename", type=_assignment, action="append", default=[], metavar="TABLE=NAME")
+    return session, timed, reading, storing, sending
 
 
 def build_parser() -> ArgumentParser:
     """The commands and their options."""
     parser = ArgumentParser(prog="pollhouse", description="Network-operations warehouse jobs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    session, timed, reading, storing = _shared_options()
+    session, timed, reading, storing, sending = _shared_options()
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> Callable:
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added.add_argument
 
-    add = command("load", _load, session, timed, reading, storing)
+    add = command("load", _load, session, timed, reading, storing, sending)
     add("--job", action="append", choices=JOBS, help="may be repeated; default: all")
     add("--import-status-log", action="store_true", help="continue the inputs' status log")
-    add("--deliver-to", metavar="DATABASE", help="also copy each run to this database")
 
     command("dry-run", _dry_run, session, timed, reading)
 
-    add = command("backfill", _backfill, session, timed, reading, storing)
+    add = command("backfill", _backfill, session, timed, reading, storing, sending)
     add("feed", choices=FEEDS)
     add("--first", type=_utc_time, required=True)
     add("--period", type=_seconds, metavar="SECONDS", help="default: the feed's own")
 
+    command("rebuild-tickets", _rebuild_tickets, session, timed, reading, storing, sending)
+
+    add = command("edit", _edit, session, storing)
+    add("database")
+    add("table", metavar="[SCHEMA.]TABLE")
+    add("--key", required=True, help="such as numreportesoc, nodo_id or interface_id")
+    add("--update", metavar="PARQUET", help="one row per key, with the columns to overwrite")
+    add("--delete", metavar="PARQUET", help="the keys to delete")
+
+    add = command("compact", _compact, session, timed, storing)
+    add("job", choices=JOBS)
+    add("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+
     add = command("refresh", _refresh, session, timed, reading, storing)
-    add("table", choices=[*_CURRENT_TABLES, "current_incidents", "cpu_hourly"])
+    add("table", choices=[*_CURRENT_TABLES, "current_incidents", "ticket_states", "cpu_hourly"])
 
     add = command("purge", _purge, session, storing)
     add("table")
@@ -255,11 +347,13 @@ def build_parser() -> ArgumentParser:
     add = command("reconcile", _reconcile, session, timed, reading, storing)
     add("files", help="a file or a folder")
 
-    add = command("stream", _stream, session, timed, reading, storing)
+    add = command("stream", _stream, session, timed, reading, storing, sending)
     add("name", choices=_stream_jobs(DEFAULTS.run_time))
     add("--inbox", type=_assignment, action="append", required=True, metavar="INPUT=FOLDER")
     add("--lateness", type=_seconds, default=LATENESS, metavar="SECONDS")
     add("--every", type=_seconds, metavar="SECONDS", help="default: take what is there and stop")
+    add("--ahead", type=_seconds, default=AHEAD, metavar="SECONDS", help="of its file's arrival")
+    add("--batch-bytes", type=int, help="the most input of one micro-batch")
 
     command("heartbeat", _heartbeat, session, timed)("folder")
 

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from pollhouse import schemas
 from pollhouse.settings import LOCAL_OFFSET
-from pollhouse.sources.tables import BatchTable, VersionedTable
+from pollhouse.sources.history import RunHistory
+from pollhouse.sources.tables import VersionedTable
 from pollhouse.sources.warehouse import Warehouse
 
 NODE = ("node_id",)
@@ -49,9 +50,9 @@ class Feed:
         """The table that keeps only recent runs. Its consumers know it by this suffix."""
         return f"{self.history}_7d"
 
-    def long(self, warehouse: Warehouse) -> BatchTable:
+    def long(self, warehouse: Warehouse) -> RunHistory:
         """Open the long history."""
-        return warehouse.batches(self.history, self.schema)
+        return warehouse.history(self.history, self.schema)
 
     def short(self, warehouse: Warehouse) -> VersionedTable:
         """Open the short history."""

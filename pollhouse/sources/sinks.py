@@ -27,7 +27,7 @@ def append_runs(rows: DataFrame, table: BatchTable, run_time: str, labels: Itera
     ``rows`` must hold no other runs than the named ones.
     """
     labels = set(labels)
-    stored = labels & set(table.labels())
+    stored = set(filter(table.holds, labels))
     if stored == labels:
         return 0
     if stored:

@@ -104,7 +104,11 @@ class BatchTable(_Table):
 
     def holds(self, label: str) -> bool:
         """Whether that batch is stored."""
-        return (self.location / f"{_PART_PREFIX}{label}").exists()
+        return self.folder(label).exists()
+
+    def folder(self, label: str) -> Location:
+        """Where the files of a batch lie."""
+        return self.location / f"{_PART_PREFIX}{label}"
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the named batches that are stored."""
@@ -119,20 +123,25 @@ class BatchTable(_Table):
         return {"rows": self.read([label]).count()}
 
     def append(
-        self, rows: DataFrame, label: str | Layout, count: Mapping[str, Column] | None = None
+        self,
+        rows: DataFrame,
+        label: str | Layout,
+        count: Mapping[str, Column] | None = None,
+        notes: dict | None = None,
     ) -> Counts:
         """Store new batches: one under a fixed label, or one per part of a layout.
 
         ``count`` names conditions whose rows are counted during the write. They may use columns
-        that the table does not store.
+        that the table does not store. ``notes`` are kept with the counts.
         """
         staging = OwnFolder(self.location, "_staging")
         try:
             written, counts = self._stage(rows, label, staging, count)
             for batch, subfolder in sorted(written.items()):
                 if isinstance(label, str):
-                    (staging / f"{subfolder}/{self._COUNTS_FILE}").write_text(json.dumps(counts))
-                staging.publish(subfolder, self.location / f"{_PART_PREFIX}{batch}")
+                    kept = json.dumps(counts | (notes or {}))
+                    (staging / f"{subfolder}/{self._COUNTS_FILE}").write_text(kept)
+                staging.publish(subfolder, self.folder(batch))
             return counts
         finally:
             staging.discard()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pollhouse.sources import scratch
+from pollhouse.sources.history import RunHistory
 from pollhouse.sources.layout import Layout
 from pollhouse.sources.locations import Location
 from pollhouse.sources.tables import (
@@ -32,6 +33,10 @@ class Warehouse:
         """Open an append-only table."""
         return BatchTable(self.root / name, schema)
 
+    def history(self, name: str, schema: StructType) -> RunHistory:
+        """Open a table that keeps every run."""
+        return RunHistory(self.root / name, schema)
+
     def table(
         self, name: str, schema: StructType, file_format: FileFormat = PARQUET
     ) -> VersionedTable:
@@ -54,9 +59,10 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any table, for a reader who knows only its name."""
-        if versioned := VersionedTable.as_stored(self.root / name):
-            return versioned.read()
-        return self.spark.read.parquet((self.root / name).path).drop(PART)
+        place = self.root / name
+        if table := VersionedTable.as_stored(place) or RunHistory.as_stored(place):
+            return table.read()
+        return self.spark.read.parquet(place.path).drop(PART)
 
     def stream_output(self, name: str, schema: StructType) -> DataFrame:
         """Read the committed rows of a table that a streaming file sink appends to."""
@@ -64,4 +70,8 @@ class Warehouse:
 
     def retired(self) -> list[str]:
         """The paths that no table needs any more, for the storage's owner to reclaim."""
-        return [path for name in self.root.names() for path in retired_entries(self.root / name)]
+        paths = []
+        for place in (self.root / name for name in self.root.names()):
+            history = RunHistory.as_stored(place)
+            paths += history.retired() if history else retired_entries(place)
+        return paths

@@ -59,9 +59,35 @@ def test_a_dry_run_prints_counts(command, capsys):
 def test_backfill_takes_its_own_period(command, warehouse):
     assert command("backfill", "cpu", "--first", "2024-03-12T00:40", "--period", 600) == 0
     assert CPU.long(warehouse).labels() == ["20240312T004000", "20240312T005000", "20240312T010000"]
+    assert_rows(warehouse.read(CPU.short_history), warehouse.read(CPU.history))
+    place = ["--warehouse", warehouse.root.path, "--run-time", "2024-03-13"]
+    assert cli.main(["compact", "cpu", *place]) == 0
+    assert len(warehouse.read(CPU.history).inputFiles()) == 1
 
 
-@pytest.mark.parametrize("name", ["current_traffic", "current_incidents", "cpu_hourly"])
+def test_backfills_rebuilds_and_edits_reach_the_database(
+    spark, command, warehouse, tmp_path, monkeypatch
+):
+    database, sending = Database.in_memory(spark), ["--deliver-to", "main", "--schema", "public"]
+    monkeypatch.setenv("POLLHOUSE_MAIN_URL", database.url)
+    assert command("backfill", "cpu", "--first", "2024-03-12T00:55", *sending) == 0
+    assert command("rebuild-tickets", *sending) == 0
+    for name in (CPU.history, CPU.short_history, "dt_ticket"):
+        assert_rows(database.read(spark, f"public.{name}"), warehouse.read(name))
+
+    nodes = warehouse.read(CPU.history).select("nodo_id").distinct()
+    nodes.selectExpr("nodo_id", "-1D AS weight").write.parquet(f"{tmp_path}/update")
+    nodes.where("nodo_id % 2 = 0").write.parquet(f"{tmp_path}/delete")
+    edit = ["edit", "main", f"public.{CPU.history}", "--key", "nodo_id"]
+    files = ["--update", f"{tmp_path}/update", "--delete", f"{tmp_path}/delete"]
+    assert cli.main([*edit, *files, "--warehouse", warehouse.root.path]) == 0
+    left = database.read(spark, f"public.{CPU.history}").selectExpr("nodo_id % 2", "weight")
+    assert_rows(left.distinct(), [(1, -1.0)])
+
+
+@pytest.mark.parametrize(
+    "name", ["current_traffic", "current_incidents", "ticket_states", "cpu_hourly"]
+)
 def test_refreshing_twice_adds_no_rows(command, warehouse, name):
     assert command("refresh", name) == 0
     rows = warehouse.read(name).count()
