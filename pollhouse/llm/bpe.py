@@ -182,6 +182,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Nothing is added, padded or cut off; a special token spelled out in a text gets its id. A null
     or empty text has no tokens. Rows are encoded alone, so null and repeated ids pass through.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     encoder = Encoder(vocabulary)
 

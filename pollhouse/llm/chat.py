@@ -183,6 +183,7 @@ def format_chats(
     all of it. Repeated rows count once, and different rows that claim one place all stay, in a
     fixed order. A null text is empty, a null ``conv_id`` is one conversation, and messages without
     a turn come last, as do results without a call.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         tools: The JSON schema of each tool's arguments, by the tool's name.

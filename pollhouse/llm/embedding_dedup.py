@@ -127,6 +127,7 @@ def find_near_vectors(vectors: DataFrame, search: CosineSearch = CosineSearch())
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other. Exactly one row
     of a component is kept, even if that row is repeated or all the ids are null.
+    Vectors may be of any length, other columns are ignored, and no rows give no rows.
     """
     vector = F.col("embedding")
     usable = F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(

@@ -157,6 +157,7 @@ def find_copies(
     Each row gets ``keep_id``, ``group_size``, ``kept`` and, for audits only, ``text_sha256``. Null
     and empty texts form one group. Exactly one row of a group is kept, even if that row is repeated
     or all the ids are null.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
 
     def digests(texts: pa.Array) -> list:

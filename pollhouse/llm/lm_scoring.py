@@ -178,6 +178,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is that of the model and ``base_score`` that of the smoothed counts alone. A null or
     empty text is scored as its end token. Null and repeated ids pass through.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     lexicon, network = model.lexicon, model.network
     total = _smoothed_total(model.train_tokens, model.distinct_tokens)

@@ -186,6 +186,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     A piece names a ``shard``, a ``block`` of the source, and the row's ``words`` in it, from
     ``first_word`` on. Null is a source of its own. A text without words has no pieces, and repeated
     rows count as separate documents. The plan depends only on the rows and the recipe.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return _streams(docs, recipe).select(
         "doc_key.doc_id",

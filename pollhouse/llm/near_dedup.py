@@ -56,6 +56,7 @@ def find_near_copies(docs: DataFrame, measure: WeightedJaccard = WeightedJaccard
     white space do not count. A text shorter than a shingle matches only the same words, and all
     texts without words, null ones too, form one class. Exactly one row of a class is kept, even if
     that row is repeated or all the ids are null.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     rows = cluster_texts(docs.select(doc_key().alias("item"), "text"), measure)
     classes = rows.groupBy("cluster").agg(

@@ -94,6 +94,7 @@ def assign_shards(
     No two shards differ by more than the largest group. A row's ``size`` is the UTF-8 length of its
     text plus one for a separator, so a null or empty text has size 1 (and ``text_crc32`` 0). The
     seed settles ties between groups and shuffles the slots. Repeated rows get adjacent slots.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         together: Rows that agree in this, or are null in it, share a shard. The text by default.

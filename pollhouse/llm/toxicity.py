@@ -215,6 +215,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span runs from the character ``start``, counted from 0, to before ``end``. A text without
     tokens, null or empty, scores 0. Rows are scored alone, so null and repeated ids pass through.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     return map_texts(docs, ["doc_id"], model.judge, _JUDGEMENT, 2 << 20)
 

@@ -22,8 +22,8 @@ WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 # Made-up pieces of text that normalisers and splitters treat in special ways.
 PIECES = [
     *(" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u1680", "\u0085", "\x1c", "\x00"),
-    *("It's", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "ﬁ", "²", "2024", "...", "漢字", "🙂", "à", "a"),
-    *(",", ".", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("It's", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "ﬁ", "²", "2024", "...", "漢字", "🙂"),
+    *("à", "a", ",", ".", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
