@@ -1,8 +1,9 @@
 """From raw documents to token ids: drop toxic texts and copies, mix the sources, and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of input
-tables. All but the last return rows of ``documents`` unchanged. What a stage does with nulls, empty
-texts and repeated rows is stated by the operator that it calls.
+tables. All but the last return rows of ``documents`` unchanged, extra columns of any name included.
+In every stage a null text counts as empty, a long one is read whole, a null source is a source, a
+null id loses every tie, and no rows give no rows. Repeated rows are reduced to one as exact copies.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pollhouse.llm.exact_dedup import drop_copies
 from pollhouse.llm.mixing import mix_documents
 from pollhouse.llm.near_dedup import drop_near_copies
 from pollhouse.llm.toxicity import drop_toxic, fit_toxicity, training_labels
-from pollhouse.sources.scratch import stored
+from pollhouse.sources.scratch import staging, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +56,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result goes through shared storage as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with staging(spark) as write_and_read:
+        for stage in earlier:
+            docs = write_and_read(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
