@@ -70,11 +70,11 @@ def _newest(
     feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     """Per run and entity of the tenant: the samples at its newest time, and that time alone."""
-    keys = [RUN, *feed.entity]
+    keys = schedule.per_run(*feed.entity)
     visible = visible_samples(feed, inputs, schedule, settings)
     # The filter makes both uses need the time, so that Spark shares one aggregation between them.
     newest = filled(max_time_by_key(visible, keys, "sample_ts"), "sample_ts")
-    newest = tenant_join(newest, inputs["node_properties"], settings.tenant, feed.entity != NODE)
+    newest = tenant_join(newest, inputs["node_properties"], settings.tenant)
     return latest_join_back(visible, newest, keys, "sample_ts"), newest
 
 
@@ -115,7 +115,7 @@ def count_extract(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Sett
 def reporting_entities(
     feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings
 ) -> DataFrame:
-    """The runs and entities that :func:`extract` has rows for, once each."""
+    """The entities that :func:`extract` has rows for, once per run."""
     _, newest = _newest(feed, inputs, schedule, settings)
     if feed.with_cpu and settings.require_cpu:
         return near_cpu_sample(newest, cpu_in_reach(inputs, schedule, settings), settings)
@@ -141,7 +141,7 @@ def snapshot(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings)
     times = ["sample_ts", "cpu_ts"] if feed.with_cpu else ["sample_ts"]
     defaults = dict.fromkeys(times, F.col(RUN)) | dict.fromkeys(measures, 0.0) | feed.silent_values
     expected = schedule.repeat(expected_entities(feed, inputs))
-    rows = gap_fill(observed, expected, [RUN, feed.entity[-1]], defaults, reporting)
+    rows = gap_fill(observed, expected, schedule.per_run(feed.entity[-1]), defaults, reporting)
     sources = SOURCE_COLUMNS | (feed.legacy_sources if settings.legacy_mapping else {})
 
     def value(column: StructField) -> Column:

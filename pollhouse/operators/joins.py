@@ -33,12 +33,10 @@ def lookup_join(
     return _detached(rows.join(_detached(per_key, keys[0]), list(keys), how), keys[0])
 
 
-def tenant_join(
-    samples: DataFrame, node_properties: DataFrame, tenant: str, skewed: bool = True
-) -> DataFrame:
-    """The rows of one tenant's nodes. Rows that cannot be ``skewed`` keep their partitioning."""
+def tenant_join(samples: DataFrame, node_properties: DataFrame, tenant: str) -> DataFrame:
+    """The rows of one tenant's nodes. Rows that were reduced by node are not shuffled again."""
     nodes = tenant_filter(node_properties, "customer_name", [tenant]).select("node_id")
-    return (lookup_join if skewed else DataFrame.join)(samples, nodes, ["node_id"], "left_semi")
+    return samples.join(nodes, "node_id", "left_semi")
 
 
 def with_tenant(rows: DataFrame, node_properties: DataFrame) -> DataFrame:

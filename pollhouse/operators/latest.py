@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions import ColumnOrName
 from pollhouse.operators.filters import filled
-from pollhouse.operators.joins import lookup_join
 
 
 def max_time_by_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -26,7 +25,7 @@ def latest_join_back(
     rows: DataFrame, maxima: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:
     """The full rows at the times that :func:`max_time_by_key` found."""
-    return lookup_join(rows, maxima, [*keys, time], "left_semi")
+    return rows.join(maxima, [*keys, time], "left_semi")
 
 
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

@@ -35,6 +35,10 @@ class Schedule:
         """The schedule of a single run."""
         return cls(run_time, run_time, SECOND)
 
+    def per_run(self, *keys: str) -> list[str]:
+        """The keys within a run. A constant run time among them would only cost shuffles."""
+        return list(keys) if self.first == self.last else [RUN, *keys]
+
     def times(self) -> list[datetime]:
         """All run times, in order."""
         runs = (self.last - self.first) // self.period + 1

@@ -51,11 +51,10 @@ def false_down_nodes(
 def measure_coverage(feed: Feed, inputs: Inputs, settings: Settings) -> DataFrame:
     """Per tenant node, how many of its sample times are picked by no, one and two runs."""
     samples = filled(inputs[feed.samples], "node_id", "sample_ts").select("node_id", "sample_ts")
-    samples = tenant_join(samples, inputs["node_properties"], settings.tenant)
     visible = assign_runs(samples, "sample_ts", feed.period, settings.poll_lookback)
     picked = max_time_by_key(visible, ["node_id", RUN], "sample_ts")
     outcomes = enumerate(("never_picked", "picked_once", "picked_twice"))
-    return (
+    per_node = (
         union_by_name(samples, picked)
         .groupBy("node_id", "sample_ts")
         .agg(F.count(RUN).alias("picks"))
@@ -65,6 +64,7 @@ def measure_coverage(feed: Feed, inputs: Inputs, settings: Settings) -> DataFram
             *(F.count_if(F.col("picks") == picks).alias(name) for picks, name in outcomes),
         )
     )
+    return tenant_join(per_node, inputs["node_properties"], settings.tenant)
 
 
 def sample_load_coverage(

@@ -9,6 +9,7 @@ from pollhouse.jobs.feeds import FEEDS
 from pollhouse.jobs.snapshots import snapshot
 from pollhouse.jobs.tickets import ticket_batch
 from pollhouse.operators.joins import lookup_join
+from pollhouse.operators.schedule import Schedule
 from pollhouse.plans.tickets import newest_tickets
 from pollhouse.session import session_config
 from pollhouse.settings import DEFAULTS
@@ -50,6 +51,23 @@ def test_snapshots_read_only_their_span_of_time(spark, small_tables, plan_of, fe
         assert "GreaterThan(sample_ts" in scan and "LessThanOrEqual(sample_ts" in scan
 
 
+@pytest.mark.parametrize(
+    ("name", "exchanges"), [("cpu", 5), ("response", 11), ("traffic", 10), ("errors", 10)]
+)
+def test_a_run_has_no_spare_shuffle(spark, small_tables, plan_of, name, exchanges):
+    feed, run = FEEDS[name], Schedule.once(DEFAULTS.run_time)
+    # An adaptive plan shows which exchanges are shared only after it has run.
+    with session_config(spark, {"spark.sql.adaptive.enabled": False}):
+        plan = plan_of(snapshot(feed, ParquetInputs(spark, small_tables), run, DEFAULTS))
+    assert plan.count(") Exchange") <= exchanges
+    assert len(scans(plan, feed.samples)) == 2
+
+
+def test_ties_are_counted_while_the_newest_time_is_found(spark, small_tables, plan_of):
+    plan = plan_of(REPORTS["latest_traffic_with_ties"](spark, small_tables))
+    assert len(scans(plan, "traffic_samples")) == 2 and plan.count(") Exchange") == 4
+
+
 def test_a_ticket_run_is_one_filtered_scan(spark, small_tables, plan_of):
     plan = plan_of(ticket_batch(ParquetInputs(spark, small_tables)["help_desk"], DEFAULTS))
     (scan,) = scans(plan, "help_desk")
