@@ -292,3 +292,12 @@ def test_the_board_counts_a_node_once_and_leaves_closed_hours_alone(warehouse, c
     harness.deliver(columns, (2, at(-9), 0.0))
     assert_rows(board.tenant_board(harness.warehouse), [("AZUL", NOW, 2, 1, 1, None)])
     assert "1 rows came too late" in caplog.text
+
+
+def test_a_join_that_starts_on_empty_inboxes_takes_its_busy_nodes_from_history(spark, warehouse):
+    history = {"cpu_samples": table("cpu_samples", "node_id", *[(7,)] * 30, (8,))}
+    harness = Harness(warehouse, pairs.pair_feeds, ["response_samples", "cpu_samples"], history, 60)
+    with session_config(spark, {LIGHT_LIMIT_SETTING: 20}):
+        harness.run()
+    (chosen,) = Path(warehouse.root.path).glob("checkpoints/*busy-nodes.json")
+    assert json.loads(chosen.read_text()) == {"response": [], "cpu": [7]}
