@@ -9,7 +9,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # Working arrays are many times the size of their text, so a task takes this much at a time.
 SLICE_BYTES = 1 << 20
@@ -75,10 +74,14 @@ class RangeHasher:
         np.cumsum(values * powers(self._BASE)[1:], out=self._sums[1:])
         self._inverses = powers(pow(self._BASE, -1, 1 << 64))
 
-    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         """The hash of ``values[start:end]`` for each start and end."""
         return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
+    def sliding(self, length: int) -> np.ndarray:
+        """The hash of every stretch of this length, in order."""
+        return self(slice(0, max(len(self._sums) - length, 0)), slice(length, None))
+
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs that exceed ``limit`` by no more than their last row."""
@@ -110,10 +113,19 @@ def as_python(strings: pa.Array) -> list:
     return strings.to_numpy(zero_copy_only=False).tolist()
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
-    encoded = as_python(strings.cast(pa.large_binary()))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+def hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty stretch of bytes, which are read eight at a time."""
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def piece(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        left = (end - start).view(np.uint64)
+        return mix(mix(eights[start] << 64 - 8 * np.minimum(left, 8)) + left)
+
+    hashes, long = piece(starts, ends), np.flatnonzero(ends - starts > 8)
+    more = (ends[long] - starts[long] - 1) // 8
+    owners = np.repeat(long, more)
+    np.add.at(hashes, owners, piece(starts[owners] + 8 * (places_within(more) + 1), ends[owners]))
+    return hashes
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:

@@ -13,17 +13,19 @@ from pollhouse.llm.arrays import (
     Ragged,
     RangeHasher,
     bounds_of,
-    hash_strings,
+    bytes_of,
+    hash_stretches,
     mix,
     places_within,
-    split_words,
+    word_edges,
 )
 
 
 def hashed_words(texts: pa.Array) -> Ragged:
     """Each text's words between ASCII white space, lower-cased and hashed."""
-    distinct, words = split_words(texts)
-    return Ragged(hash_strings(pc.utf8_lower(distinct))[words.values], words.bounds)
+    lowered = bytes_of(pc.utf8_lower(texts))
+    starts, ends = word_edges(lowered)
+    return Ragged(hash_stretches(lowered.values, starts.values, ends), starts.bounds)
 
 
 def shingles(texts: pa.Array, length: int) -> Ragged:
