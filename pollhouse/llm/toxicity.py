@@ -9,6 +9,7 @@ forward-backward marginals. Scoring needs no shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,9 @@ _FAINT, _NOTABLE_COUNT, _NOTABLE_DENSITY, _PRIOR_TOKENS = 0.05, 0.1, 3e-4, 100
 # A large constant term all but frees the intercept from the penalty on weights.
 _INTERCEPT = 5.0
 
+_JUDGEMENT = "score double, spans array<struct<start: long, end: long>>"
+_SLICE_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -86,6 +90,13 @@ def tokenise(texts: pa.Array) -> Tokens:
     return Tokens(Ragged(coded.indices.to_numpy(), starts.bounds), features, starts.values, ends)
 
 
+def _characters(raw: Ragged, owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte offsets into a batch as character offsets into the texts that own them."""
+    continuations = np.flatnonzero(raw.values >> 6 == 0b10)
+    origin, place = (at - continuations.searchsorted(at) for at in (raw.bounds[owners], offsets))
+    return place - origin
+
+
 def _evidence(marginals: Ragged) -> np.ndarray:
     """What a document's score rests on: its expected number of toxic tokens, and their density.
 
@@ -111,7 +122,9 @@ class ToxicityModel:
     pooling: np.ndarray
 
     @classmethod
-    def from_tags(cls, tokens: Tokens, tags: np.ndarray, toxic: np.ndarray, training: Training):
+    def from_tags(
+        cls, tokens: Tokens, tags: np.ndarray, toxic: np.ndarray, training: Training
+    ) -> ToxicityModel:
         """Fit the field to a tag per token, and the score to a ``toxic`` flag per text."""
         known, numbers = np.unique(tokens.features, return_inverse=True)
         weights, coupling = fit_weights(
@@ -141,12 +154,8 @@ class ToxicityModel:
         marginals, trained = self.marginals(tokens), len(self.features) > 0
         scores = _logistic(_evidence(marginals) @ self.pooling) * (marginals.sizes > 0) * trained
         first, beyond = runs_of((marginals.values >= 0.5) & trained, marginals.bounds)
-        continuations = np.flatnonzero(raw.values >> 6 == 0b10)
-        offsets = np.stack(
-            [raw.bounds[first.owners], tokens.starts[first.values], tokens.ends[beyond - 1]]
-        )
-        origin, start, end = offsets - np.searchsorted(continuations, offsets)
-        spans = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
+        edges = np.stack([tokens.starts[first.values], tokens.ends[beyond - 1]])
+        spans = pa.StructArray.from_arrays(_characters(raw, first.owners, edges), ["start", "end"])
         return scores, as_lists(spans, first.bounds)
 
 
@@ -168,10 +177,24 @@ def derive_tags(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     return cues[features].any(axis=1)[words] & toxic[owners]
 
 
+def _tags_in_spans(texts: pa.Array, tokens: Tokens, spans: list[list[dict] | None]) -> np.ndarray:
+    """Tag the tokens that start inside a span of their text."""
+    starts = _characters(bytes_of(texts), tokens.words.owners, tokens.starts)
+    tags = np.zeros(len(starts), bool)
+    for (first, beyond), marked in zip(pairwise(tokens.words.bounds), spans):
+        for span in filter(None, marked or ()):
+            low, high = first + starts[first:beyond].searchsorted([span["start"], span["end"]])
+            tags[low:high] = True
+    return tags
+
+
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The ``text`` and ``toxic`` flag of a bounded number of documents, drawn by hashes."""
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic")).groupBy("doc_id")
-    known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    has_spans = dict(labels.dtypes).get("spans", "").startswith("array<struct<start:")
+    marked = [F.max("spans").alias("spans")] if has_spans else []
+    known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"), *marked)
+    known = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     draw = F.xxhash64("doc_id")
     clean, toxic = (
         known.where(F.col("toxic") == flag).orderBy(draw).limit(training.documents)
@@ -193,23 +216,25 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    Null labels and ids are ignored, and an id with both labels is toxic. If the sample shows no
-    sign of toxicity, the model scores every text 0.
+    If the labels have ``spans`` like those of :func:`score_toxicity`, these tag the tokens, and
+    otherwise the tags are derived. Null labels and ids are ignored, and an id with both labels is
+    toxic. If the sample shows no sign of toxicity, the model scores every text 0.
     """
     sample = _sample(docs, labels, training)
     # Copies of one toxic text would make all its words look like cues, so one of them is enough.
     hashes, bounds = shingles(sample["text"].combine_chunks(), 5)
     sample = sample.take(np.unique(np.minimum.reduceat(hashes, bounds[:-1]), return_index=True)[1])
-    tokens, toxic = tokenise(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
-    tags = derive_tags(tokens, toxic)
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    tokens = tokenise(texts)
+    if "spans" in sample.column_names:
+        tags = _tags_in_spans(texts, tokens, sample["spans"].to_pylist())
+    else:
+        tags = derive_tags(tokens, toxic)
     if not tags.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, np.zeros(3))
     return ToxicityModel.from_tags(tokens, tags, toxic, training)
 
 
-_JUDGEMENT = "score double, spans array<struct<start: long, end: long>>"
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and its offending ``spans``.
 
@@ -217,12 +242,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     tokens, null or empty, scores 0. Rows are scored alone, so null and repeated ids pass through.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    return map_texts(docs, ["doc_id"], model.judge, _JUDGEMENT, 2 << 20)
+    return map_texts(docs, ["doc_id"], model.judge, _JUDGEMENT, _SLICE_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    judged = map_texts(docs, [F.struct("*").alias("doc")], model.judge, _JUDGEMENT, 2 << 20)
+    judged = map_texts(docs, [F.struct("*").alias("doc")], model.judge, _JUDGEMENT, _SLICE_BYTES)
     return judged.where(F.col("score") < threshold).select("doc.*")
 
 

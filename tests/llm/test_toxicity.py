@@ -85,6 +85,22 @@ def test_spans_point_at_the_offending_characters(model, vocabulary):
     assert row.score > 0.9
 
 
+def test_labelled_spans_teach_a_phrase_of_harmless_words(draw, vocabulary):
+    def sentence(phrase):
+        before, after = (" ".join(draw.choices(vocabulary, k=10)) for _ in range(2))
+        start = len(before) + 1
+        return f"{before} {phrase} {after}", [{"start": start, "end": start + len(phrase)}]
+
+    phrases = ["soggy turnip", "soggy", "turnip", "soggy", "turnip"] * 60
+    made = [sentence(phrase) for phrase in phrases]
+    labels = [(n, 1, spans) if n % 5 == 0 else (n, 0, None) for n, (_, spans) in enumerate(made)]
+    docs = documents((number, text) for number, (text, _) in enumerate(made))
+    known = frame(f"{LABELS}, spans array<struct<start: long, end: long>>", labels[5:])
+    found = score_toxicity(docs.where("doc_id < 5"), fit_toxicity(docs, known)).collect()
+    spans = [[span.asDict() for span in row.spans] for row in sorted(found)]
+    assert spans == [made[0][1], [], [], [], []]
+
+
 def test_awkward_rows(model, vocabulary):
     long = " ".join(vocabulary * 1000)
     clean = [(1, None), (2, ""), (3, "?!"), (4, long), (None, vocabulary[0]), (None, vocabulary[0])]
