@@ -42,7 +42,7 @@ class Architecture:
     Attributes:
         symbols: The most tokens that have vectors of their own.
         shipped_counts: The most tokens whose counts are sent to every task; the rest are joined.
-        stages: The shares of the corpus after which the tasks' parameters are averaged.
+        stages: The shares of the corpus after which, as at its end, parameters are averaged.
     """
 
     symbols: int = 16_000
@@ -50,7 +50,7 @@ class Architecture:
     width: int = 16
     classes: int = 96
     shipped_counts: int = 200_000
-    stages: tuple[float, ...] = (0.1, 0.4, 1.0)
+    stages: tuple[float, ...] = (0.1, 0.4)
     seed: int = 0
 
 
@@ -168,7 +168,7 @@ def fit_language_model(docs: DataFrame, shape: Architecture = Architecture()) ->
     frequencies = np.append(own, max(_smoothed_total(tokens, distinct) - own.sum(), _SMOOTHING))
     network = LogBilinear(frequencies, shape.context, shape.width, shape.classes, shape.seed)
     draw = F.pmod(F.xxhash64(F.lit(shape.seed), "doc_id"), 1 << 20) / (1 << 20)
-    for low, high in pairwise([0.0, *shape.stages[:-1], 1.0]):
+    for low, high in pairwise([0.0, *shape.stages, 1.0]):
         _train_stage(docs.where((draw >= low) & (draw < high)), lexicon, network, tokens)
     return LanguageModel(counts, tokens, distinct, lexicon, network)
 
