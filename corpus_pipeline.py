@@ -20,8 +20,9 @@ from pollhouse.sources.scratch import staging, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that score as toxic. Empty texts stay."""
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
+    """Drop what a model of the folder's labelled documents scores as toxic. Empty texts stay."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return drop_toxic(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
