@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,20 +72,22 @@ class KeyedTable:
         Only the parts of those keys are rewritten. Where the keys are counted to be few, they are
         sent to the files, and all other rows are copied through without a shuffle.
         """
-        layout, listed, touched = self._layout, keys.select(self.key).distinct(), {}
-        if self.table.labels():
-            sizes = listed.groupBy(layout.part).count().collect()
-            touched = {layout.label(str(part)): size for part, size in sizes}
-        if sum(touched.values()) <= _BROADCAST_KEYS:
-            listed = F.broadcast(listed)
-        stored = self.table.read(touched)
-        changed = new_contents(stored.join(listed, self.key, "left_semi"))
-        if layout.scattered:
+        layout, write = self._layout, partial(self.table.write, mark=mark, count=count)
+        if not self.table.labels():
+            return write(new_contents(self.read()), layout)
+        listed = keys.select(self.key).distinct()
+        sizes = dict(listed.groupBy(layout.part).count().collect())
+        touched = [layout.label(str(part)) for part in sizes]
+        few, stored = sum(sizes.values()) <= _BROADCAST_KEYS, self.table.read(touched)
+        own, others = (
+            stored.join(F.broadcast(listed) if few else listed, self.key, how)
+            for how in ("left_semi", "left_anti")
+        )
+        changed = new_contents(own)
+        if few and layout.scattered:
             changed = changed.withColumn(PART, layout.part).hint("rebalance", F.col(PART))
-        rows = union_by_name(changed, stored.join(listed, self.key, "left_anti"))
-        shuffled = layout.scattered and sum(touched.values()) > _BROADCAST_KEYS
-        layout = layout._replace(scattered=shuffled)
-        return self.table.write(rows, layout, drop=touched, mark=mark, count=count)
+            layout = layout._replace(scattered=False)
+        return write(union_by_name(changed, others), layout, drop=touched)
 
     def update(self, changes: DataFrame, flag: str | None = None) -> None:
         """Apply one change per key; see :func:`~pollhouse.operators.mutations.update_by_id`."""
