@@ -11,7 +11,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,6 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from pollhouse.llm.arrays import (
-    SLICE_BYTES,
     Ragged,
     as_binaries,
     as_lists,
@@ -39,7 +37,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _ID = np.dtype("<u4")
 # A task forgets the words that it has merged once they take about this much memory.
-_MEMO_BYTES, _MEMO_ENTRY_BYTES = 80 << 20, 140
+_MEMO_BYTES = 32 << 20
+_SLICE_BYTES = 4 << 20
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 # Encoded both in chunks and whole, to refuse a splitter for which that makes a difference.
 _PROBE = "It is one.\nTwo,  3 4 ... five!\n\n six\n"
 
@@ -107,7 +107,7 @@ class Vocabulary:
 
 
 def _chunk_bounds(texts: Ragged) -> np.ndarray:
-    """Byte offsets that no token spans: the ends of texts, and where white space begins."""
+    """Byte offsets that no token spans: where white space begins, or a sign follows a letter."""
     data = texts.values
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     # In UTF-8, white space beyond ASCII has one of these as its last byte but one.
@@ -115,66 +115,88 @@ def _chunk_bounds(texts: Ragged) -> np.ndarray:
         data[spaces - 2], (0x80, 0x81, 0x9A, 0xC2)
     )
     cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - ord("a") < 26)
     cuts[spaces[(data[spaces - 1] > ord(" ")) & ~after_wide_space]] = True
     cuts[texts.bounds] = True
     return np.flatnonzero(cuts)
 
 
 class Encoder:
-    """Encodes batches of texts, and remembers a bounded number of the chunks between spaces."""
+    """Encodes batches of texts, and remembers a bounded number of the chunks they fall into."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._preparation = Tokenizer.from_str(vocabulary.preparation)
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-        if self.encode(pa.array([_PROBE])).values.tobytes() != self._encode_plain([_PROBE])[0]:
-            raise ValueError("the vocabulary's words run on into the white space after them")
+        self._chunks = self._ids = pa.array([], pa.large_binary())
+        # Most chunks are a space and small letters. Where the vocabulary takes those as they are,
+        # with or without the space, it need not be asked about each of them.
+        spaced = f" {_SMALL_LETTERS * 9}"
+        forms = {(spaced[skipped:].encode(),): skipped for skipped in (0, 1)}
+        self._skipped = forms.get(tuple(self._words(spaced)))
+        probe = _PROBE + "".join(specials)
+        whole = self._encode_prepared(pa.array([probe.encode()])).values
+        if not np.array_equal(self.encode(pa.array([probe])).values, whole):
+            raise ValueError("the vocabulary's words run on into the space or sign after them")
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         raw = bytes_of(texts)
         cuts = _chunk_bounds(raw)
         coded = as_binaries(raw.values, cuts).dictionary_encode()
-        chunks = [chunk.decode(errors="replace") for chunk in as_python(coded.dictionary)]
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        self._learn([chunk for chunk in chunks if chunk not in self._memo])
-        known = pa.array([self._memo[chunk] for chunk in chunks], pa.large_binary())
-        ids = bytes_of(known.take(coded.indices))
+        ids = bytes_of(self._packed_ids(coded.dictionary).take(coded.indices))
         bounds = ids.bounds[np.searchsorted(cuts, raw.bounds)] // _ID.itemsize
         return Ragged(ids.values.view(_ID), bounds)
 
-    def _learn(self, chunks: list[str]) -> None:
-        with_specials = {
-            chunk: self._special.split(chunk) for chunk in filter(self._special.search, chunks)
-        }
-        plain = [chunk for chunk in chunks if chunk not in with_specials]
-        plain += chain.from_iterable(parts[::2] for parts in with_specials.values())
-        learned = dict(zip(plain, self._encode_plain(plain)))
-        for token, number in self._vocabulary.special_ids.items():
-            learned[token] = np.array(number, _ID).tobytes()
-        for chunk, parts in with_specials.items():
-            learned[chunk] = b"".join(learned[part] for part in parts)
-        self._memo |= learned
-        self._memo_bytes += sum(map(len, chain(learned, learned.values())))
-        self._memo_bytes += _MEMO_ENTRY_BYTES * len(learned)
-
-    def _encode_plain(self, chunks: list[str]) -> list[bytes]:
-        vocabulary, normalizer = self._vocabulary, self._preparation.normalizer
-        split = self._preparation.pre_tokenizer.pre_tokenize_str
-        words, chunk_ends = [], [0]
-        for chunk in map(normalizer.normalize_str, chunks) if normalizer else chunks:
-            words += [word for word, _ in split(chunk)]
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        if self._chunks.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._chunks = self._ids = pa.array([], pa.large_binary())
+        places = np.full(len(distinct) + 1, -1)
+        known = pc.index_in(self._chunks, distinct).fill_null(len(distinct)).to_numpy()
+        places[known] = np.arange(len(known))
+        new = np.flatnonzero(places[:-1] < 0)
+        spelled = distinct.take(new).view(pa.large_string())
+        is_simple = pc.match_substring_regex(spelled, f"^ [{_SMALL_LETTERS}]+$")
+        is_simple = is_simple.to_numpy(zero_copy_only=False) & (self._skipped is not None)
+        ways = (new[is_simple], self._encode_simple), (new[~is_simple], self._encode_prepared)
+        for chosen, encode_chunks in ways:
+            chunks = distinct.take(chosen)
+            ids, places[chosen] = encode_chunks(chunks), len(self._ids) + np.arange(len(chosen))
+            packed = as_binaries(ids.values.astype(_ID), ids.bounds * _ID.itemsize)
+            self._chunks = pa.concat_arrays([self._chunks, chunks])
+            self._ids = pa.concat_arrays([self._ids, packed])
+        return self._ids.take(places[:-1])
+
+    def _words(self, text: str) -> list[bytes]:
+        normalizer, splitter = self._preparation.normalizer, self._preparation.pre_tokenizer
+        words = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+        letter_bytes = self._vocabulary.letter_bytes
+        return [word.translate(letter_bytes).encode("latin-1") for word, _ in words]
+
+    def _symbols(self, words: pa.Array) -> Ragged:
+        data, bounds = bytes_of(words)
+        symbols = self._vocabulary.inner_ids[data]
+        symbols[bounds[1:] - 1] = self._vocabulary.final_ids[data[bounds[1:] - 1]]
+        return Ragged(symbols, bounds)
+
+    def _encode_simple(self, chunks: pa.Array) -> Ragged:
+        words = pc.binary_replace_slice(chunks, 0, self._skipped or 0, "")
+        return self._vocabulary.rules.apply(self._symbols(words))
+
+    def _encode_prepared(self, chunks: pa.Array) -> Ragged:
+        words, specials, chunk_ends = [], {}, [0]
+        for chunk in as_python(chunks):
+            for number, part in enumerate(self._special.split(chunk.decode(errors="replace"))):
+                if number % 2:
+                    specials[len(words)] = self._vocabulary.special_ids[part]
+                # A special token is a word of one symbol, which is filled in below.
+                words += [b"?"] if number % 2 else self._words(part)
             chunk_ends.append(len(words))
-        spelled = "".join(words).translate(vocabulary.letter_bytes).encode("latin-1")
-        data, bounds = np.frombuffer(spelled, np.uint8), bounds_of([len(word) for word in words])
-        symbols = vocabulary.inner_ids[data]
-        symbols[bounds[1:] - 1] = vocabulary.final_ids[data[bounds[1:] - 1]]
-        ids = vocabulary.rules.apply(Ragged(symbols, bounds))
-        return as_python(as_binaries(ids.values.astype(_ID), ids.bounds[chunk_ends] * _ID.itemsize))
+        symbols = self._symbols(pa.array(words, pa.large_binary()))
+        symbols.values[symbols.bounds[list(specials)]] = list(specials.values())
+        ids = self._vocabulary.rules.apply(symbols)
+        return Ragged(ids.values, ids.bounds[chunk_ends])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -190,7 +212,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = encoder.encode(texts)
         return as_lists(ids.values.astype(np.int32), ids.bounds), ids.sizes
 
-    return map_texts(docs, ["doc_id"], kernel, "token_ids array<int>, n_tokens long")
+    return map_texts(docs, ["doc_id"], kernel, "token_ids array<int>, n_tokens long", _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -202,7 +224,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
-            for rows in slices(sizes, SLICE_BYTES // _ID.itemsize):
+            for rows in slices(sizes, _SLICE_BYTES // _ID.itemsize):
                 ids = batch["token_ids"][rows].flatten().fill_null(-1).to_numpy()
                 texts = vocabulary.decode(Ragged(ids, bounds_of(sizes[rows])))
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": texts})
@@ -223,7 +245,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = encoder.encode(texts)
         return ids.sizes, as_binaries(ids.values, ids.bounds * _ID.itemsize), vocabulary.decode(ids)
 
-    return map_texts(docs, ["doc_id"], kernel, "n_tokens long, packed_ids binary, decoded string")
+    added = "n_tokens long, packed_ids binary, decoded string"
+    return map_texts(docs, ["doc_id"], kernel, added, _SLICE_BYTES)
 
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

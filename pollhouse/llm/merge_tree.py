@@ -15,6 +15,7 @@ import numpy as np
 from pollhouse.llm.arrays import Ragged, places_within
 
 _GONE = -1
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class MergeRules:
@@ -23,10 +24,13 @@ class MergeRules:
     def __init__(self, rules: Sequence[tuple[int, int, int]]):
         left, right, self._merged = np.array(rules, np.int64).reshape(-1, 3).T
         self._no_rank = len(rules)
-        pairs = left << 32 | right
-        order = np.argsort(pairs, kind="stable")
-        self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
-        self._ranks = np.append(order, self._no_rank)
+        # An open-addressing table of ranks, sparse enough that few look-ups take a second step.
+        self._pairs, self._slots = np.append(left << 32 | right, 0), 16 * len(rules) + 1
+        self._ranks = np.full(self._slots + len(rules), self._no_rank, np.int32)
+        for rank, slot in enumerate(self._first_slots(self._pairs[:-1]).tolist()):
+            while self._ranks[slot] != self._no_rank:
+                slot += 1
+            self._ranks[slot] = rank
 
     def apply(self, words: Ragged) -> Ragged:
         """Merge the symbols of each word until no rule matches."""
@@ -44,10 +48,19 @@ class MergeRules:
             symbols[places] = grid[rows, columns]
         return Ragged(symbols, words.bounds).where(symbols != _GONE)
 
+    def _first_slots(self, pairs: np.ndarray) -> np.ndarray:
+        return ((pairs.view(np.uint64) * _SPREAD >> 32) * self._slots >> 32).view(np.int64)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
-        found = self._pairs.searchsorted(pairs)
-        return np.where(self._pairs[found] == pairs, self._ranks[found], self._no_rank)
+        pairs = (left << 32 | right).ravel()
+        slots = self._first_slots(pairs)
+        ranks = self._ranks[slots].astype(np.int64)
+        astray = np.flatnonzero((ranks != self._no_rank) & (self._pairs[ranks] != pairs))
+        while astray.size:
+            slots[astray] += 1
+            ranks[astray] = found = self._ranks[slots[astray]]
+            astray = astray[(found != self._no_rank) & (self._pairs[found] != pairs[astray])]
+        return ranks.reshape(left.shape)
 
     def _merge_in_place(self, symbols: np.ndarray, height: int) -> None:
         count, width = symbols.shape

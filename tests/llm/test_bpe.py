@@ -23,7 +23,8 @@ WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = [
     *(" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\u1680", "\u0085", "\x1c", "\x00"),
     *("It's", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "ﬁ", "²", "2024", "...", "漢字", "🙂"),
-    *("à", "a", ",", ".", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("à", "a", " straße", " niño", ",", ".", "'s"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
