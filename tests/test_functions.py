@@ -33,7 +33,7 @@ CASES = [
     (text.strip_quotes, "string", {'it\'s "ok" “sí”': "its ok “sí”", None: None}),
     (text.is_blank, "string", {"": True, "\t\N{NO-BREAK SPACE}\n": True, " a": False, None: None}),
     (text.phone_key, "string", {" +0055 ": "55", "000": None, "0999": None, "5 5": None}),
-    (text.words, "string", {"Caída de FIBRA, 12": ["caída", "fibra"], None: []}),
+    (text.words, "string", {"Caída de FIBRA, 12": ["caída", "de", "fibra"], None: []}),
     (ticket_codes.fault_type_code, "string", {"Física": 2, "Revision": 4, "Revisión": 5, None: 5}),
     (ticket_codes.ticket_type_code, "string", {"Causa de falla": 1, "causa de falla": 2, None: 2}),
     (ticket_codes.criticality_code, "int", {1000: 1, 2000: 2, 3000: 3, 4000: 1, None: 1}),
