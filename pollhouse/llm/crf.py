@@ -14,9 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pollhouse.llm.arrays import Ragged
+from pollhouse.llm.arrays import Ragged, slices
 
 _LARGEST_SCORE = 30
+# Whole sequences are taken together up to about this many tokens, which fit a processor's cache.
+_AT_ONCE = 1 << 15
 
 
 class Posterior(NamedTuple):
@@ -47,6 +49,13 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 def forward_backward(scores: Ragged, coupling: float) -> Posterior:
     """The posterior over the tags of all sequences, given each token's score for tag 1."""
+    parts = (scores.bounds[rows.start : rows.stop + 1] for rows in slices(scores.sizes, _AT_ONCE))
+    batches = (Ragged(scores.values[part[0] : part[-1]], part - part[0]) for part in parts)
+    marginals, pairs, log_partitions = zip(*(_posterior(batch, coupling) for batch in batches))
+    return Posterior(np.concatenate(marginals), sum(pairs), sum(log_partitions))
+
+
+def _posterior(scores: Ragged, coupling: float) -> Posterior:
     odds = np.exp(np.clip(scores.values, -_LARGEST_SCORE, _LARGEST_SCORE))
     # The factor between each token and the one before. It is neutral between two sequences.
     links = np.full(len(odds) + 1, np.exp(np.clip(coupling, -_LARGEST_SCORE, _LARGEST_SCORE)))

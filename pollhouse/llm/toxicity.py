@@ -8,6 +8,7 @@ forward-backward marginals. Scoring needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.llm.arrays import Ragged, RangeHasher, as_binaries, as_lists, bytes_of, runs_of
 from pollhouse.llm.crf import fit_weights, forward_backward, minimise
-from pollhouse.llm.documents import in_fold, map_texts, read_table, whole_text
+from pollhouse.llm.documents import in_fold, map_texts, read_table, text_slices, whole_text
 from pollhouse.llm.shingles import shingles
 
 _PREFIX_BYTES, _SUFFIX_BYTES = (3, 4, 5, 6, 7, 9), (3, 5)
@@ -76,7 +77,7 @@ def _word_features(words: pa.Array) -> np.ndarray:
     parts = [(start, start), (start, end)]
     parts += [(start, np.minimum(start + length, end)) for length in _PREFIX_BYTES]
     parts += [(np.maximum(end - length, start), end) for length in _SUFFIX_BYTES]
-    return np.stack([hasher(*part) + np.uint64(kind) for kind, part in enumerate(parts)], axis=1)
+    return np.stack([hasher(*part).view(np.int64) ^ kind for kind, part in enumerate(parts)], 1)
 
 
 def tokenise(texts: pa.Array) -> Tokens:
@@ -159,6 +160,9 @@ class ToxicityModel:
         return scores, as_lists(spans, first.bounds)
 
 
+_UNTRAINED = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0, np.zeros(3))
+
+
 def derive_tags(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Tag the tokens of toxic texts that have a feature which clean texts all but lack."""
     owners, (words, _), distinct = tokens.words.owners, tokens.words, len(tokens.features)
@@ -188,7 +192,7 @@ def _tags_in_spans(texts: pa.Array, tokens: Tokens, spans: list[list[dict] | Non
     return tags
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The ``text`` and ``toxic`` flag of a bounded number of documents, drawn by hashes."""
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic")).groupBy("doc_id")
     has_spans = dict(labels.dtypes).get("spans", "").startswith("array<struct<start:")
@@ -207,8 +211,22 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     counted = drawn.withColumn("number", F.row_number().over(so_far))
     bounded = counted.where(F.col("number") <= training.documents)
     sample = bounded.withColumn("bytes", F.sum(size).over(so_far))
-    sample = sample.where(F.col("bytes") <= training.text_bytes)
-    return sample.toArrow().sort_by([("toxic", "ascending"), ("number", "ascending")])
+    return sample.where(F.col("bytes") <= training.text_bytes)
+
+
+def _fit_sample(sample: pa.Table, training: Training) -> ToxicityModel:
+    sample = sample.sort_by([("toxic", "ascending"), ("number", "ascending")])
+    # Copies of one toxic text would make all its words look like cues, so one of them is enough.
+    batches = (shingles(batch["text"], 5) for batch in text_slices(sample.to_batches()))
+    least = np.concatenate([np.minimum.reduceat(hashes, bounds[:-1]) for hashes, bounds in batches])
+    sample = sample.take(np.unique(least, return_index=True)[1])
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    tokens = tokenise(texts)
+    if "spans" in sample.column_names:
+        tags = _tags_in_spans(texts, tokens, sample["spans"].to_pylist())
+    else:
+        tags = derive_tags(tokens, toxic)
+    return ToxicityModel.from_tags(tokens, tags, toxic, training) if tags.any() else _UNTRAINED
 
 
 def fit_toxicity(
@@ -220,19 +238,15 @@ def fit_toxicity(
     otherwise the tags are derived. Null labels and ids are ignored, and an id with both labels is
     toxic. If the sample shows no sign of toxicity, the model scores every text 0.
     """
-    sample = _sample(docs, labels, training)
-    # Copies of one toxic text would make all its words look like cues, so one of them is enough.
-    hashes, bounds = shingles(sample["text"].combine_chunks(), 5)
-    sample = sample.take(np.unique(np.minimum.reduceat(hashes, bounds[:-1]), return_index=True)[1])
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    tokens = tokenise(texts)
-    if "spans" in sample.column_names:
-        tags = _tags_in_spans(texts, tokens, sample["spans"].to_pylist())
-    else:
-        tags = derive_tags(tokens, toxic)
-    if not tags.any():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, np.zeros(3))
-    return ToxicityModel.from_tags(tokens, tags, toxic, training)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := list(batches):
+            model = _fit_sample(pa.Table.from_batches(sample), training)
+            yield pa.record_batch({name: [value] for name, value in vars(model).items()})
+
+    schema = "features array<long>, weights array<double>, coupling double, pooling array<double>"
+    fitted = _sample(docs, labels, training).repartition(1).mapInArrow(fit, schema).collect()
+    return ToxicityModel(*map(np.array, fitted[0])) if fitted and fitted[0].features else _UNTRAINED
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -247,8 +261,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    judged = map_texts(docs, [F.struct("*").alias("doc")], model.judge, _JUDGEMENT, _SLICE_BYTES)
-    return judged.where(F.col("score") < threshold).select("doc.*")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (rows,) in (batch.columns for batch in batches):
+            texts = rows.field("text").cast(pa.string()).fill_null("")
+            for batch in text_slices([pa.record_batch({"doc": rows, "text": texts})], _SLICE_BYTES):
+                yield batch.select(["doc"]).filter(model.judge(batch["text"])[0] < threshold)
+
+    whole_rows = docs.select(F.struct("*").alias("doc"))
+    return whole_rows.mapInArrow(keep, whole_rows.schema).select("doc.*")
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
