@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -124,6 +124,7 @@ def _frequent(counts: DataFrame, shape: Architecture) -> tuple[_Lexicon, int, in
 
 def _train_stage(docs: DataFrame, lexicon: _Lexicon, network: LogBilinear, all_tokens: int) -> None:
     """Let each task learn from its documents, and move by the mean change, weighted by tokens."""
+    lexicon = replace(lexicon, tokens=lexicon.tokens.take(np.arange(lexicon.symbols)))
     size = len(network.parameters)
     bounds = np.append(np.arange(0, size, _CHUNK), size)
 

@@ -12,23 +12,28 @@ from itertools import pairwise
 
 import numpy as np
 
-from pollhouse.llm.arrays import Ragged, places_within
+from pollhouse.llm.arrays import Ragged
 
 # So many tokens share one draw of so many noise symbols, and so many groups make a step.
 _GROUP, _NOISE, _GROUPS_PER_STEP = 64, 16, 32
 _LEARNING_RATE = 0.15
-_SCORED_AT_ONCE = 2048
+_LOGITS_AT_ONCE = 1 << 17
+# Its exponential still fits single precision.
+_LARGEST_LOGIT = 60
 
 
 def _descend(table: np.ndarray, energy: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
     """One AdaGrad step for the rows of a table that a batch has touched."""
     order = np.argsort(rows, kind="stable")
-    rows = rows[order]
+    rows = rows.take(order)
     firsts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    rows, slopes = rows[firsts], np.add.reduceat(slopes.take(order, axis=0), firsts)
-    energy[rows] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
-    slopes *= (_LEARNING_RATE / np.sqrt(energy[rows]))[:, None]
-    table[rows] = table.take(rows, axis=0) - slopes
+    # Adding columns in pairs, as complex numbers, halves the calls that each short sum costs.
+    paired = np.add.reduceat(slopes.take(order, axis=0).view(np.complex64), firsts)
+    rows, slopes = rows[firsts].astype(np.intp), paired.view(np.float32)
+    energy[rows] = spent = energy[rows] + np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+    slopes *= (_LEARNING_RATE / np.sqrt(spent))[:, None]
+    whole_row = f"V{table.strides[0]}"
+    table.view(whole_row).put(rows, (table.take(rows, axis=0) - slopes).view(whole_row))
 
 
 class LogBilinear:
@@ -39,6 +44,8 @@ class LogBilinear:
     """
 
     def __init__(self, frequencies: np.ndarray, context: int, width: int, classes: int, seed: int):
+        if width % 2:
+            raise ValueError("the width of the vectors must be even")
         self.context, self.width = context, width
         self.unigram = frequencies / frequencies.sum()
         # Classes of equal root frequency keep both steps of the choice short.
@@ -64,14 +71,18 @@ class LogBilinear:
         parts = np.split(self.parameters, np.cumsum(sizes)[:-1])
         return [part.reshape(-1, self.width) for part in parts[:3]], parts[3:]
 
-    def _histories(self, texts: Ragged) -> np.ndarray:
-        """For each token, the symbols before it, the nearest first."""
-        places = places_within(texts.sizes)
-        columns = [
-            np.where(places >= back, np.roll(texts.values, back), 0)
-            for back in range(1, self.context + 1)
-        ]
-        return np.stack(columns, axis=1).astype(self._index_type)
+    def _histories(self, texts: Ragged, tokens: np.ndarray) -> np.ndarray:
+        """For each of the given tokens, the symbols before it, the nearest first."""
+        histories = np.zeros((len(texts.values) + self.context, self.context), self._index_type)
+        for back in range(self.context):
+            histories[back + 1 : len(texts.values) + back + 1, back] = texts.values
+            histories[texts.bounds[:-1, None] + np.arange(back + 1), back] = 0
+        return histories.take(tokens, axis=0)
+
+    def _choices(self, symbols: np.ndarray) -> np.ndarray:
+        """The output rows of these symbols, and those of their classes."""
+        classes = (len(self.unigram) + self._class_of).astype(self._index_type)
+        return np.stack([symbols.astype(self._index_type), classes.take(symbols)])
 
     @staticmethod
     def _predict(inputs: np.ndarray, mixers: np.ndarray, histories: np.ndarray) -> tuple:
@@ -85,21 +96,21 @@ class LogBilinear:
         (inputs, mixers, outputs), energies = self._tables()
         order = random.permutation(len(texts.values))
         order = np.resize(order, (-(-len(order) // _GROUP), _GROUP))
-        noise = random.choice(len(self.unigram), (len(order), _NOISE), p=self.unigram)
-        symbols = np.hstack([texts.values[order], noise])
-        choices = np.stack([symbols, len(self.unigram) + self._class_of[symbols]], axis=1)
-        choices = choices.astype(self._index_type)
-        histories = self._histories(texts).take(order, axis=0)
+        drawn = random.multinomial(len(order) * _NOISE, self.unigram)
+        noise = random.permutation(np.repeat(np.arange(len(drawn)), drawn)).reshape(-1, _NOISE)
+        true, noise = self._choices(texts.values[order]), self._choices(noise)
+        histories = self._histories(texts, order)
 
         for first in range(0, len(order), _GROUPS_PER_STEP):
-            rows = choices[first : first + _GROUPS_PER_STEP]
-            history = histories[first : first + _GROUPS_PER_STEP].reshape(-1, self.context)
+            groups = slice(first, first + _GROUPS_PER_STEP)
+            history = histories[groups].reshape(-1, self.context)
+            rows = np.append(true[:, groups], noise[:, groups].swapaxes(0, 1))
             seen, predicted = self._predict(inputs, mixers, history)
             slope, output_slopes = _contrast(predicted, outputs.take(rows, axis=0))
             input_slopes = (slope @ mixers.T).reshape(-1, self.width)
             _descend(inputs, energies[0], history.ravel(), input_slopes)
             _descend(mixers, energies[1], np.arange(len(mixers)), seen.T @ slope)
-            _descend(outputs, energies[2], rows.ravel(), output_slopes)
+            _descend(outputs, energies[2], rows, output_slopes)
 
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of each token's probability after the tokens before it."""
@@ -108,12 +119,13 @@ class LogBilinear:
         symbols[:, -1] += np.log(self.unigram / self._class_shares[self._class_of])
         classes[:, -1] += np.log(self._class_shares)
         order = np.argsort(texts.values.astype(self._index_type), kind="stable")
-        targets, histories = texts.values[order], self._histories(texts).take(order, axis=0)
+        targets, histories = texts.values[order], self._histories(texts, order)
         starts, result = np.searchsorted(targets, self._class_bounds), np.empty(len(order))
         for number, (low, high) in enumerate(pairwise(self._class_bounds)):
-            for first in range(starts[number], starts[number + 1], _SCORED_AT_ONCE):
-                some = slice(first, min(first + _SCORED_AT_ONCE, starts[number + 1]))
-                predicted = self._predict(inputs, mixers, histories[some])[1].T
+            at_once = 1 + _LOGITS_AT_ONCE // (high - low + len(classes))
+            for first in range(starts[number], starts[number + 1], at_once):
+                some = slice(first, min(first + at_once, starts[number + 1]))
+                predicted = self._predict(inputs, mixers, histories[some])[1].T.copy()
                 of_class = _log_softmax(classes @ predicted, number)
                 in_class = _log_softmax(symbols[low:high] @ predicted, targets[some] - low)
                 result[order[some]] = of_class + in_class
@@ -123,25 +135,29 @@ class LogBilinear:
 def _contrast(predicted: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slopes of the contrastive loss for the predictions and for the output vectors.
 
-    ``vectors`` holds, per group and step of the choice, the tokens' true choices and then noise.
+    ``vectors`` holds the tokens' true symbols, their true classes, and then each group's noise. It
+    is overwritten by its slopes.
     """
-    width = predicted.shape[1]
-    predicted = predicted.reshape(-1, 1, _GROUP, width)
-    true, noise = vectors[:, :, :_GROUP], vectors[:, :, _GROUP:]
+    count, width = predicted.shape
+    grouped = predicted.reshape(-1, _GROUP, width)
+    true = vectors[: 2 * count].reshape(2, count, width)
+    noise = vectors[2 * count :].reshape(len(grouped), -1, width)
 
     def taken_for_true(logits: np.ndarray) -> np.ndarray:
-        return 1 / (1 + _NOISE * np.exp(np.minimum(-logits, 60)))
+        odds = np.exp(np.minimum(logits, _LARGEST_LOGIT, out=logits), out=logits)
+        return np.divide(odds, odds + _NOISE, out=odds)
 
-    missed = taken_for_true(np.einsum("gsti,gti->gst", true, predicted[:, 0]))[..., None] - 1
-    fooled = taken_for_true(predicted @ noise.swapaxes(2, 3))
-    slope = (missed * true + fooled @ noise).sum(axis=1).reshape(-1, width)
+    missed = taken_for_true(np.einsum("sti,ti->st", true, predicted)) - 1
+    fooled = taken_for_true(grouped @ noise.swapaxes(1, 2).copy())
+    slope = np.einsum("st,sti->ti", missed, true) + (fooled @ noise).reshape(count, width)
     slope[:, -1] = 0
-    output_slopes = np.concatenate([missed * predicted, fooled.swapaxes(2, 3) @ predicted], axis=2)
-    return slope, output_slopes.reshape(-1, width)
+    np.einsum("st,ti->sti", missed, predicted, out=true)
+    np.matmul(fooled.swapaxes(1, 2), grouped, out=noise)
+    return slope, vectors
 
 
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
     """The log probability of the chosen row in each column."""
     logits -= logits.max(axis=0)
     picked = logits[chosen, np.arange(logits.shape[1])]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+    return picked - np.log(np.ones_like(logits[:, 0]) @ np.exp(logits, out=logits))
