@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.llm.arrays import Ragged, as_lists, as_python, bytes_of, slices, spanning_links
-from pollhouse.llm.documents import map_texts, whole_text
+from pollhouse.llm.documents import map_batches, map_texts, whole_text
 from pollhouse.operators.components import connected_components
 from pollhouse.operators.joins import lookup_join
 from pollhouse.sources.scratch import Stage, staging, stored
@@ -59,7 +59,7 @@ def cluster_texts(items: DataFrame, measure: Measure, block_bytes: int = BLOCK_B
         nodes = stage(signed.groupBy("digest").agg(first).select("digest", "first.*"))
         crowd = stage(_with_texts(stage(_sociable(nodes)), items))
         central = stage(_links_to_centres(crowd, measure))
-        further = _links_of_loose_members(crowd, central, measure, block_bytes, stage)
+        further = stage(_links_of_loose_members(crowd, central, measure, block_bytes, stage))
         roots = connected_components(further.union(central.select("node", "centre.node")))
         clusters = nodes.join(roots, F.col("node") == F.col("vertex"), "left").select(
             "digest", F.coalesce("root", "node").alias("cluster")
@@ -129,7 +129,7 @@ def _links_to_centres(crowd: DataFrame, measure: Measure) -> DataFrame:
     pairs = pairs.where(F.col("node") != F.col("centre.node")).distinct()
     own = pairs.join(crowd.select("node", "text"), "node").withColumn("hub", F.col("centre.node"))
     both = lookup_join(own, crowd.select("node", "text").toDF("hub", "other"), ["hub"])
-    return both.mapInArrow(verify, pairs.schema)
+    return map_batches(both, verify, pairs.schema)
 
 
 def _open_buckets(labelled: DataFrame, block_bytes: int) -> DataFrame:

@@ -17,6 +17,7 @@ TextKernel = Callable[[pa.Array], Sequence]
 
 # What a row weighs in a slice besides its text, so that short texts also come in bounded numbers.
 _ROW_BYTES = 256
+_BATCH_BYTES = 7 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +54,16 @@ def text_slices(
             yield batch[rows]
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over rows with texts, in batches of a few megabytes.
+
+    A batch is held several times outside the executor's heap, so the session's limit on its size is
+    set here. That has to outlast this call, as the rows are computed later, and changes no result.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def map_texts(
     docs: DataFrame,
     carried: Sequence[Column | str],
@@ -73,7 +84,7 @@ def map_texts(
             yield result
 
     given = docs.select(*carried, whole_text())
-    return given.mapInArrow(run, StructType(given.schema.fields[:-1] + added_schema.fields))
+    return map_batches(given, run, StructType(given.schema.fields[:-1] + added_schema.fields))
 
 
 def packed(docs: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pollhouse.llm.arrays import as_binaries, as_python, bytes_of, places_within
 from pollhouse.llm.documents import (
     doc_key,
     keep_documents,
+    map_batches,
     map_texts,
     read_table,
     text_slices,
@@ -66,7 +67,7 @@ def _blocks(docs: DataFrame, normalise: Normaliser, block_bytes: int) -> DataFra
 
     texts = docs.select(doc_key(), whole_text())
     key_type = texts.schema["doc_key"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_key {key_type}, position long, last long, value binary")
+    return map_batches(texts, cut, f"doc_key {key_type}, position long, last long, value binary")
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,7 @@ def _name_by_sorting(pieces: DataFrame) -> tuple[DataFrame, int]:
         .sortWithinPartitions("hash", "value")
     )
     unnamed = {"name": F.lit(None).cast("long"), "value": F.lit(None).cast("binary")}
-    runs = ordered.mapInArrow(_name_runs, pieces.drop("value").withColumns(unnamed).schema)
+    runs = map_batches(ordered, _name_runs, pieces.drop("value").withColumns(unnamed).schema)
     runs, unfinished = stored_and_count(runs, F.col("last") > 0)
     edges = runs.where(F.isnotnull("value"))
     shared = edges.groupBy("value").agg(F.collect_list("name").alias("of"))

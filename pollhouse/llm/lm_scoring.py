@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.llm.arrays import Ragged, as_binaries, as_lists, bytes_of, split_words
-from pollhouse.llm.documents import in_fold, map_texts, read_table, text_slices, whole_text
+from pollhouse.llm.documents import (
+    in_fold,
+    map_batches,
+    map_texts,
+    read_table,
+    text_slices,
+    whole_text,
+)
 from pollhouse.llm.log_bilinear import LogBilinear
 from pollhouse.operators.joins import lookup_join
 from pollhouse.sources.scratch import stored
@@ -70,7 +77,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             counts = np.bincount(tokens.values)
             yield pa.record_batch({"token": distinct, "count": counts}).filter(counts > 0)
 
-    tallies = docs.select(whole_text()).mapInArrow(tally, "token string, count long")
+    tallies = map_batches(docs.select(whole_text()), tally, "token string, count long")
     return tallies.groupBy("token").agg(F.sum("count").alias("count"))
 
 
@@ -151,7 +158,8 @@ def _train_stage(docs: DataFrame, lexicon: _Lexicon, network: LogBilinear, all_t
         mean = (total / _FIXED_POINT * all_tokens / seen).astype("f4")
         yield pa.record_batch({"start": [key[0].as_py()], "change": [mean.tobytes()]})
 
-    changes = docs.select(whole_text()).mapInArrow(learn, "start long, tokens long, change binary")
+    texts = docs.select(whole_text())
+    changes = map_batches(texts, learn, "start long, tokens long, change binary")
     means = changes.groupBy("start").applyInArrow(average, "start long, change binary")
     for start, change in means.collect():
         network.parameters[start : start + _CHUNK] += np.frombuffer(change, "f4")

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from pollhouse.llm.arrays import Ragged, RangeHasher, as_binaries, as_lists, bytes_of, runs_of
 from pollhouse.llm.crf import fit_weights, forward_backward, minimise
-from pollhouse.llm.documents import in_fold, map_texts, read_table, text_slices, whole_text
+from pollhouse.llm.documents import (
+    in_fold,
+    map_batches,
+    map_texts,
+    read_table,
+    text_slices,
+    whole_text,
+)
 from pollhouse.llm.shingles import shingles
 
 _PREFIX_BYTES, _SUFFIX_BYTES = (3, 4, 5, 6, 7, 9), (3, 5)
@@ -269,7 +276,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
                 yield batch.select(["doc"]).filter(model.judge(batch["text"])[0] < threshold)
 
     whole_rows = docs.select(F.struct("*").alias("doc"))
-    return whole_rows.mapInArrow(keep, whole_rows.schema).select("doc.*")
+    return map_batches(whole_rows, keep, whole_rows.schema).select("doc.*")
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
