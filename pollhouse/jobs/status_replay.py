@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pollhouse.functions.numbers import coerce_to_int
-from pollhouse.functions.times import HOUR, add_interval, moment
+from pollhouse.functions.times import DAY, HOUR, add_interval, moment
 from pollhouse.jobs.backfills import catch_up_schedule
 from pollhouse.jobs.feeds import RESPONSE
 from pollhouse.jobs.snapshots import (
@@ -21,14 +22,16 @@ from pollhouse.jobs.snapshots import (
 from pollhouse.jobs.status import LOGGED_AT, status_table
 from pollhouse.operators.joins import tenant_join
 from pollhouse.operators.latest import latest_single
-from pollhouse.operators.projection import union_by_name
+from pollhouse.operators.projection import literal_rows, union_by_name
 from pollhouse.operators.schedule import RUN, Schedule
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs
 from pollhouse.sources.layout import by_day, run_label
+from pollhouse.sources.scratch import stored
 from pollhouse.sources.warehouse import Warehouse
 
 _ENTRIES = f"array<struct<estatus: bigint, {LOGGED_AT}: timestamp_ntz, reason: string>>"
+_STEP = 7 * DAY
 
 
 def _run_statuses(inputs: Inputs, schedules: Sequence[Schedule], settings: Settings) -> DataFrame:
@@ -76,28 +79,44 @@ def _log_run(entries: Column, run: Column) -> Column:
     return F.when(reason.isNull(), entries).otherwise(F.concat(entries, entry))
 
 
-def replay_statuses(inputs: Inputs, schedules: Sequence[Schedule], settings: Settings) -> DataFrame:
+def _steps(schedules: Sequence[Schedule], step: timedelta) -> Iterator[list[Schedule]]:
+    """The schedules cut into consecutive spans of time, leaving out those without a run."""
+    start = schedules[0].first
+    while start <= schedules[-1].last:
+        if parts := [part for runs in schedules if (part := runs.within(start, start + step))]:
+            yield parts
+        start += step
+
+
+def replay_statuses(
+    inputs: Inputs, schedules: Sequence[Schedule], settings: Settings, step: timedelta = _STEP
+) -> DataFrame:
     """Every row that the runs of consecutive schedules add to an empty log.
 
     ``reason`` is ``changed``, or ``new`` for a node that the log does not hold (any more), and
     ``purged`` marks the rows that have expired by the last run. Whether a run logs a node depends
-    on when it was last logged, so each node's runs are folded in order. That list has one element
-    per run, whatever the number of samples: where the live job logs every status of tied samples,
-    a replay logs only the lowest.
+    on when it was last logged, so its runs are folded in order, one ``step`` of time after another,
+    and only its newest entry is carried over. A step has one element per run, whatever the number
+    of samples: where the live job logs every status of tied samples, a replay logs only the lowest.
     """
     if any(later.first <= earlier.last for earlier, later in zip(schedules, schedules[1:])):
         raise ValueError("the schedules have to follow one another")
     purged_before = add_interval(_previous_run(schedules), -settings.retention)
     runs = F.collect_list(F.struct(RUN, "estatus", purged_before.alias("purged_before")))
-    entries = F.aggregate(F.sort_array("runs"), F.array().cast(_ENTRIES), _log_run)
+    carried = F.coalesce("carried", F.array().cast(_ENTRIES))
+    entries = F.aggregate(F.sort_array(F.coalesce("runs", F.array())), carried, _log_run)
+    added = F.slice("entries", F.col("known") + 1, F.size("entries"))
+    state = StructType.fromDDL(f"nodo_id bigint, carried {_ENTRIES}")
+    newest, logged = literal_rows(inputs["node_catalog"].sparkSession, [], state), []
+    for parts in _steps(schedules, step):
+        by_node = _run_statuses(inputs, parts, settings).groupBy(F.col("node_id").alias("nodo_id"))
+        both = by_node.agg(runs.alias("runs")).join(newest, "nodo_id", "full")
+        folded = both.select("nodo_id", F.size(carried).alias("known"), entries.alias("entries"))
+        folded = stored(folded)
+        logged.append(folded.select("nodo_id", F.inline(added)))
+        newest = folded.select("nodo_id", F.slice("entries", -1, 1).alias("carried"))
     cutoff = _last_run(schedules) - settings.retention
-    return (
-        _run_statuses(inputs, schedules, settings)
-        .groupBy(F.col("node_id").alias("nodo_id"))
-        .agg(runs.alias("runs"))
-        .select("nodo_id", F.inline(entries))
-        .withColumn("purged", F.col(LOGGED_AT) < moment(cutoff))
-    )
+    return union_by_name(*logged).withColumn("purged", F.col(LOGGED_AT) < moment(cutoff))
 
 
 def _last_run(schedules: Sequence[Schedule]) -> datetime:

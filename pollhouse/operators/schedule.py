@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.functions.times import EPOCH, SECOND, add_interval, ceil_time, moment
+from pollhouse.functions.times import EPOCH, MICROSECOND, SECOND, add_interval, ceil_time, moment
 from pollhouse.operators.filters import lookback_filter
 from pollhouse.operators.projection import stamp_run_time
 
@@ -48,6 +48,12 @@ class Schedule:
         """The first run time that is later than ``time``, as if the schedule never ended."""
         return self.first + max((time - self.first) // self.period + 1, 0) * self.period
 
+    def within(self, start: datetime, end: datetime) -> Schedule | None:
+        """The runs from ``start`` to just before ``end``; None if there is none."""
+        first = self.next_after(start - MICROSECOND)
+        last = min(self.next_after(end - MICROSECOND) - self.period, self.last)
+        return Schedule(first, last, self.period) if first <= last else None
+
     def assign(self, samples: DataFrame, time: str, lookback: timedelta) -> DataFrame:
         """Each sample once per run whose lookback holds it, with that run in ``run_time``."""
         visible = lookback_filter(samples, time, self.last, self.last - self.first + lookback)

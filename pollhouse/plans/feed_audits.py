@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.functions.numbers import is_positive
-from pollhouse.functions.times import seconds_between, time_slice
+from pollhouse.functions.times import DAY, seconds_between, time_slice
 from pollhouse.operators.filters import filled, tenant_filter
 from pollhouse.operators.joins import lookup_join, missing_entities
 from pollhouse.operators.projection import union_by_name, union_labelled
+from pollhouse.operators.running import running_before
 from pollhouse.settings import DEFAULTS, Settings
 from pollhouse.sources.inputs import Inputs, ParquetInputs, read_input
 
@@ -51,7 +52,8 @@ def find_gaps(traffic: DataFrame, longer_than: timedelta) -> DataFrame:
     """Consecutive sample times of an interface that leave more than ``longer_than`` uncovered.
 
     A sample covers the ``weight`` seconds up to its time. No such gap fits inside a slice of that
-    length, so each slice is first reduced to its two ends, however many samples it holds.
+    length, so each slice is first reduced to its two ends, however many samples it holds. The ends
+    are ordered a day at a time, so no task holds an interface's whole history.
     """
     coverage = F.when(is_positive("weight"), F.col("weight")).otherwise(0.0)
     first = F.min(F.struct("sample_ts", (-coverage).alias("minus_coverage")))
@@ -60,10 +62,11 @@ def find_gaps(traffic: DataFrame, longer_than: timedelta) -> DataFrame:
         .groupBy("interface_id", time_slice("sample_ts", longer_than).alias("slice"))
         .agg(first.alias("first"), F.max("sample_ts").alias("last"))
     )
-    last_seen = F.lag("last").over(Window.partitionBy("interface_id").orderBy("slice"))
+    day, last_seen = time_slice("last", DAY), {"last_seen": (F.max, "last")}
     uncovered = seconds_between("last_seen", "next_seen") + F.col("first.minus_coverage")
     return (
-        slices.withColumns({"last_seen": last_seen, "next_seen": F.col("first.sample_ts")})
+        running_before(slices, ["interface_id"], ["slice"], day, last_seen)
+        .withColumn("next_seen", F.col("first.sample_ts"))
         .select("interface_id", "last_seen", "next_seen", uncovered.alias("uncovered_seconds"))
         .where(F.col("uncovered_seconds") > longer_than.total_seconds())
     )
