@@ -11,11 +11,12 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.functions.numbers import clamp, finite_or_zero, non_negative
 from pollhouse.operators.filters import filled
+from pollhouse.operators.joins import lookup_join
 from pollhouse.operators.projection import union_by_name
 from pollhouse.sources.inputs import Inputs, ParquetInputs
 from pollhouse.sources.scratch import cut_lineage
@@ -45,12 +46,15 @@ def hourly_signals(inputs: Inputs) -> DataFrame:
     # A node's interfaces differ by orders of magnitude, so each is compared with itself first.
     # Otherwise one missed poll of the uplink would look like a collapse of the node's traffic.
     rate = F.col("in_avg_bps") + F.col("out_avg_bps")
-    usual = F.avg("traffic").over(Window.partitionBy("node_id", "interface_id"))
-    traffic = (
+    interface = ["node_id", "interface_id"]
+    levels = (
         readings("traffic_samples", "traffic", rate, "interface_id")
         .groupBy(*keys, "interface_id")
         .agg(F.avg("traffic").alias("traffic"))
-        .withColumn("traffic", F.col("traffic") - usual)
+    )
+    usual = levels.groupBy(*interface).agg(F.avg("traffic").alias("usual"))
+    traffic = lookup_join(levels, usual, interface).select(
+        *keys, (F.col("traffic") - F.col("usual")).alias("traffic")
     )
     errors = finite_or_zero("in_errors") + finite_or_zero("out_errors")
     signals = union_by_name(
@@ -63,20 +67,21 @@ def hourly_signals(inputs: Inputs) -> DataFrame:
 
 
 def deviations(signals: DataFrame) -> DataFrame:
-    """Replace each signal by its distance from the node's median, in robust standard deviations."""
-    # A node has one row per hour here, however many samples it sent.
-    history = Window.partitionBy("node_id")
-    quartiles = {
-        f"_{name}": F.percentile(name, [0.25, 0.5, 0.75]).over(history) for name in SIGNALS
-    }
+    """Replace each signal by its distance from the node's median, in robust standard deviations.
+
+    The quartiles come from mergeable sketches, so no task holds a node's whole history.
+    """
+    quartiles = {f"_{name}": F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in SIGNALS}
+    signals = cut_lineage(signals)
+    usual = signals.groupBy("node_id").agg(*(of.alias(name) for name, of in quartiles.items()))
 
     def deviation(name: str) -> Column:
         low, median, high = (F.get(f"_{name}", index) for index in range(3))
         spread = F.greatest((high - low) / _QUARTILE_RANGE, F.lit(LEAST_SPREAD[name]))
         return (F.col(name) - median) / spread
 
-    measured = signals.withColumns(quartiles).withColumns({n: deviation(n) for n in SIGNALS})
-    return measured.drop(*quartiles)
+    measured = lookup_join(signals, usual, ["node_id"])
+    return measured.withColumns({name: deviation(name) for name in SIGNALS}).drop(*quartiles)
 
 
 def _whitening(rows: DataFrame) -> np.ndarray:
