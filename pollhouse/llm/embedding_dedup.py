@@ -4,6 +4,9 @@ Equal vectors become one node. The nodes are dealt into the cells of
 :mod:`pollhouse.llm.projections`, and a cell of any size is cut into blocks that meet in pairs. A
 task counts the collisions between two blocks, verifies the candidates in double precision, and
 returns each node's number of links and a few spanning links, never the pairs themselves.
+
+A larger corpus needs more tables of cells. They are searched a few at a time, and each pass frees
+its shuffle, so the working space stays a small multiple of the vectors however many there are.
 """
 
 from __future__ import annotations
@@ -14,15 +17,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from pollhouse.llm.arrays import as_lists, slices, spanning_links
 from pollhouse.llm.documents import read_table
 from pollhouse.llm.projections import Projections
 from pollhouse.operators.components import connected_components
 from pollhouse.operators.joins import lookup_join
-from pollhouse.sources.scratch import stored, stored_and_count
+from pollhouse.operators.projection import union_by_name
+from pollhouse.sources.scratch import Stage, staging, stored
 
 _VALUES_AT_ONCE = 1 << 18
 
@@ -35,6 +40,7 @@ class CosineSearch:
         recall: The probability of finding a pair right at the threshold; closer pairs do better.
         cell_vectors: The mean size of a cell to aim for.
         block_vectors: The size of the blocks that larger cells are cut into.
+        tables_at_once: How many tables a pass searches; each takes one copy of the vectors.
     """
 
     threshold: float = 0.9
@@ -42,6 +48,7 @@ class CosineSearch:
     projections: int = 48
     cell_vectors: int = 256
     block_vectors: int = 1024
+    tables_at_once: int = 2
     seed: int = 0
 
 
@@ -52,8 +59,8 @@ def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _cells(nodes: DataFrame, projections: Projections) -> DataFrame:
-    """Each ``node`` with its ``cells``, one per table."""
+def _members(nodes: DataFrame, projections: Projections, tables: range, *carried: str) -> DataFrame:
+    """A row per node and ``table``, with its ``cell`` there and the ``carried`` columns."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,11 +68,20 @@ def _cells(nodes: DataFrame, projections: Projections) -> DataFrame:
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
                 for rows in slices(np.full(len(alike), length), _VALUES_AT_ONCE):
-                    cells = projections.cells(np.divide(*_matrix(alike["embedding"][rows])))
-                    listed = as_lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
-                    yield pa.record_batch({"node": alike["node"][rows], "cells": listed})
+                    cells = projections.cells(np.divide(*_matrix(alike["embedding"][rows])), tables)
+                    listed = as_lists(cells.ravel(), np.arange(len(cells) + 1) * len(tables))
+                    yield alike[rows].append_column("cells", listed).select([*carried, "cells"])
+
+    schema = StructType([nodes.schema[name] for name in carried])
+    dealt = nodes.mapInArrow(deal, schema.add("cells", ArrayType(LongType())))
+    members = dealt.select(*carried, F.posexplode("cells").alias("table", "cell"))
+    return members.withColumn("table", F.col("table") + tables.start)
 
-    return nodes.select("node", "embedding").mapInArrow(deal, "node long, cells array<long>")
+
+def _involved(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A link matrix and its two sides without the rows and columns that have no link."""
+    rows, columns = linked.any(axis=1), linked.any(axis=0)
+    return linked[np.ix_(rows, columns)], left[rows], right[columns]
 
 
 def _compare_blocks(tile: pa.Table, projections: Projections, threshold: float) -> pa.Table:
@@ -74,17 +90,17 @@ def _compare_blocks(tile: pa.Table, projections: Projections, threshold: float)
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     vectors, norms = _matrix(tile["embedding"].combine_chunks())
-    linked = projections.candidates(vectors[left] / norms[left], vectors[right] / norms[right])
+    units = vectors / norms
+    linked = projections.candidates(units[left], units[right])
     if low == high:
         linked &= nodes[left, None] < nodes[right]
 
-    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    linked, left, right = linked[np.ix_(rows, columns)], left[rows], right[columns]
-    # A pair counts in the first table in which it shares a cell.
-    cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in cells.T[:table]:
-        linked &= earlier[left, None] != earlier[right]
+    linked, left, right = _involved(linked, left, right)
     linked &= vectors[left] @ vectors[right].T / (norms[left] * norms[right].T) >= threshold
+    linked, left, right = _involved(linked, left, right)
+    # A pair counts in the first table in which it shares a cell.
+    for own, other in zip(*(projections.cells(units[at], range(table)).T for at in (left, right))):
+        linked &= own[:, None] != other
 
     links = np.zeros(len(tile), np.int64)
     links[left] += linked @ copies[right]
@@ -95,29 +111,45 @@ def _compare_blocks(tile: pa.Table, projections: Projections, threshold: float)
     return pa.concat_tables([counts, spanning])
 
 
-def _findings(nodes: DataFrame, count: int, search: CosineSearch) -> DataFrame:
+def _tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each member in every pair of blocks, ``low`` and ``high``, that its ``block`` is part of."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    seats = lookup_join(members, crowded, ["cell"], "left").select(
+        *members.columns,
+        F.pmod(F.xxhash64("node"), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
+    )
+    pair = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return seats.withColumns(pair).drop("partner")
+
+
+def _findings(nodes: DataFrame, search: CosineSearch, stage: Stage) -> DataFrame:
     """What :func:`_compare_blocks` finds in all pairs of blocks of all cells."""
-    cells = count / search.cell_vectors
+    cells = nodes.count() / search.cell_vectors
     projections = Projections.calibrated(
         search.threshold, search.recall, cells, search.projections, search.seed
     )
-    dealt = stored(_cells(nodes, projections))
-    members = dealt.select("node", "cells", F.posexplode("cells").alias("table", "cell"))
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / search.block_vectors).alias("blocks"))
-    seats = lookup_join(members, sizes, ["cell"]).select(
-        "*",
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
-    )
-    tiles = lookup_join(seats, nodes.select("node", "copies", "embedding"), ["node"]).withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    )
+    tables, blocks = range(projections.tables), F.ceil(F.count("*") / search.block_vectors)
+    sizes = _members(nodes, projections, tables).groupBy("cell").agg(blocks.alias("blocks"))
+    crowded = stage(sizes.where(F.col("blocks") > 1))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile, projections, search.threshold)
 
-    schema = "node long, other long, links long"
-    return tiles.groupBy("cell", "table", "low", "high").applyInArrow(compare, schema)
+    def search_from(first: int) -> DataFrame:
+        some = tables[first : first + search.tables_at_once]
+        tiles = _tiles(_members(nodes, projections, some, "node", "copies", "embedding"), crowded)
+        by_tile = tiles.groupBy("cell", "table", "low", "high")
+        return stage(by_tile.applyInArrow(compare, "node long, other long, links long"))
+
+    return union_by_name(*map(search_from, tables[:: search.tables_at_once]))
+
+
+def _digest(vector: Column) -> Column:
+    """128 bits that equal vectors share, or null for a vector that has no direction."""
+    finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    halves = (F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low"))
+    return F.when(finite & F.exists(vector, lambda value: value != 0), F.struct(*halves))
 
 
 def find_near_vectors(vectors: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -129,27 +161,27 @@ def find_near_vectors(vectors: DataFrame, search: CosineSearch = CosineSearch())
     of a component is kept, even if that row is repeated or all the ids are null.
     Vectors may be of any length, other columns are ignored, and no rows give no rows.
     """
-    vector = F.col("embedding")
-    usable = F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(
-        vector, lambda value: value != 0
-    )
-    rows = vectors.select("vec_id", F.when(usable, vector).alias("embedding"))
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
-    linkable = rows.where(vector.isNotNull())
-    nodes, count = stored_and_count(
-        linkable.groupBy("embedding").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
-    )
-
-    found = stored(_findings(nodes, count, search))
-    roots = connected_components(found.where(F.col("links") == 0).select("node", "other"))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    outcomes = nodes.join(links, "node", "left").join(roots.toDF("node", "root"), "node", "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    linked = lookup_join(linkable, outcomes, ["embedding"]).select(
-        "vec_id", "row", n_links.alias("n_links"), F.coalesce("root", "node").alias("component")
+    digested = vectors.select("vec_id", "embedding", _digest(F.col("embedding")).alias("digest"))
+    distinct = (
+        digested.where(F.isnotnull("digest"))
+        .groupBy("digest")
+        .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
     )
-    alone = rows.where(vector.isNull()).select("vec_id", "row", F.lit(0), "row")
-    placed = stored(linked.union(alone))
+    with staging(vectors.sparkSession) as stage:
+        nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
+        found = _findings(nodes.drop("digest"), search, stage)
+        roots = connected_components(found.where(F.col("links") == 0).select("node", "other"))
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        known = nodes.join(links, "node", "left").join(roots.toDF("node", "root"), "node", "left")
+        rows = stage(digested.drop("embedding").withColumn("row", F.monotonically_increasing_id()))
+        n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+        # A row without a node is a component of its own, under a number that no node has.
+        component = F.coalesce("root", "node", F.bitwise_not("row"))
+        placed = stored(
+            lookup_join(rows, known, ["digest"], "left").select(
+                "vec_id", "row", n_links.alias("n_links"), component.alias("component")
+            )
+        )
     components = placed.groupBy("component").agg(
         F.min("vec_id").alias("component_id"),
         F.min(F.struct(F.isnull("vec_id"), "vec_id", "row")).row.alias("keeper"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -18,6 +19,8 @@ from pollhouse.llm.arrays import mix
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
 _WINDOW_DEVIATIONS = 1.6
 _MOST_AXES, _TRIALS = 128, 8000
+# On this grid a projection has no rounding error, so every task finds the same cell for a vector.
+_GRID = 2.0**20
 
 
 @dataclass(frozen=True)
@@ -59,18 +62,18 @@ class Projections:
         return cls(tables, depth, axes, lines, half_window, min_collisions, seed)
 
     def _project(self, units: np.ndarray, purpose: int, count: int) -> np.ndarray:
-        random = np.random.default_rng([self.seed, purpose])
-        return units @ random.standard_normal((units.shape[1], count))
+        return _on_grid(units) @ _directions(self.seed, purpose, units.shape[1], count)
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's cell in each table. Tables, and vectors of other lengths, share no cell."""
-        keys = np.empty((len(units), self.tables), np.uint64)
-        for table in range(self.tables):
+    def cells(self, units: np.ndarray, tables: range | None = None) -> np.ndarray:
+        """Each vector's cell in these or all tables. Other tables or lengths have other cells."""
+        tables = range(self.tables) if tables is None else tables
+        keys = np.empty((len(units), len(tables)), np.uint64)
+        for column, table in enumerate(tables):
             projected = self._project(units, 1 + table, self.depth * self.axes)
             key = mix(np.array([table << 32 | units.shape[1]], np.uint64))
             for extreme in _extremes(projected.reshape(len(units), self.depth, self.axes)).T:
                 key = mix(key + extreme.astype(np.uint64))
-            keys[:, table] = key
+            keys[:, column] = key
         return keys.view(np.int64)
 
     def candidates(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -89,6 +92,15 @@ class Projections:
         return collisions >= self.min_collisions
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * _GRID) / _GRID
+
+
+@lru_cache(maxsize=64)
+def _directions(seed: int, purpose: int, dimensions: int, count: int) -> np.ndarray:
+    return _on_grid(np.random.default_rng([seed, purpose]).standard_normal((dimensions, count)))
+
+
 def _extremes(projected: np.ndarray) -> np.ndarray:
     """Which projection is furthest from zero, and on which side."""
     return np.concatenate([projected, -projected], axis=-1).argmax(axis=-1)

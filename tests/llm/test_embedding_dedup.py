@@ -44,14 +44,24 @@ def test_recall_just_above_the_threshold_and_no_link_just_below():
     assert not any(links[n] for n in range(800, 1600))
 
 
-def test_a_dense_cluster_is_counted_exactly_across_blocks(many_tasks):
+def test_a_vector_has_the_same_cells_alone_as_in_any_batch():
+    projections = Projections.calibrated(0.9, 0.99, 1_000_000, lines=48, seed=0)
+    batch, _ = pairs_at(0.9, 50)
+    alone = [projections.cells(unit[None], range(3, 7))[0] for unit in batch]
+    assert (projections.cells(batch)[:, 3:7] == alone).all()
+
+
+@pytest.mark.parametrize("tables_at_once", [2, 1000])
+def test_a_dense_cluster_is_counted_exactly_across_blocks(many_tasks, tables_at_once):
     random = np.random.default_rng(5)
     centres = random.normal(size=(40, 32))[np.minimum(random.integers(60, size=500), 39)]
     matrix = centres + 0.3 * random.normal(size=centres.shape)
     matrix = np.concatenate([matrix, matrix[:30], matrix[:10]])
     linked = (units(matrix) @ units(matrix).T >= 0.9) & ~np.eye(len(matrix), dtype=bool)
     groups = groups_of(range(len(matrix)), np.argwhere(linked).tolist())
-    search = CosineSearch(recall=1 - 1e-7, cell_vectors=30, block_vectors=50)
+    search = CosineSearch(
+        recall=1 - 1e-7, cell_vectors=30, block_vectors=50, tables_at_once=tables_at_once
+    )
     assert_rows(
         find_near_vectors(vectors(enumerate(matrix.tolist())), search),
         [(n, int(linked[n].sum()), min(group), n == min(group)) for n, group in groups.items()],
