@@ -132,13 +132,13 @@ def _links_to_centres(crowd: DataFrame, measure: Measure) -> DataFrame:
     return map_batches(both, verify, pairs.schema)
 
 
-def _open_buckets(labelled: DataFrame, block_bytes: int) -> DataFrame:
-    """The buckets with pairs left to compare, and their numbers of loose and settled blocks.
+def _open_buckets(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The buckets with several labels, and their numbers of members, loose and settled blocks.
 
     The settled members are those with the bucket's ``main`` label. Of buckets that have the same
     members in several bands, one is enough.
     """
-    by_label = _members(labelled).groupBy("bucket", "label").agg(
+    by_label = members.groupBy("bucket", "label").agg(
         F.sum("weight").alias("weight"),
         F.count("*").alias("members"),
         F.bit_xor(F.xxhash64("node")).alias("roster"),
@@ -150,11 +150,12 @@ def _open_buckets(labelled: DataFrame, block_bytes: int) -> DataFrame:
     )
     loose = F.col("weight") - F.col("main.weight")
     return (
-        buckets.where((loose > 0) & (F.col("members") > 2))
-        .groupBy("main", "weight", "roster")
+        buckets.where(loose > 0)
+        .groupBy("main", "weight", "members", "roster")
         .agg(F.min("bucket").alias("bucket"))
         .select(
             "bucket",
+            "members",
             F.col("main.label").alias("main"),
             F.ceil(loose / block_bytes).alias("loose_blocks"),
             F.ceil(F.col("main.weight") / block_bytes).alias("settled_blocks"),
@@ -190,7 +191,8 @@ def _links_of_loose_members(
             "node", "buckets", "weight", F.coalesce("label", "node").alias("label")
         )
     )
-    buckets = stage(_open_buckets(labelled, block_bytes))
+    # In a whole bucket of two, one is the centre and the other has been compared with it.
+    buckets = stage(_open_buckets(_members(labelled), block_bytes).where(F.col("members") > 2))
 
     # Boilerplate fills a bucket with texts that are otherwise unique. Counting elements rules
     # those out in linear time, where comparing their blocks would take quadratic time.
@@ -201,7 +203,9 @@ def _links_of_loose_members(
         leaving = inside.join(_loners(texts.join(inside, "node", "semi"), measure), "node", "semi")
         remaining = F.coalesce(F.array_except("buckets", "left"), "buckets")
         labelled = stage(labelled.join(leaving, "node", "left").withColumn("buckets", remaining))
-        buckets = _open_buckets(labelled, block_bytes)
+        # The centre may have left as a loner, so even two that stay have yet to be compared.
+        staying = lookup_join(_members(labelled), buckets.select("bucket"), ["bucket"])
+        buckets = _open_buckets(staying, block_bytes)
 
     settled = F.col("label") == F.col("main")
     draw, loose = F.xxhash64("node"), F.col("loose_blocks")

@@ -13,7 +13,7 @@ from pollhouse.llm.near_dedup import WeightedJaccard, drop_near_copies, find_nea
 from pollhouse.llm.shingles import bands_needed
 from tests.building import frame
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, edited, groups_of, prose, smallest_id
+from tests.llm.corpus import documents, edited, groups_of, prose, smallest_id, texts_of
 
 
 def signatures(bags, size):
@@ -112,6 +112,25 @@ def test_crowded_buckets_lose_no_link(draw, many_tasks):
     assert set(map(frozenset, found.values())) == set(map(frozenset, true_classes(texts).values()))
 
 
+def test_a_pair_among_loners_is_linked_when_a_loner_is_the_centre(draw):
+    measure, template = WeightedJaccard(), prose(draw, 200)
+    crowded = measure.buckets(texts_of([" ".join(template)]))
+
+    def least_central_first(count, own_words):
+        pages = [" ".join(template + prose(draw, own_words)) for _ in range(count)]
+        shared = (measure.buckets(texts_of(pages)) == crowded).sum(axis=1)
+        return [pages[n] for n in np.argsort(shared, kind="stable")]
+
+    texts = least_central_first(50, 20)[:2] + least_central_first(1000, 55)[-60:]
+    classes = true_classes(texts)
+    assert classes[0] == {0, 1}
+    items = frame("item int, text string", enumerate(texts))
+    found = {}
+    for row in cluster_texts(items, measure, block_bytes=40_000).collect():
+        found.setdefault(row.cluster, set()).add(row.item)
+    assert set(map(frozenset, found.values())) == set(map(frozenset, classes.values()))
+
+
 def test_no_documents():
     result = drop_near_copies(documents([]))
     assert result.dtypes == documents([]).dtypes and result.isEmpty()
