@@ -41,7 +41,7 @@ _MEMO_BYTES = 32 << 20
 _SLICE_BYTES = 4 << 20
 _SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 # Encoded both in chunks and whole, to refuse a splitter for which that makes a difference.
-_PROBE = "It is one.\nTwo,  3 4 ... five!\n\n six\n"
+CHUNK_PROBE = "It is one.\nTwo,  3 4 ... five!\n\n six\n"
 
 
 def _byte_letters() -> list[str]:
@@ -106,7 +106,7 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in as_python(joined)], pa.string())
 
 
-def _chunk_bounds(texts: Ragged) -> np.ndarray:
+def chunk_bounds(texts: Ragged) -> np.ndarray:
     """Byte offsets that no token spans: where white space begins, or a sign follows a letter."""
     data = texts.values
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
@@ -135,7 +135,7 @@ class Encoder:
         spaced = f" {_SMALL_LETTERS * 9}"
         forms = {(spaced[skipped:].encode(),): skipped for skipped in (0, 1)}
         self._skipped = forms.get(tuple(self._words(spaced)))
-        probe = _PROBE + "".join(specials)
+        probe = CHUNK_PROBE + "".join(specials)
         whole = self._encode_prepared(pa.array([probe.encode()])).values
         if not np.array_equal(self.encode(pa.array([probe])).values, whole):
             raise ValueError("the vocabulary's words run on into the space or sign after them")
@@ -143,7 +143,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         raw = bytes_of(texts)
-        cuts = _chunk_bounds(raw)
+        cuts = chunk_bounds(raw)
         coded = as_binaries(raw.values, cuts).dictionary_encode()
         ids = bytes_of(self._packed_ids(coded.dictionary).take(coded.indices))
         bounds = ids.bounds[np.searchsorted(cuts, raw.bounds)] // _ID.itemsize
