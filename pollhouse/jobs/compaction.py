@@ -8,8 +8,9 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pollhouse.schemas import LOAD_TIME
-from pollhouse.sources.history import RunHistory, runs_by_day
+from pollhouse.sources.history import RunHistory
 from pollhouse.sources.layout import day_label
+from pollhouse.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
@@ -31,18 +32,21 @@ def compact(
     target_file_bytes: int = TARGET_FILE_BYTES,
     load_time: str = LOAD_TIME,
 ) -> list[CompactedDay]:
-    """Merge each day before that of the run time, unless it is merged already.
+    """Merge each day before that of the run time, unless all its runs are merged already.
 
     Every day takes effect on its own, so a compaction that stops is finished by the next one. The
-    old batches stay on disk, unread, and are listed by ``Warehouse.retired``.
+    old batches are kept out of readers' sight, and ``Warehouse.retired`` lists them.
     """
-    reports = []
-    for day, runs in runs_by_day(history.labels()).items():
-        if day >= day_label(run_time) or history.days.holds(day):
+    history.settle()
+    spark, reports = history.location.spark, []
+    for day in (history.day(label) for label in history.days() if label < day_label(run_time)):
+        if not day.single:
             continue
-        size = sum(history.folder(run).size() for run in runs)
-        before = len(history.read(runs).inputFiles())
-        rows = history.merge_day(day, runs, load_time, math.ceil(size / target_file_bytes))["rows"]
-        reports.append(CompactedDay(day, rows, before, len(history.read(runs).inputFiles())))
+        size = sum(Location(spark, folder).size() for folder in day.folders.values())
+        rows, files = history.read(day.runs), max(math.ceil(size / target_file_bytes), 1)
+        before = len(rows.inputFiles())
+        merged = history.merge_day(day, rows.coalesce(files), load_time)["rows"]
+        after = len(history.read(day.runs).inputFiles())
+        reports.append(CompactedDay(day.label, merged, before, after))
         log.info("%s: %s", history.location, reports[-1])
     return reports

@@ -8,21 +8,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.functions import ColumnOrName
+from pollhouse.operators.filters import filled
 from pollhouse.operators.latest import latest_single
 from pollhouse.operators.mutations import delete_by_ids, unexpired, update_by_id
 from pollhouse.operators.projection import union_by_name, union_labelled
+from pollhouse.sources.changes import BROADCAST_KEYS, RecentChanges
 from pollhouse.sources.layout import Layout, by_key_block, expiring
 from pollhouse.sources.tables import PART, Counts, VersionedTable
 
 log = logging.getLogger(__name__)
 
-_BROADCAST_KEYS = 500_000
+# Every reader resolves the appended changes, so they are folded in once they are this many.
+_PENDING_BATCHES = 32
 
 
 def purge(table: VersionedTable, time: str, cutoff: datetime) -> int:
@@ -45,7 +47,11 @@ def purge(table: VersionedTable, time: str, cutoff: datetime) -> int:
 
 
 class KeyedTable:
-    """A stored table in which a row's part follows from its key, by default as a block of keys."""
+    """A stored table in which a row's part follows from its key, by default as a block of keys.
+
+    Small updates and inserts are appended beside the parts and resolved on every read, so they cost
+    their own rows and not those of their blocks. The next rewrite of any kind folds them in.
+    """
 
     def __init__(self, table: VersionedTable, key: str, layout: Layout | None = None):
         self.table = table
@@ -54,7 +60,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.table.read()
+        return RecentChanges(self.table).applied_to(self.table.read())
 
     def replace(self, rows: DataFrame) -> Counts:
         """Make these rows the whole table."""
@@ -72,26 +78,68 @@ class KeyedTable:
         Only the parts of those keys are rewritten. Where the keys are counted to be few, they are
         sent to the files, and all other rows are copied through without a shuffle.
         """
-        layout, write = self._layout, partial(self.table.write, mark=mark, count=count)
         if not self.table.labels():
-            return write(new_contents(self.read()), layout)
+            return self.table.write(new_contents(self.read()), self._layout, mark=mark, count=count)
         listed = keys.select(self.key).distinct()
-        sizes = dict(listed.groupBy(layout.part).count().collect())
-        touched = [layout.label(str(part)) for part in sizes]
-        few, stored = sum(sizes.values()) <= _BROADCAST_KEYS, self.table.read(touched)
+        return self._rewrite(listed, self._per_part(listed), new_contents, mark, count)
+
+    def amend(
+        self,
+        keys: DataFrame,
+        new_contents: Callable[[DataFrame], DataFrame],
+        count: Mapping[str, Column] | None = None,
+        changed: Column | None = None,
+    ) -> Counts:
+        """As :meth:`edit`, but the new rows are only appended while their keys are few.
+
+        No listed key may be null or lose all its rows. ``changed`` can single out the rows of the
+        keys that differ from what is stored; the others are then not written.
+        """
+        if not self.table.labels():
+            return self.edit(keys, new_contents, count=count)
+        listed, recent = keys.select(self.key).distinct(), RecentChanges(self.table)
+        sizes = self._per_part(listed)
+        if recent.batches >= _PENDING_BATCHES or not recent.has_room(sum(sizes.values())):
+            return self._rewrite(listed, sizes, new_contents, None, count)
+        stored = recent.applied_to(self.table.read(sizes))
+        rows = new_contents(stored.join(F.broadcast(listed), self.key, "left_semi"))
+        rows = rows if changed is None else rows.where(changed)
+        return recent.add(rows, self.key, sum(sizes.values()), count)
+
+    def fold(self) -> None:
+        """Write the appended changes into their parts."""
+        if RecentChanges(self.table).batches:
+            self.edit(self.table.read([]), lambda stored: stored)
+
+    def _per_part(self, rows: DataFrame) -> dict[str, int]:
+        counts = rows.groupBy(self._layout.part).count().collect()
+        return {self._layout.label(str(part)): count for part, count in counts}
+
+    def _rewrite(
+        self,
+        listed: DataFrame,
+        sizes: Mapping[str, int],
+        new_contents: Callable[[DataFrame], DataFrame],
+        mark: str | None,
+        count: Mapping[str, Column] | None,
+    ) -> Counts:
+        layout, recent = self._layout, RecentChanges(self.table)
+        touched = {*sizes, *(self._per_part(recent.read()) if recent.batches else ())}
+        few, stored = sum(sizes.values()) <= BROADCAST_KEYS, self.table.read(touched)
         own, others = (
-            stored.join(F.broadcast(listed) if few else listed, self.key, how)
+            recent.applied_to(stored).join(F.broadcast(listed) if few else listed, self.key, how)
             for how in ("left_semi", "left_anti")
         )
         changed = new_contents(own)
         if few and layout.scattered:
             changed = changed.withColumn(PART, layout.part).hint("rebalance", F.col(PART))
             layout = layout._replace(scattered=False)
-        return write(union_by_name(changed, others), layout, drop=touched)
+        rows = union_by_name(changed, others)
+        return self.table.write(rows, layout, drop=touched, mark=mark, count=count)
 
     def update(self, changes: DataFrame, flag: str | None = None) -> None:
         """Apply one change per key; see :func:`~pollhouse.operators.mutations.update_by_id`."""
-        self.edit(changes, lambda stored: update_by_id(stored, changes, self.key, flag))
+        self.amend(changes, lambda stored: update_by_id(stored, changes, self.key, flag))
 
     def delete(self, ids: DataFrame) -> None:
         """Delete the rows whose key is listed."""
@@ -101,8 +149,10 @@ class KeyedTable:
     def upsert(self, batch: DataFrame, order: Sequence[ColumnOrName]) -> Counts:
         """Keep each key's greatest row by ``order``; count the ``inserted`` and ``updated`` keys.
 
-        A tie keeps the stored row, so batches may arrive in any order and more than once.
+        A tie keeps the stored row, so batches may arrive in any order and more than once. Rows
+        without a key are ignored.
         """
+        batch = filled(batch, self.key)
 
         def merged(stored: DataFrame) -> DataFrame:
             both = union_labelled("_stored", {True: stored, False: batch.select(*stored.columns)})
@@ -110,7 +160,7 @@ class KeyedTable:
             return latest_single(both, [self.key], [*order, "_stored"], known)
 
         known, kept = F.col("_known"), F.col("_stored")
-        counts = self.edit(batch, merged, count={"inserted": ~known, "updated": known & ~kept})
+        counts = self.amend(batch, merged, {"inserted": ~known, "updated": known & ~kept}, ~kept)
         inserted, updated = counts["inserted"], counts["updated"]
         log.info("%s: inserted %d, updated %d", self.table.location, inserted, updated)
         return counts

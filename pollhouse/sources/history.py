@@ -1,96 +1,229 @@
-"""A table that gains one small batch per run for years, at a constant cost per run."""
+"""A table that gains one small batch per run for years, at a constant cost per run.
+
+It is ordinary partitioned Parquet, ``load_date=yyyy-MM-dd/part=<label>``, so any reader can open it
+and prune it by day. A part is one run, or all the runs of a day that was merged.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
+from datetime import date
 from itertools import groupby
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from pollhouse.functions.times import moment
 from pollhouse.operators.projection import union_by_name
-from pollhouse.sources.layout import label_time
+from pollhouse.schemas import TEXT, declare
+from pollhouse.sources.layout import by_run, label_time
 from pollhouse.sources.locations import Location
-from pollhouse.sources.tables import BatchTable, Counts, VersionedTable, retired_entries
+from pollhouse.sources.tables import PART, BatchTable, Counts, VersionedTable, retired_entries
+
+LOAD_DATE = "load_date"
+
+_DAY_PREFIX = f"{LOAD_DATE}="
+_PARTITIONS = declare((DateType(), LOAD_DATE), (TEXT, PART))
+_INCOMING, _SUPERSEDED, _REBUILT = "_incoming", "_superseded", "_rebuilt"
 
-_DAYS, _REBUILT = "_days", "_rebuilt"
+
+def day_of(label: str) -> str:
+    """The label of the day that a part belongs to."""
+    return label.partition("T")[0]
 
 
 def runs_by_day(runs: Iterable[str]) -> dict[str, list[str]]:
     """Run labels, sorted, under the labels of their days."""
-    return {day: list(own) for day, own in groupby(sorted(runs), lambda run: run.partition("T")[0])}
+    return {day: list(own) for day, own in groupby(sorted(runs), day_of)}
+
+
+def in_runs(run_time: str, runs: Iterable[str]) -> Column:
+    """Whether a row belongs to one of the named runs."""
+    return F.col(run_time).isin(*(moment(label_time(run)) for run in runs))
+
+
+class Day(NamedTuple):
+    """What is stored of a day.
+
+    Attributes:
+        folders: Where each part lies, by label.
+        merged: The runs inside the part that has the day's own label.
+        column: What tells those runs apart.
+    """
+
+    label: str
+    folders: dict[str, str]
+    merged: list[str]
+    column: str | None
+
+    @property
+    def single(self) -> list[str]:
+        """The runs that are parts of their own."""
+        return sorted(self.folders.keys() - {self.label})
+
+    @property
+    def runs(self) -> list[str]:
+        """All runs, sorted."""
+        return sorted([*self.single, *self.merged])
 
 
 class RunHistory(BatchTable):
-    """Batches labelled by run, of which a day can be merged and all the past can be rebuilt.
+    """Batches labelled by run, which can be replaced, merged by day, or all rebuilt.
 
-    A merged day or a rebuild is published in one step and is read in place of its runs from then
-    on. Those still count as stored, so a retried load adds nothing.
+    A part that takes the place of others is first published under ``_incoming``, and from that one
+    step on this class reads it instead of them. They then move to ``_superseded``, where they are
+    kept, and it moves into the table. Other readers never see a row twice, but they miss these rows
+    between the two moves. If a job dies there, :meth:`settle` finishes them. Loads may run beside a
+    job that replaces parts, but two such jobs may not.
     """
 
     def __init__(self, location: Location, schema: StructType):
         super().__init__(location, schema)
-        self.days = BatchTable(location / _DAYS, schema)
+        self._incoming = BatchTable(location / _INCOMING, schema)
         self._rebuilt = VersionedTable(location / _REBUILT, schema)
 
     @classmethod
     def as_stored(cls, location: Location) -> RunHistory | None:
-        """Open a history with its stored schema; None unless it was merged or rebuilt."""
+        """Open a history with its stored schema; None if there is none."""
         if rebuilt := VersionedTable.as_stored(location / _REBUILT):
             return cls(location, rebuilt.schema)
-        days = BatchTable(location / _DAYS, StructType())
-        for day in days.labels():
-            return cls(location, location.spark.read.parquet(days.folder(day).path).schema)
+        history = cls(location, StructType())
+        for day in reversed(history.days()):
+            # A day of runs without rows has no file to take a schema from.
+            with suppress(AnalysisException):
+                folders = history.day(day).folders.values()
+                return cls(location, location.spark.read.parquet(*folders).schema)
         return None
 
+    def folder(self, label: str) -> Location:
+        """Where the files of a part belong."""
+        return Location(self.location.spark, f"{self._day_path(day_of(label))}/{PART}={label}")
+
+    def days(self) -> list[str]:
+        """The labels of the stored days, sorted."""
+        folders = (name for name in self.location.names() if name.startswith(_DAY_PREFIX))
+        return [name.removeprefix(_DAY_PREFIX).replace("-", "") for name in folders]
+
+    def day(self, day: str) -> Day:
+        """The live parts of one day. Nothing of other days is listed."""
+        placed = BatchTable(Location(self.location.spark, self._day_path(day)), self.schema)
+        homes = {
+            label: home
+            for home in (placed, self._incoming)
+            for label in home.labels()
+            if day_of(label) == day
+        }
+        notes = homes[day].counts(day) if day in homes else {"runs": [], "column": None}
+        live = homes.keys() - notes["runs"]
+        folders = {label: f"{homes[label].location}/{PART}={label}" for label in live}
+        return Day(day, folders, notes["runs"], notes["column"])
+
     def labels(self) -> list[str]:
-        """The runs since the last rebuild, merged or not, sorted."""
-        merged = (run for day in self.days.labels() for run in self._merged(day)["runs"])
-        return sorted(run for run in {*super().labels(), *merged} if not self._is_rebuilt(run))
+        """The runs since the last rebuild, merged or not, sorted. This lists every day."""
+        runs = (run for day in self.days() for run in self.day(day).runs)
+        return [run for run in runs if not self._is_rebuilt(run)]
 
     def holds(self, label: str) -> bool:
         """Whether that run is stored, by itself or otherwise."""
-        return super().holds(label) or self._is_replaced(label)
+        return bool(self.held([label]))
+
+    def held(self, labels: Iterable[str]) -> set[str]:
+        """Those of the named runs that are stored."""
+        wanted = set(labels)
+        stored = {run for day in runs_by_day(wanted) for run in self.day(day).runs}
+        return {run for run in wanted if run in stored or self._is_rebuilt(run)}
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the named runs since the last rebuild."""
-        parts = [self._rebuilt.read()] if labels is None and self._rebuilt.version else []
-        chosen = self.labels() if labels is None else labels
-        whole_days, single_runs = [], []
-        for day, runs in runs_by_day(run for run in chosen if not self._is_rebuilt(run)).items():
-            merged = self._merged(day)
-            single_runs += [run for run in runs if run not in merged["runs"]]
-            if inside := [run for run in runs if run in merged["runs"]]:
-                if inside == merged["runs"]:
-                    whole_days.append(day)
-                else:
-                    times = (moment(label_time(run)) for run in inside)
-                    parts.append(self.days.read([day]).where(F.col(merged["column"]).isin(*times)))
-        folders = [*map(self.days.folder, whole_days), *map(self.folder, single_runs)]
-        return union_by_name(self._scan([each.path for each in folders if each.exists()]), *parts)
-
-    def merge_day(self, day: str, runs: list[str], run_time: str, files: int) -> Counts:
-        """Store a day's runs in so many files. The column ``run_time`` tells them apart there."""
-        notes = {"runs": sorted(runs), "column": run_time}
-        return self.days.append(self.read(runs).coalesce(files), day, notes=notes)
+        if labels is None:
+            rebuilt = [self._rebuilt.read()] if self._rebuilt.version else []
+            return union_by_name(self.between().drop(LOAD_DATE), *rebuilt)
+        whole, filtered = [], []
+        for label, runs in runs_by_day(run for run in labels if not self._is_rebuilt(run)).items():
+            day = self.day(label)
+            whole += [day.folders[run] for run in runs if run in day.folders]
+            inside = sorted(set(runs).intersection(day.merged))
+            if inside and inside == day.merged:
+                whole.append(day.folders[label])
+            elif inside:
+                filtered.append(self._scan([day.folders[label]]).where(in_runs(day.column, inside)))
+        return union_by_name(self._scan(whole), *filtered)
+
+    def between(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The runs of a span of days with their ``load_date``, by which Spark can prune further."""
+        rebuilt_through = day_of(self._rebuilt.mark or "")
+        since_rebuild = (day for day in self.days() if day >= rebuilt_through)
+        days = [day for day in since_rebuild if first <= date.fromisoformat(day) <= last]
+        in_flux = {rebuilt_through, *map(day_of, self._incoming.labels())}.intersection(days)
+        reader = self.location.spark.read.schema(StructType([*self.schema, *_PARTITIONS]))
+        if plain := [self._day_path(day) for day in days if day not in in_flux]:
+            reader = reader.option("basePath", self.location.path)
+        parts = [reader.parquet(*plain)]
+        for day in sorted(in_flux):
+            rows = self.read(self.day(day).runs)
+            parts.append(rows.withColumn(LOAD_DATE, F.lit(date.fromisoformat(day))))
+        return union_by_name(*parts).select(*self.schema.names, LOAD_DATE)
+
+    def merge_day(self, day: Day, rows: DataFrame, run_time: str) -> Counts:
+        """Let these rows stand for all runs of a day. The column ``run_time`` tells them apart."""
+        self.settle()
+        notes = {"runs": day.runs, "column": run_time}
+        counts = self._incoming.append(rows, day.label, notes=notes)
+        self.settle()
+        return counts
+
+    def replace_runs(self, rows: DataFrame, run_time: str, labels: Iterable[str]) -> None:
+        """Give stored runs new rows, or none, each run in one step.
+
+        ``rows`` must not be computed from this table as it goes. A merged day is written anew.
+        """
+        self.settle()
+        for label, runs in runs_by_day(labels).items():
+            day, new = self.day(label), rows.where(in_runs(run_time, runs))
+            if set(runs).isdisjoint(day.merged):
+                self._incoming.append(new, by_run(run_time), expected=runs)
+                self.settle()
+            else:
+                files = len(self._scan([day.folders[label]]).inputFiles())
+                merged = union_by_name(self.read(set(day.runs).difference(runs)), new)
+                self.merge_day(day, merged.coalesce(max(files, 1)), run_time)
+
+    def settle(self) -> None:
+        """Move the parts that are waiting under ``_incoming`` into their places."""
+        for label in self._incoming.labels():
+            kept = self.location / f"{_SUPERSEDED}/{label}-{uuid.uuid4().hex}"
+            covered = self.day(label).merged if label == day_of(label) else []
+            for old in (label, *covered):
+                if (folder := self.folder(old)).exists():
+                    folder.move_to(kept / f"{PART}={old}")
+            self._incoming.folder(label).move_to(self.folder(label))
 
     def rebuild(self, rows: DataFrame, through: str, count: Mapping[str, Column]) -> Counts:
-        """Let these rows stand for all stored runs, and for all others up to ``through``."""
-        mark = max(through, self._rebuilt.mark or "", *self.labels())
+        """Let these rows stand for all stored runs, and for all others up to ``through``.
+
+        Only this class reads a rebuild; to other readers the table still holds the runs.
+        """
+        newest = (run for day in self.days()[-1:] for run in self.day(day).runs)
+        mark = max(through, self._rebuilt.mark or "", *newest)
         return self._rebuilt.replace(rows, mark=mark, count=count)
 
     def retired(self) -> list[str]:
-        """The folders of the runs and rebuilds that are no longer read."""
-        runs = [self.folder(run).path for run in super().labels() if self._is_replaced(run)]
-        return runs + retired_entries(self._rebuilt.location)
-
-    def _merged(self, day: str) -> dict:
-        return self.days.counts(day) if self.days.holds(day) else {"runs": []}
+        """The folders of the parts and rebuilds that are no longer read."""
+        superseded = self.location / _SUPERSEDED
+        days = (self.day(day) for day in self.days() if self._is_rebuilt(day))
+        return [
+            *(f"{superseded}/{name}" for name in superseded.names()),
+            *(day.folders[run] for day in days for run in filter(self._is_rebuilt, day.single)),
+            *retired_entries(self._rebuilt.location),
+        ]
+
+    def _day_path(self, day: str) -> str:
+        return f"{self.location}/{_DAY_PREFIX}{date.fromisoformat(day)}"
 
     def _is_rebuilt(self, run: str) -> bool:
         return self._rebuilt.has_reached(run)
-
-    def _is_replaced(self, run: str) -> bool:
-        return self._is_rebuilt(run) or run in self._merged(*runs_by_day([run]))["runs"]

@@ -48,9 +48,14 @@ def _read_declared(name: str, places: Sequence[Location]) -> DataFrame:
     return rows.drop(*(column for column in rows.columns if column not in schema.names))
 
 
+def read_as_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read any Parquet file or folder with the declared schema of an input."""
+    return _read_declared(name, [Location(spark, path)])
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return _read_declared(name, [Location(spark, f"{data_dir}/{name}.parquet")])
+    return read_as_input(spark, f"{data_dir}/{name}.parquet", name)
 
 
 class DeclaredInputs(Mapping[str, DataFrame]):

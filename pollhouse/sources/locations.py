@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder. It can be listed, read and published to, but not removed."""
+    """A file or folder. It can be listed, read and renamed, but not overwritten or removed."""
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
@@ -66,12 +66,21 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location) -> None:
+        """Rename this in one step to ``target``, which must not exist yet."""
+        if target.exists():
+            raise FileExistsError(f"{target} was written by another run")
+        if not self._files.exists(parent := target._hadoop_path.getParent()):
+            self._files.mkdirs(parent)
+        if not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self} to {target}")
+
 
 class OwnFolder(Location):
     """A folder with a fresh name that this run has made.
 
-    Only such a folder, or what this run wrote into it, is ever moved or removed. A wrong path
-    in an argument or a setting therefore cannot destroy data.
+    Only such a folder, or what this run wrote into it, is ever removed. A wrong path in an
+    argument or a setting therefore cannot destroy data.
     """
 
     def __init__(self, parent: Location, prefix: str):
@@ -86,10 +95,7 @@ class OwnFolder(Location):
         """
         if arrival is not None:
             self._files.setTimes((self / name)._hadoop_path, 1000 * (arrival + 1), -1)
-        if target.exists():
-            raise FileExistsError(f"{target} was written by another run")
-        if not self._files.rename((self / name)._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not publish {target}")
+        (self / name).move_to(target)
 
     def discard(self, name: str | None = None) -> None:
         """Remove one entry of this folder, or the whole folder."""

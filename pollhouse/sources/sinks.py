@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from pollhouse.functions.times import moment
 from pollhouse.sources.delimited import CSV
-from pollhouse.sources.layout import by_run, label_time
+from pollhouse.sources.history import in_runs
+from pollhouse.sources.layout import by_run
 from pollhouse.sources.tables import BatchTable, Counts, VersionedTable
 from pollhouse.sources.warehouse import Warehouse
 
@@ -27,12 +26,12 @@ def append_runs(rows: DataFrame, table: BatchTable, run_time: str, labels: Itera
     ``rows`` must hold no other runs than the named ones.
     """
     labels = set(labels)
-    stored = set(filter(table.holds, labels))
+    stored = table.held(labels)
     if stored == labels:
         return 0
     if stored:
-        rows = rows.where(~F.col(run_time).isin(*(moment(label_time(run)) for run in stored)))
-    return table.append(rows, by_run(run_time))["rows"]
+        rows = rows.where(~in_runs(run_time, stored))
+    return table.append(rows, by_run(run_time), expected=labels - stored)["rows"]
 
 
 def mirror_runs(

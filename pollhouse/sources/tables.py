@@ -11,8 +11,9 @@ digits and ``_.+-``.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pollhouse.sources.locations import Location, OwnFolder
 
 PART = "part"
 _PART_PREFIX = f"{PART}="
+_OWN_ENTRIES = ("data-", "versions/", "changes-")
 
 # Figures measured during a write, by name. ``rows`` is always among them.
 Counts = dict[str, int]
@@ -106,6 +108,10 @@ class BatchTable(_Table):
         """Whether that batch is stored."""
         return self.folder(label).exists()
 
+    def held(self, labels: Iterable[str]) -> set[str]:
+        """Those of the named batches that are stored."""
+        return set(filter(self.holds, labels))
+
     def folder(self, label: str) -> Location:
         """Where the files of a batch lie."""
         return self.location / f"{_PART_PREFIX}{label}"
@@ -117,7 +123,7 @@ class BatchTable(_Table):
 
     def counts(self, label: str) -> Counts:
         """The counts taken when a batch was stored; only ``rows`` if it was one of many."""
-        notes = self.location / f"{_PART_PREFIX}{label}/{self._COUNTS_FILE}"
+        notes = self.folder(label) / self._COUNTS_FILE
         if notes.exists():
             return json.loads(notes.read_text())
         return {"rows": self.read([label]).count()}
@@ -128,19 +134,22 @@ class BatchTable(_Table):
         label: str | Layout,
         count: Mapping[str, Column] | None = None,
         notes: dict | None = None,
+        expected: Iterable[str] = (),
     ) -> Counts:
         """Store new batches: one under a fixed label, or one per part of a layout.
 
         ``count`` names conditions whose rows are counted during the write. They may use columns
-        that the table does not store. ``notes`` are kept with the counts.
+        that the table does not store. ``notes`` are kept with the counts. The ``expected`` labels
+        of a layout are stored even if they get no rows.
         """
         staging = OwnFolder(self.location, "_staging")
         try:
             written, counts = self._stage(rows, label, staging, count)
-            for batch, subfolder in sorted(written.items()):
-                if isinstance(label, str):
-                    kept = json.dumps(counts | (notes or {}))
-                    (staging / f"{subfolder}/{self._COUNTS_FILE}").write_text(kept)
+            for batch in sorted({*written, *expected}):
+                subfolder = written.get(batch, f"empty-{batch}")
+                if isinstance(label, str) or batch not in written:
+                    kept = counts | (notes or {}) if batch in written else {"rows": 0}
+                    (staging / f"{subfolder}/{self._COUNTS_FILE}").write_text(json.dumps(kept))
                 staging.publish(subfolder, self.folder(batch))
             return counts
         finally:
@@ -189,6 +198,11 @@ class VersionedTable(_Table):
         """Whether a change with this mark, or with a later one, is stored."""
         return self.mark is not None and self.mark >= mark
 
+    def require_newest(self) -> None:
+        """Fail if another writer has changed the table since this instance last saw it."""
+        if (self.location / _version_file(self.version + 1)).exists():
+            raise FileExistsError(f"{self.location} was changed by another run")
+
     def folders(self, labels: Iterable[str] | None = None) -> list[str]:
         """Where the files of all live parts, or of the named ones, lie."""
         chosen = self.labels() if labels is None else filter(self.holds, labels)
@@ -228,9 +242,9 @@ class VersionedTable(_Table):
         """Make these rows the whole table. They may be computed from the table itself."""
         return self.write(rows, label, drop=self.labels(), mark=mark, count=count)
 
-    def drop(self, labels: Iterable[str]) -> None:
+    def drop(self, labels: Iterable[str], mark: str | None = None) -> None:
         """Take whole parts out of the table without reading them."""
-        self._commit(OwnFolder(self.location, "data"), {}, labels, None)
+        self._commit(OwnFolder(self.location, "data"), {}, labels, mark)
 
     def vacuum(self) -> None:
         """Remove from storage the parts that this run wrote and that are no longer live.
@@ -246,10 +260,9 @@ class VersionedTable(_Table):
         added = {label: f"{folder.name}/{subfolder}" for label, subfolder in written.items()}
         parts = {label: path for label, path in self._parts.items() if label not in dropped} | added
         mark = mark or self.mark
-        name = _version_file(self.version + 1)
         form = {"schema": self.schema.jsonValue(), "format": asdict(self._format)}
-        (folder / name).write_text(json.dumps({"parts": parts, "mark": mark, **form}))
-        folder.publish(name, self.location / name)
+        (folder / "version").write_text(json.dumps({"parts": parts, "mark": mark, **form}))
+        folder.publish("version", self.location / _version_file(self.version + 1))
         # The version before this one stays readable, for queries that are still running on it.
         self._remove_own_except({*parts.values(), *self._parts.values()})
         self.version, self._parts, self.mark = self.version + 1, parts, mark
@@ -263,17 +276,28 @@ class VersionedTable(_Table):
             folder.discard(path.partition("/")[2] if folder in self._own.values() else None)
 
 
+def changes_folder(version: int) -> str:
+    """The subfolder for the small changes that follow a version of a table."""
+    return f"changes-{version}"
+
+
 def _version_file(number: int) -> str:
-    return f"version-{number:010d}.json"
+    """Versions are filed by hundreds and ten thousands, so that no listing grows long."""
+    return f"versions/{number // 10_000:06d}/{number // 100 % 100:02d}/{number:010d}.json"
+
+
+def _last_number(folder: Location) -> int:
+    for name in reversed(folder.names()):
+        is_file = name.endswith(".json")
+        if number := int(name.removesuffix(".json")) if is_file else _last_number(folder / name):
+            return number
+    return 0
 
 
 def _newest_version(location: Location) -> tuple[int, dict]:
     """The number and the contents of a table's newest version file; number 0 if it has none."""
-    versions = [name for name in location.names() if name.startswith("version-")]
-    if not versions:
-        return 0, {}
-    number = int(versions[-1].removeprefix("version-").removesuffix(".json"))
-    return number, json.loads((location / versions[-1]).read_text())
+    number = _last_number(location / "versions")
+    return number, json.loads((location / _version_file(number)).read_text()) if number else {}
 
 
 def retired_entries(location: Location) -> list[str]:
@@ -282,13 +306,15 @@ def retired_entries(location: Location) -> list[str]:
     The list is only meaningful while no job is writing to the table.
     """
     number, described = _newest_version(location)
-    live = set(described.get("parts", {}).values())
-    live_folders = {path.partition("/")[0] for path in live}
-    retired = []
-    for name in location.names() if number else ():
-        if name in live_folders:
-            paths = (f"{name}/{_PART_PREFIX}{label}" for label in _labels_in(location / name))
-            retired += [path for path in paths if path not in live]
-        elif name.startswith(("data-", "version-")) and name != _version_file(number):
-            retired.append(name)
-    return [f"{location}/{path}" for path in retired]
+    live = [*described.get("parts", {}).values(), _version_file(number), changes_folder(number)]
+    leading = {parent for path in live for parent in PurePosixPath(path).parents}
+
+    def unused(folder: PurePosixPath) -> Iterator[PurePosixPath]:
+        for path in (folder / name for name in (location / str(folder)).names()):
+            if path in leading:
+                yield from unused(path)
+            elif str(path).startswith(_OWN_ENTRIES) and not path.name.startswith("_"):
+                yield path
+
+    found = map(str, unused(PurePosixPath())) if number else ()
+    return [f"{location}/{path}" for path in sorted(set(found).difference(live))]

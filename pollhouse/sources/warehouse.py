@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pollhouse.sources import scratch
+from pollhouse.sources.changes import RecentChanges
 from pollhouse.sources.history import RunHistory
 from pollhouse.sources.layout import Layout
 from pollhouse.sources.locations import Location
@@ -60,8 +61,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The current rows of any table, for a reader who knows only its name."""
         place = self.root / name
-        if table := VersionedTable.as_stored(place) or RunHistory.as_stored(place):
-            return table.read()
+        if table := VersionedTable.as_stored(place):
+            return RecentChanges(table).applied_to(table.read())
+        if history := RunHistory.as_stored(place):
+            return history.read()
         return self.spark.read.parquet(place.path).drop(PART)
 
     def stream_output(self, name: str, schema: StructType) -> DataFrame:

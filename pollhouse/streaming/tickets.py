@@ -37,7 +37,8 @@ def ingest_tickets(context: StreamContext) -> StreamingQuery:
     """Keep each of the tenant's incidents once, as it was first exported.
 
     Dropping duplicates on the stream would keep whichever version arrives first, and exports come
-    days out of order. Merging into the table lets an earlier version still take its place.
+    days out of order. Merging into the table lets an earlier version still take its place. A
+    micro-batch appends only the tickets that it changes.
     """
     table = submitted_tickets(context.warehouse)
     incidents = filled(context.stream("help_desk"), "submit_date")

@@ -1,5 +1,6 @@
 """Tables that grow for years: catching up, compaction, rebuilds and ticket states."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,11 +14,13 @@ from pollhouse.jobs.tickets import TICKET_TABLE, load_tickets
 from pollhouse.operators.schedule import Schedule
 from pollhouse.schemas import LOAD_TIME, LONG, TIME, declare
 from pollhouse.settings import DEFAULTS
+from pollhouse.sources.history import RunHistory
 from pollhouse.sources.layout import by_run, run_label
 from pollhouse.sources.locations import OwnFolder
 from pollhouse.sources.sinks import append_sink
 from tests.building import DAY, HOUR, NOW, at, fail, frame, network, reopened, run_at, table
 from tests.comparing import assert_rows
+from tests.measuring import listings, measured, stopping_after
 
 LOADS = declare((LONG, "id"), (TIME, LOAD_TIME))
 ROWS = [(1, at(-hours * HOUR)) for hours in (27, 26, 4, 3, 3, 2, 1, 0)]
@@ -29,6 +32,10 @@ def history(warehouse):
     return reopened(warehouse).history("loads", LOADS)
 
 
+def plainly_read(history):
+    return history.location.spark.read.parquet(history.location.path)
+
+
 def test_finished_days_are_merged_once_and_their_runs_stay_known(warehouse, history):
     runs = history.labels()
     assert compact(history, NOW) == [("20240310", 2, 2, 1), ("20240311", 4, 3, 1)]
@@ -36,7 +43,47 @@ def test_finished_days_are_merged_once_and_their_runs_stay_known(warehouse, hist
     assert history.labels() == runs and len(history.read().inputFiles()) == 4
     assert_rows(warehouse.read("loads"), ROWS)
     assert_rows(history.read(runs[3:6]), ROWS[3:7])
-    assert warehouse.retired() == [history.folder(run).path for run in runs[:5]]
+    assert_rows(plainly_read(history).select(LOADS.names), ROWS)
+    assert sorted(plainly_read(history).inputFiles()) == sorted(history.read().inputFiles())
+
+
+def test_merged_batches_are_kept_but_needed_by_no_reader(spark, warehouse, history):
+    compact(history, NOW)
+    retired = warehouse.retired()
+    assert_rows(spark.read.parquet(*retired, recursiveFileLookup=True), ROWS[:6])
+    files = history.read().inputFiles() + history.read(history.labels()).inputFiles()
+    assert not [file for file in files if any(path in file for path in retired)]
+
+
+@pytest.mark.parametrize("read", [plainly_read, RunHistory.between])
+def test_a_filter_on_one_day_is_a_partition_filter(spark, history, capsys, read):
+    compact(history, NOW)
+    one_day = read(history).where("load_date = '2024-03-11'").select(LOADS.names)
+    one_day.explain("formatted")
+    assert re.search(r"PartitionFilters: .*load_date#\d+ = 2024-03-11", capsys.readouterr().out)
+    with measured(spark) as rows:
+        assert_rows(one_day, ROWS[2:6])
+    assert rows["read"] == 4
+
+
+def test_a_run_lists_only_its_own_day(history, monkeypatch):
+    run = (2, at(HOUR))
+    with listings(monkeypatch) as listed:
+        append_sink(frame(LOADS, [run]), history, run_label(run[1]))
+        assert_rows(history.read([run_label(run[1])]), [run])
+    assert {Path(path).name for path in listed} == {"load_date=2024-03-12", "_incoming"}
+    assert_rows(history.between(NOW.date()).select(LOADS.names), [*ROWS[6:], run])
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_compaction_may_stop_between_any_two_moves(warehouse, history, monkeypatch, moves):
+    with stopping_after(monkeypatch, moves):
+        compact(history, NOW)
+    assert_rows(warehouse.read("loads"), ROWS)
+    assert_rows(history.read(history.labels()[1:3]), ROWS[1:3])
+    assert plainly_read(history).select(LOADS.names).exceptAll(frame(LOADS, ROWS)).isEmpty()
+    compact(history, NOW)
+    assert_rows(plainly_read(history).select(LOADS.names), ROWS)
 
 
 def test_a_merged_day_refuses_a_retried_run_but_takes_a_missed_one(history):
@@ -45,6 +92,10 @@ def test_a_merged_day_refuses_a_retried_run_but_takes_a_missed_one(history):
     for row in (retried, missed):
         append_sink(frame(LOADS, [row]), history, run_label(row[1]))
     assert_rows(history.read(), [*ROWS, missed])
+    assert [(day.day, day.rows, day.files_after) for day in compact(history, NOW)] == [
+        ("20240311", 5, 1)
+    ]
+    assert_rows(plainly_read(history).select(LOADS.names), [*ROWS, missed])
 
 
 def test_a_compaction_that_stops_shows_every_row_once(history, monkeypatch):

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pollhouse.jobs.maintenance import KeyedTable, purge, refresh_derived_table
 from pollhouse.schemas import LONG, TIME, declare
 from pollhouse.session import session_config
-from pollhouse.sources import scratch
+from pollhouse.sources import scratch, tables
 from pollhouse.sources.inputs import SchemaMismatch, read_input
 from pollhouse.sources.layout import by_day
 from pollhouse.sources.locations import OwnFolder
 from pollhouse.sources.sinks import append_sink, audit_sink
 from tests.building import DAY, at, fail, frame, reopened, rows_on_disk
 from tests.comparing import assert_rows
+from tests.measuring import listings, measured
 
 PAIRS = declare((LONG, "id value"))
 TIMES = declare((TIME, "time"))
@@ -92,6 +93,31 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(warehouse):
     assert not any(table.folders()[0].startswith(path) for path in later.retired())
 
 
+def test_opening_a_table_costs_the_same_after_ten_thousand_changes(warehouse, monkeypatch):
+    def names_listed_after(changes):
+        table = warehouse.store(f"pairs{changes}", pairs((1, 1)))
+        first = Path(table.location.path, tables._version_file(1))
+        for number in range(2, changes):
+            copy = Path(table.location.path, tables._version_file(number))
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            copy.hardlink_to(first)
+        reopened(warehouse).store(f"pairs{changes}", pairs((2, 2)))
+        with listings(monkeypatch) as listed:
+            table = reopened(warehouse).table(f"pairs{changes}", PAIRS)
+        assert table.version == changes
+        assert_rows(table.read(), [(2, 2)])
+        return [len(names) for names in listed.values()]
+
+    assert names_listed_after(10) == [1, 1, 10]
+    assert names_listed_after(10_009) == [2, 1, 10]
+
+
+def test_a_writer_that_died_before_its_rename_hides_no_version(warehouse):
+    table = warehouse.store("pairs", pairs((1, 1)))
+    Path(table.location.path, tables._version_file(10_000)).parent.mkdir(parents=True)
+    assert_rows(warehouse.read("pairs"), [(1, 1)])
+
+
 def test_purge_drops_whole_days_and_rewrites_only_the_last(warehouse):
     kept = [(at(-DAY),), (at(0),), (datetime.max,), (None,)]
     expired = [(at(-DAY - 1e-6),), (at(-3 * DAY),), (datetime.min,)]
@@ -127,6 +153,8 @@ def test_keyed_changes_rewrite_only_the_blocks_that_they_touch(warehouse):
     keyed.replace(pairs((1, 1), (2, 2), (5_000_001, 3), (9_000_001, 4)))
     before = set(keyed.table.folders())
     keyed.update(pairs((2, None), (3, 7)))
+    assert set(keyed.table.folders()) == before
+    keyed.fold()
     assert len(before) == 3 and len(before & set(keyed.table.folders())) == 2
     keyed.delete(pairs((5_000_001, 0), (None, 0)))
     assert_rows(keyed.read(), [(1, 1), (2, None), (9_000_001, 4)])
@@ -147,16 +175,12 @@ def test_upsert_counts_its_effect_and_ignores_old_and_repeated_rows(warehouse):
 
 
 def test_a_small_upsert_shuffles_no_untouched_rows(spark, warehouse):
-    keyed, context = KeyedTable(warehouse.table("pairs", PAIRS), "id"), spark.sparkContext
+    keyed = KeyedTable(warehouse.table("pairs", PAIRS), "id")
     keyed.replace(pairs(*((number, 1) for number in range(5000))))
-    context.setJobGroup("upsert", "")
-    keyed.upsert(pairs((7, 2)), ["value"])
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("upsert"))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    assert 0 < sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) < 20
+    for step in (lambda: keyed.upsert(pairs((7, 2)), ["value"]), keyed.fold):
+        with measured(spark) as rows:
+            step()
+        assert 0 < rows["shuffled"] < 20
     assert_rows(keyed.read().groupBy("value").count(), [(1, 4999), (2, 1)])
 
 
