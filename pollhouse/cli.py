@@ -28,7 +28,8 @@ from pollhouse.jobs.database import (
 )
 from pollhouse.jobs.extracts import reconcile_lines
 from pollhouse.jobs.feeds import FEEDS
-from pollhouse.jobs.maintenance import purge
+from pollhouse.jobs.maintenance import KeyedTable, purge
+from pollhouse.jobs.repairs import repair_runs
 from pollhouse.jobs.snapshots import count_extracts
 from pollhouse.jobs.status import import_status_log
 from pollhouse.jobs.summaries import refresh_cpu_hourly
@@ -39,9 +40,10 @@ from pollhouse.operators.projection import union_by_name
 from pollhouse.operators.schedule import Schedule
 from pollhouse.schemas import LOAD_TIME
 from pollhouse.session import build_session
-from pollhouse.settings import DEFAULTS, Settings
+from pollhouse.settings import AHEAD, DEFAULTS, LATENESS, Settings
+from pollhouse.sources.changes import RecentChanges
 from pollhouse.sources.delimited import read_lines
-from pollhouse.sources.inputs import Inputs, ParquetInputs
+from pollhouse.sources.inputs import Inputs, ParquetInputs, read_as_input
 from pollhouse.sources.jdbc import (
     CHANGE,
     UPDATED,
@@ -54,7 +56,8 @@ from pollhouse.sources.layout import run_label
 from pollhouse.sources.tables import VersionedTable
 from pollhouse.sources.warehouse import Warehouse
 from pollhouse.streaming import board, interfaces, pairs, silence, snapshots, status, tickets
-from pollhouse.streaming.context import AHEAD, LATENESS, StreamContext, follow, send_heartbeat
+from pollhouse.streaming.context import StreamContext, follow, send_heartbeat
+from pollhouse.streaming.current import follow_current
 from pollhouse.streaming.replay import StreamJob
 
 _CURRENT_TABLES = {table.name: table for table in (CURRENT_CPU, CURRENT_TRAFFIC)}
@@ -129,7 +132,10 @@ def _stream_jobs(start: datetime, deliver: Callable | None = None) -> dict[str,
         name: partial(load, feed=feed, ticks=Schedule(start, datetime.max, feed.period))
         for name, feed in FEEDS.items()
     }
-    return loads | {
+    current = {name: partial(follow_current, current=of) for name, of in _CURRENT_TABLES.items()}
+    return {
+        **loads,
+        **current,
         "tickets": tickets.ingest_tickets,
         "status": status.log_changes,
         "silence": partial(silence.watch_for_silence, start=start),
@@ -168,6 +174,15 @@ def _backfill(options: Namespace) -> None:
         deliver(map(run_label, schedule.times()))
 
 
+def _repair(options: Namespace) -> None:
+    """Correct a feed's loaded runs that late samples belong to. --inputs must hold them too."""
+    feed, warehouse = FEEDS[options.feed], _warehouse(options)
+    late = {name: read_as_input(warehouse.spark, path, name) for name, path in options.late}
+    repair = repair_runs(feed, late, _inputs(options), warehouse, _settings(options))
+    if deliver := _history_delivery(options, feed.name, warehouse):
+        deliver(repair.reached)
+
+
 def _rebuild_tickets(options: Namespace) -> None:
     """Replace the ticket table with the current version of every incident."""
     warehouse = _warehouse(options)
@@ -209,10 +224,20 @@ def _refresh(options: Namespace) -> int:
     elif options.table == "ticket_states":
         add_versions(inputs["help_desk"], warehouse)
     else:
-        _CURRENT_TABLES[options.table].refresh(inputs, warehouse, _settings(options))
+        table = _CURRENT_TABLES[options.table]
+        table.refresh(inputs, warehouse, _settings(options), options.lateness)
     return 0
 
 
+def _fold(options: Namespace) -> None:
+    """Write the small changes that were appended to a keyed table into its blocks."""
+    table = VersionedTable.as_stored(_warehouse(options).root / options.table)
+    if table is None:
+        raise SystemExit(f"{options.table} does not exist, or is never changed by key")
+    if key := RecentChanges(table).key:
+        KeyedTable(table, key).fold()
+
+
 def _purge(options: Namespace) -> None:
     """Delete the rows before a time from a table that is stored by run or by day."""
     table = VersionedTable.as_stored(_warehouse(options).root / options.table)
@@ -239,9 +264,13 @@ def _stream(options: Namespace) -> None:
         options.every,
         options.ahead,
         options.batch_bytes,
+        options.state_partitions,
     )
     deliver = _history_delivery(options, options.name, context.warehouse)
-    follow(_stream_jobs(options.run_time, deliver)[options.name](context), options.name)
+    if options.name == "pairs":
+        pairs.keep_pairing(context)
+    else:
+        follow(_stream_jobs(options.run_time, deliver)[options.name](context), options.name)
 
 
 def _heartbeat(options: Namespace) -> None:
@@ -323,6 +352,10 @@ def build_parser() -> ArgumentParser:
     add("--first", type=_utc_time, required=True)
     add("--period", type=_seconds, metavar="SECONDS", help="default: the feed's own")
 
+    add = command("repair", _repair, session, timed, reading, storing, sending)
+    add("feed", choices=FEEDS)
+    add("--late", type=_assignment, action="append", required=True, metavar="INPUT=PARQUET")
+
     command("rebuild-tickets", _rebuild_tickets, session, timed, reading, storing, sending)
 
     add = command("edit", _edit, session, storing)
@@ -338,6 +371,9 @@ def build_parser() -> ArgumentParser:
 
     add = command("refresh", _refresh, session, timed, reading, storing)
     add("table", choices=[*_CURRENT_TABLES, "current_incidents", "ticket_states", "cpu_hourly"])
+    add("--lateness", type=_seconds, default=LATENESS, metavar="SECONDS")
+
+    command("fold", _fold, session, storing)("table")
 
     add = command("purge", _purge, session, storing)
     add("table")
@@ -354,6 +390,7 @@ def build_parser() -> ArgumentParser:
     add("--every", type=_seconds, metavar="SECONDS", help="default: take what is there and stop")
     add("--ahead", type=_seconds, default=AHEAD, metavar="SECONDS", help="of its file's arrival")
     add("--batch-bytes", type=int, help="the most input of one micro-batch")
+    add("--state-partitions", type=int, help="fixed at the first start; default: as for shuffles")
 
     command("heartbeat", _heartbeat, session, timed)("folder")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from pollhouse.functions.times import moment
 from pollhouse.jobs.feeds import CPU, TRAFFIC, Feed
 from pollhouse.jobs.maintenance import KeyedTable
 from pollhouse.operators.filters import filled
-from pollhouse.operators.latest import latest_with_ties
+from pollhouse.operators.latest import latest_single, latest_with_ties
 from pollhouse.operators.mutations import delete_by_ids, entity_key, update_by_entity
 from pollhouse.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, columns_of_type, declare
-from pollhouse.settings import Settings
+from pollhouse.settings import LATENESS, Settings
 from pollhouse.sources.inputs import Inputs, samples_between
 from pollhouse.sources.layout import label_time, run_label
 from pollhouse.sources.tables import Counts
@@ -53,26 +54,54 @@ class CurrentSamples:
         changes = self._changes(samples)
         self.open(warehouse).edit(changes, lambda stored: self._overwritten(stored, changes))
 
-    def refresh(self, inputs: Inputs, warehouse: Warehouse, settings: Settings) -> None:
-        """Take in all samples since the last refresh, and add the entities that are new.
+    def merge(self, samples: DataFrame, warehouse: Warehouse, mark: str | None = None) -> None:
+        """Overwrite the entities that these samples are news for, and add those that are unknown.
 
-        The first call reads every sample up to the run time. Later ones reach back a lookback
-        before the last run time, for samples that were still on their way then.
+        A sample that does not come after all stored rows of its entity changes nothing, so samples
+        may be merged in any order and more than once.
         """
-        table, now, name = self.open(warehouse), settings.run_time, self.feed.samples
-        if table.table.has_reached(run_label(now)):
+        table = self.open(warehouse)
+        changes = latest_single(self._changes(samples), [table.key], self.overwritten)
+        order = F.struct(*self.overwritten)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            standing = stored.groupBy(table.key).agg(F.max(order).alias("_standing"))
+            news = changes.join(standing, table.key).where(order > F.col("_standing"))
+            added = delete_by_ids(self._newest_rows(samples), stored, table.key)
+            return self._overwritten(stored, news.drop("_standing")).unionByName(added)
+
+        if mark is None:
+            table.amend(changes, merged)
+        else:
+            table.edit(changes, merged, mark)
+
+    def refresh(
+        self,
+        inputs: Inputs,
+        warehouse: Warehouse,
+        settings: Settings,
+        lateness: timedelta = LATENESS,
+    ) -> None:
+        """Merge the samples up to the run time, from a source that does not tell what is new.
+
+        The first call reads them all, and later ones from ``lateness`` before the last run time.
+        Where samples arrive as files, :func:`~pollhouse.streaming.current.follow_current` reads
+        each only once and has no such limit.
+        """
+        table, now, name = self.open(warehouse).table, settings.run_time, self.feed.samples
+        if table.has_reached(run_label(now)):
             return
-        if mark := table.table.mark:
-            samples = samples_between(inputs, name, label_time(mark) - settings.poll_lookback, now)
+        if table.mark:
+            samples = samples_between(inputs, name, label_time(table.mark) - lateness, now)
         else:
             samples = inputs[name].where(F.col("sample_ts") <= moment(now))
-        changes = self._changes(samples)
-
-        def refreshed(stored: DataFrame) -> DataFrame:
-            added = delete_by_ids(self._newest_rows(samples), stored, table.key)
-            return self._overwritten(stored, changes).unionByName(added)
+        self.merge(samples, warehouse, run_label(now))
 
-        table.edit(changes, refreshed, mark=run_label(now))
+    def last_samples(self, warehouse: Warehouse) -> DataFrame:
+        """The overwritten columns of each entity's last row; no order of arrival changes these."""
+        table = self.open(warehouse)
+        rows = table.read().select(table.key, *self.overwritten)
+        return latest_single(rows, [table.key], self.overwritten)
 
     def _newest_rows(self, samples: DataFrame) -> DataFrame:
         newest = self._as_rows(latest_with_ties(samples, self.feed.entity, "sample_ts"))

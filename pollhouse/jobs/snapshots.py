@@ -6,7 +6,6 @@ plan. Samples find their runs from their own times; the runs are never looped ov
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,6 @@ from pollhouse.functions.numbers import finite, truncate_to_int
 from pollhouse.functions.times import shift_fixed_offset
 from pollhouse.jobs.feeds import CPU, NODE, RESPONSE, TRAFFIC, Feed
 from pollhouse.operators.bands import slice_extremes, time_band_join
-from pollhouse.operators.fanout import LANE, in_lanes
 from pollhouse.operators.filters import filled
 from pollhouse.operators.joins import PLACEHOLDER, catalog_join, gap_fill, tenant_join
 from pollhouse.operators.latest import latest_join_back, max_time_by_key
@@ -78,12 +76,10 @@ def _newest(
     return latest_join_back(visible, newest, keys, "sample_ts"), newest
 
 
-def _with_cpu(
-    responses: DataFrame, cpu: DataFrame, keys: Sequence[str], settings: Settings
-) -> DataFrame:
+def _with_cpu(responses: DataFrame, cpu: DataFrame, settings: Settings) -> DataFrame:
     how, band = "inner" if settings.require_cpu else "left", settings.band
     partners = cpu.withColumnRenamed("sample_ts", "cpu_ts")
-    return time_band_join(responses, partners, keys, ("sample_ts", "cpu_ts"), band, band, how)
+    return time_band_join(responses, partners, NODE, ("sample_ts", "cpu_ts"), band, band, how)
 
 
 def extract(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings) -> DataFrame:
@@ -95,8 +91,7 @@ def extract(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings)
     rows, _ = _newest(feed, inputs, schedule, settings)
     if not feed.with_cpu:
         return rows
-    lanes = in_lanes(rows, cpu_in_reach(inputs, schedule, settings).drop("weight"), "node_id")
-    return _with_cpu(*lanes, [*NODE, LANE], settings).drop(LANE)
+    return _with_cpu(rows, cpu_in_reach(inputs, schedule, settings).drop("weight"), settings)
 
 
 def count_extract(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Settings) -> DataFrame:
@@ -109,7 +104,7 @@ def count_extract(feed: Feed, inputs: Inputs, schedule: Schedule, settings: Sett
         for name, samples in (("own", rows), ("near", cpu_in_reach(inputs, schedule, settings)))
     )
     pairs = F.coalesce(F.sum(F.col("own") * F.coalesce("near", F.lit(1))), F.lit(0))
-    return _with_cpu(responses, cpu, NODE, settings).agg(pairs.alias("row_count"))
+    return _with_cpu(responses, cpu, settings).agg(pairs.alias("row_count"))
 
 
 def reporting_entities(

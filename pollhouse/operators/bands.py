@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions.times import MICROSECOND, SECOND, add_interval, epoch_micros, time_slice
 from pollhouse.operators.filters import filled
+from pollhouse.operators.lanes import Lanes
 from pollhouse.operators.projection import union_by_name
 
 NO_TIME = timedelta(0)
@@ -47,22 +48,36 @@ def time_band_join(
     Both ends are included. ``times`` names the left and the right time column, and apart from the
     keys the two sides must not share a column name. ``how`` is ``inner``, ``left``, ``left_semi``
     or ``left_anti``.
+
+    The first two count the right side at once. Where a key crowds a slice, its pairs are formed by
+    as many tasks as their number calls for; see :mod:`pollhouse.operators.lanes`.
     """
     left_time, right_time = times
-    width = slice_width(before, after)
-    matched_on = {name: f"_right_{name}" for name in (*keys, "_slice")}
+    width, cell = slice_width(before, after), [*keys, "_slice"]
     probes = left.withColumn("_slice", time_slice(left_time, width))
-    partners = (
-        copy_into_slices(right, right_time, width, back=after, ahead=before)
-        .withColumnsRenamed(matched_on)
-        .withColumn("_from", add_interval(right_time, -after))
-        .withColumn("_to", add_interval(right_time, before))
+    partners = copy_into_slices(right, right_time, width, back=after, ahead=before).withColumns(
+        {"_from": add_interval(right_time, -after), "_to": add_interval(right_time, before)}
     )
-    condition = [F.col(name) == F.col(twin) for name, twin in matched_on.items()]
-    condition.append(F.col(left_time).between(F.col("_from"), F.col("_to")))
-    # Spark would size the partners by their compressed files and broadcast millions of samples.
-    joined = probes.join(partners.hint("merge"), condition, how)
-    return joined.drop("_slice", "_from", "_to", *matched_on.values())
+    in_band = F.col(left_time).between(F.col("_from"), F.col("_to"))
+
+    def joined(probes: DataFrame, partners: DataFrame) -> DataFrame:
+        twins = {name: f"_right_{name}" for name in cell}
+        condition = [*(F.col(name) == F.col(twin) for name, twin in twins.items()), in_band]
+        # Spark would size the partners by their compressed files and broadcast millions of samples.
+        pairs = probes.join(partners.withColumnsRenamed(twins).hint("merge"), condition, how)
+        return pairs.drop("_slice", "_from", "_to", *twins.values())
+
+    lanes = Lanes.measure(probes, partners, cell) if how in ("inner", "left") else None
+    if lanes is None:
+        return joined(probes, partners)
+    calm = joined(lanes.calm(probes), lanes.calm(partners))
+    parts = [calm, lanes.join(probes, partners).where(in_band)]
+    if how == "left":
+        # No lane sees all partners of a row, so the rows without any are found apart.
+        outline = slice_extremes(right, keys, right_time, before + after)
+        crowded = lanes.crowded(probes)
+        parts.append(time_band_join(crowded, outline, keys, times, before, after, "left_anti"))
+    return union_by_name(*parts).select(*calm.columns)
 
 
 def slice_extremes(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta) -> DataFrame:

@@ -15,9 +15,10 @@ from pollhouse.jobs.maintenance import KeyedTable
 from pollhouse.operators.filters import filled
 from pollhouse.operators.joins import with_tenant
 from pollhouse.schemas import DOUBLE, INPUTS, LONG, TEXT, TIME, declare
+from pollhouse.settings import LATENESS
 from pollhouse.sources.layout import Layout, by_day
 from pollhouse.sources.warehouse import Warehouse
-from pollhouse.streaming.context import LATENESS, StreamContext, report_late
+from pollhouse.streaming.context import StreamContext, report_late
 from pollhouse.streaming.replay import replay
 from pollhouse.views import is_down
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +18,17 @@ from pollhouse.operators.filters import filled
 from pollhouse.operators.projection import literal_rows
 from pollhouse.schemas import INPUTS, TIME, declare
 from pollhouse.session import session_config
-from pollhouse.settings import Settings
+from pollhouse.settings import AHEAD, LATENESS, Settings
 from pollhouse.sources.inputs import Inputs
+from pollhouse.sources.locations import Location
 from pollhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 EVENT_TIME = "event_time"
 
-# Pollers deliver up to two hours late, and some nodes' clocks run a quarter of an hour ahead.
-LATENESS, AHEAD = timedelta(hours=3), timedelta(minutes=30)
 BATCH_BYTES_PER_CORE = 64 << 20
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Every job keeps its state on the executors' disks, and saves only the changes of a batch.
 _STATE = "spark.sql.streaming.stateStore"
@@ -47,6 +49,18 @@ def send_heartbeat(spark: SparkSession, inbox: str, time: datetime) -> None:
     literal_rows(spark, [(time,)], declare((TIME, "sample_ts"))).write.mode("append").parquet(inbox)
 
 
+def arrival_micros() -> Column:
+    """When the file of a row reached its inbox, in microseconds since 1970."""
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+class Progress(NamedTuple):
+    """When a job finished its last batch, if ever, and whether it has begun another since."""
+
+    last_batch_micros: int | None
+    unfinished: bool
+
+
 @dataclass(frozen=True)
 class StreamContext:
     """The surroundings of a streaming job.
@@ -64,6 +78,9 @@ class StreamContext:
             current samples late, so it is set aside. None lets all through, as for a replay.
         batch_bytes: The most input of a micro-batch; a backlog takes several, oldest files first.
             By default it is :data:`BATCH_BYTES_PER_CORE` for each of the cluster's cores.
+        state_partitions: Into how many stores a job's state is divided, by default the session's
+            ``spark.sql.shuffle.partitions``. A checkpoint keeps the number of its first start, so
+            choose it for the load to come; every store writes a few files in every batch.
         origin: An epoch second before all samples; to Spark, times up to its zero are late.
     """
 
@@ -75,35 +92,70 @@ class StreamContext:
     every: timedelta | None = None
     ahead: timedelta | None = AHEAD
     batch_bytes: int | None = None
+    state_partitions: int | None = None
     origin: int = 0
 
-    def stream(self, name: str) -> DataFrame:
-        """An input as a stream with its declared schema, without the rows that are set aside."""
-        limit = self.batch_bytes or BATCH_BYTES_PER_CORE * self._cores()
-        reader = self.warehouse.spark.readStream.schema(INPUTS[name])
-        reader = reader.option("maxBytesPerTrigger", limit)
-        rows = self._flagged(reader.parquet(self.inboxes[name], recursiveFileLookup=True))
+    def stream(self, name: str, **about_file: Column) -> DataFrame:
+        """An input as a stream with its declared schema, without the rows that are set aside.
+
+        ``about_file`` adds columns that are computed from Spark's ``_metadata``.
+        """
+        spark = self.warehouse.spark
+        limit = self.batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", limit)
+        files = reader.parquet(self.inboxes[name], recursiveFileLookup=True)
+        rows = self._flagged(files).withColumns(about_file)
         counted = rows.observe(name, F.count_if("_premature").alias("set_aside"))
         return counted.where(~F.col("_premature")).drop("_premature")
 
-    def arrived(self, name: str) -> DataFrame:
-        """What has arrived of a streamed input so far, as an ordinary table."""
-        reader = self.warehouse.spark.read.schema(INPUTS[name])
-        return reader.parquet(self.inboxes[name], recursiveFileLookup=True)
+    def arrived(self, name: str, since_micros: int | None = None) -> DataFrame:
+        """What jobs take from an inbox, as an ordinary table: all so far, or since some time.
+
+        A replay has no true arrival times, so there it is always all.
+        """
+        files = self._inbox(name)
+        if since_micros is not None and self.ahead is not None:
+            files = files.where(arrival_micros() >= since_micros)
+        return self._flagged(files).where(~F.col("_premature")).drop("_premature")
 
     def set_aside(self, name: str) -> DataFrame:
         """The samples in an inbox that no job takes, because they are dated too far ahead."""
-        return self._flagged(self.arrived(name)).where("_premature").drop("_premature")
+        return self._flagged(self._inbox(name)).where("_premature").drop("_premature")
+
+    def _inbox(self, name: str) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(INPUTS[name])
+        return reader.parquet(self.inboxes[name], recursiveFileLookup=True)
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         premature = F.lit(False)
         if self.ahead is not None and "sample_ts" in rows.columns:
-            lead = epoch_micros("sample_ts") - F.unix_micros("_metadata.file_modification_time")
+            lead = epoch_micros("sample_ts") - arrival_micros()
             premature = F.coalesce(lead > self.ahead // MICROSECOND, premature)
         return rows.withColumn("_premature", premature)
 
-    def _cores(self) -> int:
-        return self.warehouse.spark.sparkContext.defaultParallelism
+    def partitions(self) -> int:
+        """The number of state stores that a job gets at its first start."""
+        return self.state_partitions or int(self.warehouse.spark.conf.get(PARTITIONS_SETTING))
+
+    def state_settings(self) -> AbstractContextManager:
+        """A block in which the session is set up to start a job or to read its state."""
+        chosen = {PARTITIONS_SETTING: self.state_partitions} if self.state_partitions else {}
+        return session_config(self.warehouse.spark, _STATE_CONFIG | chosen)
+
+    def checkpoint(self, job: str) -> Location:
+        """Where a job keeps its progress and its state."""
+        return self.warehouse.root / f"checkpoints/{job}"
+
+    def progress(self, job: str) -> Progress:
+        """How far a job has come, according to its checkpoint."""
+
+        def last_batch(folder: Location) -> int | None:
+            return max(map(int, filter(str.isdigit, folder.names())), default=None)
+
+        offsets, commits = (self.checkpoint(job) / name for name in ("offsets", "commits"))
+        begun, done = last_batch(offsets), last_batch(commits)
+        finished_at = None if done is None else 1000 * (commits / str(done)).stamp()[0]
+        return Progress(finished_at, begun != done)
 
     def watermarked(
         self,
@@ -165,14 +217,12 @@ class StreamContext:
         return self._start(rows.writeStream.foreachBatch(handle), job)
 
     def _start(self, writer: DataStreamWriter, job: str) -> StreamingQuery:
-        writer.option("checkpointLocation", (self.warehouse.root / f"checkpoints/{job}").path)
+        writer.option("checkpointLocation", self.checkpoint(job).path)
         if self.every is None:
             writer.trigger(availableNow=True)
         else:
             writer.trigger(processingTime=f"{self.every // SECOND} seconds")
-        # Every state store writes files for every batch, so there is one per core and no more.
-        config = _STATE_CONFIG | {"spark.sql.shuffle.partitions": self._cores()}
-        with session_config(self.warehouse.spark, config):
+        with self.state_settings():
             return writer.start()
 
 
@@ -182,10 +232,18 @@ def report_late(job: str, rows: int) -> None:
         log.warning("%s: %d rows came too late to count", job, rows)
 
 
-def follow(query: StreamingQuery, job: str, every: timedelta = MINUTE) -> None:
-    """Wait for a job to end, and warn of the rows that its batches set aside or found late."""
-    reported, ended = -1, False
-    while not ended:
+def follow(
+    query: StreamingQuery,
+    job: str,
+    every: timedelta = MINUTE,
+    stop_if: Callable[[], bool] | None = None,
+) -> bool:
+    """Wait for a job to end, and warn of the rows that its batches set aside or found late.
+
+    ``stop_if`` is asked now and then whether to stop it. Returns whether it ended by itself.
+    """
+    reported = -1
+    while True:
         ended = query.awaitTermination(every // SECOND)
         for batch in query.recentProgress:
             if batch.batchId > reported and batch.numInputRows:
@@ -193,3 +251,8 @@ def follow(query: StreamingQuery, job: str, every: timedelta = MINUTE) -> None:
                 report_late(job, sum(s.numRowsDroppedByWatermark for s in batch.stateOperators))
                 if rows := sum(counts["set_aside"] for counts in batch.observedMetrics.values()):
                     log.warning("%s: %d samples are dated too far ahead and set aside", job, rows)
+        if ended:
+            return True
+        if stop_if and stop_if():
+            query.stop()
+            return False

@@ -18,10 +18,11 @@ from pollhouse.operators.latest import latest_with_ties
 from pollhouse.operators.schedule import RUN, assign_runs
 from pollhouse.schemas import DOUBLE, LONG, TIME, declare
 from pollhouse.session import session_config
+from pollhouse.settings import LATENESS
 from pollhouse.sources.sinks import append_sink
 from pollhouse.sources.tables import BatchTable
 from pollhouse.sources.warehouse import Warehouse
-from pollhouse.streaming.context import EVENT_TIME, LATENESS, StreamContext
+from pollhouse.streaming.context import EVENT_TIME, StreamContext
 from pollhouse.streaming.replay import StreamJob, replay
 
 _RATES = ("in_avg_bps", "out_avg_bps")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -14,17 +16,17 @@ from pollhouse.functions.times import DAY, EPOCH, SECOND, epoch_of, moment, time
 from pollhouse.operators.projection import literal_rows, union_by_name
 from pollhouse.schemas import LONG, declare
 from pollhouse.session import session_config, side_by_side
-from pollhouse.settings import DEFAULTS, Settings
+from pollhouse.settings import DEFAULTS, LATENESS, Settings
 from pollhouse.sources import scratch
 from pollhouse.sources.inputs import ParquetInputs
 from pollhouse.sources.locations import Location, OwnFolder
 from pollhouse.sources.warehouse import Warehouse
-from pollhouse.streaming.context import LATENESS, StreamContext
+from pollhouse.streaming.context import StreamContext
 
 StreamJob = Callable[[StreamContext], StreamingQuery]
 
 DELIVERIES = 3
-_ROWS_PER_FILE = 2_000_000
+_ROWS_PER_FILE, _ROWS_PER_STORE = 2_000_000, 25_000
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -37,19 +39,22 @@ def replay(
     settings: Settings = DEFAULTS,
     columns: Sequence[str] = ("*",),
     warehouse: Warehouse | None = None,
+    as_stored: bool = False,
 ) -> Warehouse:
     """Run a job over all rows of the ``streamed`` inputs; return its warehouse, by default new.
 
     The rows arrive as files in time order, so none comes too late however the job batches them.
     They do so in a few deliveries, for each of which the job resumes from its checkpoint.
     Heartbeats in the last one close the remaining windows. Naming the ``columns`` that the job
-    reads saves copying the others.
+    reads saves copying the others. ``as_stored`` keeps the stored order instead, late rows and all.
+
+    As the whole load is known, the state gets no more of the session's partitions than it needs.
     """
     inputs, warehouse = ParquetInputs(spark, data_dir), warehouse or Warehouse(spark)
     tables = {name: inputs[name].select(*columns) for name in streamed}
-    earliest, latest = _span(tables.values())
+    earliest, latest, rows = _extent(tables.values())
     end = max(latest + 1, epoch_of(settings.run_time))
-    in_order = partial(_write_in_order, [end, end + (lateness + DAY) // SECOND])
+    in_order = partial(_write_in_order, [end, end + (lateness + DAY) // SECOND], as_stored)
 
     folder = scratch.new_folder(spark, "replay")
     inboxes = {name: OwnFolder(folder, name) for name in streamed}
@@ -58,6 +63,8 @@ def replay(
     context = StreamContext(
         warehouse, paths, lambda: inputs, settings, lateness, ahead=None, origin=origin
     )
+    needed = max(math.ceil(rows / _ROWS_PER_STORE), 2)
+    context = replace(context, state_partitions=min(needed, context.partitions()))
     try:
         files = side_by_side(spark, [partial(in_order, tables[n], folder / n) for n in inboxes])
         for delivery in range(DELIVERIES):
@@ -80,21 +87,25 @@ def _second(table: DataFrame) -> Column:
     return F.col("last_modified_date")
 
 
-def _span(tables: Iterable[DataFrame]) -> tuple[int, int]:
-    """The first and the last epoch second of any row."""
+def _extent(tables: Iterable[DataFrame]) -> tuple[int, int, int]:
+    """The first and the last epoch second of any row, and the number of rows."""
     seconds = union_by_name(*(rows.select(_second(rows).alias("at")) for rows in tables))
-    return tuple(second or 0 for second in seconds.agg(F.min("at"), F.max("at")).first())
+    return tuple(each or 0 for each in seconds.agg(F.min("at"), F.max("at"), F.count("*")).first())
 
 
-def _write_in_order(heartbeats: list[int], table: DataFrame, target: Location) -> list[str]:
-    """Write files whose names sort by time, and return those names."""
+def _write_in_order(
+    heartbeats: list[int], as_stored: bool, table: DataFrame, target: Location
+) -> list[str]:
+    """Write files whose names sort like their rows, and return those names."""
     spark = target.spark
     if "sample_ts" in table.columns:
         beats = literal_rows(spark, list(zip(heartbeats)), declare((LONG, "at")))
         time = moment(EPOCH) + F.lit(SECOND) * F.col("at")
         table = union_by_name(table, beats.select(time.alias("sample_ts")))
-    ranges, second = DELIVERIES * spark.sparkContext.defaultParallelism, _second(table)
-    writer = table.repartitionByRange(ranges, second).sortWithinPartitions(second).write
+    ranges = DELIVERIES * spark.sparkContext.defaultParallelism
+    place = F.monotonically_increasing_id() if as_stored else _second(table)
+    ranged = table.withColumn("_place", place).repartitionByRange(ranges, "_place")
+    writer = ranged.sortWithinPartitions("_place").drop("_place").write
     writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(target.path)
     names = (name for name in target.names() if name.endswith(".parquet"))
     return sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name))

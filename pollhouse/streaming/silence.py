@@ -15,11 +15,11 @@ from pollhouse.jobs.feeds import RESPONSE
 from pollhouse.operators.filters import filled
 from pollhouse.operators.projection import union_by_name
 from pollhouse.schemas import LONG, TIME, declare
-from pollhouse.settings import DEFAULTS, Settings
+from pollhouse.settings import DEFAULTS, LATENESS, Settings
 from pollhouse.sources.sinks import append_sink
 from pollhouse.sources.tables import BatchTable, VersionedTable
 from pollhouse.sources.warehouse import Warehouse
-from pollhouse.streaming.context import EVENT_TIME, LATENESS, StreamContext
+from pollhouse.streaming.context import EVENT_TIME, StreamContext
 from pollhouse.streaming.replay import replay
 
 ALERTS = declare((LONG, "node_id"), (TIME, "silent_since alert_time resumed"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollhouse.functions.numbers import coerce_to_int
-from pollhouse.functions.times import HOUR, MICROSECOND, add_interval, floor_time, moment
+from pollhouse.functions.times import HOUR, add_interval, floor_time, moment
 from pollhouse.jobs.feeds import RESPONSE
 from pollhouse.jobs.status import LOGGED_AT
 from pollhouse.operators.filters import filled
@@ -18,22 +18,31 @@ from pollhouse.operators.latest import latest_single
 from pollhouse.operators.projection import union_by_name
 from pollhouse.operators.running import history_slice, running_before
 from pollhouse.schemas import LONG, TEXT, TIME, declare
-from pollhouse.sources.layout import label_time, run_label
-from pollhouse.sources.tables import BatchTable
+from pollhouse.settings import LATENESS
+from pollhouse.sources.layout import run_label
+from pollhouse.sources.sinks import append_sink
+from pollhouse.sources.tables import BatchTable, VersionedTable
 from pollhouse.sources.warehouse import Warehouse
-from pollhouse.streaming.context import EVENT_TIME, LATENESS, StreamContext
+from pollhouse.streaming.context import EVENT_TIME, StreamContext
 from pollhouse.streaming.replay import replay
 
 CHANGE_LOG = declare((LONG, "nodo_id estatus"), (TIME, LOGGED_AT), (TEXT, "reason"))
 
+Span = tuple[datetime, datetime]
+
 
 def change_log(warehouse: Warehouse) -> BatchTable:
     """Open the table that :func:`log_changes` fills."""
     return warehouse.batches("status_changes", CHANGE_LOG)
 
 
-def new_entries(statuses: DataFrame, logged: DataFrame, memory: timedelta) -> DataFrame:
-    """The statuses to log, given the earlier entries. They may span no more than ``memory``.
+def status_state(warehouse: Warehouse) -> VersionedTable:
+    """Open that job's state: the last entry of each node, for as long as it is remembered."""
+    return warehouse.table("status_changes_state", CHANGE_LOG)
+
+
+def new_entries(statuses: DataFrame, state: DataFrame, memory: timedelta) -> DataFrame:
+    """The statuses to log, given each node's last entry. They may span no more than ``memory``.
 
     A status is logged as ``new`` if the node's last entry is older than ``memory`` or absent, and
     else as ``changed`` if it differs from the one before. In so short a span nothing logged can
@@ -45,9 +54,8 @@ def new_entries(statuses: DataFrame, logged: DataFrame, memory: timedelta) -> Da
         totals = {name: (F.max, value) for name, value in values.items()}
         return running_before(rows, ["nodo_id"], [time], history_slice(time), totals)
 
-    last_entries = latest_single(logged, ["nodo_id"], [time]).withColumn("logged_at", time)
     rows = with_latest_before(
-        union_by_name(last_entries, statuses),
+        union_by_name(state.withColumn("logged_at", time), statuses),
         previous=F.struct(time, "estatus"),
         last_entry=F.col("logged_at"),
     )
@@ -60,25 +68,34 @@ def new_entries(statuses: DataFrame, logged: DataFrame, memory: timedelta) -> Da
     return filled(entries, "reason").select(*CHANGE_LOG.names)
 
 
-def _spans(
-    starts: Iterable[datetime], step: timedelta, longest: timedelta
-) -> Iterator[tuple[datetime, datetime]]:
-    """Cover steps of time, given by their starts, with few closed spans of limited length."""
-    pending = sorted(starts)
+def next_state(state: DataFrame, entries: DataFrame, now: datetime, memory: timedelta) -> DataFrame:
+    """Each node's last entry, unless it has timed out for every sample after ``now``."""
+    last_entries = latest_single(state.union(entries), ["nodo_id"], [LOGGED_AT])
+    return last_entries.where(add_interval(LOGGED_AT, memory) > moment(now))
+
+
+def _spans(steps: Iterable[Span], longest: timedelta) -> Iterator[Span]:
+    """Cover short closed spans of time with few of limited length."""
+    pending = sorted(steps)
     while pending:
-        inside = [start for start in pending if start - pending[0] + step <= longest]
-        yield inside[0], inside[-1] + (step - MICROSECOND)
-        pending = pending[len(inside) :]
+        start = pending[0][0]
+        ends = [end for _, end in pending if end - start <= longest]
+        yield start, ends[-1]
+        pending = pending[len(ends) :]
 
 
 def log_changes(context: StreamContext) -> StreamingQuery:
     """Append each node's status when it changes, and again once its last entry has expired.
 
     The stream only holds samples back until they are complete and in order, with the lowest
-    status of each node and time. What was last logged is read from the log's own recent parts,
-    which are labelled with the end of the span that they cover.
+    status of each node and time. They are compared with a state of one row per node, which times
+    out by sample time. The log itself is never searched, so its length costs nothing.
+
+    That state is a table, joined like any other. A stateful function would be handed all of a
+    node's samples in one task.
     """
-    table, memory = change_log(context.warehouse), context.settings.retention
+    table, state = change_log(context.warehouse), status_state(context.warehouse)
+    memory = context.settings.retention
     step, time = min(HOUR, memory), F.col(LOGGED_AT)
     samples = context.stream(RESPONSE.samples)
     statuses = (
@@ -89,14 +106,15 @@ def log_changes(context: StreamContext) -> StreamingQuery:
     )
 
     def store(complete: DataFrame, batch_label: str) -> None:
-        steps = complete.select(floor_time(time, step)).distinct().collect()
+        steps = complete.groupBy(floor_time(time, step)).agg(F.min(time), F.max(time)).collect()
         # Live, this is a single span; only catching up on a backlog of days takes several.
-        for start, end in _spans((row[0] for row in steps), step, memory):
+        for start, end in _spans((row[1:] for row in steps), memory):
             label = f"{run_label(end)}-{batch_label}"
-            if not table.holds(label):
-                recent = [part for part in table.labels() if start - label_time(part) <= memory]
-                span = complete.where(time.between(moment(start), moment(end)))
-                table.append(new_entries(span, table.read(recent), memory), label)
+            if state.has_reached(label):
+                continue
+            span = complete.where(time.between(moment(start), moment(end)))
+            append_sink(new_entries(span, state.read(), memory), table, label)
+            state.replace(next_state(state.read(), table.read([label]), end, memory), mark=label)
 
     return context.for_each_batch(statuses, "status_changes", store)
 

@@ -1,11 +1,13 @@
 """The commands, end to end."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from pollhouse import cli
 from pollhouse.jobs.feeds import CPU
+from pollhouse.jobs.polls import cpu_poll_load
 from pollhouse.sources.jdbc import Database
 from tests.building import NOW, at, table
 from tests.comparing import assert_rows
@@ -95,6 +97,26 @@ def test_refreshing_twice_adds_no_rows(command, warehouse, name):
     assert warehouse.read(name).count() == rows > 0
 
 
+def test_repair_brings_in_what_a_load_lacked(command, warehouse, small_tables, tmp_path):
+    for name in ("node_properties", "node_catalog"):
+        shutil.copy(f"{small_tables}/{name}.parquet", tmp_path)
+    table("cpu_samples", "").write.parquet(f"{tmp_path}/cpu_samples.parquet")
+    assert command("load", "--job", "cpu", inputs=str(tmp_path)) == 0
+    late = f"cpu_samples={small_tables}/cpu_samples.parquet"
+    assert command("repair", "cpu", "--late", late) == 0
+    assert_rows(warehouse.read(CPU.short_history), cpu_poll_load(warehouse.spark, small_tables))
+
+
+def test_a_current_table_follows_its_inbox_and_can_be_folded(command, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for node in (1, 2):
+        table("cpu_samples", "node_id sample_ts", (node, at(-node))).write.parquet(inbox, "append")
+        assert command("stream", "current_cpu", "--inbox", f"cpu_samples={inbox}") == 0
+    assert cli.main(["fold", "current_cpu", "--warehouse", warehouse.root.path]) == 0
+    assert not [file for file in warehouse.read("current_cpu").inputFiles() if "changes-" in file]
+    assert_rows(warehouse.read("current_cpu").select("nodo_id"), [(1,), (2,)])
+
+
 def test_purge_retires_the_runs_before_a_time(command, warehouse, capsys):
     command("load", "--job", "cpu")
     place = ["--warehouse", warehouse.root.path]

@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from pollhouse.catalog import crosscheck_sql, named_queries
-from pollhouse.operators import fanout
-from tests.awkward import NODES
+from pollhouse.operators import lanes
+from pollhouse.session import session_config
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
@@ -39,8 +39,10 @@ class TestAgainstSql:
 
 @pytest.mark.parametrize("name", WITH_LANES)
 def test_query_gives_the_same_when_nodes_count_as_busy(spark, awkward_tables, monkeypatch, name):
-    monkeypatch.setattr(fanout, "outstanding_keys", lambda *_: NODES[::2])
-    assert_matches_sql(QUERIES[name], spark, awkward_tables)
+    monkeypatch.setattr(lanes, "_CALM_ROWS", 1)
+    monkeypatch.setattr(lanes, "_MOST_TASKS", 5)
+    with session_config(spark, {lanes.PAIRS_SETTING: 16}):
+        assert_matches_sql(QUERIES[name], spark, awkward_tables)
 
 
 def test_only_estimates_and_models_lack_sql():

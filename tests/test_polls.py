@@ -14,9 +14,9 @@ from pollhouse.jobs.polls import load_poll
 from pollhouse.jobs.snapshots import count_extracts, snapshot
 from pollhouse.jobs.status import import_status_log, status_changes, status_table
 from pollhouse.jobs.status_replay import rebuild_status_log
+from pollhouse.operators.lanes import PAIRS_SETTING
 from pollhouse.operators.latest import latest_single
 from pollhouse.operators.schedule import Schedule
-from pollhouse.operators.skew import LIGHT_LIMIT_SETTING
 from pollhouse.session import session_config, side_by_side
 from pollhouse.settings import DEFAULTS
 from pollhouse.sources.inputs import ParquetInputs
@@ -99,11 +99,10 @@ def test_billions_of_pairs_are_counted_without_forming_them(responding_nodes, re
 
 
 def test_the_pairs_of_a_busy_node_are_made_by_several_tasks(spark, responding_nodes):
-    config = {LIGHT_LIMIT_SETTING: 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with session_config(spark, config):
+    with session_config(spark, {PAIRS_SETTING: 2_000}):
         pairs = loaded(RESPONSE, copied(responding_nodes, 100), "nodo_id").where("nodo_id = 1")
         sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 20_000 and max(sizes) <= 10_000
+    assert sum(sizes) == 20_000 and max(sizes) <= 2_000
 
 
 def test_traffic_is_local_time_and_only_catalogued_nodes_get_placeholders():

@@ -12,7 +12,7 @@ from pollhouse.functions.times import time_slice
 from pollhouse.operators.bands import nearest_in_band, slice_extremes, time_band_join
 from pollhouse.operators.clipping import sigma_clip
 from pollhouse.operators.components import connected_components
-from pollhouse.operators.fanout import LANE, in_lanes, match_flag_join, repeat_rows
+from pollhouse.operators.fanout import match_flag_join, repeat_rows
 from pollhouse.operators.presence import recent_members
 from pollhouse.operators.quantiles import weighted_quantile
 from pollhouse.operators.running import (
@@ -22,7 +22,6 @@ from pollhouse.operators.running import (
     running_before,
     trailing_count,
 )
-from pollhouse.operators.skew import LIGHT_LIMIT_SETTING
 from pollhouse.session import session_config
 from tests.building import at, frame
 from tests.comparing import assert_rows
@@ -33,9 +32,8 @@ BEFORE, AFTER = timedelta(seconds=150), timedelta(seconds=120)
 
 @pytest.fixture(autouse=True)
 def like_a_cluster(spark):
-    """Key 1 counts as heavy, and shuffles keep their partitions however small they are."""
-    config = {LIGHT_LIMIT_SETTING: 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with session_config(spark, config):
+    """Shuffles keep their partitions however small they are."""
+    with session_config(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield
 
 
@@ -236,13 +234,3 @@ def test_repeated_master_keys_multiply_matches_and_nulls_match_nothing():
         match_flag_join(left, right, "bp", "account", "flag"),
         [("a", "SI", "a"), ("a", "SI", "a"), ("b", None, None), (None, None, None)],
     )
-
-
-def test_lanes_split_even_identical_rows_and_lose_no_pair():
-    quiet = [(key, 0) for key in (None, *range(2, 12))]
-    left = frame("key int, a int", [(1, 7)] * 40 + quiet + [(99, 0)])
-    right = frame("key int, b int", [(1, number) for number in range(60)] + quiet)
-    spread_left, spread_right = in_lanes(left, right, "key")
-    assert spread_left.where("key = 1").select(LANE).distinct().count() > 1
-    joined = spread_left.join(spread_right, ["key", LANE], "left").drop(LANE)
-    assert_rows(joined, left.join(right, "key", "left"))

@@ -1,7 +1,5 @@
 """Streaming jobs under disorder, stops and lateness."""
 
-import json
-import os
 import random
 from datetime import timedelta
 from functools import partial
@@ -12,11 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pollhouse.catalog import crosscheck_sql
-from pollhouse.functions.times import epoch_of
 from pollhouse.jobs.backfills import catch_up_schedule
+from pollhouse.jobs.current import CURRENT_CPU
 from pollhouse.jobs.feeds import CPU
+from pollhouse.jobs.polls import load_poll
 from pollhouse.operators.schedule import Schedule
-from pollhouse.operators.skew import LIGHT_LIMIT_SETTING
 from pollhouse.session import session_config
 from pollhouse.settings import DEFAULTS
 from pollhouse.sources.inputs import ParquetInputs
@@ -25,6 +23,7 @@ from pollhouse.sources.locations import OwnFolder
 from pollhouse.streaming import (
     board,
     context,
+    current,
     interfaces,
     pairs,
     silence,
@@ -32,51 +31,10 @@ from pollhouse.streaming import (
     status,
     tickets,
 )
-from pollhouse.streaming.context import StreamContext, follow, send_heartbeat
-from tests.building import DAY, HOUR, NOW, at, fail, network, reopened, table
+from pollhouse.streaming.replay import replay
+from tests.building import DAY, HOUR, NOW, at, fail, network, reopened, run_at, table
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
-
-
-class Harness:
-    """Inboxes to drop rows into, and a job that starts from stored state alone each time."""
-
-    def __init__(self, warehouse, job, streamed, inputs, lateness, **options):
-        self.warehouse, self.job, self.inputs, self.options = warehouse, job, inputs, options
-        self.lateness = timedelta(seconds=lateness)
-        self.inboxes = {name: f"{warehouse.root}-inbox/{name}" for name in streamed}
-        for inbox in self.inboxes.values():
-            Path(inbox).mkdir(parents=True)
-
-    def run(self):
-        self.warehouse = reopened(self.warehouse)
-        self.context = StreamContext(
-            self.warehouse,
-            self.inboxes,
-            lambda: self.inputs,
-            DEFAULTS,
-            self.lateness,
-            **self.options,
-        )
-        query = self.job(self.context)
-        follow(query, "job")
-        return query
-
-    def arrive(self, second, columns, *rows):
-        for name, inbox in self.inboxes.items():
-            pq.write_table(table(name, columns, *rows).toArrow(), f"{inbox}/{second}.parquet")
-            os.utime(f"{inbox}/{second}.parquet", (epoch_of(at(second)),) * 2)
-
-    def deliver(self, columns, *rows):
-        for name, inbox in self.inboxes.items():
-            table(name, columns, *rows).write.mode("append").parquet(inbox)
-        return self.run()
-
-    def pass_time(self, *seconds):
-        for inbox in self.inboxes.values():
-            for second in seconds:
-                send_heartbeat(self.warehouse.spark, inbox, at(second))
-        return self.run()
-
+from tests.inboxes import Harness, forget_last_commit
 
 # Each named query's job, the inputs that it streams and how its result is read.
 JOBS = {
@@ -100,6 +58,11 @@ JOBS = {
         ["error_samples"],
         lambda warehouse: warehouse.stream_output(interfaces.BURST_TABLE, interfaces.BURSTS),
     ),
+    current.stream_current_cpu: (
+        partial(current.follow_current, current=CURRENT_CPU),
+        ["cpu_samples"],
+        CURRENT_CPU.last_samples,
+    ),
     pairs.stream_band_join: (
         pairs.pair_feeds,
         ["response_samples", "cpu_samples"],
@@ -128,14 +91,6 @@ JOBS = {
 }
 
 
-def forget_last_commit(warehouse):
-    """Leave a checkpoint as if the job had died after its last write, before noting it."""
-    (commits,) = Path(warehouse.root.path).glob("checkpoints/*/commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
 def test_arrival_order_and_repeated_batches_do_not_matter(spark, warehouse, small_tables, query):
     job, streamed, read = JOBS[query]
@@ -238,18 +193,6 @@ def test_the_join_restarts_whichever_feed_has_news(warehouse, turns):
     assert warehouse.stream_output(pairs.PAIR_TABLE, pairs.PAIRS).count() == 4
 
 
-def test_a_busy_node_is_spread_without_losing_or_repeating_pairs(spark, warehouse):
-    streamed = ["response_samples", "cpu_samples"]
-    harness = Harness(warehouse, pairs.pair_feeds, streamed, {}, lateness=600)
-    busy, quiet = [(1, at(second)) for second in range(30)], [(node, NOW) for node in range(2, 12)]
-    with session_config(spark, {LIGHT_LIMIT_SETTING: 20}):
-        harness.deliver("node_id sample_ts", *busy, *quiet)
-    harness.deliver("node_id sample_ts", *busy)
-    (chosen,) = Path(warehouse.root.path).glob("checkpoints/*busy-nodes.json")
-    assert json.loads(chosen.read_text()) == {"response": [1], "cpu": [1]}
-    assert warehouse.stream_output(pairs.PAIR_TABLE, pairs.PAIRS).count() == 60 * 60 + len(quiet)
-
-
 def test_a_sample_from_the_future_is_set_aside_and_changes_no_load(warehouse, caplog):
     job = partial(snapshots.load_snapshots, feed=CPU, ticks=Schedule(NOW, at(600), CPU.period))
     harness = Harness(warehouse, job, ["cpu_samples"], network([1], [1]), lateness=60)
@@ -294,10 +237,67 @@ def test_the_board_counts_a_node_once_and_leaves_closed_hours_alone(warehouse, c
     assert "1 rows came too late" in caplog.text
 
 
-def test_a_join_that_starts_on_empty_inboxes_takes_its_busy_nodes_from_history(spark, warehouse):
-    history = {"cpu_samples": table("cpu_samples", "node_id", *[(7,)] * 30, (8,))}
-    harness = Harness(warehouse, pairs.pair_feeds, ["response_samples", "cpu_samples"], history, 60)
-    with session_config(spark, {LIGHT_LIMIT_SETTING: 20}):
-        harness.run()
-    (chosen,) = Path(warehouse.root.path).glob("checkpoints/*busy-nodes.json")
-    assert json.loads(chosen.read_text()) == {"response": [], "cpu": [7]}
+def test_a_tick_that_another_job_loaded_hides_none_before_it(spark, warehouse, small_tables):
+    inputs, ticks = ParquetInputs(spark, small_tables), catch_up_schedule(CPU, DEFAULTS)
+    for seconds in (-HOUR, 0):
+        load_poll(CPU, inputs, warehouse, run_at(seconds))
+    job = partial(snapshots.load_snapshots, feed=CPU, ticks=ticks)
+    replay(spark, small_tables, [CPU.samples], job, warehouse=reopened(warehouse))
+    _, expected = run_sql(crosscheck_sql(snapshots.stream_snapshot_load), small_tables)
+    for history in (CPU.long(reopened(warehouse)), CPU.short(reopened(warehouse))):
+        assert len(history.labels()) == 37
+        assert_rows(history.read(), expected)
+
+
+def test_the_cursor_waits_for_a_delivery_and_leaves_a_stored_tick_alone(warehouse):
+    ticks, delivered = Schedule(NOW, at(600), CPU.period), []
+    other_samples = table("cpu_samples", "node_id sample_ts avg_load", (1, at(290), 50.0))
+    load_poll(CPU, network([1], [1], cpu_samples=other_samples), warehouse, run_at(300))
+    job = partial(snapshots.load_snapshots, feed=CPU, ticks=ticks)
+    harness = Harness(warehouse, partial(job, after_load=fail), [CPU.samples], network([1], [1]), 0)
+    samples = [(1, at(second), 7.0) for second in (-5, 295, 595, 700)]
+    with pytest.raises(StreamingQueryException):
+        harness.deliver("node_id sample_ts avg_load", *samples)
+    assert snapshots.TickCursor(reopened(warehouse), CPU, ticks).next == NOW
+    harness.job = partial(job, after_load=delivered.extend)
+    harness.run()
+    assert delivered == [run_label(tick) for tick in ticks.times()]
+    assert_rows(warehouse.read(CPU.short_history).select("avg_load_cpu"), [(7,), (50,), (7,)])
+
+
+def test_statuses_are_compared_with_state_that_times_out_and_not_with_the_log(warehouse):
+    harness = Harness(warehouse, status.log_changes, ["response_samples"], {}, lateness=0)
+    columns, log = "node_id sample_ts availability", status.change_log(warehouse)
+    harness.deliver(columns, (1, NOW, 100.0), (2, NOW, 100.0), (3, at(9), 0.0), (None, at(60), 0.0))
+    (first,) = log.labels()
+    for file in Path(log.folder(first).path).glob("*.parquet"):
+        file.write_bytes(b"made unreadable on purpose")
+
+    later = [(1, at(DAY), 100.0), (1, at(DAY + 1), 100.0), (3, at(DAY + 2), 0.0)]
+    harness.deliver(columns, *later, (None, at(DAY + 60), 0.0))
+    assert_rows(log.read(log.labels()[1:]), [(1, 100, at(DAY + 1), "new")])
+    state = status.status_state(reopened(warehouse)).read()
+    assert_rows(state.select("nodo_id", "fecha_movimiento"), [(1, at(DAY + 1)), (3, at(9))])
+
+
+def test_a_stop_between_the_log_and_its_state_repeats_no_entry(warehouse, monkeypatch):
+    harness = Harness(warehouse, status.log_changes, ["response_samples"], {}, lateness=0)
+    columns = "node_id sample_ts availability"
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(status, "next_state", fail)
+        harness.deliver(columns, (1, NOW, 100.0), (1, at(60), 100.0))
+    harness.deliver(columns, (1, at(120), 0.0), (1, at(180), 0.0))
+    assert_rows(status.change_log(warehouse).read().select("reason"), [("new",), ("changed",)])
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, 3), (5, 5)])
+def test_state_is_partitioned_as_set_and_not_by_the_cores(spark, warehouse, chosen, expected):
+    job = interfaces.keep_latest_per_window
+    harness = Harness(warehouse, job, ["traffic_samples"], {}, 60, state_partitions=chosen)
+    with session_config(spark, {context.PARTITIONS_SETTING: 3}):
+        harness.deliver("node_id interface_id sample_ts", (1, 1, NOW))
+    harness.options = {"state_partitions": 2}
+    harness.pass_time(HOUR)
+    state = spark.read.load(harness.context.checkpoint("window_traffic").path, "state-metadata")
+    assert_rows(state.select("numPartitions"), [(expected,)])
+    assert interfaces.window_traffic(warehouse).read().count() == 2
