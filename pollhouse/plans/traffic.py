@@ -5,11 +5,29 @@ Pollers deliver some samples twice. Wherever samples are added up, identical row
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.functions.numbers import finite, finite_columns, finite_or_zero, is_positive, ratio
-from pollhouse.functions.times import local_date
+from pollhouse.functions.numbers import (
+    finite,
+    finite_columns,
+    finite_or_zero,
+    is_positive,
+    non_negative,
+    ratio,
+    weighted_mean,
+)
+from pollhouse.functions.times import (
+    DAY,
+    EPOCH,
+    MICROSECOND,
+    SECOND,
+    epoch_micros,
+    local_date,
+    moment,
+)
 from pollhouse.operators.filters import filled
 from pollhouse.operators.joins import lookup_join, with_tenant
 from pollhouse.operators.latest import top_per_group
@@ -76,6 +94,38 @@ def tenant_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_traffic(inputs["traffic_samples"], inputs["node_properties"])
 
 
+def traffic_on_grid(traffic: DataFrame, slot: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Per node and slot of time, its reporting ``interfaces`` and the sums of their mean rates.
+
+    A sample covers the whole seconds of its ``weight``, a day at most, before its time. It counts
+    in each slot by how long the two overlap. Slots that no sample of a node overlaps have no row.
+    """
+    rates = {"in_bps": "in_avg_bps", "out_bps": "out_avg_bps"}
+    width, start, end, opens = slot // MICROSECOND, F.col("start"), F.col("end"), F.col("opens")
+    spans = (
+        filled(traffic, *_INTERFACE, "sample_ts")
+        .where(F.col("weight").between(1, DAY / SECOND))
+        .distinct()
+        .withColumn("end", epoch_micros("sample_ts"))
+        .withColumn("start", end - F.floor("weight") * (SECOND // MICROSECOND))
+    )
+    slots = F.explode(F.sequence(start - F.pmod(start, F.lit(width)), end - 1, F.lit(width)))
+    share = (F.least(end, opens + width) - F.greatest(start, opens)) / width
+    slot_start = moment(EPOCH) + F.lit(MICROSECOND) * opens
+    return (
+        spans.withColumn("opens", slots)
+        .groupBy(*_INTERFACE, opens)
+        .agg(*(weighted_mean(non_negative(of), share).alias(name) for name, of in rates.items()))
+        .groupBy("node_id", slot_start.alias("slot_start"))
+        .agg(F.count("*").alias("interfaces"), *(F.sum(name).alias(name) for name in rates))
+    )
+
+
+def node_traffic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's simultaneous traffic per five minutes, though its interfaces poll out of step."""
+    return traffic_on_grid(read_input(spark, data_dir, "traffic_samples"))
+
+
 def billing_percentiles(traffic: DataFrame) -> DataFrame:
     """Per interface and direction, the reported rate that is not exceeded 95 % of the time."""
     samples = filled(traffic, "interface_id", "sample_ts").where(is_positive("weight")).distinct()
