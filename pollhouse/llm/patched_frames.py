@@ -51,6 +51,16 @@ def _exception_offsets(heads: np.ndarray, starts: np.ndarray) -> tuple[np.ndarra
     return blocks, lists + nth, lists + counts[blocks] + nth * heads["patch_bytes"][blocks]
 
 
+def _low_bits(frames: np.ndarray, width: int) -> np.ndarray:
+    """So many bits of each value, end to end, as a row of bytes per block."""
+    word, shift = np.divmod(np.arange(BLOCK, dtype=np.uint64) * width, 64)
+    firsts, low = np.searchsorted(word, np.arange(2 * width)), frames & (1 << width) - 1
+    words = np.bitwise_or.reduceat(low << shift, firsts, axis=1)
+    # The last value of a 64-bit word may run over into the next.
+    words[:, 1:] |= low[:, firsts[1:] - 1] >> 64 - shift[firsts[1:] - 1]
+    return np.ascontiguousarray(words, "<u8").view(np.uint8)
+
+
 def pack(values: np.ndarray, percentile: float = 90) -> bytes:
     """Encode values so that at least this percentage of each block needs no patch."""
     if not len(values):
@@ -71,9 +81,7 @@ def pack(values: np.ndarray, percentile: float = 90) -> bytes:
     _stretches(data, _HEAD.itemsize)[starts] = heads.view(np.uint8).reshape(len(heads), -1)
     for width in set(heads["width"].tolist()) - {0}:
         chosen = heads["width"] == width
-        octets = frames[chosen].view(np.uint8).reshape(-1, VALUE.itemsize)
-        bits = np.unpackbits(octets, axis=1, count=width, bitorder="little")
-        packed = np.packbits(bits.reshape(-1, BLOCK * width), axis=1, bitorder="little")
+        packed = _low_bits(frames[chosen], width)
         _stretches(data, _BYTES_PER_BIT * width)[starts[chosen] + _HEAD.itemsize] = packed
 
     blocks, place_at, patch_at = _exception_offsets(heads, starts)

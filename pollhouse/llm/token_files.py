@@ -22,9 +22,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -32,10 +30,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from pollhouse.llm.arrays import Ragged, as_binaries, as_python, bounds_of, bytes_of, slices
-from pollhouse.llm.bpe import CHUNK_PROBE, DEFAULT_VOCABULARY, chunk_bounds
+from pollhouse.llm.arrays import Ragged, as_binaries, bounds_of, slices
+from pollhouse.llm.chunk_tokenizer import ChunkTokenizer
 from pollhouse.llm.documents import map_batches, read_table, text_slices, whole_text
 from pollhouse.llm.patched_frames import VALUE, pack, unpack
 from pollhouse.sources.scratch import new_folder
@@ -46,8 +43,6 @@ _MAGIC = b"PFT1"
 _SEAL, _HEAD = "<4sI", "<IIQQ"
 _SEAL_BYTES, _HEAD_BYTES = struct.calcsize(_SEAL), struct.calcsize(_HEAD)
 _SEGMENT_TOKENS, _SEGMENT_TEXT_BYTES = 1 << 20, 4 << 20
-# A task forgets the chunks that it has encoded once they take about this much memory.
-_MEMO_BYTES, _MEMO_ENTRY_BYTES = 128 << 20, 110
 _INDEX = "shard long, file string, n_documents long, n_tokens long, start long"
 
 # Turns a task's batches into slices of rows, each with its rows' token ids.
@@ -94,48 +89,6 @@ class Segment(NamedTuple):
         return unpack(self.packed, int(self.sizes.sum()), first, end)
 
 
-class ChunkTokenizer:
-    """The ``tokenizers`` library, asked only once about each recurring word.
-
-    Args:
-        path: A ``tokenizer.json`` file, by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
-    """
-
-    def __init__(self, path: str | None = None):
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        self._library = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        self._library.no_padding()
-        self._library.no_truncation()
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-        added = self._library.get_added_tokens_decoder().values()
-        probe = CHUNK_PROBE + " ".join(token.content for token in added)
-        whole = self._library.encode(probe, add_special_tokens=False).ids
-        if self.encode(pa.array([probe])).values.tolist() != whole:
-            raise ValueError("the vocabulary's words run on into the space or sign after them")
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The token ids of each text, without special tokens added."""
-        raw = bytes_of(texts)
-        cuts = chunk_bounds(raw)
-        coded = as_binaries(raw.values, cuts).dictionary_encode()
-        ids = bytes_of(self._packed_ids(as_python(coded.dictionary)).take(coded.indices))
-        bounds = ids.bounds[np.searchsorted(cuts, raw.bounds)] // VALUE.itemsize
-        return Ragged(ids.values.view(np.uint32), bounds)
-
-    def _packed_ids(self, chunks: list[bytes]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo, encode = self._memo, self._library.encode_batch_fast
-        known = list(map(memo.get, chunks))
-        for place, chunk in enumerate(chunks):
-            if known[place] is None:
-                (found,) = encode([chunk.decode(errors="replace")], add_special_tokens=False)
-                known[place] = memo[chunk] = ids = array("I", found.ids).tobytes()
-                self._memo_bytes += len(chunk) + len(ids) + _MEMO_ENTRY_BYTES
-        return pa.array(known, pa.large_binary())
-
-
 def write_texts(
     docs: DataFrame,
     folder: str,
@@ -156,12 +109,15 @@ def write_texts(
         shards: The most files to write. By default Spark sizes them like any shuffle's partitions.
         percentile: The share of a block's ids, in percent, that its bit width has to hold.
     """
+    # It is as large as its vocabulary. A worker keeps a broadcast, so what it remembers of words
+    # serves that worker's later tasks too.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         # Spark already runs a task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in text_slices(batches, _SEGMENT_TEXT_BYTES):
-            yield batch, tokenizer.encode(batch["text"])
+            yield batch, shared.value.encode(batch["text"])
 
     _write(docs.select("doc_id", whole_text()), tokenise, folder, end_id, shards, percentile)
 

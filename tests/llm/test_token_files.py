@@ -13,10 +13,10 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
-from pollhouse.llm import token_files
+from pollhouse.llm import chunk_tokenizer, token_files
+from pollhouse.llm.chunk_tokenizer import ChunkTokenizer
 from pollhouse.llm.patched_frames import BLOCK, pack, unpack
 from pollhouse.llm.token_files import (
-    ChunkTokenizer,
     read_index,
     read_tokens,
     token_file_digests,
@@ -90,10 +90,11 @@ def test_outliers_do_not_widen_their_block():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_chunks_give_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(token_files, "_MEMO_BYTES", 20_000)
+    monkeypatch.setattr(chunk_tokenizer, "_MEMO_BYTES", 20_000)
     chunked = ChunkTokenizer(vocabulary_file(name))
     library = Tokenizer.from_file(vocabulary_file(name))
-    pieces = st.sampled_from([" ", "\n", "a.", "b,", "'s", "Σ", "́", " ", "<|endoftext|>"])
+    marks = [" ", "\n", "a.", "b,", "'s", "Σ", "\u0301", "\u00a0", "<|endoftext|>"]
+    pieces = st.sampled_from([*marks, " word", " Straße", " aİb", " ΟΔΟΣ", " 語"])
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(pieces | st.text(max_size=4), max_size=12).map("".join), max_size=4))
