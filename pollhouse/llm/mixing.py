@@ -1,15 +1,19 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Each source is a stream: its documents in a seeded order, over and over, cut into blocks of equally
-many words. The blocks of the mix are seats, and the sources win them by the highest quotients
-``target / (2 * seats + 1)``. Consecutive seats form a shard, which gives every shard an integer
+many words. The whole blocks of the mix are seats, which the sources win by the highest quotients
+``blocks / (2 * seats + 1)``. Consecutive seats form a shard, which gives every shard an integer
 quota per source, and a seeded permutation selects the blocks that fill each quota.
 
+Where a stream ends is apportioned the same way, but in words. A source that is smaller than a block
+therefore gets its share too, as a last, short block in a shard drawn for it.
+
 Everything is a table, so there may be any number of sources, and one may hold most of the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -121,6 +125,15 @@ def apportion(parties: DataFrame, houses: list[int]) -> DataFrame:
     return seats.groupBy("party").agg(by_house.seats.alias("seats"))
 
 
+def _apportion_sources(
+    sources: DataFrame, votes: Column, most: Column, houses: list[int]
+) -> DataFrame:
+    """Add each source's ``seats``, which are null if it has no votes."""
+    parties = sources.select("origin", votes, most).toDF("party", "votes", "most")
+    seats = apportion(parties.where(F.col("votes") > 0), houses)
+    return sources.join(seats.withColumnRenamed("party", "origin"), "origin", "left")
+
+
 def _streams(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row with its ``start`` in its source's stream, and how much of that is ``used``."""
     rows = stored(map_texts(docs, [doc_key(), _origin()], _word_counts, "size long"))
@@ -128,18 +141,14 @@ def _streams(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sources, total = _with_targets(stored(_weighted(sources, recipe.weights)), recipe)
 
     supply = F.col("source_size") * recipe.max_epochs
-    parties = sources.where(F.col("target") > 0).select(
-        F.col("origin").alias("party"),
-        F.col("target").alias("votes"),
-        F.ceil(supply / recipe.block_words).alias("most"),
-    )
-    blocks = round(total) // recipe.block_words
-    houses = [blocks * (shard + 1) // recipe.shards for shard in range(recipe.shards)]
-    seats = apportion(parties, houses).withColumnRenamed("party", "origin")
-    won = F.coalesce(F.element_at("seats", -1), F.lit(0))
-    quotas = sources.join(seats, "origin", "left").withColumns(
-        {"blocks": won, "used": F.least(won * recipe.block_words, supply)}
-    )
+    words = _apportion_sources(sources, F.col("target"), supply, [math.floor(round(total, 3))])
+    used = F.coalesce(F.element_at("seats", 1), F.lit(0))
+    blocks = F.floor(used / recipe.block_words)
+    sources = stored(words.withColumns({"used": used, "blocks": blocks}).drop("seats"))
+
+    all_blocks = sources.agg(F.sum("blocks")).first()[0] or 0
+    houses = [all_blocks * (shard + 1) // recipe.shards for shard in range(recipe.shards)]
+    quotas = _apportion_sources(sources, F.col("blocks").cast("double"), F.col("blocks"), houses)
     lined_up = shuffled_offsets(rows, "origin", ["doc_key"], F.col("size"), "start", recipe.seed)
     return lookup_join(lined_up, stored(quotas), ["origin"])
 
@@ -166,8 +175,9 @@ def _pieces(recipe: Recipe) -> Column:
         begin, end = F.greatest(use.begin, block * width), F.least(use.end, (block + 1) * width)
         # Quotas are cumulative, so the shard is the place of the seat among their ends.
         ends = F.sort_array(F.array_append(F.transform("seats", lambda n: 2 * n), 2 * seat + 1))
+        shard = F.when(block < F.col("blocks"), F.array_position(ends, 2 * seat + 1) - 1)
         return F.struct(
-            (F.array_position(ends, 2 * seat + 1) - 1).cast("int").alias("shard"),
+            shard.otherwise(F.pmod(draw, recipe.shards)).cast("int").alias("shard"),
             block.alias("block"),
             (begin - use.begin).alias("first_word"),
             (end - begin).alias("words"),

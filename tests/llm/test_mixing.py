@@ -70,6 +70,14 @@ def test_whole_documents_come_within_half_of_one_of_their_target(rows):
     assert all(abs(words[source] - target) <= 63 / 2 for source, target in TARGETS.items())
 
 
+def test_sources_smaller_than_a_block_get_their_share():
+    plan = plan_mix(documents([(n, "w " * 10, f"s{n:02d}") for n in range(90)], "")).collect()
+    taken = [sum(piece.words for piece in row.pieces) for row in plan]
+    assert sum(taken) == 1350
+    assert all(abs(words - row.target) < 1 for words, row in zip(taken, plan))
+    assert {piece.shard for row in plan for piece in row.pieces} == set(range(8))
+
+
 def test_a_table_of_weights_leaves_other_sources_out():
     weights = frame("source string, weight double", [("a", 1.0), ("b", -1.0), ("gone", 5.0)])
     docs = documents([(1, "w " * 1_000_000, "a"), (2, "w", "b"), (3, "w", "c")], "")
