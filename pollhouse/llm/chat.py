@@ -27,6 +27,8 @@ from pollhouse.sources.scratch import stored, stored_and_count
 
 _TURN, _CALL, _RESULT = range(3)
 _LAST = 2**63 - 1
+# The most waits of a turn that are gathered into one row.
+_WAITS_IN_A_ROW = 4096
 
 
 def _call_key(call_id: str = "call_id") -> Column:
@@ -35,19 +37,54 @@ def _call_key(call_id: str = "call_id") -> Column:
 
 
 def _levels(waits: DataFrame) -> DataFrame:
-    """The ``level`` of each ``call`` that waits for a ``needed`` one: its longest chain of waits.
+    """The ``level`` of each ``call`` that waits in a ``turn``: its longest chain of waits.
 
-    Each pass releases the calls that need nothing that still waits (Kahn's algorithm). Calls on or
-    behind a cycle are never released and get the last level.
+    Each step releases the calls that need nothing that still waits (Kahn's algorithm). Calls on or
+    behind a cycle are never released and get the last level. The steps of a turn run inside one
+    row, however many they are; only a turn too large for that takes a pass of joins for each.
     """
+    keyed = waits.withColumn("place", F.struct("call.conv_id", "turn"))
+    large = keyed.groupBy("place").count().where(F.col("count") > _WAITS_IN_A_ROW)
+    if large.isEmpty():
+        return _levels_in_rows(waits)
+    few, many = (lookup_join(keyed, large, ["place"], how) for how in ("left_anti", "left_semi"))
+    return _levels_in_rows(few).unionByName(_levels_by_passes(many))
+
+
+def _levels_in_rows(waits: DataFrame) -> DataFrame:
+    def at_level(calls: Column, level: Column) -> Column:
+        return F.transform(calls, lambda one: F.struct(one.alias("call_id"), level.alias("level")))
+
+    def state(left: Column, free: Column, done: Column) -> Column:
+        return F.struct(left.alias("left"), free.alias("free"), done.alias("done"))
+
+    def release(before: Column, level: Column) -> Column:
+        left = F.filter(before.left, lambda wait: ~F.array_contains(before.free, wait.needed))
+        free = F.array_except(before.left.call, left.call)
+        after = state(left, free, F.concat(before.done, at_level(free, level)))
+        return F.when(F.size(before.free) * F.size(before.left) > 0, after).otherwise(before)
+
+    def finish(last: Column) -> Column:
+        return F.concat(last.done, at_level(F.array_distinct(last.left.call), F.lit(_LAST)))
+
+    wait = F.struct(F.col("call.call_id").alias("call"), F.col("needed.call_id").alias("needed"))
+    turns = waits.groupBy("call.conv_id", "turn").agg(F.collect_list(wait).alias("waits"))
+    listed, nothing = F.col("waits"), F.array().cast("array<struct<call_id string, level long>>")
+    first = state(listed, F.array_except(listed.needed, listed.call), nothing)
+    steps = F.sequence(F.lit(1), F.size(listed).cast("long"))
+    levels = turns.select("conv_id", "turn", F.inline(F.aggregate(steps, first, release, finish)))
+    return levels.select(_call_key().alias("call"), "turn", "level")
+
+
+def _levels_by_passes(waits: DataFrame) -> DataFrame:
     (waits, remaining), passes = stored_and_count(waits), []
     for level in count(1):
-        passes.append(waits.select("call", F.lit(level).cast("long").alias("level")))
-        waiting = waits.select(F.col("call").alias("needed")).distinct()
-        waits, left = stored_and_count(lookup_join(waits, waiting, ["needed"], "left_semi"))
+        passes.append(waits.select("call", "turn", F.lit(level).cast("long").alias("level")))
+        waiting = waits.select(F.col("call").alias("needed"), "turn").distinct()
+        waits, left = stored_and_count(lookup_join(waits, waiting, ["needed", "turn"], "left_semi"))
         if left in (0, remaining):
-            passes.append(waits.select("call", F.lit(_LAST).alias("level")))
-            return union_by_name(*passes).groupBy("call").agg(F.max("level").alias("level"))
+            passes.append(waits.select("call", "turn", F.lit(_LAST).alias("level")))
+            return union_by_name(*passes).groupBy("call", "turn").agg(F.max("level").alias("level"))
         remaining = left
 
 
@@ -71,10 +108,11 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     known = made.select(F.col("call").alias("needed"), "made_in")
     needs = stored(lookup_join(needs, known, ["needed"], "left"))
     # A call of an earlier turn is over, so only those of the same turn have to be waited for.
-    levels = _levels(needs.where(F.col("made_in") == F.col("turn")).select("call", "needed"))
+    waits = needs.where(F.col("made_in") == F.col("turn")).select("call", "turn", "needed")
+    levels = _levels(waits).withColumnRenamed("turn", "made_in")
     unmet = needs.where(F.isnull("made_in") | (F.col("made_in") > F.col("turn")))
     unmet = unmet.select("call", F.lit(True).alias("unmet")).distinct()
-    return stored(made.join(levels, "call", "left").join(unmet, "call", "left"))
+    return stored(made.join(unmet, "call", "left").join(levels, ["call", "made_in"], "left"))
 
 
 def _errors(faults: Mapping[str, Column]) -> Column:
@@ -169,6 +207,18 @@ def link_messages(
     return union_by_name(spoken, requests, answers)
 
 
+def _parts(places: DataFrame, part_messages: int) -> DataFrame:
+    """The ``part`` of each ``place``. The messages of a call id go into the part of their first."""
+    number, first = F.col("number"), F.col("first")
+    numbered = number_rows(places, ["chat"], ["place"], "number")
+    numbered = stored(numbered.withColumn("call", F.struct("place.conv_id", "place.call_id")))
+    named = numbered.where(F.isnotnull("call.call_id"))
+    firsts = named.groupBy("call").agg(F.min(number).alias("first"))
+    counted_as = F.when(number - first < part_messages, first).otherwise(number)
+    part = F.floor((counted_as - 1) / part_messages).alias("part")
+    return lookup_join(numbered, firsts, ["call"], "left").select("place", part)
+
+
 def format_chats(
     turns: DataFrame,
     calls: DataFrame,
@@ -180,9 +230,11 @@ def format_chats(
 
     The JSON has sorted keys at every depth and no optional white space. A conversation of more than
     ``part_messages`` messages goes on in further rows, numbered by ``part``, so no task ever holds
-    all of it. Repeated rows count once, and different rows that claim one place all stay, in a
-    fixed order. A null text is empty, a null ``conv_id`` is one conversation, and messages without
-    a turn come last, as do results without a call.
+    all of it. A part runs over to keep a call with its results, unless they are more than a part.
+
+    Repeated rows count once, and different rows that claim one place all stay, in a fixed order. A
+    null text is empty, a null ``conv_id`` is one conversation, and messages without a turn come
+    last, as do results without a call.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
@@ -192,8 +244,7 @@ def format_chats(
     places = stored(messages.select(F.struct("place.conv_id").alias("chat"), "place"))
     long = places.groupBy("chat").count().where(F.col("count") > part_messages)
     places = lookup_join(places, long, ["chat"], "left_semi").distinct()
-    part = F.floor((F.col("number") - 1) / part_messages).alias("part")
-    parts = stored(number_rows(places, ["chat"], ["place"], "number").select("place", part))
+    parts = stored(_parts(places, part_messages))
 
     in_order = F.sort_array(F.collect_set(F.struct("place", "json", "faulty")))
     chats = (

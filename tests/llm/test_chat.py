@@ -6,9 +6,10 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from pollhouse.llm import chat
 from pollhouse.llm.chat import format_chats
 from pollhouse.llm.tool_schemas import schema_faults
-from tests.building import frame
+from tests.building import fail, frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import cluttered
 
@@ -57,7 +58,9 @@ def test_a_transcript_is_canonical_json(capsys):
     assert not any(step in plan for step in ("EvalPython", "InArrow", "InPandas"))
 
 
-def test_calls_follow_their_longest_chain_of_dependencies(draw, many_tasks):
+@pytest.mark.parametrize("in_a_row", [4096, 5], ids=["in a row", "by passes"])
+def test_calls_follow_their_longest_chain_of_dependencies(draw, many_tasks, monkeypatch, in_a_row):
+    monkeypatch.setattr(chat, "_WAITS_IN_A_ROW", in_a_row)
     ids = [f"c{number}" for number in draw.sample(range(100), 24)]
     needs = {call: draw.sample(ids[:place], min(place // 6, 2)) for place, call in enumerate(ids)}
 
@@ -69,6 +72,17 @@ def test_calls_follow_their_longest_chain_of_dependencies(draw, many_tasks):
     assert [each["id"] for each in messages(row)] == sorted(ids, key=lambda c: (level(c), c))
 
 
+def test_a_chain_of_a_thousand_calls_takes_no_passes_and_no_part_splits_a_call(draw, monkeypatch):
+    monkeypatch.setattr(chat, "_levels_by_passes", fail)
+    ids = [f"c{number}" for number in draw.sample(range(10_000), 1000)]
+    calls = [(1, 0, call, "add", VALID, ids[:place][-1:]) for place, call in enumerate(ids)]
+    result = chats([(1, 0, "assistant", "")], calls, [(1, call, "ok") for call in ids])
+    rows = sorted(result.collect())
+    assert [row[1:5] for row in rows] == [(0, 1001, 500, 0), (1, 1000, 500, 0)]
+    found = [(each["role"], each["id"]) for row in rows for each in messages(row) if "id" in each]
+    assert found == [(role, call) for call in ids for role in ("tool_call", "tool_result")]
+
+
 def test_faults_are_named_and_nothing_is_dropped():
     calls = {
         (0, "fine", "add", VALID, ()): [],
