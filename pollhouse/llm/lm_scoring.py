@@ -2,26 +2,29 @@
 
 A text's tokens are its words between ASCII white space, with A to Z lower-cased, and one end token.
 Every training token is counted, and the counts stay a table. The model of
-:mod:`pollhouse.llm.log_bilinear` predicts the frequent tokens and one symbol for all others, whose
-probability they share by their smoothed counts, an unseen token included. It is trained on every
-training token once: tasks learn from their own partitions and their parameters are averaged.
+:mod:`pollhouse.llm.log_bilinear` predicts *symbols*: each frequent token is one, and the others
+have one per group of word endings. They share its probability by their smoothed counts, and an
+unseen token counts as having each ending equally often.
+
+The model is trained on every training token once. The texts are dealt by hash into shards of equal
+size, which learn from the same parameters and are averaged. The first wave has one shard and each
+further one eight times as many, so the model moves fast while it is far from good.
 """
 
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.llm.arrays import Ragged, as_binaries, as_lists, bytes_of, split_words
+from pollhouse.llm.arrays import Ragged, as_binaries, as_lists, bytes_of, mix, split_words
 from pollhouse.llm.documents import (
     in_fold,
     map_batches,
@@ -37,7 +40,8 @@ from pollhouse.sources.scratch import stored
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 _SMOOTHING = 0.5
-_LONGEST_SHIPPED_BYTES = 32
+_LONGEST_SHIPPED_BYTES, _ENDING_BYTES = 32, 3
+_WAVE_GROWTH = 8
 # Parameters are averaged in chunks, as integers, so that the order of adding them cannot matter.
 _CHUNK, _FIXED_POINT = 1024, 2.0**28
 
@@ -48,16 +52,18 @@ class Architecture:
 
     Attributes:
         symbols: The most tokens that have vectors of their own.
+        endings: How many vectors all other tokens share, by a hash of their last three bytes.
         shipped_counts: The most tokens whose counts are sent to every task; the rest are joined.
-        stages: The shares of the corpus after which, as at its end, parameters are averaged.
+        shard_tokens: About how many tokens a task learns from before parameters are averaged.
     """
 
     symbols: int = 16_000
+    endings: int = 2048
     context: int = 3
     width: int = 16
     classes: int = 96
     shipped_counts: int = 200_000
-    stages: tuple[float, ...] = (0.1, 0.4)
+    shard_tokens: int = 3_000_000
     seed: int = 0
 
 
@@ -81,6 +87,15 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return tallies.groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _ending_groups(tokens: pa.Array, groups: int) -> np.ndarray:
+    data, bounds = bytes_of(tokens)
+    ending = np.zeros(len(tokens), np.uint64)
+    for back in range(1, _ENDING_BYTES + 1):
+        long = np.diff(bounds) >= back
+        ending[long] = ending[long] << 8 | data[bounds[1:][long] - back]
+    return (mix(ending) % groups).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class _Lexicon:
     """The frequent tokens by falling count, after the end token. The first ones are symbols."""
@@ -88,12 +103,14 @@ class _Lexicon:
     tokens: pa.Array
     counts: np.ndarray
     symbols: int
+    endings: int
 
     def look_up(self, distinct: pa.Array, tokens: Ragged) -> tuple[np.ndarray, Ragged]:
         """Each token's rank, which is ``len(counts)`` if it is not listed, and its symbol."""
         ranks = pc.index_in(distinct, self.tokens).fill_null(len(self.counts)).to_numpy()
-        ranks = ranks[tokens.values]
-        return ranks, Ragged(np.minimum(ranks, self.symbols), tokens.bounds)
+        shared = self.symbols + _ending_groups(distinct, self.endings)
+        symbols = np.where(ranks < self.symbols, ranks, shared)
+        return ranks[tokens.values], Ragged(symbols[tokens.values], tokens.bounds)
 
 
 @dataclass(frozen=True)
@@ -123,24 +140,42 @@ def _frequent(counts: DataFrame, shape: Architecture) -> tuple[_Lexicon, int, in
     is_end = pc.equal(head["token"], _END)
     words = head.filter(pc.invert(is_end))
     listed = np.append(head.filter(is_end)["count"].to_numpy().sum(), words["count"].to_numpy())
-    # Words seen only a few times stay with the shared symbol, which so learns where new words come.
+    # Words seen only a few times stay with the shared symbols, which so learn where new words come.
     symbols = min(shape.symbols, 1 + int((listed[1:] > 3).sum()))
     spelled = pa.concat_arrays([pa.array([_END]), words["token"].combine_chunks()])
-    return _Lexicon(spelled, listed, symbols), int(values @ tokens), int(tokens.sum())
+    lexicon = _Lexicon(spelled, listed, symbols, shape.endings)
+    return lexicon, int(values @ tokens), int(tokens.sum())
+
+
+def _symbol_frequencies(counts: DataFrame, lexicon: _Lexicon) -> np.ndarray:
+    """The smoothed counts of all the tokens behind each symbol."""
+    first, endings = lexicon.symbols, lexicon.endings
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(first + endings)
+        for batch in batches:
+            each_once = Ragged(np.arange(len(batch)), np.array([0, len(batch)]))
+            _, symbols = lexicon.look_up(batch["token"], each_once)
+            np.add.at(totals, symbols.values, batch["count"].to_numpy() + _SMOOTHING)
+        yield pa.record_batch({"ending": np.arange(endings), "total": totals[first:]})
+
+    shared = np.full(endings, _SMOOTHING / endings)
+    by_task = map_batches(counts, tally, "ending long, total double")
+    for ending, total in by_task.groupBy("ending").sum("total").collect():
+        shared[ending] += total
+    return np.append(lexicon.counts[:first] + _SMOOTHING, shared)
 
-def _train_stage(docs: DataFrame, lexicon: _Lexicon, network: LogBilinear, all_tokens: int) -> None:
-    """Let each task learn from its documents, and move by the mean change, weighted by tokens."""
-    lexicon = replace(lexicon, tokens=lexicon.tokens.take(np.arange(lexicon.symbols)))
+
+def _train(shards: DataFrame, lexicon: _Lexicon, network: LogBilinear, all_tokens: int) -> None:
+    """Let each task learn from its shard, and move by the mean change, weighted by tokens."""
     size = len(network.parameters)
     bounds = np.append(np.arange(0, size, _CHUNK), size)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = copy.deepcopy(network), 0
-        random = np.random.default_rng(TaskContext.get().partitionId())
         for batch in text_slices(batches, 4 << 20):
             _, symbols = lexicon.look_up(*_tokens(batch["text"]))
-            own.learn(symbols, random)
+            own.learn(symbols, np.random.default_rng(abs(batch["draw"][0].as_py())))
             seen += len(symbols.values)
         if seen:
             changes = as_binaries(own.parameters - network.parameters, 4 * bounds).cast(pa.binary())
@@ -158,8 +193,7 @@ def _train_stage(docs: DataFrame, lexicon: _Lexicon, network: LogBilinear, all_t
         mean = (total / _FIXED_POINT * all_tokens / seen).astype("f4")
         yield pa.record_batch({"start": [key[0].as_py()], "change": [mean.tobytes()]})
 
-    texts = docs.select(whole_text())
-    changes = map_batches(texts, learn, "start long, tokens long, change binary")
+    changes = map_batches(shards, learn, "start long, tokens long, change binary")
     means = changes.groupBy("start").applyInArrow(average, "start long, change binary")
     for start, change in means.collect():
         network.parameters[start : start + _CHUNK] += np.frombuffer(change, "f4")
@@ -168,17 +202,23 @@ def _train_stage(docs: DataFrame, lexicon: _Lexicon, network: LogBilinear, all_t
 def fit_language_model(docs: DataFrame, shape: Architecture = Architecture()) -> LanguageModel:
     """Count and learn from all tokens of all rows. A null or empty text has just its end token.
 
-    Without any rows, every token is the unseen one and has probability 1. The neural part depends
-    on how the rows are partitioned; the counts do not.
+    Without any rows, every token is the unseen one and has probability 1. The model depends on
+    the rows alone, not on their order or partitions.
     """
     counts = stored(count_tokens(docs))
     lexicon, tokens, distinct = _frequent(counts, shape)
-    own = lexicon.counts[: lexicon.symbols] + _SMOOTHING
-    frequencies = np.append(own, max(_smoothed_total(tokens, distinct) - own.sum(), _SMOOTHING))
+    of_symbols = replace(lexicon, tokens=lexicon.tokens.take(np.arange(lexicon.symbols)))
+    frequencies = _symbol_frequencies(counts, of_symbols)
     network = LogBilinear(frequencies, shape.context, shape.width, shape.classes, shape.seed)
-    draw = F.pmod(F.xxhash64(F.lit(shape.seed), "doc_id"), 1 << 20) / (1 << 20)
-    for low, high in pairwise([0.0, *shape.stages, 1.0]):
-        _train_stage(docs.where((draw >= low) & (draw < high)), lexicon, network, tokens)
+
+    draw = F.xxhash64(F.lit(shape.seed), "doc_id", whole_text()).alias("draw")
+    texts, shards = docs.select(draw, whole_text()), math.ceil(tokens / shape.shard_tokens)
+    done, width = 0, 1
+    while width := min(width, shards - done):
+        place = (F.pmod("draw", F.lit(shards)) - done).cast("int")
+        dealt = texts.where(place.between(0, width - 1)).repartitionById(width, place)
+        _train(dealt.sortWithinPartitions("draw"), of_symbols, network, tokens)
+        done, width = done + width, width * _WAVE_GROWTH
     return LanguageModel(counts, tokens, distinct, lexicon, network)
 
 

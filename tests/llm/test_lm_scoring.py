@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from pollhouse.llm.arrays import Ragged
 from pollhouse.llm.lm_scoring import (
     Architecture,
+    _tokens,
     fit_language_model,
     language_model_scores,
     score_texts,
 )
 from pollhouse.llm.log_bilinear import LogBilinear
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, texts_of
 
 
 @pytest.fixture(scope="module")
@@ -68,18 +70,56 @@ def test_counts_are_exact_however_many_are_shipped(draw, shipped):
     assert_rows(scored.withColumn("score", F.col("score") < 0), [expected(*row) for row in rows])
 
 
-def test_all_words_and_the_unseen_one_share_a_probability_of_one(draw):
+def symbols_of(model, text):
+    return model.lexicon.look_up(*_tokens(texts_of([text])))[1].values.tolist()
+
+
+@pytest.fixture(scope="module")
+def small_corpus():
+    draw = Random(11)
     words = prose(draw, 60)
-    texts = [" ".join(draw.choices(words, range(1, 61), k=40)) for _ in range(200)]
-    model = fit_language_model(documents(enumerate(texts)), Architecture(symbols=20, context=1))
-    firsts = sorted({*" ".join(texts).split(), "unseen"})
+    return [" ".join(draw.choices(words, range(1, 61), k=40)) for _ in range(200)]
+
+
+@pytest.mark.parametrize("endings", [1, 4])
+def test_all_words_and_the_unseen_one_share_a_probability_of_one(small_corpus, endings):
+    shape = Architecture(symbols=20, endings=endings, context=1)
+    model = fit_language_model(documents(enumerate(small_corpus)), shape)
+    seen = sorted({*" ".join(small_corpus).split()})
+    unseen = {symbols_of(model, word)[0]: word for word in map("unseen{}".format, range(40))}
+    assert {symbols_of(model, word)[0] for word in seen} >= unseen.keys() and len(unseen) == endings
+    firsts = [*seen, *unseen.values()]
     *one_word, empty = sorted(score_texts(documents(enumerate([*firsts, ""])), model).collect())
     # Dividing by the probability of ending there leaves that of opening with the word.
-    symbols = [(model.lexicon.tokens[:20].index(word).as_py() % 21, 0) for word in firsts]
+    symbols = [symbols_of(model, word) for word in firsts]
     ended = Ragged(np.ravel(symbols), 2 * np.arange(len(firsts) + 1))
     ending = np.exp(model.network.log_probabilities(ended)[1::2])
-    opening = [10**row.score for row in one_word] / ending
-    assert opening.sum() + 10**empty.score == pytest.approx(1, abs=1e-5)
+    known, unknown = np.split([10**row.score for row in one_word] / ending, [len(seen)])
+    assert known.sum() + unknown.mean() + 10**empty.score == pytest.approx(1, abs=1e-5)
+
+
+def test_scores_follow_token_by_token_and_ignore_the_partitions(small_corpus):
+    shape = Architecture(symbols=20, endings=8, classes=3, shard_tokens=2_000)
+    docs = documents(enumerate(small_corpus))
+    model, again = (fit_language_model(docs.repartition(count), shape) for count in (1, 32))
+    assert np.array_equal(model.network.parameters, again.network.parameters)
+
+    network, text = model.network, f"{small_corpus[0]} unseen {small_corpus[1]}"
+    (inputs, mixers, outputs), _ = network._tables()
+    counts = Counter(token for each in small_corpus for token in tokens(each))
+    total, classes = counts.total() + 0.5 * (len(counts) + 1), network._class_of
+    history, expected = [0, 0, 0], 0.0
+    for token, symbol in zip(tokens(text), symbols_of(model, text), strict=True):
+        odds = np.exp(outputs @ np.append((inputs[history].ravel() @ mixers)[:-1], 1.0))
+        of_symbols, of_classes = np.split(odds, [len(classes)])
+        of_symbols *= network.unigram * (classes == classes[symbol])
+        of_classes *= np.bincount(classes, network.unigram)
+        chosen = of_classes[classes[symbol]] * of_symbols[symbol]
+        own_share = (counts[token] + 0.5) / total / network.unigram[symbol]
+        expected += math.log10(own_share * chosen / (of_classes.sum() * of_symbols.sum()))
+        history = [symbol, *history[:2]]
+    (row,) = score_texts(documents([(1, text)]), model).collect()
+    assert row.score == pytest.approx(expected, abs=1e-3) != row.base_score
 
 
 def test_without_training_text_every_token_is_the_unseen_one():
