@@ -20,6 +20,7 @@ They therefore reach any file system, and a lost or repeated task leaves no stra
 from __future__ import annotations
 
 import os
+import pickle
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -28,6 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +91,16 @@ class Segment(NamedTuple):
         return unpack(self.packed, int(self.sizes.sum()), first, end)
 
 
+class _WithCode:
+    """Unpickles as the value it was given, even where this package is not installed."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def write_texts(
     docs: DataFrame,
     folder: str,
@@ -111,7 +123,7 @@ def write_texts(
     """
     # It is as large as its vocabulary. A worker keeps a broadcast, so what it remembers of words
     # serves that worker's later tasks too.
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(_WithCode(tokenizer))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         # Spark already runs a task per core.

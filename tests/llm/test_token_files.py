@@ -1,7 +1,10 @@
 """Token files against the tokenizers library, and their blocks against a plain decoder."""
 
 import os
+import pickle
 import struct
+import subprocess
+import sys
 import zlib
 from itertools import accumulate
 
@@ -106,6 +109,12 @@ def test_remembered_chunks_give_the_ids_of_the_whole_text(name, monkeypatch):
     check()
 
 
+def test_a_worker_needs_no_copy_of_the_package_for_the_tokenizer(tmp_path, tokenizer):
+    script = "import pickle, sys; sys.modules['pollhouse'] = None; pickle.load(sys.stdin.buffer)"
+    sent = pickle.dumps(token_files._WithCode(tokenizer))
+    subprocess.run([sys.executable, "-c", script], input=sent, cwd=tmp_path, check=True)
+
+
 def test_awkward_rows_are_stored_in_order(spark, tmp_path, draw, tokenizer, library_ids):
     long = " ".join(prose(draw, 3_000) * 20)
     rows = [(-5, "Two words"), (0, None), (1, ""), (2, long), (3, "twice"), (3, "twice")]
