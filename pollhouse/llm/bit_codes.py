@@ -1,14 +1,15 @@
-"""One bit per dimension that bounds an inner product from both sides, after Gao and Long (2024).
+"""Codes of sign bits that bound an inner product from both sides, after Gao and Long (2024).
 
-A vector ``x`` is rotated at random and its signs are kept. They stand for the unit vector ``b`` in
-that corner, and the *alignment* ``a`` is the cosine between the two. So for a query ``q``::
+A vector ``x`` is padded with zeros and rotated at random, and one bit is kept of each coordinate.
+The bits stand for a corner of the cube; let ``u`` be the direction of its shadow in the vectors'
+own space. The *alignment* ``a`` is the cosine between ``x`` and ``u``. So for a query ``q``::
 
-    <q, x> = |x| * (a * <q, b> + <q, r>)        with r perpendicular to b and |r| = sqrt(1 - a * a)
+    <q, x> = |x| * (a * <q, u> + <q, r>)        with r perpendicular to u and |r| = sqrt(1 - a * a)
 
-``<q, b>`` comes from population counts against the bit planes of the rounded query. By the
-Cauchy-Schwarz inequality, rounding moves it by no more than the length of the rounding error, and
-``<q, r>`` is at most ``|r|`` times the part of ``q`` that is perpendicular to ``b``. The interval
-always holds; the rotation only keeps it narrow whatever the data's own axes are.
+``<q, u>`` comes from population counts against the bit planes of the rounded query. By the
+Cauchy-Schwarz inequality, the length of the rounding error bounds what rounding does to it, and
+``<q, r>`` is at most ``|r|`` times the part of ``q`` that is perpendicular to ``u``. The interval
+always holds. Padding narrows it: ``|r|`` is 0.6 without any, and 0.35 at four times the length.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-_WORD_BITS = 64
-_QUERY_BITS = 5
+WORD_BITS = 64
+
+_QUERY_BITS = 6
 # Relative to the two lengths; far above what floating-point rounding can add.
 _SLACK = 1e-6
 
 
-def random_rotation(dimension: int, seed: int) -> np.ndarray:
-    """A matrix that keeps lengths and angles, and whose results fill whole 64-bit words."""
-    width = _WORD_BITS * math.ceil(dimension / _WORD_BITS)
+def random_rotation(dimension: int, bits: int, seed: int) -> np.ndarray:
+    """A matrix that keeps lengths and angles, into at least so many coordinates in whole words."""
+    width = WORD_BITS * math.ceil(max(dimension, bits) / WORD_BITS)
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((width, dimension))).Q.T
 
 
@@ -35,42 +37,44 @@ def _words(flags: np.ndarray) -> np.ndarray:
 
 
 class Codes(NamedTuple):
-    """For each of some vectors: its sign bits, its length and its alignment."""
+    """For each of some vectors: its sign bits, length, alignment and its code's shadow's length."""
 
     bits: np.ndarray
-    norms: np.ndarray
-    alignments: np.ndarray
+    norm: np.ndarray
+    alignment: np.ndarray
+    shadow: np.ndarray
 
     @classmethod
     def of(cls, vectors: np.ndarray, rotation: np.ndarray) -> Codes:
         """Encode the rows of a matrix. A zero vector has the alignment 0."""
-        rotated = vectors @ rotation
-        norms = np.linalg.norm(rotated, axis=1)
-        corner = np.abs(rotated).sum(axis=1) / math.sqrt(rotation.shape[1])
-        return cls(_words(rotated > 0), norms, corner / np.where(norms > 0, norms, 1))
+        rotated, side = vectors @ rotation, 1 / math.sqrt(rotation.shape[1])
+        norm = np.linalg.norm(rotated, axis=1)
+        shadow = np.linalg.norm(np.where(rotated > 0, side, -side) @ rotation.T, axis=1)
+        alignment = side * np.abs(rotated).sum(axis=1) / (shadow * np.where(norm > 0, norm, 1))
+        return cls(_words(rotated > 0), norm, alignment, shadow)
 
     def take(self, rows: np.ndarray) -> Codes:
         """The codes at these places."""
-        return Codes(*(part[rows] for part in self))
+        return Codes(*(part.take(rows, axis=0) for part in self))
 
     def intervals(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest possible inner product of each vector with a rotated query."""
         least, length = query.min(), np.linalg.norm(query)
         step = (query.max() - least) / (2**_QUERY_BITS - 1) or 1.0
         levels = np.rint((query - least) / step).astype(np.uint8)
-        rounded = least + step * levels
-        error = np.linalg.norm(query - rounded)
+        rounded, by_word = least + step * levels, np.ascontiguousarray(self.bits.T)
 
         def ones(words: np.ndarray) -> np.ndarray:
-            return np.bitwise_count(words).sum(axis=1, dtype=np.int32)
+            return np.bitwise_count(words).sum(axis=0, dtype=np.int32)
 
-        planes = _words(levels >> np.arange(_QUERY_BITS)[:, None] & 1)
-        level_sums = sum(ones(self.bits & plane) << bit for bit, plane in enumerate(planes))
-        positive_part = least * ones(self.bits) + step * level_sums
-        estimate = (2 * positive_part - rounded.sum()) / math.sqrt(len(query))
+        planes = _words(levels >> np.arange(_QUERY_BITS)[:, None] & 1)[:, :, None]
+        level_sums = sum(ones(by_word & plane) << bit for bit, plane in enumerate(planes))
+        positive_part = least * ones(by_word) + step * level_sums
+        estimate = (2 * positive_part - rounded.sum()) / (math.sqrt(len(query)) * self.shadow)
+        error = np.linalg.norm(query - rounded) / self.shadow
 
         along = np.maximum(np.abs(estimate) - error, 0)
-        residual = np.sqrt(np.maximum((length**2 - along**2) * (1 - self.alignments**2), 0))
-        centre = self.norms * self.alignments * estimate
-        radius = self.norms * (self.alignments * error + residual + _SLACK * length)
+        residual = np.sqrt(np.maximum((length**2 - along**2) * (1 - self.alignment**2), 0))
+        centre = self.norm * self.alignment * estimate
+        radius = self.norm * (self.alignment * error + residual + _SLACK * length)
         return centre - radius, centre + radius

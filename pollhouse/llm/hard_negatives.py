@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pollhouse.llm.arrays import as_lists
-from pollhouse.llm.bit_codes import Codes, random_rotation
+from pollhouse.llm.bit_codes import WORD_BITS, Codes, random_rotation
 from pollhouse.operators.filters import filled
 from pollhouse.operators.latest import top_per_group
 from pollhouse.sources.scratch import staging, stored
@@ -42,7 +42,9 @@ class Mining:
             upper end keeps out rows so close that they are likely to be mislabelled positives.
         scale: Components are multiplied by this and rounded down, so that scores are exact.
         block_rows: About how many anchors, and how many rows, a task holds at a time.
-        seed: Chooses the rotation. Like ``block_rows``, it changes the work but never the result.
+        code_bits: The least length of a code; it has a bit per dimension in any case. Longer codes
+            cost more to compare and rule out more rows.
+        seed: Chooses the rotation. Like the two before it, it never changes the result.
     """
 
     positives: int = 5
@@ -50,6 +52,7 @@ class Mining:
     margin: tuple[int, int] = (30, 90)
     scale: float = 256
     block_rows: int = 16_384
+    code_bits: int = 512
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -77,8 +80,8 @@ class Block(NamedTuple):
 
     def scores(self, anchor: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Exact inner products; those beyond 64 bits count as the nearest value that fits."""
-        if self.codes.norms[rows].max(initial=0) * np.linalg.norm(anchor) < _HIGHEST / 2:
-            return self.vectors[rows] @ anchor
+        if self.codes.norm[rows].max(initial=0) * np.linalg.norm(anchor) < _HIGHEST / 2:
+            return self.vectors.take(rows, axis=0) @ anchor
         wide = self.vectors[rows].astype(object) @ anchor.astype(object)
         return wide.clip(_LOWEST, _HIGHEST).astype(np.int64)
 
@@ -132,13 +135,13 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: float) -> DataFr
 def _with_codes(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits, norms, alignments = Codes.of(_matrix(batch["vector"], len(rotation)), rotation)
+            bits, *numbers = Codes.of(_matrix(batch["vector"], len(rotation)), rotation)
             words = as_lists(bits.view(np.int64).ravel(), np.arange(len(bits) + 1) * bits.shape[1])
-            for name, values in (("bits", words), ("norm", norms), ("alignment", alignments)):
+            for name, values in zip(Codes._fields, (words, *numbers)):
                 batch = batch.append_column(name, values)
             yield batch
 
-    added = {"bits": "array<long>", "norm": "double", "alignment": "double"}
+    added = dict.fromkeys(Codes._fields, "double") | {"bits": "array<long>"}
     coded = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
     return rows.mapInArrow(encode, coded.schema)
 
@@ -157,8 +160,8 @@ class _Index:
         rotation, (dimension, width) = self.rotation, self.rotation.shape
 
         def search_blocks(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            bits = _matrix(offered["bits"], width // 64).view(np.uint64)
-            codes = Codes(bits, offered["norm"].to_numpy(), offered["alignment"].to_numpy())
+            bits = _matrix(offered["bits"], width // WORD_BITS).view(np.uint64)
+            codes = Codes(bits, *(offered[name].to_numpy() for name in Codes._fields[1:]))
             ids, vectors = offered["vec_id"].to_numpy(), _matrix(offered["vector"], dimension)
             block = Block(ids, vectors, codes, rotation)
             own_labels, labels = (
@@ -221,7 +224,7 @@ def mine_hard_negatives(
         dimension, *counts = rows.agg(
             F.max(F.size("vector")), F.count("*"), F.count_if("is_anchor")
         ).first()
-        rotation = random_rotation(dimension or 1, mining.seed)
+        rotation = random_rotation(dimension or 1, mining.code_bits, mining.seed)
         blocks = (math.ceil(count / mining.block_rows) or 1 for count in counts)
         index = _Index(stage(_with_codes(rows.drop("is_anchor"), rotation)), rotation, *blocks)
 

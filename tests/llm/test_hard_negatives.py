@@ -55,7 +55,7 @@ def clustered(count, dimension, clusters, noise):
 @given(st.sampled_from([1, 2, 64, 70]), st.sampled_from([1, 300, 10**8]), st.data())
 def test_an_interval_always_holds_the_score(dimension, size, data):
     vectors = data.draw(arrays(np.int64, (6, dimension), elements=st.integers(-size, size)))
-    rotation = random_rotation(dimension, seed=data.draw(st.integers(0, 3)))
+    rotation = random_rotation(dimension, data.draw(st.integers(0, 300)), seed=size)
     for query in vectors:
         low, high = Codes.of(vectors, rotation).intervals(query @ rotation)
         assert (low <= vectors @ query).all() and (vectors @ query <= high).all()
@@ -63,7 +63,7 @@ def test_an_interval_always_holds_the_score(dimension, size, data):
 
 def test_most_rows_of_clustered_data_are_never_scored(monkeypatch):
     vectors, scored = np.floor(256 * clustered(8_000, 64, 40, 0.3)).astype(np.int64), []
-    rotation, rows, exact = random_rotation(64, 0), np.arange(8_000), Block.scores
+    rotation, rows, exact = random_rotation(64, 64, 0), np.arange(8_000), Block.scores
     monkeypatch.setattr(Block, "scores", lambda *given: scored.extend(given[2]) or exact(*given))
     block = Block(rows, vectors, Codes.of(vectors, rotation), rotation)
     ((ids, _),) = block.best(vectors[0], rows, [[0, 10**9]], 10)
