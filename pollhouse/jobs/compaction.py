@@ -39,9 +39,8 @@ def compact(
     """
     history.settle()
     spark, reports = history.location.spark, []
-    for day in (history.day(label) for label in history.days() if label < day_label(run_time)):
-        if not day.single:
-            continue
+    finished = (label for label in history.unmerged_days() if label < day_label(run_time))
+    for day in map(history.day, finished):
         size = sum(Location(spark, folder).size() for folder in day.folders.values())
         rows, files = history.read(day.runs), max(math.ceil(size / target_file_bytes), 1)
         before = len(rows.inputFiles())

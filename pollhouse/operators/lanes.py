@@ -36,7 +36,7 @@ def pairs_per_lane(spark: SparkSession) -> float:
     return int(spark.conf.get(PAIRS_SETTING, str(PAIRS_PER_TASK))) / _LANES_PER_TASK
 
 
-def _work(left: Column, right: Column) -> Column:
+def pairing_work(left: Column, right: Column) -> Column:
     """The pairs of so many rows, or what the rows themselves cost if that is more."""
     left, right = (F.greatest(rows, F.lit(_CALM_ROWS)).cast("double") for rows in (left, right))
     return left * right
@@ -48,7 +48,7 @@ def lane_grid(
     """Into how many shares to cut each side's rows, for lanes of about so many ``pairs``."""
     one = F.lit(1)
     left, right = F.greatest(left, one), F.greatest(right, one)
-    lanes = F.least(F.ceil(_work(left, right) / pairs), F.lit(most))
+    lanes = F.least(F.ceil(pairing_work(left, right) / pairs), F.lit(most))
     squarest = F.round(F.sqrt(left / right * lanes))
     left_lanes = F.greatest(F.least(squarest, lanes, left), one)
     return left_lanes.cast("int"), F.least(F.ceil(lanes / left_lanes), right).cast("int")
@@ -75,7 +75,7 @@ class Lanes:
         counts, pairs = (F.col("_left"), F.col("_right")), pairs_per_lane(left.sparkSession)
         shape = dict(zip((_LEFT, _RIGHT), lane_grid(*counts, pairs)))
         grids = stored(crowded.join(sizes(left, "_left"), list(keys), "left").withColumns(shape))
-        tasks = grids.agg(F.sum(_work(*counts))).first()[0] / (pairs * _LANES_PER_TASK)
+        tasks = grids.agg(F.sum(pairing_work(*counts))).first()[0] / (pairs * _LANES_PER_TASK)
         return cls(keys, grids.select(*keys, *shape), min(math.ceil(tasks) or 1, _MOST_TASKS))
 
     def calm(self, rows: DataFrame) -> DataFrame:

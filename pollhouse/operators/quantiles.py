@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pollhouse.functions import ColumnOrName, as_column
 from pollhouse.operators.joins import lookup_join
 
-_BANDS_PER_DOUBLING = 128
+_BANDS_PER_DOUBLING = 8
 # Lets a share that is exactly reached count as reached despite floating-point sums.
 _SLACK = 1e-13
 
@@ -24,8 +24,8 @@ def weighted_quantile(
     the weight at or below it as ``lower``, and the smallest with more than that as ``upper``. Rows
     with a null value only count towards ``rows``.
 
-    Weights are first totalled per narrow band of values, and only the band that the quantile falls
-    into is sorted.
+    Weights are first totalled per band of values, and only the band that the quantile falls into is
+    sorted.
     """
     value = as_column(value)
     weight = F.when(value.isNotNull(), as_column(weight).cast("double")).otherwise(0.0)

@@ -1,6 +1,8 @@
 WITH spans AS (
     SELECT DISTINCT
-        *, epoch_us(sample_ts) AS finish, finish - floor(weight)::BIGINT * 1000000 AS start
+        *,
+        epoch_us(sample_ts) AS finish,
+        finish - TRY_CAST(floor(weight) AS INTEGER)::BIGINT * 1000000 AS start
     FROM traffic_samples
     WHERE node_id IS NOT NULL AND interface_id IS NOT NULL AND sample_ts IS NOT NULL
         AND weight BETWEEN 1 AND 86400

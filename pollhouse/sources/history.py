@@ -47,6 +47,11 @@ def in_runs(run_time: str, runs: Iterable[str]) -> Column:
     return F.col(run_time).isin(*(moment(label_time(run)) for run in runs))
 
 
+def _days_among(paths: Iterable[str]) -> list[str]:
+    folders = {path.partition("/")[0] for path in paths if path.startswith(_DAY_PREFIX)}
+    return sorted(name.removeprefix(_DAY_PREFIX).replace("-", "") for name in folders)
+
+
 class Day(NamedTuple):
     """What is stored of a day.
 
@@ -106,18 +111,19 @@ class RunHistory(BatchTable):
 
     def days(self) -> list[str]:
         """The labels of the stored days, sorted."""
-        folders = (name for name in self.location.names() if name.startswith(_DAY_PREFIX))
-        return [name.removeprefix(_DAY_PREFIX).replace("-", "") for name in folders]
+        return _days_among(self.location.names())
+
+    def unmerged_days(self) -> list[str]:
+        """The days that have runs as parts of their own, found without reading any notes."""
+        days = _days_among(self.location.matching(f"{_DAY_PREFIX}*/{PART}=*T*"))
+        return [day for day in days if day >= self._rebuilt_through]
 
     def day(self, day: str) -> Day:
         """The live parts of one day. Nothing of other days is listed."""
         placed = BatchTable(Location(self.location.spark, self._day_path(day)), self.schema)
-        homes = {
-            label: home
-            for home in (placed, self._incoming)
-            for label in home.labels()
-            if day_of(label) == day
-        }
+        # In this order, a part that moves into its place meanwhile is not missed.
+        waiting = [label for label in self._incoming.labels() if day_of(label) == day]
+        homes = dict.fromkeys(placed.labels(), placed) | dict.fromkeys(waiting, self._incoming)
         notes = homes[day].counts(day) if day in homes else {"runs": [], "column": None}
         live = homes.keys() - notes["runs"]
         folders = {label: f"{homes[label].location}/{PART}={label}" for label in live}
@@ -156,10 +162,9 @@ class RunHistory(BatchTable):
 
     def between(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The runs of a span of days with their ``load_date``, by which Spark can prune further."""
-        rebuilt_through = day_of(self._rebuilt.mark or "")
-        since_rebuild = (day for day in self.days() if day >= rebuilt_through)
+        since_rebuild = (day for day in self.days() if day >= self._rebuilt_through)
         days = [day for day in since_rebuild if first <= date.fromisoformat(day) <= last]
-        in_flux = {rebuilt_through, *map(day_of, self._incoming.labels())}.intersection(days)
+        in_flux = {self._rebuilt_through, *map(day_of, self._incoming.labels())}.intersection(days)
         reader = self.location.spark.read.schema(StructType([*self.schema, *_PARTITIONS]))
         if plain := [self._day_path(day) for day in days if day not in in_flux]:
             reader = reader.option("basePath", self.location.path)
@@ -225,5 +230,9 @@ class RunHistory(BatchTable):
     def _day_path(self, day: str) -> str:
         return f"{self.location}/{_DAY_PREFIX}{date.fromisoformat(day)}"
 
+    @property
+    def _rebuilt_through(self) -> str:
+        return day_of(self._rebuilt.mark or "")
+
     def _is_rebuilt(self, run: str) -> bool:
         return self._rebuilt.has_reached(run)

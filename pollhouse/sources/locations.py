@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,9 +42,15 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        statuses = self._files.listStatus(self._hadoop_path)
+        return self._relative(self._files.listStatus(self._hadoop_path)) if self.exists() else []
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted relative paths below this folder that match a pattern with wildcards."""
+        literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        glob = Location(self.spark, f"{literal}/{pattern}")._hadoop_path
+        return self._relative(self._files.globStatus(glob))
+
+    def _relative(self, statuses: object) -> list[str]:
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         # Printed as "{a,b}" in the JVM: fetching a year of run folders one by one takes minutes.
         listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROW_GROUP_BYTES = 16 << 20
 # Once a table is written, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITERS: dict[SparkSession, tuple[int, str]] = {}
+_WRITERS_LOCK = Lock()
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -59,15 +62,28 @@ def cut_lineage_and_count(rows: DataFrame, where: Column | None = None) -> tuple
     return kept, observation.get["rows"]
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of writes that overlap, the first turns the setting on and the last puts it back."""
+    with _WRITERS_LOCK:
+        writers, before = _WRITERS.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _WRITERS[spark] = writers + 1, before
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _WRITERS_LOCK:
+            writers, before = _WRITERS.pop(spark)
+            if writers > 1:
+                _WRITERS[spark] = writers - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     spark, path = rows.sparkSession, (folder / uuid.uuid4().hex).path
-    # The setting changes no result, so threads that overlap here need not wait for each other.
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(spark):
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

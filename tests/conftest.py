@@ -13,7 +13,9 @@ from tests.awkward import Awkward, write_tables
 def spark(tmp_path_factory):
     config = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows up any result that depends on the session's zone.

@@ -1,5 +1,6 @@
 """Stored tables: all-or-nothing changes, purging, keyed edits and what may be removed."""
 
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -205,6 +206,16 @@ def test_working_storage_is_where_the_session_says(spark, tmp_path):
             assert Path(scratch.new_folder(spark, "work").path).parent == tmp_path
 
 
+def test_overlapping_working_tables_leave_the_session_as_it_was(spark):
+    first, second = (scratch._freeing_shuffles(spark) for _ in range(2))
+    with session_config(spark, {scratch._FREE_SHUFFLES: False}), ExitStack() as outliving:
+        with first:
+            outliving.enter_context(second)
+        assert spark.conf.get(scratch._FREE_SHUFFLES) == "true"
+        outliving.close()
+        assert spark.conf.get(scratch._FREE_SHUFFLES) == "false"
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
