@@ -1,9 +1,12 @@
 """Mining hard negatives: rows of another label that score almost as high as an anchor's positives.
 
 The search is exact. Anchors and rows are each dealt into blocks by a hash of their ids, so neither
-a frequent label nor a frequent vector fills one, and a task takes one pair of blocks at a time. It
-bounds every score from the rows' one-bit codes (:mod:`pollhouse.llm.bit_codes`) and computes only
-those that can still be among the best. Just these best rows leave the task.
+a frequent label nor a frequent vector fills one, and a task takes one block of each. It bounds
+every score from the rows' sign-bit codes (:mod:`pollhouse.llm.bit_codes`) and computes only those
+that can still be among the best. Just these best rows leave the task.
+
+The blocks of anchors take turns, and each frees its shuffles. Time grows with anchors times rows,
+but the working space stays a small multiple of the rows.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from pollhouse.llm.arrays import as_lists
 from pollhouse.llm.bit_codes import WORD_BITS, Codes, random_rotation
 from pollhouse.operators.filters import filled
 from pollhouse.operators.latest import top_per_group
-from pollhouse.sources.scratch import staging, stored
+from pollhouse.operators.projection import union_by_name
+from pollhouse.sources.scratch import Stage, staging, stored
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 # For each wanted row, so many of the most promising ones are scored first to raise the bar.
@@ -41,10 +45,11 @@ class Mining:
         margin: The least and the greatest score of a negative, in percent of the positive's. The
             upper end keeps out rows so close that they are likely to be mislabelled positives.
         scale: Components are multiplied by this and rounded down, so that scores are exact.
-        block_rows: About how many anchors, and how many rows, a task holds at a time.
+        block_rows: About how many rows a task holds.
+        block_anchors: About how many anchors are searched for at a time.
         code_bits: The least length of a code; it has a bit per dimension in any case. Longer codes
             cost more to compare and rule out more rows.
-        seed: Chooses the rotation. Like the two before it, it never changes the result.
+        seed: Chooses the rotation. Like the three before it, it never changes the result.
     """
 
     positives: int = 5
@@ -52,6 +57,7 @@ class Mining:
     margin: tuple[int, int] = (30, 90)
     scale: float = 256
     block_rows: int = 16_384
+    block_anchors: int = 4_096
     code_bits: int = 512
     seed: int = 0
 
@@ -146,14 +152,17 @@ def _with_codes(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
     return rows.mapInArrow(encode, coded.schema)
 
 
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+
+
 @dataclass(frozen=True)
 class _Index:
-    """All coded rows, and into how many blocks they and the anchors among them are dealt."""
+    """All coded rows, and into how many blocks they are dealt."""
 
     rows: DataFrame
     rotation: np.ndarray
-    row_blocks: int
-    anchor_blocks: int
+    blocks: int
 
     def search(self, anchors: DataFrame, same_label: bool, wanted: int) -> DataFrame:
         """Each anchor's first other rows in each of its score ``windows``, by ``position``."""
@@ -182,19 +191,13 @@ class _Index:
             columns = [anchor_ids, numbers.astype(np.int32), vec_ids, scores]
             return pa.table(columns, ["anchor_id", "window", "vec_id", "score"])
 
-        counts = {"anchor_block": self.anchor_blocks, "row_block": self.row_blocks}
-        partitions = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # A pair of blocks is much work for few bytes, so Spark must not merge these tasks by size.
-        tasks = max(min(4 * self.anchor_blocks * self.row_blocks, partitions), 4 * self.row_blocks)
-
-        def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
-            one = F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int")
-            every = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-            paired = side.withColumn(own, one).withColumn(other, every)
-            return paired.repartition(tasks, *counts).groupBy(*counts)
+        def by_block(side: DataFrame, block: Column) -> GroupedData:
+            # A block is much work for few bytes, so Spark must not merge these tasks by size.
+            dealt = side.withColumn("block", block).repartitionById(self.blocks, "block")
+            return dealt.groupBy("block")
 
-        asking = dealt(anchors, "anchor_block", "row_block")
-        offered = dealt(self.rows, "row_block", "anchor_block")
+        asking = by_block(anchors, F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
+        offered = by_block(self.rows, _block(self.blocks))
         found = asking.cogroup(offered).applyInArrow(search_blocks, _FOUND)
         return top_per_group(found, ["anchor_id", "window"], [F.desc("score"), "vec_id"], wanted)
 
@@ -204,6 +207,32 @@ def _margin_window(score: Column, margin: tuple[int, int]) -> Column:
     return F.array(F.ceil(least), F.floor(most)).cast("array<long>")
 
 
+def _triplets(index: _Index, anchors: DataFrame, mining: Mining, stage: Stage) -> DataFrame:
+    anywhere = anchors.withColumn("windows", F.array(F.array(F.lit(_LOWEST), F.lit(_HIGHEST))))
+    positives = stage(
+        index.search(anywhere, same_label=True, wanted=mining.positives).select(
+            "anchor_id",
+            (F.col("position") - 1).alias("window"),
+            F.col("vec_id").alias("positive_id"),
+            F.col("score").alias("positive_score"),
+        )
+    )
+    in_order = F.sort_array(F.collect_list("positive_score"), asc=False)
+    margins = positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(
+        F.transform(in_order, lambda score: _margin_window(score, mining.margin)).alias("windows")
+    )
+    bounded = anchors.join(margins, "vec_id")
+    negatives = index.search(bounded, same_label=False, wanted=mining.negatives)
+    return negatives.join(positives, ["anchor_id", "window"]).select(
+        "anchor_id",
+        "positive_id",
+        F.col("position").alias("rank"),
+        F.col("vec_id").alias("negative_id"),
+        "positive_score",
+        F.col("score").alias("negative_score"),
+    )
+
+
 def mine_hard_negatives(
     embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining()
 ) -> DataFrame:
@@ -221,35 +250,12 @@ def mine_hard_negatives(
     """
     with staging(embeddings.sparkSession) as stage:
         rows = stage(_quantised(embeddings, is_anchor, mining.scale))
-        dimension, *counts = rows.agg(
-            F.max(F.size("vector")), F.count("*"), F.count_if("is_anchor")
-        ).first()
+        sizes = F.max(F.size("vector")), F.count("*"), F.count_if("is_anchor")
+        dimension, n_rows, n_anchors = rows.agg(*sizes).first()
         rotation = random_rotation(dimension or 1, mining.code_bits, mining.seed)
-        blocks = (math.ceil(count / mining.block_rows) or 1 for count in counts)
-        index = _Index(stage(_with_codes(rows.drop("is_anchor"), rotation)), rotation, *blocks)
-
-        anchors = rows.where("is_anchor").drop("is_anchor")
-        anywhere = anchors.withColumn("windows", F.array(F.array(F.lit(_LOWEST), F.lit(_HIGHEST))))
-        positives = stage(
-            index.search(anywhere, True, mining.positives).select(
-                "anchor_id",
-                (F.col("position") - 1).alias("window"),
-                F.col("vec_id").alias("positive_id"),
-                F.col("score").alias("positive_score"),
-            )
-        )
-        in_order = F.sort_array(F.collect_list("positive_score"), asc=False)
-        margins = positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(
-            F.transform(in_order, lambda s: _margin_window(s, mining.margin)).alias("windows")
-        )
-        negatives = index.search(anchors.join(margins, "vec_id"), False, mining.negatives)
-        return stored(
-            negatives.join(positives, ["anchor_id", "window"]).select(
-                "anchor_id",
-                "positive_id",
-                F.col("position").alias("rank"),
-                F.col("vec_id").alias("negative_id"),
-                "positive_score",
-                F.col("score").alias("negative_score"),
-            )
-        )
+        coded = stage(_with_codes(rows.drop("is_anchor"), rotation))
+        index = _Index(coded, rotation, math.ceil(n_rows / mining.block_rows) or 1)
+
+        anchors, turns = rows.where("is_anchor"), math.ceil(n_anchors / mining.block_anchors) or 1
+        blocks = (anchors.where(_block(turns) == turn) for turn in range(turns))
+        return union_by_name(*(stored(_triplets(index, some, mining, stage)) for some in blocks))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from pollhouse.llm.embedding_dedup import CosineSearch, find_near_vectors
+from pollhouse.llm.embedding_dedup import CosineSearch, find_near_vectors, near_duplicate_embeddings
 from pollhouse.llm.projections import Projections
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -44,6 +44,15 @@ def test_recall_just_above_the_threshold_and_no_link_just_below():
     assert not any(links[n] for n in range(800, 1600))
 
 
+def test_the_query_finds_planted_pairs_and_chains(spark, tmp_path):
+    one, other = pairs_at(0.96, 60)
+    # Mirrored in the second vector of a pair, the first gives a third that links only with that.
+    matrix = np.concatenate([one, other, (2 * 0.96 * other - one)[:30]])
+    vectors(enumerate(matrix.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = [(n, 1 + (60 <= n < 90), n % 60, n < 60) for n in range(150)]
+    assert_rows(near_duplicate_embeddings(spark, str(tmp_path)), expected)
+
+
 def test_a_vector_has_the_same_cells_alone_as_in_any_batch():
     projections = Projections.calibrated(0.9, 0.99, 1_000_000, lines=48, seed=0)
     batch, _ = pairs_at(0.9, 50)

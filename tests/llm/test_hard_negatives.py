@@ -71,13 +71,13 @@ def test_most_rows_of_clustered_data_are_never_scored(monkeypatch):
     assert len(scored) == len(set(scored)) < len(rows) / 10
 
 
-@pytest.mark.parametrize("block_rows", [16, 10_000])
+@pytest.mark.parametrize("block_rows", [40, 10_000])
 def test_the_result_is_exact_whatever_the_blocks(many_tasks, block_rows):
     vectors = clustered(400, 70, 6, 1.0) + 0.08
     # A third of the rows are one vector, and half of them have one label.
     vectors[::3] = vectors[0]
     rows = [(n, vector, "abac"[n % 4]) for n, vector in enumerate(vectors.tolist())]
-    mining = Mining(negatives=4, block_rows=block_rows, seed=block_rows)
+    mining = Mining(negatives=4, block_rows=block_rows, block_anchors=block_rows // 2)
     expected = list(brute_force(rows, mining, every=11))
     assert len(expected) > 500
     assert_rows(mined(rows, mining, every=11), expected)

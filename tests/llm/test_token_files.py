@@ -136,6 +136,7 @@ def test_large_files_are_split_and_spans_read_only_their_own(spark, tmp_path, dr
         assert [ids for *_, ids in stored_documents(spark, tmp_path)] == lists
 
     shards = read_index(spark, str(tmp_path)).orderBy("shard").collect()
+    # Made-up bytes, which fail any read that opens this file.
     (tmp_path / "shards" / shards[0].file).write_bytes(b"damaged on purpose")
     span = range(shards[2].start - 700, shards[2].start + 333)
     parts = stored_documents(spark, tmp_path, span)
