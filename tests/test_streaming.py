@@ -270,6 +270,7 @@ def test_statuses_are_compared_with_state_that_times_out_and_not_with_the_log(wa
     columns, log = "node_id sample_ts availability", status.change_log(warehouse)
     harness.deliver(columns, (1, NOW, 100.0), (2, NOW, 100.0), (3, at(9), 0.0), (None, at(60), 0.0))
     (first,) = log.labels()
+    # Made-up bytes, which fail any batch that reads this part of the log.
     for file in Path(log.folder(first).path).glob("*.parquet"):
         file.write_bytes(b"made unreadable on purpose")
 
