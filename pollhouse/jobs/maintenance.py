@@ -92,8 +92,8 @@ class KeyedTable:
     ) -> Counts:
         """As :meth:`edit`, but the new rows are only appended while their keys are few.
 
-        No listed key may be null or lose all its rows. ``changed`` can single out the rows of the
-        keys that differ from what is stored; the others are then not written.
+        Every new row needs a key, and no key may lose all its rows. ``changed`` can single out the
+        rows of the keys that differ from what is stored; the others are then not written.
         """
         if not self.table.labels():
             return self.edit(keys, new_contents, count=count)

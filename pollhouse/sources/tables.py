@@ -173,7 +173,11 @@ class VersionedTable(_Table):
     def __init__(self, location: Location, schema: StructType, file_format: FileFormat = PARQUET):
         super().__init__(location, schema, file_format)
         self._own: dict[str, OwnFolder] = {}
-        self.version, described = _newest_version(location)
+        self.reload()
+
+    def reload(self) -> None:
+        """Move on to the newest version, to continue after another writer."""
+        self.version, described = _newest_version(self.location)
         self._parts: dict[str, str] = described.get("parts", {})
         self.mark: str | None = described.get("mark")
 

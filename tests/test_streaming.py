@@ -265,6 +265,17 @@ def test_the_cursor_waits_for_a_delivery_and_leaves_a_stored_tick_alone(warehous
     assert_rows(warehouse.read(CPU.short_history).select("avg_load_cpu"), [(7,), (50,), (7,)])
 
 
+def test_a_running_stream_outlives_a_load_by_another_process(warehouse):
+    def load_elsewhere(_):
+        load_poll(CPU, network([], [1]), reopened(warehouse), run_at(600))
+
+    ticks = Schedule(NOW, at(300), CPU.period)
+    job = partial(snapshots.load_snapshots, feed=CPU, ticks=ticks, after_load=load_elsewhere)
+    Harness(warehouse, job, [CPU.samples], network([], [1]), lateness=0).pass_time(400)
+    stored = warehouse.read(CPU.short_history).select("fecha_creacion")
+    assert_rows(stored, [(at(second),) for second in (0, 300, 600)])
+
+
 def test_statuses_are_compared_with_state_that_times_out_and_not_with_the_log(warehouse):
     harness = Harness(warehouse, status.log_changes, ["response_samples"], {}, lateness=0)
     columns, log = "node_id sample_ts availability", status.change_log(warehouse)
