@@ -1,16 +1,21 @@
 """Near-duplicate embeddings, by counting collisions of random projections.
 
 Equal vectors become one node. The nodes are dealt into the cells of
-:mod:`pollhouse.llm.projections`, and a cell of any size is cut into blocks that meet in pairs. A
-task counts the collisions between two blocks, verifies the candidates in double precision, and
-returns each node's number of links and a few spanning links, never the pairs themselves.
+:mod:`pollhouse.llm.projections`, and a cell of any size is cut into blocks that meet in pairs, the
+*tiles*. The search has two steps, and neither returns the pairs themselves:
 
-A larger corpus needs more tables of cells. They are searched a few at a time, and each pass frees
-its shuffle, so the working space stays a small multiple of the vectors however many there are.
+1. Only ids and short codes are shuffled. A task counts a tile's collisions and returns the nodes
+   that have a candidate there.
+2. The vectors of just those nodes are fetched. A task verifies the candidates in double precision,
+   and returns each node's number of links and a few spanning links.
+
+A larger corpus needs more tables of cells. Both steps run in passes that free their shuffles, so
+the working space stays a small multiple of the vectors however many there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,9 +24,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
-from pollhouse.llm.arrays import as_lists, slices, spanning_links
+from pollhouse.llm.arrays import as_binaries, as_lists, bytes_of, slices, spanning_links
 from pollhouse.llm.documents import read_table
 from pollhouse.llm.projections import Projections
 from pollhouse.operators.components import connected_components
@@ -30,6 +34,8 @@ from pollhouse.operators.projection import union_by_name
 from pollhouse.sources.scratch import Stage, staging, stored
 
 _VALUES_AT_ONCE = 1 << 18
+_TILE = ("cell", "table", "low", "high")
+_SEAT = (*_TILE, "block", "node")
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,8 @@ class CosineSearch:
         recall: The probability of finding a pair right at the threshold; closer pairs do better.
         cell_vectors: The mean size of a cell to aim for.
         block_vectors: The size of the blocks that larger cells are cut into.
-        tables_at_once: How many tables a pass searches; each takes one copy of the vectors.
+        tables_at_once: In how many tables a pass counts; each takes one copy of the codes.
+        copies_at_once: How many vectors a pass verifies, as a multiple of all distinct ones.
     """
 
     threshold: float = 0.9
@@ -48,7 +55,8 @@ class CosineSearch:
     projections: int = 48
     cell_vectors: int = 256
     block_vectors: int = 1024
-    tables_at_once: int = 2
+    tables_at_once: int = 6
+    copies_at_once: float = 2
     seed: int = 0
 
 
@@ -59,8 +67,14 @@ def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _members(nodes: DataFrame, projections: Projections, tables: range, *carried: str) -> DataFrame:
-    """A row per node and ``table``, with its ``cell`` there and the ``carried`` columns."""
+def _members(nodes: DataFrame, projections: Projections, tables: range) -> DataFrame:
+    """A row per ``node`` and ``table``, with its ``code`` and its ``cell`` there."""
+
+    def sketch(alike: pa.RecordBatch) -> pa.RecordBatch:
+        units, bounds = np.divide(*_matrix(alike["embedding"])), np.arange(len(alike) + 1)
+        codes = as_binaries(projections.codes(units).ravel(), bounds * projections.lines)
+        cells = as_lists(projections.cells(units, tables).ravel(), bounds * len(tables))
+        return pa.record_batch({"node": alike["node"], "code": codes, "cells": cells})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,16 +82,25 @@ def _members(nodes: DataFrame, projections: Projections, tables: range, *carried
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
                 for rows in slices(np.full(len(alike), length), _VALUES_AT_ONCE):
-                    cells = projections.cells(np.divide(*_matrix(alike["embedding"][rows])), tables)
-                    listed = as_lists(cells.ravel(), np.arange(len(cells) + 1) * len(tables))
-                    yield alike[rows].append_column("cells", listed).select([*carried, "cells"])
+                    yield sketch(alike[rows])
 
-    schema = StructType([nodes.schema[name] for name in carried])
-    dealt = nodes.mapInArrow(deal, schema.add("cells", ArrayType(LongType())))
-    members = dealt.select(*carried, F.posexplode("cells").alias("table", "cell"))
+    schema = "node long, code binary, cells array<long>"
+    dealt = nodes.select("node", "embedding").mapInArrow(deal, schema)
+    members = dealt.select("node", "code", F.posexplode("cells").alias("table", "cell"))
     return members.withColumn("table", F.col("table") + tables.start)
 
 
+def _count_collisions(tile: pa.Table, projections: Projections) -> pa.Table:
+    """The seats of the nodes that have a candidate in this tile."""
+    codes = bytes_of(tile["code"].combine_chunks()).values.reshape(len(tile), -1)
+    if tile["low"][0] == tile["high"][0]:
+        paired = projections.paired_within(codes)
+    else:
+        left, paired = tile["block"].to_numpy() == tile["low"][0].as_py(), np.empty(len(tile), bool)
+        paired[left], paired[~left] = projections.paired_across(codes[left], codes[~left])
+    return tile.select(_SEAT).filter(paired)
+
+
 def _involved(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     """A link matrix and its two sides without the rows and columns that have no link."""
     rows, columns = linked.any(axis=1), linked.any(axis=0)
@@ -91,7 +114,8 @@ def _compare_blocks(tile: pa.Table, projections: Projections, threshold: float)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     vectors, norms = _matrix(tile["embedding"].combine_chunks())
     units = vectors / norms
-    linked = projections.candidates(units[left], units[right])
+    codes = projections.codes(units)
+    linked = projections.candidates(codes[left], codes[right])
     if low == high:
         linked &= nodes[left, None] < nodes[right]
 
@@ -123,26 +147,44 @@ def _tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return seats.withColumns(pair).drop("partner")
 
 
-def _findings(nodes: DataFrame, search: CosineSearch, stage: Stage) -> DataFrame:
-    """What :func:`_compare_blocks` finds in all pairs of blocks of all cells."""
-    cells = nodes.count() / search.cell_vectors
-    projections = Projections.calibrated(
-        search.threshold, search.recall, cells, search.projections, search.seed
-    )
+def _candidate_seats(
+    nodes: DataFrame, projections: Projections, search: CosineSearch, stage: Stage
+) -> DataFrame:
+    """Each ``node`` with every tile in which it has a candidate, and its ``block`` there."""
     tables, blocks = range(projections.tables), F.ceil(F.count("*") / search.block_vectors)
     sizes = _members(nodes, projections, tables).groupBy("cell").agg(blocks.alias("blocks"))
     crowded = stage(sizes.where(F.col("blocks") > 1))
 
+    def count(tile: pa.Table) -> pa.Table:
+        return _count_collisions(tile, projections)
+
+    def count_from(first: int) -> DataFrame:
+        some = tables[first : first + search.tables_at_once]
+        tiles = _tiles(_members(nodes, projections, some), crowded)
+        return stage(tiles.groupBy(*_TILE).applyInArrow(count, tiles.select(*_SEAT).schema))
+
+    return union_by_name(*map(count_from, tables[:: search.tables_at_once]))
+
+
+def _findings(nodes: DataFrame, search: CosineSearch, stage: Stage) -> DataFrame:
+    """What :func:`_compare_blocks` finds among the candidates of all tiles."""
+    size = max(nodes.count(), 1)
+    projections = Projections.calibrated(
+        search.threshold, search.recall, size / search.cell_vectors, search.projections, search.seed
+    )
+    seats = _candidate_seats(nodes, projections, search, stage)
+    wanted = stage(nodes.join(seats.select("node").distinct(), "node", "semi"))
+    passes = max(math.ceil(seats.count() / size / search.copies_at_once), 1)
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile, projections, search.threshold)
 
-    def search_from(first: int) -> DataFrame:
-        some = tables[first : first + search.tables_at_once]
-        tiles = _tiles(_members(nodes, projections, some, "node", "copies", "embedding"), crowded)
-        by_tile = tiles.groupBy("cell", "table", "low", "high")
+    def verify(turn: int) -> DataFrame:
+        due = seats.where(F.pmod(F.xxhash64(*_TILE), passes) == turn)
+        by_tile = lookup_join(due, wanted, ["node"]).groupBy(*_TILE)
         return stage(by_tile.applyInArrow(compare, "node long, other long, links long"))
 
-    return union_by_name(*map(search_from, tables[:: search.tables_at_once]))
+    return union_by_name(*map(verify, range(passes)))
 
 
 def _digest(vector: Column) -> Column:

@@ -4,6 +4,9 @@ A pair is a candidate if, on enough sorted one-dimensional projections, one vect
 window centred on the other (Huang et al., "Query-Aware Locality-Sensitive Hashing", 2015). A window
 holds a fixed share of all vectors, so counting over a whole corpus would take quadratic time. It is
 done inside *cells*: vectors that agree on which of some further projections is the most extreme.
+
+The count needs only a vector's *code*, one byte for its place on each line. No two codes are ever
+compared: a window is read off the sorted line as the set of vectors between its two ends.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ _WINDOW_DEVIATIONS = 1.6
 _MOST_AXES, _TRIALS = 128, 8000
 # On this grid a projection has no rounding error, so every task finds the same cell for a vector.
 _GRID = 2.0**20
+# A line has so many places, which cover four standard deviations on either side.
+_PLACES, _PLACES_PER_UNIT = 256, 32
 
 
 @dataclass(frozen=True)
@@ -31,13 +36,14 @@ class Projections:
         tables: How often the vectors are dealt into cells, each time by other projections.
         depth: How many extremes, each among so many ``axes``, make up a cell.
         lines: The number of sorted projections, of which ``min_collisions`` make a candidate.
+        half_window: How many places a window reaches to either side of its centre.
     """
 
     tables: int
     depth: int
     axes: int
     lines: int
-    half_window: float
+    half_window: int
     min_collisions: int
     seed: int
 
@@ -57,8 +63,10 @@ class Projections:
 
         hit = math.erf(_WINDOW_DEVIATIONS / math.sqrt(2))
         exactly = [math.comb(lines, n) * hit**n * (1 - hit) ** (lines - n) for n in range(lines)]
-        half_window = _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * cosine)
+        half_window = math.ceil(_WINDOW_DEVIATIONS * math.sqrt(2 - 2 * cosine) * _PLACES_PER_UNIT)
         min_collisions = int((np.cumsum(exactly) <= miss).sum())
+        if not min_collisions:
+            raise ValueError(f"{lines} projections are too few for a recall of {recall}")
         return cls(tables, depth, axes, lines, half_window, min_collisions, seed)
 
     def _project(self, units: np.ndarray, purpose: int, count: int) -> np.ndarray:
@@ -76,20 +84,65 @@ class Projections:
             keys[:, column] = key
         return keys.view(np.int64)
 
+    def codes(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's place on each line. Rounding and clipping take no pair out of a window."""
+        places = np.floor(self._project(units, 0, self.lines) * _PLACES_PER_UNIT) + _PLACES // 2
+        return places.clip(0, _PLACES - 1).astype(np.uint8)
+
+    def _colliding(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each query's code, the bit set of the other codes in enough of its windows."""
+        before = _sorted_lines(others)
+        centres, line = queries.T.astype(np.intp), np.arange(self.lines)[:, None]
+        low, high = (
+            before.take((centres + reach).clip(0, _PLACES) + line * (_PLACES + 1), axis=0)
+            for reach in (-self.half_window, self.half_window + 1)
+        )
+        return _in_at_least(self.min_collisions, high ^ low)
+
     def candidates(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Whether each other vector lies in enough of each query's windows."""
-        centres, places = (self._project(units, 0, self.lines).T for units in (queries, others))
-        rank_type = np.min_scalar_type(len(others))
-        collisions = np.zeros((len(queries), len(others)), np.min_scalar_type(self.lines))
-        for centre, place in zip(centres, places):
-            line = np.sort(place)
-            low, high, rank = (
-                line.searchsorted(values).astype(rank_type)
-                for values in (centre - self.half_window, centre + self.half_window, place)
-            )
-            # Unsigned ranks below a window wrap around, so one comparison tests both its ends.
-            collisions += (rank - low[:, None] < (high - low)[:, None]).view(np.uint8)
-        return collisions >= self.min_collisions
+        """Whether each other code lies in enough of each query's windows."""
+        return _unpacked(self._colliding(queries, others), len(others))
+
+    def paired_within(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each code has a candidate among the others."""
+        return np.bitwise_count(self._colliding(codes, codes)).sum(axis=1) > 1
+
+    def paired_across(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each code of either side has a candidate on the other."""
+        found = self._colliding(left, right)
+        return found.any(axis=1), _unpacked(np.bitwise_or.reduce(found), len(right))
+
+
+def _sorted_lines(codes: np.ndarray) -> np.ndarray:
+    """A counting sort: for each place of each line, the bit set of the codes that lie before it."""
+    (count, lines), words = codes.shape, math.ceil(len(codes) / 64)
+    word, bit = np.divmod(np.arange(count), 64)
+    slots = (np.arange(lines) * (_PLACES + 1) + codes + 1) * words + word[:, None]
+    sets = np.zeros(lines * (_PLACES + 1) * words, np.uint64)
+    np.add.at(sets, slots.ravel(), np.repeat(np.uint64(1) << bit.astype(np.uint64), lines))
+    before = sets.reshape(lines, _PLACES + 1, words).cumsum(axis=1)
+    return before.reshape(lines * (_PLACES + 1), words)
+
+
+def _in_at_least(count: int, sets: np.ndarray) -> np.ndarray:
+    """The members of ``count`` or more of these bit sets.
+
+    Each step keeps every second occurrence of a member. Two neighbouring sets then have no member
+    in common and become one, so the sets are halved along with the count.
+    """
+    while count > 1:
+        is_due = np.full_like(sets[0], np.iinfo(np.uint64).max if count % 2 else 0)
+        halved = np.zeros_like(sets[::2])
+        for number, members in enumerate(sets):
+            halved[number // 2] |= members & is_due
+            is_due ^= members
+        sets, count = halved, (count + 1) // 2
+    return np.bitwise_or.reduce(sets)
+
+
+def _unpacked(sets: np.ndarray, size: int) -> np.ndarray:
+    as_bytes = sets.astype("<u8", copy=False).view(np.uint8)
+    return np.unpackbits(as_bytes, axis=-1, count=size, bitorder="little").view(bool)
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:

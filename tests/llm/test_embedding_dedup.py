@@ -1,6 +1,7 @@
 """Links between embeddings, against the cosines of all pairs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -30,12 +31,34 @@ def pairs_at(cosine, count, dimensions=64):
 def test_pairs_at_the_threshold_are_found_at_the_stated_rate_among_any_number_of_cells(cells):
     projections = Projections.calibrated(0.9, 0.99, cells, lines=48, seed=0)
     one, other = pairs_at(0.9, 1500)
-    candidates = projections.candidates(one, other)
+    candidates = projections.candidates(projections.codes(one), projections.codes(other))
     met = (projections.cells(one) == projections.cells(other)).any(axis=1)
     assert (met & candidates.diagonal()).mean() > 0.98
     assert candidates.mean() < 0.002
 
 
+@pytest.mark.parametrize("sizes", [(0, 5), (5, 0), (1, 1), (64, 65), (200, 129)])
+@pytest.mark.parametrize(("lines", "least"), [(1, 1), (7, 3), (7, 7), (48, 22), (48, 37)])
+def test_windows_of_sorted_lines_count_as_comparing_all_pairs_does(sizes, lines, least):
+    calibrated = Projections.calibrated(0.9, 0.99, 1, lines=48, seed=0)
+    projections = replace(calibrated, lines=lines, min_collisions=least, half_window=40)
+    random = np.random.default_rng(1)
+    left, right = (random.integers(-20, 276, (size, lines)).clip(0, 255) for size in sizes)
+
+    def pairs(one, other):
+        return (abs(one[:, None] - other) <= 40).sum(axis=2) >= least
+
+    across, codes = pairs(left, right), (left.astype(np.uint8), right.astype(np.uint8))
+    assert np.array_equal(projections.candidates(*codes), across)
+    assert all(map(np.array_equal, projections.paired_across(*codes), map(across.any, (1, 0))))
+    assert np.array_equal(projections.paired_within(codes[0]), pairs(left, left).sum(axis=1) > 1)
+
+
+def test_too_few_projections_for_the_recall_are_refused():
+    with pytest.raises(ValueError, match="too few"):
+        Projections.calibrated(0.9, 0.99, 1, lines=2, seed=0)
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below():
     above, below = pairs_at(0.9 + 1e-9, 400), pairs_at(0.9 - 1e-9, 400, dimensions=48)
     rows = [vector.tolist() for side in (*above, *below) for vector in side]
