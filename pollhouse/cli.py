@@ -29,6 +29,7 @@ from pollhouse.jobs.database import (
 from pollhouse.jobs.extracts import reconcile_lines
 from pollhouse.jobs.feeds import FEEDS
 from pollhouse.jobs.maintenance import KeyedTable, purge
+from pollhouse.jobs.publishing import FORMATS, publish_audit_copy, publish_table
 from pollhouse.jobs.repairs import repair_runs
 from pollhouse.jobs.snapshots import count_extracts
 from pollhouse.jobs.status import import_status_log
@@ -149,12 +150,19 @@ def _stream_jobs(start: datetime, deliver: Callable | None = None) -> dict[str,
 
 def _load(options: Namespace) -> int:
     """Run load jobs for one run time. Repeating the command retries those that failed."""
-    warehouse, settings, deliver = _warehouse(options), _settings(options), None
+    warehouse, settings, steps = _warehouse(options), _settings(options), []
     if options.import_status_log:
         import_status_log(_inputs(options), warehouse)
+    if options.publish:
+        steps.append(partial(publish_audit_copy, warehouse=warehouse))
     if options.deliver_to:
         place = _destination(options)
-        deliver = partial(deliver_run, warehouse=warehouse, settings=settings, **place)
+        steps.append(partial(deliver_run, warehouse=warehouse, settings=settings, **place))
+
+    def deliver(job: str) -> None:
+        for step in steps:
+            step(job)
+
     records = run_cycle(_inputs(options), warehouse, settings, options.job or JOBS, deliver)
     records.orderBy("job").show()
     return 0 if records.where(records.state == FAILED).isEmpty() else 1
@@ -246,6 +254,15 @@ def _purge(options: Namespace) -> None:
     purge(table, options.column, options.before)
 
 
+def _publish(options: Namespace) -> None:
+    """Copy a table to a fixed path that any tool can read, and print that path."""
+    warehouse = _warehouse(options)
+    if options.table not in warehouse.root.names():
+        raise SystemExit(f"{options.table} does not exist")
+    outlet = publish_table(warehouse, options.table, FORMATS[options.format], options.descending)
+    print(outlet.location)
+
+
 def _reconcile(options: Namespace) -> None:
     """Check pipe-delimited export files against the account master; print where the CSV is."""
     lines, accounts = read_lines(_spark(options), options.files), _inputs(options)["account_master"]
@@ -344,6 +361,7 @@ def build_parser() -> ArgumentParser:
     add = command("load", _load, session, timed, reading, storing, sending)
     add("--job", action="append", choices=JOBS, help="may be repeated; default: all")
     add("--import-status-log", action="store_true", help="continue the inputs' status log")
+    add("--publish", action="store_true", help="also put each job's last batch at a fixed path")
 
     command("dry-run", _dry_run, session, timed, reading)
 
@@ -380,6 +398,11 @@ def build_parser() -> ArgumentParser:
     add("--column", default=LOAD_TIME, help="the time that the table is stored by")
     add("--before", type=_utc_time, required=True)
 
+    add = command("publish", _publish, session, storing)
+    add("table")
+    add("--format", choices=FORMATS, default="csv")
+    add("--descending", action="append", default=[], metavar="COLUMN", help="sort the rows by it")
+
     add = command("reconcile", _reconcile, session, timed, reading, storing)
     add("files", help="a file or a folder")
 

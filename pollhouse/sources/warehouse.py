@@ -10,6 +10,7 @@ from pollhouse.sources.changes import RecentChanges
 from pollhouse.sources.history import RunHistory
 from pollhouse.sources.layout import Layout
 from pollhouse.sources.locations import Location
+from pollhouse.sources.outlets import Outlet, superseded_copies
 from pollhouse.sources.tables import (
     JSON_LINES,
     PARQUET,
@@ -20,6 +21,13 @@ from pollhouse.sources.tables import (
     retired_entries,
 )
 
+_PUBLISHED = "published"
+
+
+def audit_name(name: str) -> str:
+    """The name of the copy of the last batch that was sent to the table ``name``."""
+    return f"{name}_last_batch"
+
 
 class Warehouse:
     """One run's view of the stored tables, each in the folder ``<root>/<name>``."""
@@ -56,7 +64,11 @@ class Warehouse:
 
     def audit_copy(self, name: str, schema: StructType) -> VersionedTable:
         """Open the text copy of the last batch that was sent to the table ``name``."""
-        return self.table(f"{name}_last_batch", schema, JSON_LINES)
+        return self.table(audit_name(name), schema, JSON_LINES)
+
+    def outlet(self, name: str, file_format: FileFormat) -> Outlet:
+        """The fixed path ``<root>/published/<name>.<format>``, for a copy that any tool reads."""
+        return Outlet(self.root / _PUBLISHED, name, file_format)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any table, for a reader who knows only its name."""
@@ -73,7 +85,7 @@ class Warehouse:
 
     def retired(self) -> list[str]:
         """The paths that no table needs any more, for the storage's owner to reclaim."""
-        paths = []
+        paths = superseded_copies(self.root / _PUBLISHED)
         for place in (self.root / name for name in self.root.names()):
             history = RunHistory.as_stored(place)
             paths += history.retired() if history else retired_entries(place)

@@ -8,6 +8,7 @@ import pytest
 from pollhouse import cli
 from pollhouse.jobs.feeds import CPU
 from pollhouse.jobs.polls import cpu_poll_load
+from pollhouse.jobs.tickets import TICKET_JOB, TICKET_TABLE
 from pollhouse.sources.jdbc import Database
 from tests.building import NOW, at, table
 from tests.comparing import assert_rows
@@ -53,6 +54,20 @@ def test_load_from_a_database_into_a_database(spark, command, tmp_path, monkeypa
     assert_rows(delivered.select("nodo_id", "avg_load_cpu"), [(1, 7), (2, 0)])
 
 
+def test_audit_copies_and_exports_reach_their_fixed_paths(spark, command, warehouse, capsys):
+    place, published = ["--warehouse", warehouse.root.path], f"{warehouse.root}/published"
+    assert command("load", "--job", "cpu", "--job", TICKET_JOB, "--publish") == 0
+    for name in (CPU.history, TICKET_TABLE):
+        lines = spark.read.text(f"{published}/{name}_last_batch.json")
+        assert lines.count() == warehouse.read(name).count()
+    assert cli.main(["publish", CPU.short_history, "--format", "parquet", *place]) == 0
+    path = capsys.readouterr().out.splitlines()[-1]
+    assert path == f"{published}/{CPU.short_history}.parquet"
+    assert_rows(spark.read.parquet(path), warehouse.read(CPU.short_history))
+    with pytest.raises(SystemExit, match="does not exist"):
+        cli.main(["publish", "nothing", *place])
+
+
 def test_a_dry_run_prints_counts(command, capsys):
     assert command("dry-run", stores=False) == 0
     assert "row_count" in capsys.readouterr().out
