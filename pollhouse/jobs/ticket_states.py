@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollhouse.functions.times import DAY
 from pollhouse.jobs.maintenance import KeyedTable
 from pollhouse.operators.filters import filled
-from pollhouse.operators.running import running_before
+from pollhouse.operators.runs import describe_runs
 from pollhouse.schemas import FLAG, INT, LONG, TEXT, declare
 from pollhouse.sources.warehouse import Warehouse
 
@@ -16,6 +16,8 @@ from pollhouse.sources.warehouse import Warehouse
 OPEN, ENDED = (0, 3), (4, 6)
 
 _STATE = ("status", "priority", "assignee")
+# An incident has at most one version a second, which bounds what a task sorts of it.
+_SLICE = 7 * DAY
 
 STATE_HISTORY = declare(
     (TEXT, "incident_number"),
@@ -36,24 +38,15 @@ def _versions_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def _with_periods(versions: DataFrame) -> DataFrame:
-    key, time, state = ["incident_number"], F.col("valid_from"), F.struct(*_STATE).alias("state")
-    day, number = F.floor(time / DAY.total_seconds()), F.coalesce("earlier", F.lit(0))
-    past = {"previous": (F.max, F.struct(time, state)), "earlier": (F.sum, F.lit(1))}
-    opens = ~F.col("previous.state").eqNullSafe(state)
-    future = {
-        "next": (F.min, F.when(opens, F.struct(time, number.alias("number")))),
-        "last": (F.max, number),
-    }
-    rows = running_before(versions, key, [time], day, past)
-    rows = running_before(rows, key, [time.desc()], -day, future)
-    reopened = F.col("status").between(*OPEN) & F.col("previous.state.status").between(*ENDED)
+    week, run = F.floor(F.col("valid_from") / _SLICE.total_seconds()), F.col("run")
+    rows = describe_runs(versions, ["incident_number"], "valid_from", _STATE, week)
+    reopened = F.col("status").between(*OPEN) & run.previous.status.between(*ENDED)
     period = {
-        "valid_to": F.col("next.valid_from"),
-        "versions": F.coalesce("next.number", F.greatest("last", number) + 1) - number,
-        "reopened": F.coalesce(reopened, F.lit(False)),
+        "valid_to": run.until,
+        "versions": run.length,
+        "reopened": F.when(run.isNotNull(), F.coalesce(reopened, F.lit(False))),
     }
-    described = rows.withColumns({name: F.when(opens, value) for name, value in period.items()})
-    return described.select(*STATE_HISTORY.names)
+    return rows.withColumns(period).select(*STATE_HISTORY.names)
 
 
 def add_versions(help_desk: DataFrame, warehouse: Warehouse) -> None:

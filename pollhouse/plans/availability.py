@@ -22,6 +22,8 @@ from pollhouse.sources.inputs import ParquetInputs, read_input
 from pollhouse.sources.scratch import cut_lineage
 from pollhouse.views import is_down
 
+_EARLIER_ROWS = Window.unboundedPreceding, -1
+
 
 def daily_availability(response_samples: DataFrame, node_properties: DataFrame) -> DataFrame:
     """Per node and local day, means weighted by the seconds that each sample covers.
@@ -53,45 +55,60 @@ def node_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_previous(states: DataFrame) -> DataFrame:
-    """Add the node's ``last_up`` time and whether it ``was_down`` at its previous time."""
+    """Add whether the node ``was_down`` at its previous time; null at its first."""
     time, down = F.col("sample_ts"), F.col("down")
     latest = {"last_up": (F.max, F.when(~down, time)), "previous": (F.max, time)}
-    rows = running_before(states, ["node_id"], [time], history_slice(time), latest)
+    kept = cut_lineage(states.select("node_id", time, down))
+    rows = running_before(kept, ["node_id"], [time], history_slice(time), latest)
     was_down = F.when(F.isnotnull("previous"), ~F.col("previous").eqNullSafe(F.col("last_up")))
-    return rows.withColumn("was_down", was_down).drop("previous")
+    return rows.withColumn("was_down", was_down).drop(*latest)
 
 
 def _eventful_states(response_samples: DataFrame) -> DataFrame:
     """One row per node and sample time, ``down`` if any of the samples there says so.
 
-    Up times that follow an up time of the same slice are left out. They are nearly all of a history
-    and neither begin nor end anything, so little remains for the steps that span a node's slices.
+    Up times that follow an up time of the same ``slice`` are left out. They are nearly all of a
+    history and neither begin nor end anything, so little remains for the steps that span a node's
+    slices. ``last_up`` is the slice's up time before the row's own, if it has one.
     """
     time, down = F.col("sample_ts"), F.col("down")
     usable = filled(response_samples.withColumn("down", is_down()), "node_id", "sample_ts", "down")
     states = usable.groupBy("node_id", time).agg(F.max(down).alias("down"))
-    in_slice = Window.partitionBy("node_id", history_slice(time)).orderBy(time)
-    was_down = F.lag(down, default=True).over(in_slice)
-    eventful = states.withColumn("was_down", was_down).where(down | F.col("was_down"))
-    return cut_lineage(eventful.select("node_id", time, down))
+    in_slice = Window.partitionBy("node_id", "slice").orderBy(time)
+    earlier = {
+        "was_down": F.lag(down, default=True).over(in_slice),
+        "last_up": F.max(F.when(~down, time)).over(in_slice.rowsBetween(*_EARLIER_ROWS)),
+    }
+    sliced = states.withColumn("slice", history_slice(time)).withColumns(earlier)
+    return sliced.where(down | F.col("was_down")).drop("was_down")
 
 
 def find_outages(response_samples: DataFrame) -> DataFrame:
     """One row per run of consecutive down times. Silence does not end a run; an up sample does."""
-    time, down = F.col("sample_ts"), F.col("down")
-    # The down times of an outage, and the time that ends it, all follow the same up time.
+    time, down, ended = F.col("sample_ts"), F.col("down"), F.isnotnull("recovered")
+    figures = {
+        "started": (F.min, F.when(down, time)),
+        "last_down": (F.max, F.when(down, time)),
+        "recovered": (F.max, F.when(~down, time)),
+        "down_samples": (F.sum, down.cast("long")),
+    }
+    # In a slice, the down times of an outage and the time that ends it follow the same up time.
+    pieces = (
+        _eventful_states(response_samples)
+        .groupBy("node_id", "slice", "last_up")
+        .agg(*(merge(value).alias(name) for name, (merge, value) in figures.items()))
+    )
+    # Only the pieces at a slice's two edges meet those of other slices; the rest are whole already.
+    inside = F.when(F.isnotnull("last_up") & ended, F.col("slice"))
+    along = Window.partitionBy("node_id", "inside").orderBy("slice", "last_up")
     return (
-        _with_previous(_eventful_states(response_samples))
-        .where(down | F.col("was_down"))
-        .groupBy("node_id", "last_up")
-        .agg(
-            F.min(time).alias("started"),
-            F.max(F.when(down, time)).alias("last_down"),
-            F.max(F.when(~down, time)).alias("recovered"),
-            F.count_if(down).alias("down_samples"),
-        )
+        pieces.withColumn("inside", inside)
+        .withColumn("number", F.count_if(ended).over(along.rowsBetween(*_EARLIER_ROWS)))
+        .groupBy("node_id", "inside", "number")
+        .agg(*(merge(name).alias(name) for name, (merge, _) in figures.items()))
+        .where(F.col("down_samples") > 0)
         .withColumn("duration_seconds", whole_seconds_between("started", "recovered"))
-        .drop("last_up")
+        .drop("inside", "number")
     )
 
 

@@ -4,6 +4,7 @@ import random
 import statistics
 from datetime import timedelta
 from fractions import Fraction
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from pollhouse.operators.running import (
     running_before,
     trailing_count,
 )
+from pollhouse.operators.runs import describe_runs
+from pollhouse.plans.availability import find_outages
 from pollhouse.session import session_config
-from tests.building import at, frame
+from tests.building import at, frame, table
 from tests.comparing import assert_rows
 
 KEYS = [1, 1, 1, 1, 1, 1, 2, 3]
@@ -60,6 +63,45 @@ def sides(draw):
     return left, right, *frames
 
 
+def runs_in(rows, key):
+    """A key's runs of rows that agree in all but their times, each between its two neighbours."""
+    own = sorted((row for row in rows if row[0] == key), key=lambda row: row[1])
+    runs = [list(run) for _, run in groupby(own, key=lambda row: row[2:])]
+    return zip([None, *runs], runs, [*runs[1:], None])
+
+
+@pytest.mark.parametrize("width", [1, 7, 10_000])
+def test_runs_are_the_same_wherever_slices_are_cut(draw, width):
+    states = [(None, None)] * 6 + [(1, None), (1, "a")]
+    rows = [(draw.choice(KEYS), time, *draw.choice(states)) for time in range(-150, 150)]
+    source = frame("key int, time long, code int, name string", rows)
+    found = describe_runs(source, ["key"], "time", ["code", "name"], F.floor(F.col("time") / width))
+    expected = dict.fromkeys(rows)
+    for key in set(KEYS):
+        for before, run, after in runs_in(rows, key):
+            expected[run[0]] = len(run), before and before[0][2:], after and after[0][1]
+    described = found.collect()
+    assert len(described) == len(rows)
+    assert {tuple(row[:-1]): row.run for row in described} == expected
+
+
+@pytest.mark.parametrize(("step", "share_down"), [(600, 0.5), (1800, 0.9), (7200, 0.5), (600, 1)])
+def test_outages_are_joined_across_any_number_of_slices(draw, step, share_down):
+    rows = [
+        (draw.choice(KEYS), at(poll * step), 100.0 * (draw.random() >= share_down))
+        for poll in range(400)
+    ]
+    expected = []
+    for key in set(KEYS):
+        for _, run, after in runs_in(rows, key):
+            (_, started, availability), recovered = run[0], after and after[0][1]
+            seconds = recovered and int((recovered - started).total_seconds())
+            if not availability:
+                expected.append((key, started, run[-1][1], recovered, len(run), seconds))
+    samples = table("response_samples", "node_id sample_ts availability", *rows, *rows[:50])
+    assert_rows(find_outages(samples), expected)
+
+
 def test_uneven_band_join(sides):
     left, right, left_rows, right_rows = sides
     unmatchable = [(None, at(0)), (1, None)]
