@@ -54,8 +54,9 @@ class Codes(NamedTuple):
         return cls(_words(rotated > 0), norm, alignment, shadow)
 
     def take(self, rows: np.ndarray) -> Codes:
-        """The codes at these places."""
-        return Codes(*(part.take(rows, axis=0) for part in self))
+        """The codes at these places, laid out word by word, as every query reads them."""
+        bits, *numbers = (part.take(rows, axis=0) for part in self)
+        return Codes(np.asfortranarray(bits), *numbers)
 
     def intervals(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest possible inner product of each vector with a rotated query."""
@@ -64,12 +65,17 @@ class Codes(NamedTuple):
         levels = np.rint((query - least) / step).astype(np.uint8)
         rounded, by_word = least + step * levels, np.ascontiguousarray(self.bits.T)
 
-        def ones(words: np.ndarray) -> np.ndarray:
-            return np.bitwise_count(words).sum(axis=0, dtype=np.int32)
-
-        planes = _words(levels >> np.arange(_QUERY_BITS)[:, None] & 1)[:, :, None]
-        level_sums = sum(ones(by_word & plane) << bit for bit, plane in enumerate(planes))
-        positive_part = least * ones(by_word) + step * level_sums
+        def ones(mask: np.ndarray) -> np.ndarray:
+            # One word at a time and in narrow counters, so that the work stays in the cache.
+            total = np.zeros(len(self.bits), np.min_scalar_type(len(query)))
+            for words, word in zip(by_word, mask):
+                total += np.bitwise_count(words & word)
+            return total
+
+        planes = _words(levels >> np.arange(_QUERY_BITS)[:, None] & 1)
+        positive_part = least * ones(~np.zeros_like(planes[0]))
+        for bit, plane in enumerate(planes):
+            positive_part += step * 2**bit * ones(plane)
         estimate = (2 * positive_part - rounded.sum()) / (math.sqrt(len(query)) * self.shadow)
         error = np.linalg.norm(query - rounded) / self.shadow
 

@@ -76,6 +76,11 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The same integers in the narrowest type that holds them, which is the fastest to gather."""
+    return vectors.astype(np.min_scalar_type(min(vectors.min(initial=0), ~vectors.max(initial=0))))
+
+
 class Block(NamedTuple):
     """The rows that a task searches: their ids, integer vectors and codes."""
 
@@ -84,10 +89,14 @@ class Block(NamedTuple):
     codes: Codes
     rotation: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Block:
+        """These rows as a block of their own."""
+        return Block(self.ids[rows], self.vectors[rows], self.codes.take(rows), self.rotation)
+
     def scores(self, anchor: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Exact inner products; those beyond 64 bits count as the nearest value that fits."""
         if self.codes.norm[rows].max(initial=0) * np.linalg.norm(anchor) < _HIGHEST / 2:
-            return self.vectors.take(rows, axis=0) @ anchor
+            return np.einsum("ij,j->i", self.vectors.take(rows, axis=0), anchor, dtype=np.int64)
         wide = self.vectors[rows].astype(object) @ anchor.astype(object)
         return wide.clip(_LOWEST, _HIGHEST).astype(np.int64)
 
@@ -95,7 +104,7 @@ class Block(NamedTuple):
         self, anchor: np.ndarray, rows: np.ndarray, windows: list[list[int]], wanted: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each closed window of scores, the ids and scores of its first ``wanted`` rows."""
-        low, high = self.codes.take(rows).intervals(anchor @ self.rotation)
+        low, high = (end[rows] for end in self.codes.intervals(anchor @ self.rotation))
         scores, known = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
 
         def score(places: np.ndarray) -> None:
@@ -112,10 +121,13 @@ class Block(NamedTuple):
 
         wave = _FIRST_WAVE * wanted
         for floor, ceiling in windows:
-            if len(likely := survivors(floor, ceiling)) > wave:
-                likely = likely[np.argpartition(low[likely] + high[likely], -wave)[-wave:]]
-            score(likely)
-            if len(ahead := leaders(floor, ceiling)) == wanted:
+            # Windows overlap, so the rows scored for one mostly set the bar for the next.
+            if len(ahead := leaders(floor, ceiling)) < wanted:
+                if len(likely := survivors(floor, ceiling)) > wave:
+                    likely = likely[np.argpartition(low[likely] + high[likely], -wave)[-wave:]]
+                score(likely)
+                ahead = leaders(floor, ceiling)
+            if len(ahead) == wanted:
                 floor = int(scores[ahead[-1]])
             score(survivors(floor, ceiling))
             ahead = leaders(floor, ceiling)
@@ -172,21 +184,21 @@ class _Index:
             bits = _matrix(offered["bits"], width // WORD_BITS).view(np.uint64)
             codes = Codes(bits, *(offered[name].to_numpy() for name in Codes._fields[1:]))
             ids, vectors = offered["vec_id"].to_numpy(), _matrix(offered["vector"], dimension)
-            block = Block(ids, vectors, codes, rotation)
+            block = Block(ids, narrowed(vectors), codes, rotation)
             own_labels, labels = (
                 pc.index_in(side["label"], pc.unique(offered["label"])).fill_null(-1).to_numpy()
                 for side in (asking, offered)
             )
             found = [np.zeros((4, 0), np.int64)]
-            for anchor_id, label, anchor, windows in zip(
-                asking["vec_id"].to_pylist(),
-                own_labels,
-                _matrix(asking["vector"], dimension),
-                asking["windows"].to_pylist(),
-            ):
-                eligible = np.flatnonzero(((labels == label) == same_label) & (ids != anchor_id))
-                for window, best in enumerate(block.best(anchor, eligible, windows, wanted)):
-                    found.append(np.stack(np.broadcast_arrays(anchor_id, window, *best)))
+            own_ids, own_vectors = asking["vec_id"].to_numpy(), _matrix(asking["vector"], dimension)
+            windows = asking["windows"].to_pylist()
+            for label in np.unique(own_labels):
+                eligible = block.take(np.flatnonzero((labels == label) == same_label))
+                for anchor in np.flatnonzero(own_labels == label):
+                    others = np.flatnonzero(eligible.ids != own_ids[anchor])
+                    results = eligible.best(own_vectors[anchor], others, windows[anchor], wanted)
+                    for window, best in enumerate(results):
+                        found.append(np.stack(np.broadcast_arrays(own_ids[anchor], window, *best)))
             anchor_ids, numbers, vec_ids, scores = np.concatenate(found, axis=1)
             columns = [anchor_ids, numbers.astype(np.int32), vec_ids, scores]
             return pa.table(columns, ["anchor_id", "window", "vec_id", "score"])

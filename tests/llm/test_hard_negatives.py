@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from pollhouse.llm.bit_codes import Codes, random_rotation
-from pollhouse.llm.hard_negatives import Block, Mining, mine_hard_negatives
+from pollhouse.llm.hard_negatives import Block, Mining, mine_hard_negatives, narrowed
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import cluttered
@@ -71,6 +71,13 @@ def test_most_rows_of_clustered_data_are_never_scored(monkeypatch):
     assert len(scored) == len(set(scored)) < len(rows) / 10
 
 
+@pytest.mark.parametrize("extreme", [0, 127, 128, -128, -129, 2**15, 2**31, -(2**31), 2**40])
+def test_narrowing_a_block_changes_no_score(extreme):
+    vectors, rotation = np.array([[1, 2], [extreme, extreme], [3, -4]]), random_rotation(2, 64, 0)
+    block = Block(np.arange(3), narrowed(vectors), Codes.of(vectors, rotation), rotation)
+    assert block.scores(np.array([1000, 500]), np.arange(1, 3)).tolist() == [1500 * extreme, 1000]
+
+
 @pytest.mark.parametrize("block_rows", [40, 10_000])
 def test_the_result_is_exact_whatever_the_blocks(many_tasks, block_rows):
     vectors = clustered(400, 70, 6, 1.0) + 0.08
