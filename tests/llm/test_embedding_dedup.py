@@ -6,8 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from pollhouse.llm import embedding_dedup
 from pollhouse.llm.embedding_dedup import CosineSearch, find_near_vectors, near_duplicate_embeddings
 from pollhouse.llm.projections import Projections
+from pollhouse.sources.scratch import stored
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import cluttered, groups_of
@@ -76,6 +78,15 @@ def test_the_query_finds_planted_pairs_and_chains(spark, tmp_path):
     assert_rows(near_duplicate_embeddings(spark, str(tmp_path)), expected)
 
 
+def test_vectors_are_fetched_for_close_pairs_and_for_hardly_any_other_node():
+    one, other = pairs_at(0.97, 2000)
+    nodes = frame("node long, embedding array<double>", enumerate([*one, *other[:20]]))
+    projections = Projections.calibrated(0.9, 0.99, 8, lines=48, seed=0)
+    seats = embedding_dedup._candidate_seats(nodes, projections, CosineSearch(), stored)
+    fetched = {seat.node for seat in seats.collect()}
+    assert fetched >= {*range(20), *range(2000, 2020)} and len(fetched) < 100
+
+
 def test_a_vector_has_the_same_cells_alone_as_in_any_batch():
     projections = Projections.calibrated(0.9, 0.99, 1_000_000, lines=48, seed=0)
     batch, _ = pairs_at(0.9, 50)
