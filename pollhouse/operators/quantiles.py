@@ -57,10 +57,13 @@ def weighted_quantile(
         .where(reached & (F.col("_before") <= target * (1 + _SLACK)))
         .select(*keys, "_band", "_before", "_target", "rows")
     )
+    # With a key in first place, Spark would push a null check down one side only, and could then
+    # no longer let both sides share the shuffles that lead to the rows.
     return (
-        lookup_join(banded, deciding, [*keys, "_band"])
+        lookup_join(banded, deciding, ["_band", *keys])
         .groupBy(*deciding.columns, "_value")
         .agg(total)
+        .repartition(*keys)
         .withColumn("_through", F.col("_before") + weight_through("_value", "_band"))
         .groupBy(*keys, "rows")
         .agg(smallest(reached).alias("lower"), smallest(passed).alias("upper"))

@@ -62,13 +62,14 @@ def describe_runs(
     Args:
         keys: Columns without nulls.
         time: Is never null, and differs between a key's rows.
-        slice_by: A coarse form of the time. Only one row per slice meets the key's other slices.
+        slice_by: A number that rises slowly with the time. One row per slice meets the others.
     """
     sliced, number, changes = [*keys, "_slice"], F.col("_number"), F.col("_changes")
     along = Window.partitionBy(*sliced).orderBy(time)
     neighbours = {"_number": F.row_number().over(along) - 1, "_before": F.lag("_state").over(along)}
+    # A slice that cannot be null gets no null check, so both sides of the join share one scan.
     local = (
-        rows.withColumns({"_slice": slice_by, "_state": F.struct(*state)})
+        rows.withColumns({"_slice": F.coalesce(slice_by, F.lit(0)), "_state": F.struct(*state)})
         .withColumns(neighbours)
         .withColumn("_changes", F.col("_before") != F.col("_state"))
     )
