@@ -19,6 +19,7 @@ from tests.building import fail
 _ROW_COUNTS = {
     "read": ("Input Metrics", "Records Read"),
     "shuffled": ("Shuffle Write Metrics", "Shuffle Records Written"),
+    "shuffled_bytes": ("Shuffle Write Metrics", "Shuffle Bytes Written"),
     "written": ("Output Metrics", "Records Written"),
 }
 
@@ -28,6 +29,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     """The rows that the block's tasks ``read``, ``shuffled`` and have ``written``.
 
     They come from an event log of just this block, so the age of the session does not matter.
+    ``shuffled_bytes`` is the size of the shuffled rows.
     """
     context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
     folder, rows = Path(new_folder(spark, "events").path.removeprefix("file:")), Counter()
