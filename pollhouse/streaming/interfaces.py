@@ -78,10 +78,12 @@ def keep_latest_per_window(context: StreamContext) -> StreamingQuery:
     timed = context.watermarked(windows, RUN, lead=size).withColumnRenamed(RUN, "window_end")
 
     def store(closed: DataFrame, label: str) -> None:
-        newest = latest_with_ties(closed, ["window_end", *INTERFACE], "sample_ts")
+        # There are nearly as many newest times as samples, however small their files are.
+        newest = latest_with_ties(closed.hint("merge"), ["window_end", *INTERFACE], "sample_ts")
         append_sink(repeat_rows(newest, "count", closed), table, label)
 
-    return context.for_each_batch(timed.groupBy(*timed.columns).count(), "window_traffic", store)
+    counted = timed.groupBy(*timed.columns).count().drop(EVENT_TIME)
+    return context.for_each_batch(counted, "window_traffic", store, stateful=True)
 
 
 def stream_latest_per_window(

@@ -80,7 +80,7 @@ def watch_for_silence(
         latest = marks.where(F.isnull("resumed")).withColumn("alert_time", F.when(due <= now, due))
         watch.replace(latest, mark=label)
 
-    return context.for_each_batch(steps, "node_watch", store)
+    return context.for_each_batch(steps, "node_watch", store, stateful=True)
 
 
 def stream_silence_alerts(

@@ -313,3 +313,20 @@ def test_state_is_partitioned_as_set_and_not_by_the_cores(spark, warehouse, chos
     state = spark.read.load(harness.context.checkpoint("window_traffic").path, "state-metadata")
     assert_rows(state.select("numPartitions"), [(expected,)])
     assert interfaces.window_traffic(warehouse).read().count() == 2
+
+
+def test_closed_windows_leave_the_state_once_and_are_not_broadcast(warehouse, monkeypatch, capsys):
+    append_sink = interfaces.append_sink
+
+    def explained(rows, *target):
+        rows.explain()
+        append_sink(rows, *target)
+
+    monkeypatch.setattr(interfaces, "append_sink", explained)
+    harness = Harness(warehouse, interfaces.keep_latest_per_window, ["traffic_samples"], {}, 60)
+    samples = [(1, interface, at(100)) for interface in range(20)]
+    query = harness.deliver("node_id interface_id sample_ts", *samples, (1, 1, at(HOUR)))
+    assert interfaces.window_traffic(warehouse).read().count() == 20
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) == 20
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
