@@ -6,18 +6,19 @@ from pathlib import Path
 
 import pytest
 
-from pollhouse.jobs.backfills import catch_up
+from pollhouse.jobs.backfills import backfill, catch_up
 from pollhouse.jobs.compaction import compact
 from pollhouse.jobs.feeds import CPU
 from pollhouse.jobs.ticket_states import add_versions, state_history
 from pollhouse.jobs.tickets import TICKET_TABLE, load_tickets
 from pollhouse.operators.schedule import Schedule
 from pollhouse.schemas import LOAD_TIME, LONG, TIME, declare
+from pollhouse.session import session_config
 from pollhouse.settings import DEFAULTS
 from pollhouse.sources.history import RunHistory
 from pollhouse.sources.layout import by_run, run_label
 from pollhouse.sources.locations import OwnFolder
-from pollhouse.sources.sinks import append_sink
+from pollhouse.sources.sinks import append_sink, mirror_runs
 from tests.building import DAY, HOUR, NOW, at, fail, frame, network, reopened, run_at, table
 from tests.comparing import assert_rows
 from tests.measuring import listings, measured, stopping_after
@@ -128,6 +129,25 @@ def test_catching_up_twice_leaves_no_hole_and_no_repeat(warehouse):
         assert_rows(warehouse.read(CPU.short_history).select(LOAD_TIME), zip(due.times()[2:]))
 
 
+def test_runs_are_copied_to_the_short_history_without_a_shuffle(spark, warehouse, history):
+    short = warehouse.table("recent_loads", LOADS)
+    with measured(spark) as rows:
+        mirror_runs(history, short, LOAD_TIME, history.labels())
+    assert rows["shuffled"] == 0 and short.labels() == history.labels()
+    assert_rows(short.read(), ROWS)
+
+
+def test_a_backfill_shuffles_hardly_any_sample_of_other_tenants(spark, warehouse):
+    in_the_same_slot = 1 + 4_194_301
+    samples = ((node, at(-10)) for node in (*range(-500, 500), in_the_same_slot))
+    inputs = network([1, -2], [], cpu_samples=table("cpu_samples", "node_id sample_ts", *samples))
+    with session_config(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with measured(spark) as rows:
+            backfill(CPU, inputs, warehouse, Schedule(at(-300), NOW, CPU.period), DEFAULTS)
+    assert_rows(CPU.long(warehouse).read().select("nodo_id"), [(1,), (-2,)])
+    assert rows["shuffled"] < 100
+
+
 def test_a_late_version_splits_a_period_and_reveals_a_reopening(warehouse):
     def add(*rows):
         columns = "incident_number last_modified_date status"
