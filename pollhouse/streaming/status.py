@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollhouse.functions.numbers import coerce_to_int
-from pollhouse.functions.times import HOUR, add_interval, floor_time, moment
+from pollhouse.functions.times import (
+    HOUR,
+    MICROSECOND,
+    SECOND,
+    add_interval,
+    epoch_micros,
+    floor_time,
+    moment,
+)
 from pollhouse.jobs.feeds import RESPONSE
 from pollhouse.jobs.status import LOGGED_AT
 from pollhouse.operators.filters import filled
@@ -20,13 +28,16 @@ from pollhouse.operators.running import history_slice, running_before
 from pollhouse.schemas import LONG, TEXT, TIME, declare
 from pollhouse.settings import LATENESS
 from pollhouse.sources.layout import run_label
+from pollhouse.sources.scratch import Stage, staging, stored
 from pollhouse.sources.sinks import append_sink
 from pollhouse.sources.tables import BatchTable, VersionedTable
 from pollhouse.sources.warehouse import Warehouse
-from pollhouse.streaming.context import EVENT_TIME, StreamContext
+from pollhouse.streaming.context import StreamContext, report_late
 from pollhouse.streaming.replay import replay
 
 CHANGE_LOG = declare((LONG, "nodo_id estatus"), (TIME, LOGGED_AT), (TEXT, "reason"))
+_STATUSES = declare((LONG, "nodo_id estatus"), (TIME, LOGGED_AT))
+_BEFORE_ALL_MICROS = -(1 << 63)
 
 Span = tuple[datetime, datetime]
 
@@ -41,12 +52,15 @@ def status_state(warehouse: Warehouse) -> VersionedTable:
     return warehouse.table("status_changes_state", CHANGE_LOG)
 
 
-def new_entries(statuses: DataFrame, state: DataFrame, memory: timedelta) -> DataFrame:
+def new_entries(
+    statuses: DataFrame, state: DataFrame, memory: timedelta, keep: Stage = stored
+) -> DataFrame:
     """The statuses to log, given each node's last entry. They may span no more than ``memory``.
 
     A status is logged as ``new`` if the node's last entry is older than ``memory`` or absent, and
     else as ``changed`` if it differs from the one before. In so short a span nothing logged can
-    grow too old again, so only a node's first entry can be new.
+    grow too old again, so only a node's first entry can be new. ``keep`` stores the few statuses that
+    may be logged, which are read twice.
     """
     time = F.col(LOGGED_AT)
 
@@ -62,7 +76,7 @@ def new_entries(statuses: DataFrame, state: DataFrame, memory: timedelta) -> Dat
     expiry, previous = add_interval("last_entry", memory), F.col("previous")
     unknown = previous.isNull() | ((time > expiry) & (previous[LOGGED_AT] <= expiry))
     changed = F.col("estatus") != previous["estatus"]
-    candidates = rows.where(F.isnull("logged_at") & (changed | unknown))
+    candidates = keep(rows.where(F.isnull("logged_at") & (changed | unknown)))
     reason = F.when(unknown & F.isnull("earlier_candidate"), "new").when(changed, "changed")
     entries = with_latest_before(candidates, earlier_candidate=time).withColumn("reason", reason)
     return filled(entries, "reason").select(*CHANGE_LOG.names)
@@ -84,43 +98,67 @@ def _spans(steps: Iterable[Span], longest: timedelta) -> Iterator[Span]:
         pending = pending[len(ends) :]
 
 
+def _log_complete(samples: DataFrame, context: StreamContext, batch_label: str) -> None:
+    """Log what changes in samples before which no more can arrive. Repeating that is harmless."""
+    table, state = change_log(context.warehouse), status_state(context.warehouse)
+    memory, time = context.settings.retention, F.col(LOGGED_AT)
+    steps = samples.groupBy(floor_time(time, min(HOUR, memory))).agg(F.min(time), F.max(time))
+    # Live, this is a single span; only catching up on a backlog of days takes several.
+    for start, end in _spans((row[1:] for row in steps.collect()), memory):
+        label = f"{run_label(end)}-{batch_label}"
+        if state.has_reached(label):
+            continue
+        span = samples.where(time.between(moment(start), moment(end)))
+        lowest = span.groupBy("nodo_id", LOGGED_AT).agg(F.min("estatus").alias("estatus"))
+        with staging(context.warehouse.spark) as stage:
+            append_sink(new_entries(stage(lowest), state.read(), memory, stage), table, label)
+        state.replace(next_state(state.read(), table.read([label]), end, memory), mark=label)
+
+
+def _micros_in(label: str) -> int:
+    return int(label.partition("_")[2])
+
+
 def log_changes(context: StreamContext) -> StreamingQuery:
     """Append each node's status when it changes, and again once its last entry has expired.
 
-    The stream only holds samples back until they are complete and in order, with the lowest
-    status of each node and time. They are compared with a state of one row per node, which times
-    out by sample time. The log itself is never searched, so its length costs nothing.
+    Samples wait until they lie further behind the newest one than the allowed lateness. The lowest
+    status of each node and time is then compared with a state of one row per node, which times out
+    by sample time. The log itself is never searched, so its length costs nothing.
 
-    That state is a table, joined like any other. A stateful function would be handed all of a
-    node's samples in one task.
+    The waiting samples and that state are tables. A state store would be searched and written for
+    every single sample, and a stateful function would be handed all of a node's in one task.
     """
-    table, state = change_log(context.warehouse), status_state(context.warehouse)
-    memory = context.settings.retention
-    step, time = min(HOUR, memory), F.col(LOGGED_AT)
-    samples = context.stream(RESPONSE.samples)
-    statuses = (
-        context.watermarked(samples, "sample_ts", keep=F.isnotnull("node_id"))
-        .withColumnsRenamed({"node_id": "nodo_id", "sample_ts": LOGGED_AT})
-        .groupBy("nodo_id", LOGGED_AT, EVENT_TIME)
-        .agg(F.min(coerce_to_int("availability")).alias("estatus"))
+    # A part's label ends in its newest time, and the mark in the time through which all is logged.
+    waiting = context.warehouse.table("status_changes_waiting", _STATUSES)
+    delay, micros = (context.lateness + SECOND) // MICROSECOND, epoch_micros(LOGGED_AT)
+    statuses = filled(context.stream(RESPONSE.samples), "sample_ts").select(
+        F.col("node_id").alias("nodo_id"),
+        coerce_to_int("availability").alias("estatus"),
+        F.col("sample_ts").alias(LOGGED_AT),
     )
 
-    def store(complete: DataFrame, batch_label: str) -> None:
-        steps = complete.groupBy(floor_time(time, step)).agg(F.min(time), F.max(time)).collect()
-        # Live, this is a single span; only catching up on a backlog of days takes several.
-        for start, end in _spans((row[1:] for row in steps), memory):
-            label = f"{run_label(end)}-{batch_label}"
-            if state.has_reached(label):
-                continue
-            span = complete.where(time.between(moment(start), moment(end)))
-            append_sink(new_entries(span, state.read(), memory), table, label)
-            state.replace(next_state(state.read(), table.read([label]), end, memory), mark=label)
+    def take_in(batch: DataFrame, label: str) -> None:
+        if waiting.has_reached(label):
+            return
+        logged = _micros_in(waiting.mark) if waiting.mark else _BEFORE_ALL_MICROS
+        is_late = F.isnotnull("nodo_id") & (micros <= logged)
+        newest, late = batch.agg(F.max(micros), F.count_if(is_late)).first()
+        report_late("status_changes", late)
+        arrived, complete = filled(batch, "nodo_id"), max(logged, newest - delay)
+        due = waiting.read().unionByName(arrived).where((micros > logged) & (micros <= complete))
+        _log_complete(due, context, label)
+        spent = [part for part in waiting.labels() if _micros_in(part) <= complete]
+        rest = arrived.where(micros > complete)
+        waiting.write(rest, f"{label}_{newest}", drop=spent, mark=f"{label}_{complete}")
 
-    return context.for_each_batch(statuses, "status_changes", store)
+    return context.for_each_batch(statuses, "status_changes", take_in)
 
 
 def stream_status_changes(
     spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Every node's availability changes, with stable nodes confirmed once a day."""
-    return change_log(replay(spark, data_dir, [RESPONSE.samples], log_changes, lateness)).read()
+    columns = ("node_id", "sample_ts", "availability")
+    warehouse = replay(spark, data_dir, [RESPONSE.samples], log_changes, lateness, columns=columns)
+    return change_log(warehouse).read()
