Shuffle hours instead of slots in node_traffic_grid

Symptom: The grid shuffled 538 MB for 47 MB of traffic samples.
Evidence: Samples were expanded into five-minute slots before two of the three shuffles, so 1.7 million rows became 10.2 million (230 MB) and then 7.6 million (155 MB).
Fix: Samples go once per hour to their interface's task, and the twelve slots of an hour stay columns until a node's totals are final. Copies are still dropped first by comparing whole rows, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 759 -> 564 s, shuffle 6.25 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 3492 -> 2045 s, shuffle 37.98 -> 14.88 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 725 -> 567 s, shuffle 5.86 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -16,6 +16,7 @@ from pollhouse.functions.numbers import (
     finite_or_zero,
     is_positive,
     non_negative,
+    positive_flag,
     ratio,
     weighted_mean,
 )
@@ -33,10 +34,13 @@ from pollhouse.operators.joins import lookup_join, with_tenant
 from pollhouse.operators.latest import top_per_group
 from pollhouse.operators.projection import union_by_name
 from pollhouse.operators.quantiles import weighted_quantile
+from pollhouse.session import shuffle_partitions
 from pollhouse.sources.inputs import ParquetInputs, read_input
 from pollhouse.views import hourly, peak_bps
 
 _INTERFACE = ["node_id", "interface_id"]
+# Few enough for a row of their totals to stay small; an hour on a five-minute grid.
+_SLOTS_PER_SLICE = 12
 
 
 def last_known_traffic(traffic: DataFrame) -> DataFrame:
@@ -99,9 +103,13 @@ def traffic_on_grid(traffic: DataFrame, slot: timedelta = timedelta(minutes=5))
 
     A sample covers the whole seconds of its ``weight``, a day at most, before its time. It counts
     in each slot by how long the two overlap. Slots that no sample of a node overlaps have no row.
+
+    Time is cut into slices of a few slots. Samples and totals are shuffled once per slice, and
+    the slots are columns until the totals are final. No task needs more than one slice of an
+    interface, and a node's interfaces are added up before they meet.
     """
     rates = {"in_bps": "in_avg_bps", "out_bps": "out_avg_bps"}
-    width, start, end, opens = slot // MICROSECOND, F.col("start"), F.col("end"), F.col("opens")
+    width, start, end = slot // MICROSECOND, F.col("start"), F.col("end")
     spans = (
         filled(traffic, *_INTERFACE, "sample_ts")
         .where(F.col("weight").between(1, DAY / SECOND))
@@ -109,15 +117,30 @@ def traffic_on_grid(traffic: DataFrame, slot: timedelta = timedelta(minutes=5))
         .withColumn("end", epoch_micros("sample_ts"))
         .withColumn("start", end - F.floor("weight") * (SECOND // MICROSECOND))
     )
-    slots = F.explode(F.sequence(start - F.pmod(start, F.lit(width)), end - 1, F.lit(width)))
-    share = (F.least(end, opens + width) - F.greatest(start, opens)) / width
-    slot_start = moment(EPOCH) + F.lit(MICROSECOND) * opens
+    length = F.lit(_SLOTS_PER_SLICE * width)
+    slices = F.explode(F.sequence(start - F.pmod(start, length), end - 1, length))
+    shares, measures, slots = {}, {}, []
+    for number in range(_SLOTS_PER_SLICE):
+        opens, share = F.col("slice") + number * width, f"share_{number}"
+        shares[share] = (F.least(end, opens + width) - F.greatest(start, opens)) / width
+        measures[f"interfaces_{number}"] = F.max(positive_flag(share))
+        measures |= {f"{name}_{number}": weighted_mean(name, share) for name in rates}
+        totals = (F.col(f"{name}_{number}").alias(name) for name in ("interfaces", *rates))
+        slots.append(F.struct(opens.alias("opens"), *totals))
+    slot_start = moment(EPOCH) + F.lit(MICROSECOND) * F.col("opens")
     return (
-        spans.withColumn("opens", slots)
-        .groupBy(*_INTERFACE, opens)
-        .agg(*(weighted_mean(non_negative(of), share).alias(name) for name, of in rates.items()))
-        .groupBy("node_id", slot_start.alias("slot_start"))
-        .agg(F.count("*").alias("interfaces"), *(F.sum(name).alias(name) for name in rates))
+        spans.withColumns({name: non_negative(of) for name, of in rates.items()})
+        .select(*_INTERFACE, start, end, *rates, slices.alias("slice"))
+        # These rows are much smaller than their totals, so Spark must not merge partitions by size.
+        .repartition(shuffle_partitions(traffic.sparkSession), *_INTERFACE, "slice")
+        .withColumns(shares)
+        .groupBy(*_INTERFACE, "slice")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .groupBy("node_id", "slice")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .select("node_id", F.inline(F.array(*slots)))
+        .where(F.col("interfaces") > 0)
+        .select("node_id", slot_start.alias("slot_start"), "interfaces", *rates)
     )
 
 
